@@ -1,0 +1,54 @@
+"""Small JSON records that tasks write to shared storage themselves.
+
+Spark discards the output of a task that fails. Proof that a batch went out has to outlive its task, so
+it cannot go through a DataFrame writer.
+"""
+
+import json
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import quote
+from uuid import uuid4
+
+from pyarrow import fs
+
+# File systems on which a file can be seen while it is being written. Object stores show only whole ones.
+_SHOWS_PARTIAL_FILES = ("local", "hdfs")
+
+
+@dataclass(frozen=True)
+class RecordFolder:
+    """A folder, given by its Hadoop URI, with one JSON file per record."""
+
+    uri: str
+
+    def __truediv__(self, name: str) -> "RecordFolder":
+        return RecordFolder(f"{self.uri}/{name}")
+
+    @cached_property
+    def _files(self) -> fs.SubTreeFileSystem:
+        scheme, _, rest = self.uri.partition(":")
+        scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+        system, path = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+        system.create_dir(path)
+        return fs.SubTreeFileSystem(path, system)
+
+    def __contains__(self, name: str) -> bool:
+        return self._files.get_file_info(name).type != fs.FileType.NotFound
+
+    def count(self) -> int:
+        """The number of records directly inside."""
+        return sum(entry.extension == "json" for entry in self._files.get_file_info(fs.FileSelector("")))
+
+    def read(self, name: str) -> dict:
+        with self._files.open_input_stream(name) as stream:
+            return json.loads(stream.read())
+
+    def write(self, name: str, record: dict) -> None:
+        """Store a record so that it appears whole or not at all."""
+        in_place = self._files.base_fs.type_name not in _SHOWS_PARTIAL_FILES
+        draft = name if in_place else f"_draft-{uuid4().hex}"
+        with self._files.open_output_stream(draft) as stream:
+            stream.write(json.dumps(record).encode())
+        if not in_place:
+            self._files.move(draft, name)
