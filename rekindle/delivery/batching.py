@@ -1,26 +1,33 @@
 """Deciding who is still to be sent to, and cutting them into exact, ordered batches."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, require_positive
 from rekindle.functions.time import quotient
-from rekindle.operators.ordering import number_rows
+from rekindle.operators.ordering import SLICE, overall_position, sorted_slices
 from rekindle.operators.scores import PROBABILITY
 
 MISSING_ID, ALREADY_SENT, DUPLICATE = "missing_renter_id", "already_sent", "duplicate"
 
-_COPIES_PER_ROW = 10_000
+_COPIES_PER_RUN = 10_000
+
+
+def is_pending() -> Column:
+    """Whether a triaged renter is still to be sent to."""
+    return F.col("skip_reason").isNull()
 
 
 def triage(recipients: DataFrame, reached: DataFrame, priority: str | None = None) -> DataFrame:
-    """One row per renter id, with its number of ``copies``, one ``recipient`` row and a ``skip_reason``.
+    """One row per renter id, with its number of ``copies``, a ``skip_reason`` and one ``recipient`` row.
 
     The reason is null for a pending renter, whose row is the one with the highest ``priority``. Rows
     are combined before the shuffle, so a flood of one id, or of none, does not pile up in one task.
     """
     ranked = F.struct(*([priority] if priority else []), F.struct("*").alias("recipient"))
-    logged = reached.select("renter_id", F.lit(True).alias("logged")).distinct()
+    logged = reached.select("renter_id").distinct().withColumn("logged", F.lit(True))
     skip_reason = F.when(F.col("renter_id").isNull(), MISSING_ID).when(F.col("logged"), ALREADY_SENT)
     return (
         recipients.select("renter_id", ranked.alias("ranked"))
@@ -32,52 +39,68 @@ def triage(recipients: DataFrame, reached: DataFrame, priority: str | None = Non
     )
 
 
-def is_pending() -> Column:
-    """Whether a row of a send plan is still to be sent."""
-    return F.col("skip_reason").isNull()
-
-
-def plan_send(recipients: DataFrame, reached: DataFrame, priority: str | None = None) -> DataFrame:
-    """The triaged renters, stored, with the pending ones at ``position`` 0, 1, 2, ... in sending order."""
-    best_first = [F.col("recipient")[priority].desc()] if priority else []
-    return number_rows(triage(recipients, reached, priority), ["skip_reason", *best_first, "renter_id"])
+@dataclass(frozen=True)
+class SendPlan:
+    """A triaged recipient list, stored so that its batches stay the same however often a task is retried.
 
+    Attributes:
+        renters: The result of ``triage``, with the pending renters at ``position`` 0, 1, 2 and so on.
+        listed: The number of rows in the recipient list.
+        pending: The number of renters to send to.
+    """
 
-def batch_index(batch_size: int, canary: bool = False) -> Column:
-    """The batch of a pending row of a send plan. With a ``canary``, batch 0 holds the first renter alone."""
-    require_positive(batch_size=batch_size)
-    return quotient(F.col("position") + (batch_size - 1 if canary else 0), batch_size).alias("batch_index")
-
-
-def skipped_rows(plan: DataFrame) -> DataFrame:
-    """One row of ``renter_id`` and ``outcome`` for every row of the recipient list that is not sent."""
-    counted = plan.select(
-        "renter_id",
-        F.coalesce("skip_reason", F.lit(DUPLICATE)).alias("outcome"),
-        (F.col("copies") - is_pending().cast("long")).alias("rows"),
-    ).where(F.col("rows") > 0)
-    # Copies are restored in bounded runs, which are spread out first: one id may have very many.
-    run_starts = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(_COPIES_PER_ROW))
-    run_length = F.least(F.col("rows") - F.col("start"), F.lit(_COPIES_PER_ROW)).cast("int")
-    return (
-        counted.withColumn("start", F.explode(run_starts))
-        .repartition(plan.sparkSession.sparkContext.defaultParallelism, "renter_id", "start")
-        .select("renter_id", F.explode(F.array_repeat("outcome", run_length)).alias("outcome"))
-    )
+    renters: DataFrame
+    listed: int
+    pending: int
+
+    @classmethod
+    def of(cls, recipients: DataFrame, reached: DataFrame, priority: str | None = None) -> "SendPlan":
+        """Put the renters not yet ``reached`` in sending order: highest ``priority`` first, then by id."""
+        best_first = [F.col("recipient")[priority].desc()] if priority else []
+        sliced = sorted_slices(triage(recipients, reached, priority), ["skip_reason", *best_first, "renter_id"])
+        # One row per shuffle partition.
+        sizes = sliced.groupBy(SLICE).agg(F.sum("copies"), F.count_if(is_pending())).collect()
+        pending = {index: renters for index, _, renters in sizes}
+        listed = sum(rows for _, rows, _ in sizes)
+        return cls(sliced.withColumn("position", overall_position(pending)), listed, sum(pending.values()))
+
+    def batched(self, batch_size: int, canary: bool = False) -> DataFrame:
+        """Each pending ``recipient`` with their ``batch_index``. A ``canary`` has batch 0 to themselves."""
+        require_positive(batch_size=batch_size)
+        index = quotient(F.col("position") + (batch_size - 1 if canary else 0), batch_size)
+        return self.renters.where(is_pending()).select(index.alias("batch_index"), "position", "recipient")
+
+    def skipped_rows(self) -> DataFrame:
+        """``renter_id`` and ``outcome`` for every row of the recipient list that is not sent."""
+        counted = self.renters.select(
+            "renter_id",
+            F.coalesce("skip_reason", F.lit(DUPLICATE)).alias("outcome"),
+            (F.col("copies") - is_pending().cast("long")).alias("rows"),
+        ).where(F.col("rows") > 0)
+        # Copies are restored in bounded runs, which are spread out first: one id may have very many.
+        run_starts = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(_COPIES_PER_RUN))
+        run_length = F.least(F.col("rows") - F.col("start"), F.lit(_COPIES_PER_RUN)).cast("int")
+        cores = self.renters.sparkSession.sparkContext.defaultParallelism
+        return (
+            counted.withColumn("start", F.explode(run_starts))
+            .repartition(min(cores, 1 + (self.listed - self.pending) // _COPIES_PER_RUN), "renter_id", "start")
+            .select("renter_id", "outcome", F.explode(F.sequence(F.lit(1), run_length)).alias("copy"))
+            .drop("copy")
+        )
 
 
 def batches_by_score(audience: DataFrame, reached: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """The batches in which a scored audience would go out best scores first. Nothing is sent."""
-    index = batch_index(batch_size)
-    plan = plan_send(audience.select("renter_id", PROBABILITY), reached, priority=PROBABILITY)
-    probability = F.col("recipient")[PROBABILITY]
+    require_positive(batch_size=batch_size)
     return (
-        plan.where(is_pending())
-        .groupBy(index)
+        SendPlan.of(audience.select("renter_id", PROBABILITY), reached, priority=PROBABILITY)
+        .batched(batch_size)
+        .select("batch_index", "position", "recipient.*")
+        .groupBy("batch_index")
         .agg(
             F.count("*").cast("int").alias("batch_size"),
             F.sort_array(F.collect_list(F.struct("position", "renter_id")))["renter_id"].alias("renter_ids"),
-            F.max(probability).alias("highest_probability"),
-            F.min(probability).alias("lowest_probability"),
+            F.max(PROBABILITY).alias("highest_probability"),
+            F.min(PROBABILITY).alias("lowest_probability"),
         )
     )

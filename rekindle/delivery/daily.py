@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from rekindle.delivery.events import write_events
 from rekindle.delivery.provider import Provider
-from rekindle.delivery.sender import SendSummary, send_campaign
+from rekindle.delivery.sender import ProviderOutage, SendSummary, send_campaign
 from rekindle.delivery.settings import DEFAULT_SETTINGS, SendSettings
 from rekindle.operators.alerts import SUMMARY_FORMAT, alert_table, emit, notice
 from rekindle.operators.audience import CONTACT_COLUMNS, DEFAULT_RULES, AudienceRules, select_scored_audience
@@ -136,16 +136,13 @@ class DailyRun:
         result = RunResult(campaign_id, run_date, verdict, size, baseline, segment_id=segment_id)
         if verdict != "ok":
             return result
-        payload = dict.fromkeys(filter(None, [*CONTACT_COLUMNS, self.settings.priority]))
-        sent = send_campaign(
-            stored.select(*payload),
-            campaign_id,
-            run_date,
-            self.provider,
-            self.state.sent_log,
-            self.settings,
-            self.canary,
-        )
+        recipients = stored.select(*dict.fromkeys(filter(None, [*CONTACT_COLUMNS, self.settings.priority])))
+        log = self.state.sent_log
+        try:
+            sent = send_campaign(recipients, campaign_id, run_date, self.provider, log, self.settings, self.canary)
+        except ProviderOutage as outage:
+            write_events(outage.result, self.state.events)
+            raise
         write_events(sent, self.state.events)
         return replace(result, status=COMPLETED, summary=sent.summary)
 

@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from rekindle.delivery.daily import ERROR, MODEL_MISSING, SKIPPED, DailyRun, RunResult, describe
 from rekindle.operators.alerts import emit
 from rekindle.operators.audience import select_audience
-from rekindle.operators.segments import (
-    SKIP,
-    Segment,
-    check_registry,
-    decide_actions,
-    list_segments,
-    segment_audiences,
-)
+from rekindle.operators.segments import SKIP, Segment, check_registry, decide_actions, list_segments, segment_audiences
 from rekindle.sources.folders import materialize
 from rekindle.sources.inputs import RenterData
 

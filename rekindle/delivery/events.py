@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rekindle.delivery.batching import MISSING_ID, skipped_rows
 from rekindle.delivery.lane import HALTED, SENT
 from rekindle.delivery.sender import SendResult
 from rekindle.operators.joins import stack
@@ -55,13 +54,14 @@ def send_events(result: SendResult) -> DataFrame:
         dict(timestamp=started, event="dedup", level="info", to_send=to_send, skipped=summary.total_skipped),
         dict(timestamp=ended, event="done", level="info", **asdict(summary)),
     ]
-    skips = skipped_rows(result.plan.where(F.col("skip_reason") == MISSING_ID)).select(
+    without_id = result.plan.skipped_rows().where(F.col("renter_id").isNull())
+    skips = without_id.select(
         F.lit(started).alias("timestamp"),
         F.lit("skip").alias("event"),
         F.lit("warning").alias("level"),
         F.col("outcome").alias("reason"),
     )
-    whole_send = local_rows(result.plan.sparkSession, milestones, EVENTS).coalesce(1)
+    whole_send = local_rows(result.batches.sparkSession, milestones, EVENTS).coalesce(1)
     return stack([whole_send, skips, _batch_events(result.batches, ended)]).withColumns(
         {
             "event": F.concat(F.lit(EVENT_PREFIX), "event"),

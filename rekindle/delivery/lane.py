@@ -17,9 +17,9 @@ from pyspark.sql.types import ArrayType
 
 from rekindle.delivery.provider import Provider, Request
 from rekindle.delivery.settings import RateLimit, SendSettings
-from rekindle.delivery.task_files import RecordFolder
 from rekindle.functions.status import ACCEPTED, RATE_LIMITED
 from rekindle.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns
+from rekindle.sources.task_files import TaskFolder
 
 SENT, FAILED, HALTED = "sent", "failed", "halted"
 RECEIPTS, SUPERSEDED = "receipts", "_SUPERSEDED"
@@ -84,7 +84,7 @@ class Lane:
     campaign_id: str
     provider: Provider
     settings: SendSettings
-    journal: RecordFolder
+    journal: TaskFolder
     share: RateLimit | None = None
     halted: bool = False
 
@@ -103,10 +103,10 @@ class Lane:
             if breaker_open:
                 receipt = {"batch_index": batch_index, "renter_ids": batch.renter_ids, "outcome": HALTED}
             elif name in receipts:
-                receipt = receipts.read(name)
+                receipt = receipts.read_record(name)
             else:
                 receipt = self._deliver(batch, pacer)
-                receipts.write(name, receipt)
+                receipts.write_record(name, receipt)
             failures = 0 if receipt["outcome"] == SENT else failures + 1
             breaker_open = breaker_open or failures == self.settings.breaker_failures
             yield {**receipt, "breaker_open": breaker_open}

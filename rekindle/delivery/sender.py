@@ -9,13 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.delivery.batching import batch_index, is_pending, plan_send, skipped_rows
+from rekindle.delivery.batching import SendPlan
 from rekindle.delivery.journal import SendJournal
 from rekindle.delivery.lane import RECEIPT, SENT, Lane, utc_now
 from rekindle.delivery.provider import Provider
 from rekindle.delivery.settings import DEFAULT_SETTINGS, RateLimit, SendSettings
-from rekindle.delivery.task_files import RecordFolder
 from rekindle.operators.sent_log import SentLog
+from rekindle.sources.task_files import TaskFolder
 
 logger = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ class SendResult:
     run_date: date
     started_at: datetime
     summary: SendSummary
-    plan: DataFrame
+    plan: SendPlan
     batches: DataFrame
 
     def batched_renters(self) -> DataFrame:
@@ -51,7 +51,7 @@ class SendResult:
 
     def outcomes(self) -> DataFrame:
         """One row per row of the recipient list. A skipped row has its reason as outcome, and no batch."""
-        return self.batched_renters().unionByName(skipped_rows(self.plan), allowMissingColumns=True)
+        return self.batched_renters().unionByName(self.plan.skipped_rows(), allowMissingColumns=True)
 
     def calls(self) -> DataFrame:
         """One row per provider call, with its answer and the wait that followed it."""
@@ -91,13 +91,12 @@ def send_campaign(
         raise RuntimeError("turn spark.speculation off: a second copy of a task would message people twice")
     started, started_at = time.monotonic(), utc_now()
     journal = SendJournal.start(log, campaign_id, run_date)
-    plan = plan_send(recipients, log.reached(campaign_id), settings.priority)
-    listed, pending = plan.agg(F.zeroifnull(F.sum("copies")), F.count_if(is_pending())).first()
-    logger.info("%s: %d of %d recipients are to be sent", campaign_id, pending, listed)
+    plan = SendPlan.of(recipients, log.reached(campaign_id), settings.priority)
+    logger.info("%s: %d of %d recipients are to be sent", campaign_id, plan.pending, plan.listed)
 
-    batched = plan.where(is_pending()).select(batch_index(settings.batch_size, canary), "position", "recipient")
+    batched = plan.batched(settings.batch_size, canary)
     sent, halted = 0, False
-    for wave in _waves(pending, settings, canary):
+    for wave in _waves(plan.pending, settings, canary):
         receipts = journal.store_wave(wave.start, _deliver(batched, wave, provider, journal, settings, halted))
         delivered = F.sum(F.when(F.col("outcome") == SENT, F.size("renter_ids")).otherwise(0))
         sent_in_wave, breaker_open = receipts.agg(delivered, F.bool_or("breaker_open")).first()
@@ -105,7 +104,7 @@ def send_campaign(
         halted = breaker_open or (canary and sent == 0)
     journal.finish(anything_sent=sent > 0)
 
-    summary = SendSummary(sent, pending - sent, listed - pending, round(time.monotonic() - started, 3))
+    summary = SendSummary(sent, plan.pending - sent, plan.listed - plan.pending, round(time.monotonic() - started, 3))
     logger.info("%s: %s", campaign_id, summary)
     result = SendResult(campaign_id, run_date, started_at, summary, plan, journal.batches())
     if halted:
@@ -132,7 +131,7 @@ def send_until_done(
     while (last := passes[-1]).summary.total_failed:
         if not last.summary.total_sent:
             raise ProviderOutage(last)
-        offered = last.plan.where(is_pending()).select("recipient.*")
+        offered = last.plan.batched(settings.batch_size).select("recipient.*")
         passes.append(send_campaign(offered, campaign_id, run_date, provider, log, settings))
     return passes
 
@@ -156,7 +155,7 @@ def _deliver(
     if limit:
         lanes = min(lanes, limit.calls)
     share = limit and RateLimit(limit.calls // lanes, limit.seconds)
-    lane = Lane(journal.campaign_id, provider, settings, RecordFolder(journal.folder.uri), share, halted)
+    lane = Lane(journal.campaign_id, provider, settings, TaskFolder(journal.folder.uri), share, halted)
     return (
         batched.where(F.col("batch_index").between(wave[0], wave[-1]))
         .repartitionById(lanes, F.pmod("batch_index", lanes).cast("int"))

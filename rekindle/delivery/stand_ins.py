@@ -13,10 +13,10 @@ from pyspark.sql.types import ArrayType
 
 from rekindle.delivery.provider import Provider, Reply, Request
 from rekindle.delivery.settings import RateLimit, RetryPolicy, SendSettings
-from rekindle.delivery.task_files import RecordFolder
 from rekindle.functions.status import is_accepted
 from rekindle.sources.folders import Folder
 from rekindle.sources.schemas import INT, STRING, columns
+from rekindle.sources.task_files import TaskFolder
 
 # The answers to the calls of six consecutive batches; a batch's last answer repeats, and None raises.
 FLAKY_ANSWERS = ((429, 429, 200), (500,), (200,), (None,), (429,), (202,))
@@ -58,12 +58,12 @@ def crashing_from(batch_index: int) -> Provider:
 
 def throttling(limit: RateLimit, counters: Folder) -> Provider:
     """Counts the calls of all tasks per period of the clock, and answers 429 beyond ``limit``."""
-    periods = RecordFolder(counters.uri)
+    periods = TaskFolder(counters.uri)
 
     def provider(request: Request) -> Reply:
         period = periods / str(int(time.time() / limit.seconds))
-        period.write(f"{uuid4().hex}.json", {})
-        return _reply(429 if period.count() > limit.calls else 200)
+        period.write_record(f"{uuid4().hex}.json", {})
+        return _reply(429 if period.count_records() > limit.calls else 200)
 
     return provider
 
@@ -76,12 +76,12 @@ class ProviderRecord:
 
     def watching(self, provider: Provider, run: int = 1) -> Provider:
         """``provider``, with every answered call recorded under the number ``run``."""
-        calls = RecordFolder(self.folder.uri)
+        calls = TaskFolder(self.folder.uri)
 
         def recorded(request: Request) -> Reply:
             reply = provider(request)
             call = {"run": run, "status_code": reply.status_code, "renter_ids": request.renter_ids}
-            calls.write(f"{uuid4().hex}.json", call)
+            calls.write_record(f"{uuid4().hex}.json", call)
             return reply
 
         return recorded

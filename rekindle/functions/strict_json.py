@@ -43,7 +43,9 @@ def _campaign_lists(text: str | None) -> list[tuple[str, list[str]]] | None:
     document = _parse_object(text)
     if document is None or not all(map(_is_string_list, document.values())):
         return None
-    return [(_storable(key), list(dict.fromkeys(map(_storable, ids)))) for key, ids in document.items()]
+    if "\\u" in text:
+        document = {_storable(key): map(_storable, ids) for key, ids in document.items()}
+    return [(key, list(dict.fromkeys(ids))) for key, ids in document.items()]
 
 
 def _error_code(text: str | None) -> str | None:

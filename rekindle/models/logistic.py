@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rekindle.sources.folders import materialize
+
 # Predictions keep this far from 0 and 1, so that no outcome has an infinite log loss.
 _MARGIN = 1e-9
 
@@ -19,7 +21,7 @@ def fit(examples: DataFrame, counts: Sequence[str], outcome: str) -> PipelineMod
     Logarithms keep a robot with a million events from deciding the fit. Laplace's prior, one blank
     example of each outcome, keeps it finite when the examples lack an outcome or there are none.
     """
-    observed = examples.select(*counts, F.col(outcome).cast("long").alias("label"))
+    observed = materialize(examples.select(*counts, F.col(outcome).cast("long").alias("label")))
     prior = examples.sparkSession.range(2, numPartitions=1).select(*(F.lit(0) for _ in counts), "id")
     assembler = VectorAssembler(inputCols=[f"log_{name}" for name in counts], outputCol="features")
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=50, tol=1e-4)

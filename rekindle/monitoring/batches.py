@@ -68,8 +68,13 @@ def breaker_streaks(attempts: DataFrame, failures: int = DEFAULT_BREAKER_FAILURE
         .select("batch_id", "last.*")
         .select(*REPORT_KEY, "batch_id", "batch_size", (~is_accepted()).alias("failed"))
     )
-    numbered = materialize(number_stretches(batches, REPORT_KEY, ["batch_id"], "failed"))
-    failed = numbered.where("failed")
+    troubled_runs = (
+        batches.groupBy(*REPORT_KEY)
+        .agg(F.count("*").alias("run_batches"), F.count_if("failed").alias("run_failures"))
+        .where(F.col("run_failures") >= failures)
+    )
+    numbered = number_stretches(lookup(batches, troubled_runs, *REPORT_KEY), REPORT_KEY, ["batch_id"], "failed")
+    failed = materialize(numbered.where("failed"))
     streaks = (
         failed.groupBy(*REPORT_KEY, "stretch")
         .agg(
@@ -80,14 +85,13 @@ def breaker_streaks(attempts: DataFrame, failures: int = DEFAULT_BREAKER_FAILURE
         )
         .where(F.col("streak_batches") >= failures)
     )
-    opened = streaks.join(failed.select(*REPORT_KEY, "position", "batch_id"), [*REPORT_KEY, "position"])
-    return lookup(opened, numbered.groupBy(*REPORT_KEY).count(), *REPORT_KEY).select(
+    return streaks.join(failed, [*REPORT_KEY, "position"]).select(
         *REPORT_KEY,
         "first_batch_id",
         F.col("batch_id").alias("opening_batch_id"),
         "streak_batches",
         "streak_recipients",
-        (F.col("count") - F.col("position")).alias("later_batches"),
+        (F.col("run_batches") - F.col("position")).alias("later_batches"),
     )
 
 

@@ -36,12 +36,13 @@ def late_changes(
     return (
         with_score_date(scores)
         .where(F.col("renter_id").isNotNull())
-        .groupBy("score_date", "renter_id")
+        .groupBy("renter_id", "score_date")
         .agg(
             F.max(F.when(is_early, ranked_score()))[PROBABILITY].alias("early_probability"),
             F.max(ranked_score())[PROBABILITY].alias("final_probability"),
         )
         .where(early_passes != final_passes)
+        .select("score_date", "renter_id", "early_probability", "final_probability")
         .withColumn("direction", F.when(final_passes, "gained").otherwise("lost"))
     )
 

@@ -101,12 +101,32 @@ def select_scored_audience(
     The threshold applies after the latest score is chosen, so a low rewrite withdraws a high score.
     Unscored renters are left out. A ``cutoff`` replays the selection as it was at that instant.
     """
-    latest = latest_scores(scores_for_day(scores, run_date, cutoff))
-    passing = latest.where(F.col(PROBABILITY) >= threshold)
+    passing = _passing_scores(scores_for_day(scores, run_date, cutoff), threshold)
     renters = _active_searchers(data, run_date, rules).join(passing, "renter_id")
     return _with_profiles(renters, data.profiles, run_date, rules).select(*AUDIENCE_COLUMNS, *SCORE_COLUMNS)
 
 
+def select_scored_renters(
+    data: RenterData,
+    scores: DataFrame,
+    run_date: date,
+    threshold: float = DEFAULT_THRESHOLD,
+    rules: AudienceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The scored audience's distinct renters, with their probability and number of ``audience_rows``.
+
+    Cheaper where contact details are not needed: all four inputs shrink to one row per renter first.
+    """
+    return (
+        eligible_profiles(data.profiles, run_date, rules)
+        .groupBy("renter_id")
+        .agg(F.count("*").alias("audience_rows"))
+        .join(_active_searchers(data, run_date, rules), "renter_id")
+        .join(_passing_scores(scores_for_day(scores, run_date), threshold), "renter_id")
+        .select("renter_id", PROBABILITY, "audience_rows")
+    )
+
+
 def select_audiences_between(
     data: RenterData, first: date, last: date, rules: AudienceRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -145,6 +165,10 @@ def _active_searchers(data: RenterData, run_date: date, rules: AudienceRules) ->
     )
 
 
+def _passing_scores(days_scores: DataFrame, threshold: float) -> DataFrame:
+    return latest_scores(days_scores).where(F.col(PROBABILITY) >= threshold)
+
+
 def _with_profiles(renters: DataFrame, profiles: DataFrame, run_date: date, rules: AudienceRules) -> DataFrame:
     rows = lookup(eligible_profiles(profiles, run_date, rules), renters, "renter_id")
     return rows.withColumn("days_since_login", _days_since_login(run_date))

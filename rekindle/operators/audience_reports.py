@@ -13,17 +13,11 @@ from rekindle.operators.audience import (
     AudienceRules,
     search_counts,
     select_audiences_between,
-    select_scored_audience,
+    select_scored_renters,
     suppressed_renters,
 )
 from rekindle.operators.joins import lookup, stack
-from rekindle.operators.scores import (
-    DEFAULT_THRESHOLD,
-    PROBABILITY,
-    latest_daily_scores,
-    latest_scores,
-    scores_for_day,
-)
+from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, latest_daily_scores, latest_scores, scores_for_day
 from rekindle.sources.inputs import RenterData
 
 # The eligibility rules in reporting order, each with the reason given to a profile that fails it.
@@ -95,12 +89,10 @@ def sweep_thresholds(
     grid = sorted(set(percents))
     reached = F.coalesce(*(F.when(F.col(PROBABILITY) >= pct / 100, pct) for pct in reversed(grid)))
     bands = (
-        select_scored_audience(data, scores, run_date, grid[0] / 100, rules)
-        .groupBy("renter_id", PROBABILITY)
-        .count()
+        select_scored_renters(data, scores, run_date, grid[0] / 100, rules)
         .groupBy(reached.alias("reached"))
         .agg(
-            F.sum("count").alias("audience_size"),
+            F.sum("audience_rows").alias("audience_size"),
             F.count("*").alias("renters"),
             F.sum(PROBABILITY).alias("expected_conversions"),
         )

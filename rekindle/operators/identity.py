@@ -21,11 +21,11 @@ def contact_links(profiles: DataFrame) -> DataFrame:
         .where(F.col("contact").isNotNull())
     )
     shared = (
-        contacts.groupBy("kind", "contact")
+        contacts.groupBy("contact", "kind")
         .agg(F.min("renter_id").alias("lowest"), F.max("renter_id").alias("highest"))
         .where(F.col("lowest") != F.col("highest"))
     )
-    return lookup(contacts, shared, "kind", "contact").select("renter_id", "lowest")
+    return lookup(contacts, shared, "contact", "kind").select("renter_id", "lowest")
 
 
 def identity_groups(profiles: DataFrame, suppressions: DataFrame) -> DataFrame:

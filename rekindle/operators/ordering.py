@@ -5,7 +5,7 @@ Each slice is worked on by itself and then corrected by what the earlier slices
 which takes only one summary row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,14 +30,11 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), ROW_IN_SLICE: row_in_slice}))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 0 without gaps. Only one count per shuffle partition is collected."""
-    sliced = sorted_slices(rows, order)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    slice_starts = F.from_json(F.lit(str(list(starts))), "array<bigint>")
-    position = slice_starts[F.col(SLICE)] + F.col(ROW_IN_SLICE)
-    return sliced.withColumn(name, position).drop(SLICE, ROW_IN_SLICE)
+def overall_position(slice_sizes: Mapping[int, int]) -> Column:
+    """The number, from 0 and without gaps, of a row of ``sorted_slices``, given the size of each slice."""
+    sizes = (slice_sizes.get(index, 0) for index in range(max(slice_sizes, default=0)))
+    slice_starts = F.from_json(F.lit(str(list(accumulate(sizes, initial=0)))), "array<bigint>")
+    return slice_starts[F.col(SLICE)] + F.col(ROW_IN_SLICE)
 
 
 def running_sum(

@@ -44,9 +44,10 @@ def with_score_date(scores: DataFrame) -> DataFrame:
 def latest_scores(scores: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest score of each renter, separately for each value of the ``per`` columns."""
     chosen = [f"latest.{name}" for name in (PROBABILITY, "model_version", "scored_at") if name not in per]
+    # Spark sorts to aggregate a struct, and sorts fastest when the first key tells most rows apart.
     return (
         scores.where(F.col("renter_id").isNotNull())
-        .groupBy(*per, "renter_id")
+        .groupBy("renter_id", *per)
         .agg(F.max(ranked_score()).alias("latest"))
         .select(*per, "renter_id", *chosen)
     )

@@ -1,20 +1,31 @@
 """Exchange with file-based senders, whose logs are JSON objects from campaign ids to arrays of renter ids."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import logging
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.strict_json import campaign_lists
 from rekindle.functions.time import EPOCH, instant, quotient
-from rekindle.operators.joins import lookup, stack
-from rekindle.operators.ordering import ROW_IN_SLICE, SLICE, running_sum, sorted_slices
+from rekindle.operators.ordering import ROW_IN_SLICE, SLICE, sorted_slices
 from rekindle.operators.sent_log import PAIR, SentLog
-from rekindle.sources.folders import Folder, materialize
+from rekindle.sources.folders import Folder, folder_name, materialize
 from rekindle.sources.schemas import STRING, TIMESTAMP, columns
 from rekindle.sources.tables import AppendTable, Versions
+from rekindle.sources.task_files import TaskFolder
+
+logger = logging.getLogger(__name__)
 
 QUARANTINE = columns(file_path=STRING, modified_at=TIMESTAMP, quarantine_path=STRING, body=STRING)
 QUARANTINE_SUFFIX = ".corrupt"
-IDS_PER_FRAGMENT = 10_000
+IDS_PER_FRAGMENT = 1_000
 
 # An exported document is indented by two spaces per level and has one renter id per line.
 _KEY_INDENT, _ID_INDENT = "  ", "    "
@@ -27,10 +38,11 @@ class CorruptSentLog(RuntimeError):
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every ``.json`` file below ``path`` as a row of ``file_path``, ``modified_at`` and ``body``."""
     files = spark.read.load(path, format="binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    modified_at = instant(EPOCH) + F.unix_micros("modificationTime") * F.lit(timedelta(microseconds=1))
     return files.select(
         F.col("path").alias("file_path"),
-        (instant(EPOCH) + F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")).alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
+        modified_at.alias("modified_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
@@ -87,6 +99,11 @@ def absorb_files(files: DataFrame, log: SentLog, quarantine: AppendTable, allow_
         raise CorruptSentLog(f"{corrupt} sent-log files are corrupt; see {quarantine.folder.path}")
 
 
+def document_name(campaign_id: str) -> str:
+    """The file name of a campaign's document within an export."""
+    return f"{folder_name(campaign_id)}.json"
+
+
 def export_documents(pairs: DataFrame, folder: Folder, ids_per_fragment: int = IDS_PER_FRAGMENT) -> Folder:
     """Publish one JSON document per campaign in place of the last export, and return where they lie.
 
@@ -95,18 +112,19 @@ def export_documents(pairs: DataFrame, folder: Folder, ids_per_fragment: int = I
     """
     versions = Versions(folder)
     load = versions.new_load()
-    readable_id = F.substring(F.regexp_replace("campaign_id", "[^A-Za-z0-9]+", "-"), 1, 40)
-    name = F.concat_ws("-", readable_id, F.substring(F.sha2("campaign_id", 256), 1, 32))
-    (
-        _fragments(pairs.select(*PAIR).dropna().distinct(), ids_per_fragment)
-        .select(name.alias("campaign"), "section", "first_id", "text")
-        .repartition("campaign")
-        .sortWithinPartitions("campaign", "section", "first_id")
-        .select("campaign", "text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("campaign")
-        .text((folder / load).path)
+    target = TaskFolder((folder / load).create().uri)
+    id_line = F.struct("renter_id", F.concat(F.lit(_ID_INDENT), _quoted("renter_id")).alias("line"))
+    fragments = (
+        sorted_slices(pairs.select(*PAIR).dropna().distinct(), PAIR)
+        .groupBy("campaign_id", SLICE, quotient(F.col(ROW_IN_SLICE), ids_per_fragment).alias("fragment"))
+        .agg(F.array_join(F.sort_array(F.collect_list(id_line))["line"], ",\n").alias("lines"))
     )
+    documents = (
+        fragments.repartition("campaign_id")
+        .sortWithinPartitions("campaign_id", SLICE, "fragment")
+        .mapInArrow(partial(_write_documents, target), "documents long")
+    )
+    logger.info("wrote %s documents to %s", documents.agg(F.sum("documents")).first()[0], target.uri)
     versions.publish({"documents": load})
     return folder / load
 
@@ -114,45 +132,48 @@ def export_documents(pairs: DataFrame, folder: Folder, ids_per_fragment: int = I
 def read_export(folder: Folder) -> DataFrame:
     """The current export as rows of campaign, renter and ``id_position``, the place in the array from 1.
 
-    The documents are read line by line, so a large one is split over many tasks.
+    The documents are read line by line, so the blocks of a large one go to different tasks.
     """
     line = F.col("value")
-    lines = folder.spark.read.text(Versions(folder).current()["documents"].path, recursiveFileLookup=True).select(
-        line,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_order"),
+    is_key, is_id = line.startswith(f'{_KEY_INDENT}"'), line.startswith(f'{_ID_INDENT}"')
+    lines = folder.spark.read.text(Versions(folder).current()["documents"].path).select(
+        line, F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    )
+    document = Window.partitionBy("file")
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.count_if(is_id).alias("ids"), F.max(F.when(is_key, line)).alias("key_line"))
+        .select(
+            "file",
+            "block",
+            _string_on(F.max("key_line").over(document)).alias("campaign_id"),
+            (F.sum("ids").over(document.orderBy("block")) - F.col("ids")).alias("earlier_ids"),
+        )
     )
-    keys = lines.where(line.startswith(f'{_KEY_INDENT}"')).select("file", _string_on(line).alias("campaign_id"))
-    ids = lookup(lines.where(line.startswith(f'{_ID_INDENT}"')), keys, "file").select(
-        "campaign_id", _string_on(line).alias("renter_id"), "block", "line_order"
+    in_block = F.row_number().over(Window.partitionBy("file", "block").orderBy("line_order"))
+    return (
+        lines.where(is_id)
+        .select("file", "block", _string_on(line).alias("renter_id"))
+        .withColumn("line_order", F.monotonically_increasing_id())
+        .join(blocks, ["file", "block"])
+        .select(*PAIR, (F.col("earlier_ids") + in_block).alias("id_position"))
     )
-    numbered = running_sum(ids, ["campaign_id"], ["line_order"], F.lit(1), "id_position", slice_by=F.col("block"))
-    return numbered.select(*PAIR, "id_position")
 
 
-def _fragments(pairs: DataFrame, ids_per_fragment: int) -> DataFrame:
-    """The lines of every document as rows of ``text``, to be put in order by ``section`` and ``first_id``."""
-    sliced = sorted_slices(pairs, PAIR)
-    last_ids = sliced.groupBy("campaign_id").agg(F.max("renter_id").alias("last_id"))
-    rendered = F.struct("renter_id", F.concat(F.lit(_ID_INDENT), _quoted("renter_id")).alias("line"))
-    runs = sliced.groupBy("campaign_id", SLICE, quotient(F.col(ROW_IN_SLICE), ids_per_fragment)).agg(
-        F.sort_array(F.collect_list(rendered)).alias("ids")
-    )
-    comma = F.when(F.element_at("ids", -1)["renter_id"] == F.col("last_id"), "").otherwise(",")
-    opening = F.concat(F.lit(f"{{\n{_KEY_INDENT}"), _quoted("campaign_id"), F.lit(": ["))
-    return stack(
-        [
-            last_ids.select("campaign_id", F.lit(0).alias("section"), opening.alias("text")),
-            lookup(runs, last_ids, "campaign_id").select(
-                "campaign_id",
-                F.lit(1).alias("section"),
-                F.concat(F.array_join("ids.line", ",\n"), comma).alias("text"),
-                F.col("ids")[0]["renter_id"].alias("first_id"),
-            ),
-            last_ids.select("campaign_id", F.lit(2).alias("section"), F.lit(f"{_KEY_INDENT}]\n}}").alias("text")),
-        ]
-    )
+def _write_documents(target: TaskFolder, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fragments = (fragment for chunk in chunks for fragment in chunk.to_pylist())
+    written = 0
+    for campaign_id, own in groupby(fragments, itemgetter("campaign_id")):
+        target.write_text(document_name(campaign_id), _document(campaign_id, map(itemgetter("lines"), own)))
+        written += 1
+    yield pa.record_batch({"documents": [written]})
+
+
+def _document(campaign_id: str, fragments: Iterable[str]) -> Iterator[str]:
+    yield f"{{\n{_KEY_INDENT}{json.dumps(campaign_id)}: ["
+    for number, lines in enumerate(fragments):
+        yield (",\n" if number else "\n") + lines
+    yield f"\n{_KEY_INDENT}]\n}}\n"
 
 
 def _quoted(text: str) -> Column:

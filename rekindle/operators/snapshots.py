@@ -67,9 +67,8 @@ class AudienceSnapshots:
 
         Only the ids of affected members are written, so a trickle of opt-outs never rewrites the snapshot.
         """
-        members = self.table.read([run_date]).select("renter_id")
-        affected = lookup(members, suppressed_renters(suppressions), "renter_id", how="left_semi")
-        self._withdrawn(run_date).insert_new(affected.distinct())
+        members = self.table.read([run_date]).select("renter_id").distinct()
+        self._withdrawn(run_date).insert_new(members.join(suppressed_renters(suppressions), "renter_id"))
 
     def _withdrawn(self, run_date: date) -> AppendTable:
         """Withdrawals lie inside the snapshot they apply to, so staging the date again starts afresh."""

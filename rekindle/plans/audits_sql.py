@@ -11,12 +11,13 @@ _TIME_COLUMNS = {
     "suppression_list": "suppressed_at",
     "renter_send_scores": "scored_at",
 }
+_KEYLESS_TABLES = ("renter_profiles", *_TIME_COLUMNS)
 _UNKNOWN = "renter_id IS NOT NULL AND NOT EXISTS (FROM renter_profiles p WHERE p.renter_id = t.renter_id)"
 _CONFLICTING = """renter_id IN (
     SELECT renter_id FROM (SELECT DISTINCT * FROM renter_profiles) GROUP BY renter_id HAVING count(*) > 1)"""
 _QUALITY_CHECKS = [
-    *((table, "null_renter_id", "renter_id IS NULL") for table in ("renter_profiles", *_TIME_COLUMNS)),
-    *((table, "repeated_row", "row_number() OVER (PARTITION BY t) > 1") for table in ("renter_profiles", *_TIME_COLUMNS)),
+    *((table, "null_renter_id", "renter_id IS NULL") for table in _KEYLESS_TABLES),
+    *((table, "repeated_row", "row_number() OVER (PARTITION BY t) > 1") for table in _KEYLESS_TABLES),
     *((table, "unknown_renter", _UNKNOWN) for table in _TIME_COLUMNS),
     *((table, "null_time", f"{time} IS NULL") for table, time in _TIME_COLUMNS.items()),
     ("renter_profiles", "conflicting_id", _CONFLICTING),
@@ -48,7 +49,8 @@ CONTACT_IDENTITY_GROUPS = f"""
                (renter_id IN (SELECT renter_id FROM suppression_list)) IS TRUE AS suppressed
         FROM reach GROUP BY renter_id
     )
-    SELECT renter_id, group_id, count(*) OVER members AS group_size, bool_or(suppressed) OVER members AS group_suppressed
+    SELECT renter_id, group_id, count(*) OVER members AS group_size,
+           bool_or(suppressed) OVER members AS group_suppressed
     FROM grouped WINDOW members AS (PARTITION BY group_id)
 """
 

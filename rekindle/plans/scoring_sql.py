@@ -1,6 +1,6 @@
 """The results of the exact score jobs, with their default settings, in DuckDB's SQL."""
 
-from rekindle.plans.audiences_sql import dates, latest_scores
+from rekindle.plans.audiences_sql import LATEST_FIRST, PROBABILITY, dates, latest_scores
 
 _BOTH_MODELS = """(
     SELECT 'renter_send_scores' AS model_table, * FROM renter_send_scores
@@ -21,10 +21,16 @@ MODEL_FRESHNESS_GATE = f"""
 """
 
 LATE_SCORE_CHANGES = f"""
-    SELECT score_date, renter_id, early.probability AS early_probability, whole.probability AS final_probability,
-           if(final_probability >= 0.3::DOUBLE, 'gained', 'lost') AS direction
-    FROM ({latest_scores()}) whole
-    LEFT JOIN ({latest_scores(where="scored_at::TIME <= TIME '05:00:00'")}) early USING (score_date, renter_id)
+    WITH days AS (
+        SELECT scored_at::DATE AS score_date, renter_id,
+               first({PROBABILITY} ORDER BY {LATEST_FIRST})
+                   FILTER (scored_at::TIME <= TIME '05:00:00') AS early_probability,
+               first({PROBABILITY} ORDER BY {LATEST_FIRST}) AS final_probability
+        FROM renter_send_scores WHERE renter_id IS NOT NULL AND scored_at IS NOT NULL
+        GROUP BY score_date, renter_id
+    )
+    SELECT *, if(final_probability >= 0.3::DOUBLE, 'gained', 'lost') AS direction
+    FROM days
     WHERE ((early_probability >= 0.3::DOUBLE) IS TRUE) <> ((final_probability >= 0.3::DOUBLE) IS TRUE)
 """
 

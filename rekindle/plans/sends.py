@@ -22,7 +22,7 @@ from rekindle.delivery.sender import ProviderOutage, SendResult, send_campaign,
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, DEFAULT_BREAKER_FAILURES, RateLimit, RetryPolicy
 from rekindle.delivery.stand_ins import ProviderRecord
 from rekindle.functions.status import is_accepted, is_rate_limited
-from rekindle.operators.audience import CONTACT_COLUMNS, select_scored_audience
+from rekindle.operators.audience import CONTACT_COLUMNS, select_scored_renters
 from rekindle.operators.joins import stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD
 from rekindle.operators.sent_log import SentLog, reached_by
@@ -156,7 +156,8 @@ def rate_limited_delivery(
     second in which it was offered. With the lanes pacing themselves, no batch should be refused.
     """
     rehearsal, limit = _Rehearsal.of(spark, data_dir, campaign_id), RateLimit(calls_per_second)
-    result = rehearsal.send(stand_ins.throttling(limit, rehearsal.folder / "counters"), rate_limit=limit, retry=RetryPolicy())
+    provider = stand_ins.throttling(limit, rehearsal.folder / "counters")
+    result = rehearsal.send(provider, rate_limit=limit, retry=RetryPolicy())
     calls = result.calls().withColumn("second", F.window("attempted_at", "1 second")["start"])
     return (
         calls.join(calls.groupBy("second").count(), "second")
@@ -182,4 +183,4 @@ def priority_batches(
     """The day's unsent audience in batches, best scores first, so an interrupted send reached the best."""
     data, scores = read_renter_data(spark, data_dir), read_scores(spark, data_dir, SCORE_TABLE)
     reached = reached_by(read_table(spark, data_dir, "sent_log"), campaign_id)
-    return batches_by_score(select_scored_audience(data, scores, run_date, threshold), reached, batch_size)
+    return batches_by_score(select_scored_renters(data, scores, run_date, threshold), reached, batch_size)

@@ -45,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, _location(spark, data_dir, name).path, TABLES[name])
 
 
+def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Read a table of history, which a new installation does not have."""
+    return read_table(spark, data_dir, name) if _location(spark, data_dir, name).exists() else None
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

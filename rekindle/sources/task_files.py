@@ -1,10 +1,11 @@
-"""Small JSON records that tasks write to shared storage themselves.
+"""Files that tasks write to shared storage themselves.
 
-Spark discards the output of a task that fails. Proof that a batch went out has to outlive its task, so
-it cannot go through a DataFrame writer.
+Spark's writers choose their own file names and discard the output of a task that fails. Proof that a
+batch went out has to outlive its task, and a document for another program needs a name it can find.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -17,13 +18,13 @@ _SHOWS_PARTIAL_FILES = ("local", "hdfs")
 
 
 @dataclass(frozen=True)
-class RecordFolder:
-    """A folder, given by its Hadoop URI, with one JSON file per record."""
+class TaskFolder:
+    """A folder, given by its Hadoop URI, as a Python task sees it. It is created on first use."""
 
     uri: str
 
-    def __truediv__(self, name: str) -> "RecordFolder":
-        return RecordFolder(f"{self.uri}/{name}")
+    def __truediv__(self, name: str) -> "TaskFolder":
+        return TaskFolder(f"{self.uri}/{name}")
 
     @cached_property
     def _files(self) -> fs.SubTreeFileSystem:
@@ -36,19 +37,23 @@ class RecordFolder:
     def __contains__(self, name: str) -> bool:
         return self._files.get_file_info(name).type != fs.FileType.NotFound
 
-    def count(self) -> int:
-        """The number of records directly inside."""
+    def count_records(self) -> int:
+        """The number of JSON files directly inside."""
         return sum(entry.extension == "json" for entry in self._files.get_file_info(fs.FileSelector("")))
 
-    def read(self, name: str) -> dict:
+    def read_record(self, name: str) -> dict:
         with self._files.open_input_stream(name) as stream:
             return json.loads(stream.read())
 
-    def write(self, name: str, record: dict) -> None:
-        """Store a record so that it appears whole or not at all."""
+    def write_record(self, name: str, record: dict) -> None:
+        self.write_text(name, [json.dumps(record)])
+
+    def write_text(self, name: str, pieces: Iterable[str]) -> None:
+        """Stream text into a file that appears whole or not at all."""
         in_place = self._files.base_fs.type_name not in _SHOWS_PARTIAL_FILES
         draft = name if in_place else f"_draft-{uuid4().hex}"
         with self._files.open_output_stream(draft) as stream:
-            stream.write(json.dumps(record).encode())
+            for piece in pieces:
+                stream.write(piece.encode())
         if not in_place:
             self._files.move(draft, name)

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rekindle.sources.folders import Folder
 
-# State is kept on disk, and only its changes are uploaded after an increment.
+# State is kept on disk, only its changes are uploaded, and no read is spent on counting its rows.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
