@@ -53,16 +53,32 @@ def profile(renter_id: str | None, **changes) -> dict:
     return passing | changes
 
 
-def events(renter_id: str | None, count: int = 3, at: datetime | None = MIDNIGHT - 10 * DAY, kind: str = "search") -> list[dict]:
+def events(renter_id: str | None, count: int = 3, at=MIDNIGHT - 10 * DAY, kind="search") -> list[dict]:
     """The same site event, ``count`` times."""
     return [dict(renter_id=renter_id, event_type=kind, event_timestamp=at)] * count
 
 
-def score(renter_id: str | None, probability: float | None, at: datetime | None = MIDNIGHT + 4 * HOUR, version: str | None = "v1") -> dict:
+def score(renter_id: str | None, probability: float | None, at=MIDNIGHT + 4 * HOUR, version="v1") -> dict:
+    """A score that by default landed an hour before the run."""
     return dict(renter_id=renter_id, predicted_conversion_probability=probability, model_version=version, scored_at=at)
 
 
-def renter_data(profiles: list[dict], activity: list[dict] | None = None, suppressions: Iterable[Mapping] = ()) -> RenterData:
+def segment(segment_id: str, **changes) -> dict:
+    """A valid registry entry with a campaign of its own, but for ``changes``."""
+    valid = dict(
+        id=segment_id,
+        campaign_id=segment_id,
+        sql_template="scored.sql",
+        model_table="ml.scores",
+        model_version_pin=None,
+        threshold=0.3,
+        freshness_sla=2.0,
+        on_model_missing="wait",
+    )
+    return valid | changes
+
+
+def renter_data(profiles: list[dict], activity: list[dict] | None = None, suppressions=()) -> RenterData:
     """Unless ``activity`` is given, every renter has searched just often enough."""
     if activity is None:
         activity = [event for renter_id in {row["renter_id"] for row in profiles} for event in events(renter_id)]
