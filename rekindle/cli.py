@@ -29,7 +29,7 @@ from rekindle.sources.registry import parse_registry
 logger = logging.getLogger(__name__)
 
 # Exit codes for a scheduler: done, needs a person to look, and worth trying again later (EX_TEMPFAIL).
-DONE, NEEDS_REVIEW, TRY_AGAIN = 0, 1, 75
+DONE, NEEDS_ATTENTION, TRY_AGAIN = 0, 1, 75
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -135,7 +135,7 @@ def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
     unfinished = {result.status for result in results} - {COMPLETED, SKIPPED}
     if not unfinished:
         return DONE
-    return TRY_AGAIN if unfinished <= {MODEL_MISSING, ERROR} else NEEDS_REVIEW
+    return TRY_AGAIN if unfinished <= {MODEL_MISSING, ERROR} else NEEDS_ATTENTION
 
 
 def _results(spark: SparkSession, daily: DailyRun, options: argparse.Namespace) -> list[RunResult]:

@@ -9,15 +9,16 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rekindle.delivery.events import write_events
 from rekindle.delivery.provider import Provider
 from rekindle.delivery.sender import ProviderOutage, SendSummary, send_campaign
 from rekindle.delivery.settings import DEFAULT_SETTINGS, SendSettings
-from rekindle.operators.alerts import SUMMARY_FORMAT, alert_table, emit, notice
+from rekindle.operators.alerts import SUMMARY_FORMAT, Notice, alert_table, announce
 from rekindle.operators.audience import CONTACT_COLUMNS, DEFAULT_RULES, AudienceRules, select_scored_audience
 from rekindle.operators.gates import SizeGuard, is_model_fresh
-from rekindle.operators.reports import report_table
+from rekindle.operators.reports import REPORT_KEY, report_table
 from rekindle.operators.scores import DEFAULT_THRESHOLD
 from rekindle.operators.sent_log import SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
@@ -113,9 +114,9 @@ class DailyRun:
                 audience = select_scored_audience(data, scores, run_date, threshold, self.rules)
                 result = self.deliver(audience, campaign_id, run_date, baseline)
         except Exception as error:
-            self.report([RunResult(campaign_id, run_date, ERROR, error=describe(error))])
+            self.report(run_date, [RunResult(campaign_id, run_date, ERROR, error=describe(error))])
             raise
-        self.report([result])
+        self.report(run_date, [result])
         return result
 
     def deliver(
@@ -146,19 +147,17 @@ class DailyRun:
         write_events(sent, self.state.events)
         return replace(result, status=COMPLETED, summary=sent.summary)
 
-    def report(self, results: list[RunResult]) -> None:
-        """Store one report per campaign and date that completed or skipped, and notify on-call of all."""
-        rows: dict[tuple[str, date], dict] = {}
-        for result in results:
-            if result.status in (COMPLETED, SKIPPED):
-                row = result.as_row()
-                # Segments that share a campaign share its report.
-                if earlier := rows.get((result.campaign_id, result.run_date)):
-                    row.update({name: row[name] + earlier[name] for name in ("audience_size", *SEND_TOTALS.names)})
-                rows[result.campaign_id, result.run_date] = row
+    def report(self, run_date: date, results: list[RunResult]) -> None:
+        """Report the runs that completed or skipped, and tell on-call about all of them.
+
+        There is one report per campaign and date, so segments that share a campaign are added up.
+        """
+        rows = [result.as_row() for result in results if result.status in (COMPLETED, SKIPPED)]
         if rows:
-            self.state.reports.insert_new(local_rows(self.state.folder.spark, list(rows.values()), RUN_REPORTS))
-        emit(self.state.alerts, [_notice(result) for result in results])
+            totals = [F.sum(name).alias(name) for name in ("audience_size", *SEND_TOTALS.names)]
+            runs = local_rows(self.state.folder.spark, rows, RUN_REPORTS).coalesce(1)
+            self.state.reports.insert_new(runs.groupBy(*REPORT_KEY).agg(*totals), within=F.col("run_date") == run_date)
+        announce(self.state.alerts, run_date, map(_notice, results))
 
 
 def describe(error: Exception) -> str:
@@ -167,12 +166,12 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {first_line}"
 
 
-def _notice(result: RunResult) -> dict:
+def _notice(result: RunResult) -> Notice:
     totals = result.summary
     segment = "" if result.segment_id is None else f" segment={result.segment_id}"
     if result.status == COMPLETED:
         detail = SUMMARY_FORMAT % (totals.total_sent, totals.total_failed, totals.total_skipped)
-        return notice("summary", result.campaign_id, result.run_date, detail + segment, totals.elapsed_seconds)
+        return Notice("summary", result.campaign_id, detail + segment, totals.elapsed_seconds)
     cause = result.error or f"audience_size={result.audience_size} baseline={result.baseline}"
     kind = "skip" if result.status == SKIPPED else "failure"
-    return notice(kind, result.campaign_id, result.run_date, f"{result.status}{segment} {cause}")
+    return Notice(kind, result.campaign_id, f"{result.status}{segment} {cause}")

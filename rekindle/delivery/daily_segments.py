@@ -64,7 +64,7 @@ def run_segments(
 
     with ThreadPoolExecutor(1 if daily.settings.rate_limit else parallel_campaigns) as pool:
         results = [result for campaign in pool.map(run_campaign, by_campaign.values()) for result in campaign]
-    daily.report(results)
+    daily.report(run_date, results)
     return results
 
 
@@ -94,4 +94,4 @@ def _report_invalid(daily: DailyRun, checked: DataFrame, run_date: date) -> None
         detail.alias("detail"),
         F.lit(None).cast("double").alias("elapsed_seconds"),
     )
-    emit(daily.state.alerts, invalid.distinct())
+    emit(daily.state.alerts, invalid.distinct(), run_date)

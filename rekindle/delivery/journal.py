@@ -29,12 +29,9 @@ class SendJournal:
     @classmethod
     def start(cls, log: SentLog, campaign_id: str, run_date: date) -> "SendJournal":
         """Open the campaign's next send, after settling the one before if it never finished."""
-        sends = log.folder / "_sends" / folder_name(campaign_id)
-        earlier = sends.names()
-        if earlier and (sends / earlier[-1] / _RUN_DATE).exists():
-            last = sends / earlier[-1]
-            cls(last, log, campaign_id, date.fromisoformat(last.read_text(_RUN_DATE)))._recover()
-        folder = sends / f"{int(earlier[-1]) + 1 if earlier else 1:09d}"
+        settle_last_send(log, campaign_id)
+        sends = _sends(log, campaign_id)
+        folder = sends / f"{max(map(int, sends.names()), default=0) + 1:09d}"
         folder.write_text(_RUN_DATE, run_date.isoformat())
         return cls(folder, log, campaign_id, run_date)
 
@@ -50,26 +47,38 @@ class SendJournal:
         return self.folder.spark.read.schema(RECEIPT).parquet(waves.path, recursiveFileLookup=True)
 
     def finish(self, anything_sent: bool) -> None:
-        """Add the delivered renters to the sent log. The send was planned against it, so all are new."""
-        if anything_sent:
-            superseded = (self.folder / SUPERSEDED).exists()
-            add = self.log.extend if superseded else self.log.table.append
-            add(self._log_entries(self.batches()))
+        """Add the delivered renters to the sent log."""
+        if (self.folder / SUPERSEDED).exists():
+            # A newer send took over just as this one ended, and has logged some or all of them.
+            self.log.extend(_delivered(self.batches(), self.run_date), self.campaign_id)
+        elif anything_sent:
+            # The send was planned against the log, so none of them can be in it.
+            entries = _delivered(self.batches(), self.run_date)
+            self.log.table.append(entries.withColumn("campaign_id", F.lit(self.campaign_id)))
         self.folder.write_text(_LOGGED)
 
-    def _recover(self) -> None:
-        if (self.folder / _LOGGED).exists():
-            return
-        # Tasks of that send may still be running; they stop at their next call once they see this.
-        if not (self.folder / SUPERSEDED).exists():
-            self.folder.write_text(SUPERSEDED)
-        receipts = (self.folder / RECEIPTS).create()
-        reader = self.folder.spark.read.schema(RECEIPT)
-        self.log.extend(self._log_entries(reader.json(receipts.path, mode="FAILFAST", recursiveFileLookup=True)))
-
-    def _log_entries(self, receipts: DataFrame) -> DataFrame:
-        return receipts.where(F.col("outcome") == SENT).select(
-            F.lit(self.campaign_id).alias("campaign_id"),
-            F.explode("renter_ids").alias("renter_id"),
-            F.lit(self.run_date).alias("run_date"),
-        )
+
+def settle_last_send(log: SentLog, campaign_id: str) -> None:
+    """If the campaign's last send did not finish, stop it for good and log what it delivered.
+
+    Every send starts with this, so no earlier send can be unsettled.
+    """
+    sends = _sends(log, campaign_id)
+    last = sends / max(sends.names(), default="none")
+    if not (last / _RUN_DATE).exists() or (last / _LOGGED).exists():
+        return
+    # Tasks of that send may still be running; they stop before their next call once they see this.
+    if not (last / SUPERSEDED).exists():
+        last.write_text(SUPERSEDED)
+    reader = log.folder.spark.read.schema(RECEIPT)
+    receipts = reader.json((last / RECEIPTS).create().path, mode="FAILFAST", recursiveFileLookup=True)
+    log.extend(_delivered(receipts, date.fromisoformat(last.read_text(_RUN_DATE))), campaign_id)
+
+
+def _sends(log: SentLog, campaign_id: str) -> Folder:
+    return log.folder / "_sends" / folder_name(campaign_id)
+
+
+def _delivered(receipts: DataFrame, run_date: date) -> DataFrame:
+    sent = receipts.where(F.col("outcome") == SENT)
+    return sent.select(F.explode("renter_ids").alias("renter_id"), F.lit(run_date).alias("run_date"))

@@ -9,6 +9,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rekindle.sources.schemas import DATE_PARTITIONS
+
 MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1)
 
@@ -40,6 +42,13 @@ def in_days_from(timestamp: str, day: date, days: int = 1) -> Column:
     return (F.col(timestamp) >= midnight(day)) & (F.col(timestamp) < midnight(day, days))
 
 
+def on_days(rows: DataFrame, timestamp: str, first: date, last: date) -> DataFrame:
+    """The rows whose time falls on the dates ``first`` to ``last``, skipping other days' partitions if any."""
+    selected = rows.where(in_days_from(timestamp, first, (last - first).days + 1))
+    partition = DATE_PARTITIONS.get(timestamp)
+    return selected.where(F.col(partition).between(first, last)) if partition in rows.columns else selected
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

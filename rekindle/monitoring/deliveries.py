@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rekindle.functions.contacts import phone_digits
 from rekindle.functions.status import is_accepted
 from rekindle.monitoring.provider import distinct_calls
-from rekindle.operators.alerts import emit, notice
+from rekindle.operators.alerts import Notice, announce
 from rekindle.operators.joins import lookup, stack
 from rekindle.operators.ordering import running_max
 from rekindle.operators.reports import REPORT_KEY
@@ -44,7 +44,7 @@ def alert_on_differences(differences: DataFrame, alerts: AppendTable, checked_on
     counts = sorted(differences.groupBy("issue").count().collect())
     if counts:
         detail = " ".join(f"{issue}={pairs}" for issue, pairs in counts)
-        emit(alerts, [notice("reconciliation", None, checked_on, detail)])
+        announce(alerts, checked_on, [Notice("reconciliation", None, detail)])
 
 
 def shared_phone_sends(deliveries: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rekindle.functions.status import is_accepted, is_rate_limited, is_server_error
 from rekindle.functions.strict_json import error_code
 from rekindle.functions.values import nan_as_null
-from rekindle.operators.joins import lookup
+from rekindle.operators.joins import lookup, stack
 from rekindle.operators.ordering import running_sum
+from rekindle.sources.folders import materialize
 
 # The alert: more than 5% of the calls of ten minutes ended in a server error.
 WINDOW_MINUTES = 10
@@ -39,7 +40,7 @@ def with_error_rate(windows: DataFrame) -> DataFrame:
 def error_rates(attempts: DataFrame) -> DataFrame:
     """Each campaign's calls by kind of answer per ten minutes, and whether that window alerts."""
     return with_error_rate(
-        _windowed_calls(attempts)
+        distinct_calls(attempts, "campaign_id", _window_start(), "status_code")
         .groupBy("campaign_id", "window_start")
         .agg(
             F.count("*").alias("requests"),
@@ -54,20 +55,25 @@ def error_rates(attempts: DataFrame) -> DataFrame:
 def outages(attempts: DataFrame) -> DataFrame:
     """Maximal sequences of adjacent windows that alert over all campaigns together, and whom they hit."""
     width = F.lit(timedelta(minutes=WINDOW_MINUTES))
-    totals = [F.sum(name).alias(name) for name in ("requests", "server_errors")]
-    by_campaign = error_rates(attempts).select("campaign_id", "window_start", "requests", "server_errors")
-    alerting = by_campaign.groupBy("window_start").agg(*totals).where(alerts_on_errors())
+    alerting = materialize(
+        distinct_calls(attempts, _window_start(), "status_code")
+        .groupBy("window_start")
+        .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
+        .where(alerts_on_errors())
+    )
     counted = running_sum(alerting, [], ["window_start"], F.lit(1), "number", slice_by=F.to_date("window_start"))
     # Start and number rise in step along adjacent windows, so their difference names the outage.
-    labelled = counted.select("window_start", (F.col("window_start") - F.col("number") * width).alias("outage"))
+    labels = counted.select("window_start", (F.col("window_start") - F.col("number") * width).alias("outage"))
+    hits = attempts.where(is_server_error()).select(_window_start(), "campaign_id").distinct()
     return (
-        lookup(by_campaign, labelled, "window_start")
+        lookup(stack([alerting, hits]), labels, "window_start")
         .groupBy("outage")
         .agg(
             F.min("window_start").alias("outage_start"),
             (F.max("window_start") + width).alias("outage_end"),
-            *totals,
-            F.count_distinct(F.when(F.col("server_errors") > 0, F.col("campaign_id"))).alias("campaigns_hit"),
+            F.sum("requests").alias("requests"),
+            F.sum("server_errors").alias("server_errors"),
+            F.count_distinct("campaign_id").alias("campaigns_hit"),
         )
         .drop("outage")
     )
@@ -109,6 +115,5 @@ def latency_histogram(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _windowed_calls(attempts: DataFrame) -> DataFrame:
-    window_start = F.window("attempted_at", f"{WINDOW_MINUTES} minutes")["start"].alias("window_start")
-    return distinct_calls(attempts, "campaign_id", window_start, "status_code")
+def _window_start() -> Column:
+    return F.window("attempted_at", f"{WINDOW_MINUTES} minutes")["start"].alias("window_start")

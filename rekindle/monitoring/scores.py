@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import in_days_from, midnight
+from rekindle.functions.time import midnight, on_days
 from rekindle.functions.values import holds
 from rekindle.monitoring.outcomes import subscriptions
 from rekindle.operators.joins import lookup, stack
@@ -107,8 +107,7 @@ def outcomes_by_score(
     """For each valid latest probability of a day, its ``renters`` and their ``conversions`` in the next days."""
     latest = latest_scores(scores_for_day(scores, score_date), per).where(is_valid_probability())
     converted = (
-        subscriptions(activity)
-        .where(in_days_from("event_timestamp", score_date + timedelta(1), days))
+        on_days(subscriptions(activity), "event_timestamp", score_date + timedelta(1), score_date + timedelta(days))
         .select("renter_id", F.lit(True).alias("converted"))
         .distinct()
     )

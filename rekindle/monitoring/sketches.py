@@ -1,13 +1,13 @@
 """Estimates from summaries of bounded size, which are merged instead of shuffling the rows behind them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import calendar, days_between, in_days_before, week_start
+from rekindle.functions.time import calendar, on_days, week_start
 from rekindle.monitoring.provider import timed_calls
 from rekindle.operators.audience import searches
 from rekindle.operators.joins import stack
@@ -42,8 +42,7 @@ def rolling_searchers(activity: DataFrame, first: date, last: date, windows: Seq
     longest = max(windows)
     served = F.sequence(F.date_add("day", 1), F.date_add("day", longest))
     daily = (
-        searches(activity)
-        .where(in_days_before("event_timestamp", last, longest + len(days_between(first, last)) - 1))
+        on_days(searches(activity), "event_timestamp", first - timedelta(longest), last - timedelta(1))
         .groupBy(F.to_date("event_timestamp").alias("day"))
         .agg(_renter_sketch())
         .withColumn("run_date", F.explode(served))

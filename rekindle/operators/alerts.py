@@ -1,7 +1,8 @@
 """Messages for the on-call channel. They go to a table, from which any chat or paging relay can read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +26,31 @@ def alert_table(folder: Folder) -> AppendTable:
     return AppendTable(folder, ALERTS, ["alert_id"])
 
 
-def notice(
-    kind: str, campaign_id: str | None, run_date: date, detail: str, elapsed_seconds: float | None = None
-) -> dict:
-    """One thing that a running job has to tell, for ``emit``."""
-    return dict(
-        kind=kind, campaign_id=campaign_id, run_date=run_date, detail=detail, elapsed_seconds=elapsed_seconds
-    )
+class Notice(NamedTuple):
+    """One thing that a running job has to tell."""
 
+    kind: str
+    campaign_id: str | None
+    detail: str
+    elapsed_seconds: float | None = None
 
-def emit(alerts: AppendTable, notices: DataFrame | Sequence[dict]) -> bool:
+
+def emit(alerts: AppendTable, notices: DataFrame, run_date: date | None = None) -> bool:
     """Word and store the notices that were not stored before, and tell whether there were any.
 
-    A scheduler's run is reported once per kind. Other notices are told apart by what they say.
+    A scheduler's run is reported once per kind; other notices are told apart by what they say. If all
+    are about one ``run_date``, naming it saves reading the alerts of other days.
     """
-    if not isinstance(notices, DataFrame):
-        notices = local_rows(alerts.folder.spark, notices, NOTICES).coalesce(1).distinct()
     content = F.to_json(F.struct("campaign_id", "run_date", "detail"))
     alert_id = F.concat_ws(":", "kind", F.coalesce(F.col("run_id").cast("string"), F.sha2(content, 256)))
-    return alerts.insert_new(notices.withColumns({"alert_id": alert_id, "message": _message()}))
+    worded = notices.withColumns({"alert_id": alert_id, "message": _message()})
+    return alerts.insert_new(worded, within=run_date and F.col("run_date") == run_date)
+
+
+def announce(alerts: AppendTable, run_date: date, notices: Iterable[Notice]) -> None:
+    """Emit the few notices of a running job."""
+    rows = [{**notice._asdict(), "run_date": run_date} for notice in dict.fromkeys(notices)]
+    emit(alerts, local_rows(alerts.folder.spark, rows, NOTICES).coalesce(1), run_date)
 
 
 def _message() -> Column:

@@ -13,7 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import days_between, in_days_before, midnight
+from rekindle.functions.time import midnight, on_days
 from rekindle.operators.joins import lookup
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, latest_scores, scores_for_day
 from rekindle.sources.inputs import RenterData
@@ -62,7 +62,8 @@ def searches(activity: DataFrame, rules: AudienceRules = DEFAULT_RULES) -> DataF
 
 def recent_searches(activity: DataFrame, run_date: date, rules: AudienceRules = DEFAULT_RULES) -> DataFrame:
     """The searches of the trailing window, which ends when the run date begins."""
-    return searches(activity, rules).where(in_days_before("event_timestamp", run_date, rules.window_days))
+    first, last = run_date - timedelta(rules.window_days), run_date - timedelta(1)
+    return on_days(searches(activity, rules), "event_timestamp", first, last)
 
 
 def search_counts(activity: DataFrame, run_date: date, rules: AudienceRules = DEFAULT_RULES) -> DataFrame:
@@ -70,6 +71,13 @@ def search_counts(activity: DataFrame, run_date: date, rules: AudienceRules = DE
     return recent_searches(activity, run_date, rules).groupBy("renter_id").agg(F.count("*").alias("search_count"))
 
 
+def current_counts(data: RenterData, run_date: date, rules: AudienceRules = DEFAULT_RULES) -> DataFrame:
+    """The run date's search counts: the stored ones if ``data`` has them, else counted afresh."""
+    if data.stored_counts:
+        return data.stored_counts(run_date).select("renter_id", "search_count")
+    return search_counts(data.activity, run_date, rules)
+
+
 def suppressed_renters(suppressions: DataFrame) -> DataFrame:
     """Everyone on the do-not-contact list, whatever the reason or date: a later opt-out blocks a rerun too."""
     return suppressions.where(F.col("renter_id").isNotNull()).select("renter_id").distinct()
@@ -148,18 +156,23 @@ def select_audiences_between(
 
 
 def order_by_id(audience: DataFrame) -> DataFrame:
-    """Sort by renter id. The other columns break ties, which spreads an id with many rows over tasks."""
-    return audience.orderBy(*CONTACT_COLUMNS, "last_login")
+    """Sort by renter id."""
+    return audience.orderBy(*_by_renter())
 
 
 def order_by_score(audience: DataFrame) -> DataFrame:
     """Sort by probability, best first, then by renter id."""
-    return audience.orderBy(F.desc(PROBABILITY), *CONTACT_COLUMNS, "last_login")
+    return audience.orderBy(F.desc(PROBABILITY), *_by_renter())
+
+
+def _by_renter() -> list[Column | str]:
+    """Rows with equal sort keys go to one task, so even exact copies are told apart, by where they come from."""
+    return [*CONTACT_COLUMNS, "last_login", F.spark_partition_id()]
 
 
 def _active_searchers(data: RenterData, run_date: date, rules: AudienceRules) -> DataFrame:
     return (
-        search_counts(data.activity, run_date, rules)
+        current_counts(data, run_date, rules)
         .where(F.col("search_count") >= rules.min_searches)
         .join(suppressed_renters(data.suppressions), "renter_id", "left_anti")
     )
@@ -184,15 +197,14 @@ def _search_spans(activity: DataFrame, first: date, last: date, rules: AudienceR
     A search raises the count on the day it enters the window and lowers it on the day it leaves, so the
     work does not grow with the number of run dates.
     """
-    days_read = rules.window_days + len(days_between(first, last)) - 1
+    relevant = on_days(activity, "event_timestamp", first - timedelta(rules.window_days), last - timedelta(1))
     enters = F.date_add(F.to_date("event_timestamp"), 1)
     steps = F.array(
         F.struct(F.greatest(enters, F.lit(first)).alias("first_date"), F.lit(1).alias("change")),
         F.struct(F.date_add(enters, rules.window_days).alias("first_date"), F.lit(-1).alias("change")),
     )
     changes = (
-        searches(activity, rules)
-        .where(in_days_before("event_timestamp", last, days_read))
+        searches(relevant, rules)
         .select("renter_id", F.inline(steps))
         .where(F.col("first_date") <= last)
         .groupBy("renter_id", "first_date")

@@ -6,12 +6,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import calendar, days_between, in_days_from
+from rekindle.functions.time import calendar, on_days
 from rekindle.functions.values import holds, labels_where
 from rekindle.operators.audience import (
     DEFAULT_RULES,
     AudienceRules,
-    search_counts,
+    current_counts,
     select_audiences_between,
     select_scored_renters,
     suppressed_renters,
@@ -118,7 +118,7 @@ def turnover(
     """For each date, how many renters stayed in, entered and left the scored audience since the day before."""
     eve = first - timedelta(1)
     passing = (
-        latest_daily_scores(scores.where(in_days_from("scored_at", eve, len(days_between(eve, last)))))
+        latest_daily_scores(on_days(scores, "scored_at", eve, last))
         .where(F.col(PROBABILITY) >= threshold)
         .select("renter_id", F.col("score_date").alias("run_date"))
     )
@@ -150,7 +150,7 @@ def turnover(
 
 def _renter_facts(data: RenterData, run_date: date, rules: AudienceRules) -> DataFrame:
     suppressed = suppressed_renters(data.suppressions).withColumn("suppressed", F.lit(True))
-    return search_counts(data.activity, run_date, rules).join(suppressed, "renter_id", "full")
+    return current_counts(data, run_date, rules).join(suppressed, "renter_id", "full")
 
 
 def _checks(run_date: date, rules: AudienceRules) -> dict[str, Column]:

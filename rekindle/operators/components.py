@@ -16,9 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.union(links.select("low", "low").distinct()).toDF("node", "component")
+    # Most nodes hang on a single lower node. They sit out the passes and follow that node afterwards.
+    leaf_nodes = _higher_ends(links).where(F.col("links") == 1)
+    marked = materialize(lookup(links, leaf_nodes, "high", how="left"))
+    leaves = marked.where(F.col("links").isNotNull()).select("high", "low")
+    core = marked.where(F.col("links").isNull()).select("high", "low")
+    while not _higher_ends(core).where(F.col("links") > 1).isEmpty():
+        core = materialize(_small_star(_large_star(core)))
+    stars = materialize(_large_star(core.union(leaves)))
+    return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -34,8 +40,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup(links, parents, "high").select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other link, so that all point at their minimum."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high_end", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high_end").alias("has_lower"), F.count("*").alias("links"))
-    return degrees.where((F.col("has_lower") == 1) & (F.col("links") > 1)).isEmpty()
+def _higher_ends(links: DataFrame) -> DataFrame:
+    """The number of ``links`` of each node that has a lower neighbour. If all have one, only stars are left."""
+    return (
+        links.select(F.posexplode(F.array("low", "high")).alias("is_high_end", "high"))
+        .groupBy("high")
+        .agg(F.max("is_high_end").alias("has_lower"), F.count("*").alias("links"))
+        .where(F.col("has_lower") == 1)
+    )

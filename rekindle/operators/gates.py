@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import calendar, day_frame, days_between, in_days_from
+from rekindle.functions.time import calendar, day_frame, on_days
 from rekindle.operators.joins import lookup, stack
 from rekindle.operators.scores import scores_for_day, with_score_date
 
@@ -30,7 +30,7 @@ def model_freshness(
     """For every model table and date, whether scores have landed and whether there are enough to trust."""
 
     def days_of(name: str, scores: DataFrame) -> DataFrame:
-        in_range = scores.where(in_days_from("scored_at", first, len(days_between(first, last))))
+        in_range = on_days(scores, "scored_at", first, last)
         every_day = calendar(scores.sparkSession, first, last, "score_date")
         return stack([with_score_date(in_range), every_day]).withColumn("model_table", F.lit(name))
 
@@ -62,14 +62,14 @@ class SizeGuard:
     baseline_days: int = 14
     pooled: bool = False
 
-    def baselines(
-        self, reports: DataFrame, campaign_ids: Iterable[str], run_date: date
-    ) -> dict[str, float | None]:
+    def recent_reports(self, reports: DataFrame, run_date: date) -> DataFrame:
+        """The reports from which the baselines of ``run_date`` are taken."""
+        first, last = run_date - timedelta(self.baseline_days), run_date - timedelta(1)
+        return reports.where(F.col("run_date").between(first, last))
+
+    def baselines(self, reports: DataFrame, campaign_ids: Iterable[str], run_date: date) -> dict[str, float | None]:
         """The mean that each of the given campaigns is held against on ``run_date``."""
-        wanted = list(campaign_ids)
-        recent = reports.where(
-            F.col("run_date").between(run_date - timedelta(self.baseline_days), run_date - timedelta(1))
-        )
+        wanted, recent = list(campaign_ids), self.recent_reports(reports, run_date)
         if self.pooled:
             return dict.fromkeys(wanted, recent.agg(F.avg("audience_size")).first()[0])
         own = recent.where(F.col("campaign_id").isin(wanted)).groupBy("campaign_id").avg("audience_size")

@@ -57,6 +57,7 @@ class Billing:
         """Add one export. For a new key the earliest delivery is billed, unknown times last."""
         incomplete = F.greatest(*(F.col(name).isNull() for name in BILLING_KEY))
         message = F.struct(F.col("delivered_at").isNull().alias("untimed"), "delivered_at", "message_id", "price")
-        earliest = deliveries.where(~incomplete).groupBy(*BILLING_KEY).agg(F.min(message).alias("message"))
-        self.billable.insert_new(earliest.select(*BILLING_KEY, "message.*"))
+        earliest = deliveries.where(~incomplete).groupBy("renter_id", *REPORT_KEY).agg(F.min(message).alias("message"))
+        dates = F.col("run_date").between(*deliveries.agg(F.min("run_date"), F.max("run_date")).first())
+        self.billable.insert_new(earliest.select(*BILLING_KEY, "message.*"), within=dates)
         self.set_aside.insert_new(deliveries.where(incomplete).distinct())

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import in_days_from, instant
+from rekindle.functions.time import instant, on_days
 from rekindle.functions.values import nan_as_null
 
 PROBABILITY = "predicted_conversion_probability"
@@ -32,7 +32,7 @@ def is_valid_probability() -> Column:
 
 def scores_for_day(scores: DataFrame, day: date, cutoff: datetime | None = None) -> DataFrame:
     """The scores stamped on ``day``; with a ``cutoff``, only those that existed at that instant."""
-    on_day = scores.where(in_days_from("scored_at", day))
+    on_day = on_days(scores, "scored_at", day, day)
     return on_day if cutoff is None else on_day.where(F.col("scored_at") <= instant(cutoff))
 
 

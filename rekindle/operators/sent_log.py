@@ -32,7 +32,14 @@ class SentLog:
         """The renters whom the campaign has reached. A log that does not exist yet is empty."""
         return reached_by(self.table.read(), campaign_id)
 
-    def extend(self, entries: DataFrame) -> bool:
-        """Add the pairs that the log lacks, with their ``run_date`` if given. Tell whether there were any."""
+    def extend(self, entries: DataFrame, campaign_id: str | None = None) -> bool:
+        """Add the pairs that the log lacks, with their ``run_date`` if given. Tell whether there were any.
+
+        With a ``campaign_id``, the entries are renters of that campaign, and no other campaign is read.
+        """
+        within = None
+        if campaign_id is not None:
+            entries, within = entries.withColumn("campaign_id", F.lit(campaign_id)), F.col("campaign_id") == campaign_id
         day = F.col("run_date") if "run_date" in entries.columns else F.lit(None).cast("date")
-        return self.table.insert_new(entries.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min(day).alias("run_date")))
+        pairs = entries.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min(day).alias("run_date"))
+        return self.table.insert_new(pairs, within)

@@ -178,11 +178,11 @@ def _document(campaign_id: str, fragments: Iterable[str]) -> Iterator[str]:
 
 def _quoted(text: str) -> Column:
     """Text as a JSON string, cut out of a one-element array because ``to_json`` takes no scalars."""
-    array = F.to_json(F.array(text))
-    return array.substr(F.lit(2), F.length(array) - 2)
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def _string_on(line: Column) -> Column:
-    """The decoded JSON string on one line of an exported document."""
+    """The JSON string on one line of an exported document. Only one with escapes needs a parser."""
     literal = F.btrim(line, F.lit(" ,:["))
-    return F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")[0]
+    decoded = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>")[0]
+    return F.when(line.contains("\\"), decoded).otherwise(F.substring_index(F.substring_index(line, '"', 2), '"', -1))

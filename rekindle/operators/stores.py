@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rekindle.functions.time import days_between, in_days_before, in_days_from
+from rekindle.functions.time import days_between, on_days
 from rekindle.operators.audience import DEFAULT_RULES, AudienceRules, search_counts, searches
 from rekindle.operators.joins import stack
 from rekindle.operators.scores import latest_daily_scores, with_score_date
@@ -32,7 +32,7 @@ class ActivityStore:
 
     def reload_day(self, activity: DataFrame, day: date) -> None:
         """Replace one day by the log's rows for it, for instance after late rows have come in."""
-        self.table.replace_day(day, activity.where(in_days_from("event_timestamp", day)).hint("rebalance"))
+        self.table.replace_day(day, on_days(activity, "event_timestamp", day, day).hint("rebalance"))
 
     def trailing_window(self, run_date: date, rules: AudienceRules = DEFAULT_RULES) -> DataFrame:
         """All the activity that an audience for ``run_date`` needs, and no other day's files."""
@@ -88,15 +88,14 @@ class RollingSearchCounts:
 
     def advance(self, activity: DataFrame, run_date: date) -> None:
         """Store ``run_date`` from the stored day before it and the two days that enter and leave the window."""
-        leaving_day = run_date - timedelta(self.rules.window_days + 1)
-        enters = in_days_before("event_timestamp", run_date, 1)
-        changes = (
-            searches(activity, self.rules)
-            .where(enters | in_days_from("event_timestamp", leaving_day))
-            .select("renter_id", F.when(enters, 1).otherwise(-1).alias("search_count"))
-        )
+
+        def searches_of(days_ago: int, change: int) -> DataFrame:
+            day = run_date - timedelta(days_ago)
+            found = searches(on_days(activity, "event_timestamp", day, day), self.rules)
+            return found.select("renter_id", F.lit(change).alias("search_count"))
+
         counts = (
-            stack([self.read(run_date - timedelta(1)), changes])
+            stack([self.read(run_date - timedelta(1)), searches_of(1, +1), searches_of(self.rules.window_days + 1, -1)])
             .groupBy("renter_id")
             .agg(F.sum("search_count").alias("search_count"))
         )

@@ -11,15 +11,19 @@ from rekindle.operators.audience import (
     AUDIENCE_COLUMNS,
     order_by_id,
     order_by_score,
+    search_counts,
     select_audience,
     select_audiences_between,
     select_scored_audience,
+    select_scored_renters,
 )
+from rekindle.operators.gates import SizeGuard
 from rekindle.operators.joins import stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD, SCHEDULED_START
 from rekindle.operators.snapshots import AudienceSnapshots, snapshot_suffix
-from rekindle.plans.defaults import RUN_DATE, SCORE_TABLE, output_folder
-from rekindle.sources.inputs import read_renter_data, read_scores
+from rekindle.plans.defaults import CAMPAIGN_ID, RUN_DATE, SCORE_TABLE, output_folder
+from rekindle.sources.folders import materialize
+from rekindle.sources.inputs import read_renter_data, read_scores, read_table
 
 
 def reactivation_audience(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -92,6 +96,31 @@ def audience_backfill(
     return snapshots.table.read(days_between(first, last)).select("run_date", *AUDIENCE_COLUMNS)
 
 
+def activity_count(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Each renter's searches in the 90 days before the run date, counted afresh from the log."""
+    return search_counts(read_table(spark, data_dir, "renter_activity"), run_date)
+
+
+def audience_guard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign_id: str = CAMPAIGN_ID,
+    run_date: date = RUN_DATE,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Whether the size guard would let the day's scored audience through. Nothing is stored or sent."""
+    data, scores = read_renter_data(spark, data_dir), read_scores(spark, data_dir, SCORE_TABLE)
+    today = select_scored_renters(data, scores, run_date, threshold).agg(
+        F.lit(campaign_id).alias("campaign_id"),
+        F.lit(run_date).alias("run_date"),
+        F.zeroifnull(F.sum("audience_rows")).alias("audience_size"),
+    )
+    guard = SizeGuard()
+    earlier = guard.recent_reports(read_table(spark, data_dir, "campaign_runs"), run_date)
+    return guard.history(stack([materialize(today), earlier])).where(F.col("run_date") == run_date)
+
+
 def audience_funnel(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

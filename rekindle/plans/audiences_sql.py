@@ -1,5 +1,7 @@
 """The results of the audience jobs, with their default settings, in DuckDB's SQL."""
 
+from rekindle.plans.run_health_sql import SIZE_VERDICT
+
 # Scores with NaN as null, and the order in which the first of a renter's scores is the latest.
 PROBABILITY = "if(isnan(predicted_conversion_probability), NULL, predicted_conversion_probability)"
 LATEST_FIRST = f"scored_at DESC, model_version DESC NULLS LAST, {PROBABILITY} DESC NULLS LAST"
@@ -65,7 +67,25 @@ STAGE_AUDIENCE_SNAPSHOT = f"""
 
 AUDIENCE_BACKFILL = audiences("2025-03-31", "2025-04-29")
 
-_JUDGED_PROFILES = """
+ACTIVITY_COUNT = """
+    SELECT renter_id, count(*) AS search_count
+    FROM renter_activity
+    WHERE event_type = 'search' AND renter_id IS NOT NULL
+      AND DATE '2025-04-29' - event_timestamp::DATE BETWEEN 1 AND 90
+    GROUP BY renter_id
+"""
+
+AUDIENCE_GUARD = f"""
+    SELECT 'winback_sms' AS campaign_id, DATE '2025-04-29' AS run_date, *, {SIZE_VERDICT} AS verdict
+    FROM (
+        SELECT (SELECT count(*) FROM ({SCORED_AUDIENCE})) AS audience_size,
+               avg(r.audience_size) FILTER (campaign_id = 'winback_sms') AS baseline,
+               avg(r.audience_size) AS pooled_baseline
+        FROM campaign_runs r WHERE run_date BETWEEN '2025-04-15' AND '2025-04-28'
+    )
+"""
+
+_JUDGED_PROFILES = f"""
     SELECT renter_id, coalesce(searches, 0) AS search_count,
            [(last_login < TIMESTAMP '2025-03-30') IS TRUE,
             (subscription_status = 'churned') IS TRUE,
@@ -75,11 +95,7 @@ _JUDGED_PROFILES = """
             NOT EXISTS (FROM suppression_list s WHERE s.renter_id = p.renter_id),
             (dnd_until > TIMESTAMP '2025-04-29') IS NOT TRUE] AS passes
     FROM renter_profiles p
-    LEFT JOIN (
-        SELECT renter_id, count(*) AS searches FROM renter_activity
-        WHERE event_type = 'search' AND DATE '2025-04-29' - event_timestamp::DATE BETWEEN 1 AND 90
-        GROUP BY renter_id
-    ) USING (renter_id)
+    LEFT JOIN ({ACTIVITY_COUNT}) counts(renter_id, searches) USING (renter_id)
 """
 
 AUDIENCE_EXCLUSION_REASONS = f"""

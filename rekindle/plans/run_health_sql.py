@@ -2,7 +2,11 @@
 
 _SECONDS = "CASE WHEN finished_at >= started_at THEN (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 END"
 
-AUDIENCE_GUARD_HISTORY = """
+SIZE_VERDICT = """
+    CASE WHEN audience_size = 0 THEN 'empty' WHEN audience_size > 2 * nullif(baseline, 0) THEN 'anomalous' ELSE 'ok' END
+"""
+
+AUDIENCE_GUARD_HISTORY = f"""
     WITH judged AS (
         SELECT campaign_id, run_date, audience_size,
                (SELECT avg(h.audience_size) FROM campaign_runs h
@@ -11,9 +15,7 @@ AUDIENCE_GUARD_HISTORY = """
                 WHERE r.run_date - h.run_date BETWEEN 1 AND 14) AS pooled_baseline
         FROM campaign_runs r
     )
-    SELECT *, CASE WHEN audience_size = 0 THEN 'empty'
-                   WHEN audience_size > 2 * nullif(baseline, 0) THEN 'anomalous'
-                   ELSE 'ok' END AS verdict
+    SELECT *, {SIZE_VERDICT} AS verdict
     FROM judged
 """
 

@@ -1,6 +1,6 @@
 """Jobs that watch the models' scores, and that train models of their own."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from rekindle.models.storage import load_model, save_model
 from rekindle.monitoring import scores as score_monitors
 from rekindle.monitoring.sketches import score_quantiles
 from rekindle.operators.gates import DEFAULT_MIN_SCORE_ROWS, model_freshness
-from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY
+from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, latest_scores, scores_for_day
 from rekindle.plans.defaults import MONITORED_SCORE_TABLES, RUN_DATE, SCORE_TABLE, output_folder
 from rekindle.sources.folders import materialize
 from rekindle.sources.inputs import read_scores, read_table, read_tables
@@ -34,6 +34,20 @@ def model_freshness_gate(
     return model_freshness(_monitored_tables(spark, data_dir), first, last, min_rows)
 
 
+def latest_score(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    score_table: str = SCORE_TABLE,
+    model_version: str | None = None,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """The score that counts for each renter on the run date, optionally in one version or as of an instant."""
+    scores = scores_for_day(read_scores(spark, data_dir, score_table), run_date, cutoff)
+    return latest_scores(scores if model_version is None else scores.where(F.col("model_version") == model_version))
+
+
 def late_score_changes(spark: SparkSession, data_dir: str, *, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Renters whom a rerun would treat differently, because of scores written after the scheduled start."""
     return score_monitors.late_changes(read_scores(spark, data_dir, SCORE_TABLE), threshold)

@@ -20,6 +20,11 @@ MODEL_FRESHNESS_GATE = f"""
     GROUP BY d.model_table, run_date
 """
 
+LATEST_SCORE = f"""
+    SELECT renter_id, probability AS predicted_conversion_probability, model_version, scored_at
+    FROM ({latest_scores()}) WHERE score_date = '2025-04-29'
+"""
+
 LATE_SCORE_CHANGES = f"""
     WITH days AS (
         SELECT scored_at::DATE AS score_date, renter_id,

@@ -4,7 +4,7 @@ Nobody is messaged. Each rehearsal works on a private copy of the sent log, and
 that consents to text messages.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from math import ceil
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.delivery import stand_ins
-from rekindle.delivery.batching import batches_by_score, is_pending, triage
+from rekindle.delivery.batching import SendPlan, batches_by_score, is_pending, triage
 from rekindle.delivery.events import read_events, write_events
 from rekindle.delivery.lane import SENT
 from rekindle.delivery.provider import Provider
@@ -28,7 +28,8 @@ from rekindle.operators.scores import DEFAULT_THRESHOLD
 from rekindle.operators.sent_log import SentLog, reached_by
 from rekindle.plans.defaults import CAMPAIGN_ID, RUN_DATE, SCORE_TABLE
 from rekindle.sources.folders import Folder, workspace
-from rekindle.sources.inputs import read_renter_data, read_scores, read_table
+from rekindle.sources.inputs import local_rows, read_renter_data, read_scores, read_table
+from rekindle.sources.schemas import RUN_REPORTS
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,22 @@ def campaign_send(
     return _Rehearsal.of(spark, data_dir, campaign_id).send(stand_ins.flaky, batch_size=batch_size).outcomes()
 
 
+def send_summary(spark: SparkSession, data_dir: str, *, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
+    """The run report of a send to the flaky provider: list size, the three totals and the time taken."""
+    summary = _Rehearsal.of(spark, data_dir, campaign_id).send(stand_ins.flaky).summary
+    report = dict(asdict(summary), campaign_id=campaign_id, run_date=RUN_DATE, audience_size=summary.audience_size)
+    return local_rows(spark, [report], RUN_REPORTS)
+
+
+def assign_batches(
+    spark: SparkSession, data_dir: str, *, campaign_id: str = CAMPAIGN_ID, batch_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Exactly what a send would hand to the provider, in which batch and order. No provider is called."""
+    rehearsal = _Rehearsal.of(spark, data_dir, campaign_id)
+    plan = SendPlan.of(rehearsal.recipients, rehearsal.log.reached(campaign_id))
+    return plan.batched(batch_size).select("batch_index", "position", "recipient.*")
+
+
 def delivery_retry_calls(
     spark: SparkSession,
     data_dir: str,
@@ -111,12 +128,13 @@ def circuit_breaker_send(spark: SparkSession, data_dir: str, *, campaign_id: str
     rehearsal, lanes = _Rehearsal.of(spark, data_dir, campaign_id), 4
     tries = []
     for number, provider in enumerate([stand_ins.down_from(lanes), stand_ins.down_from(0), stand_ins.accepting], 1):
+        watched = rehearsal.record.watching(provider, run=number)
         try:
-            watched = rehearsal.record.watching(provider, run=number)
             tries.append(rehearsal.send(watched, number > 1, lanes=lanes, breaker_failures=DEFAULT_BREAKER_FAILURES))
-            break
         except ProviderOutage as outage:
             tries.append(outage.result)
+        if not tries[-1].summary.total_failed:
+            break
     probed = tries[-1].batched_renters().where((F.col("batch_index") == 0) & F.lit(len(tries) > 1))
     return (
         tries[0]

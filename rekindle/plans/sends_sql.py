@@ -29,6 +29,13 @@ CAMPAIGN_SEND = f"""
     FROM ({_RECIPIENTS} EXCEPT ALL SELECT renter_id FROM pending)
 """
 
+ASSIGN_BATCHES = f"""
+    SELECT batch_index, dense_rank() OVER (ORDER BY renter_id) - 1 AS position, renter_id, email, phone
+    FROM ({pending(_RECIPIENTS)}) JOIN renter_profiles USING (renter_id)
+    WHERE sms_consent
+    QUALIFY row_number() OVER (PARTITION BY renter_id ORDER BY email DESC NULLS LAST, phone DESC NULLS LAST) = 1
+"""
+
 SEND_EVENT_LOG = f"""
     WITH outcomes AS ({CAMPAIGN_SEND}), events AS (
         SELECT 'start' AS event

@@ -1,6 +1,6 @@
 """The results of the table upkeep jobs, with their default settings, in DuckDB's SQL."""
 
-from rekindle.plans.audiences_sql import latest_scores
+from rekindle.plans.audiences_sql import ACTIVITY_COUNT, latest_scores
 
 # DuckDB's parser tolerates trailing commas and NaN, so this holds only for bodies without them.
 _FILE_ENTRIES = """
@@ -78,10 +78,4 @@ LATEST_SCORE_UPSERT = f"""
     FROM ({latest_scores()})
 """
 
-SEARCH_COUNTS_INCREMENTAL = """
-    SELECT renter_id, count(*) AS search_count, count(*) > 2 AS qualifies
-    FROM renter_activity
-    WHERE event_type = 'search' AND renter_id IS NOT NULL
-      AND DATE '2025-04-29' - event_timestamp::DATE BETWEEN 1 AND 90
-    GROUP BY renter_id
-"""
+SEARCH_COUNTS_INCREMENTAL = f"SELECT *, search_count > 2 AS qualifies FROM ({ACTIVITY_COUNT})"

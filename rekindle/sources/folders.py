@@ -1,6 +1,8 @@
 """Folders on the storage that the whole cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
@@ -54,10 +56,13 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def remove_if_empty(self) -> None:
-        """Drop a staging folder whose content has been moved on. No file is ever removed."""
-        if not self.names():
-            self._file_system.delete(self._hadoop_path, False)
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new subfolder that readers ignore. It is dropped again once its content has been moved out."""
+        hidden = self / f"_staging-{uuid4().hex}"
+        yield hidden
+        if not hidden.names():
+            self._file_system.delete(hidden._hadoop_path, False)
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)

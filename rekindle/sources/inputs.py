@@ -1,18 +1,19 @@
 """Readers for the input tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rekindle.sources.folders import Folder
-from rekindle.sources.schemas import SCORES, TABLES, SchemaMismatch, check_schema
+from rekindle.sources.schemas import DATE, DATE_PARTITIONS, SCORES, TABLES, SchemaMismatch, check_schema
 
 logger = logging.getLogger(__name__)
 
@@ -21,22 +22,30 @@ SCORE_DATASET = "ml"
 
 @dataclass(frozen=True)
 class RenterData:
-    """The three tables that decide who may be messaged."""
+    """The three tables that decide who may be messaged.
+
+    ``stored_counts`` may supply each run date's search counts, as ``RollingSearchCounts.read`` does. A
+    day's audience then reads those instead of the whole trailing window of ``activity``.
+    """
 
     profiles: DataFrame
     activity: DataFrame
     suppressions: DataFrame
+    stored_counts: Callable[[date], DataFrame] | None = None
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table with its declared schema, refusing one that does not store those columns.
 
     Spark would fill a missing column with nulls, and a lost ``dnd_until`` would then pass everyone.
+    Other columns are dropped, except for a date partition.
     """
     stored = spark.read.parquet(path)
     check_schema(path, stored.schema, schema)
     if stored.schema == schema:
         return stored
+    partitions = [day for time, day in DATE_PARTITIONS.items() if time in schema.names and day in stored.columns]
+    schema = StructType([*schema, *(StructField(day, DATE) for day in partitions)])
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

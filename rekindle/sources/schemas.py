@@ -18,6 +18,9 @@ from pyspark.sql.types import (
 STRING, BOOLEAN, DATE, TIMESTAMP = StringType(), BooleanType(), DateType(), TimestampNTZType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
+# A large table may be partitioned by the UTC date of its time column, under these names.
+DATE_PARTITIONS = {"event_timestamp": "event_date", "scored_at": "score_date"}
+
 # Pairs of stored and declared type that the Parquet reader converts without loss.
 _READABLE_AS = {("int", "bigint"), ("timestamp", "timestamp_ntz")}
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,23 +41,23 @@ class AppendTable:
             return rows if self.base is None else self.base.unionByName(rows)
         return local_rows(spark, [], self.schema) if self.base is None else self.base
 
-    def insert_new(self, rows: DataFrame) -> bool:
-        """Add those of ``rows``, one per non-null key, whose key is not stored yet. Tell if there were any."""
-        return self.append(rows.join(self.read(), list(self.key), "left_anti"))
+    def insert_new(self, rows: DataFrame, within: Column | None = None) -> bool:
+        """Add those of ``rows``, one per non-null key, whose key is not stored yet. Tell if there were any.
+
+        ``within`` is a condition on the key that all of ``rows`` meet, such as their range of dates. It
+        spares a small load from being joined to the table's whole history.
+        """
+        stored = self.read() if within is None else self.read().where(within)
+        return self.append(rows.join(stored, list(self.key), "left_anti"))
 
     def append(self, rows: DataFrame) -> bool:
         """Add rows that are known to be new. Without any, the table gains no file and the answer is false."""
-        load = uuid4().hex
-        staging = self.folder / f"_staging-{load}"
-        (
-            rows.select(*self.schema.names, F.lit(load).alias(_LOAD))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            .parquet(staging.path, partitionBy=_LOAD)
-        )
-        written = staging.names(f"{_LOAD}=")
-        for name in written:
-            (staging / name).move_to(self.folder / name)
-        staging.remove_if_empty()
+        writer = rows.select(*self.schema.names, F.lit(uuid4().hex).alias(_LOAD)).write.partitionBy(_LOAD)
+        with self.folder.staging() as staging:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(staging.path)
+            written = staging.names(f"{_LOAD}=")
+            for name in written:
+                (staging / name).move_to(self.folder / name)
         return bool(written)
 
 
@@ -145,4 +145,9 @@ def replace_table(folder: Folder, rows: DataFrame) -> DataFrame:
     load = versions.new_load()
     rows.write.parquet((folder / load).path)
     versions.publish({"table": load})
-    return folder.spark.read.schema(rows.schema).parquet((folder / load).path)
+    return read_current(folder, rows.schema)
+
+
+def read_current(folder: Folder, schema: StructType) -> DataFrame:
+    """What ``replace_table`` last published in ``folder``."""
+    return folder.spark.read.schema(schema).parquet(Versions(folder).current()["table"].path)

@@ -87,7 +87,8 @@ def follow_suppressions(
     options: StreamOptions = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Start or resume withdrawing each arriving renter from the run date's stored audience."""
-    return start_stream(suppressions, lambda rows, _: snapshots.withdraw(run_date, rows), checkpoint, options)
+    renters = suppressions.select("renter_id")
+    return start_stream(renters, lambda rows, _: snapshots.withdraw(run_date, rows), checkpoint, options)
 
 
 @dataclass(frozen=True)
@@ -109,15 +110,17 @@ class ScoreTriggeredSend:
 
     def recipients(self, scores: DataFrame) -> DataFrame:
         """The rows of the stored audience whose renter has a qualifying score among ``scores``."""
-        passing = scores_for_day(scores, self.run_date).where(nan_as_null(PROBABILITY) >= self.threshold)
-        audience = self.snapshots.recipients(self.run_date)
-        return lookup(audience, passing.select("renter_id").distinct(), "renter_id", how="left_semi")
+        triggered = self._qualifying(scores).select("renter_id").distinct()
+        return lookup(self.snapshots.recipients(self.run_date), triggered, "renter_id", how="left_semi")
 
     def follow(
         self, scores: DataFrame, checkpoint: Folder, options: StreamOptions = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Start or resume following a stream of scores."""
-        return start_stream(scores, self._send, checkpoint, options)
+        return start_stream(self._qualifying(scores), self._send, checkpoint, options)
+
+    def _qualifying(self, scores: DataFrame) -> DataFrame:
+        return scores_for_day(scores, self.run_date).where(nan_as_null(PROBABILITY) >= self.threshold)
 
     def _send(self, scores: DataFrame, increment: int) -> None:
         recipients = self.recipients(scores)

@@ -4,6 +4,9 @@ Rows of these logs come days late and their copies far apart, and all must count
 is no watermark: the ids seen so far stay in the state store, which is on disk and spread by id.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +21,7 @@ def sliding_error_rates(attempts: DataFrame, slide_minutes: int = 5) -> DataFram
     """Each campaign's server-error rate over a sliding ten minutes, and whether it alerts."""
     window = F.window("attempted_at", f"{WINDOW_MINUTES} minutes", f"{slide_minutes} minutes")
     return with_error_rate(
-        attempts.select("request_id", "campaign_id", "attempted_at", "status_code")
-        .dropDuplicates(["request_id"])
+        _once_each(attempts.select("request_id", "campaign_id", "attempted_at", "status_code"), "request_id")
         .withColumn("window_start", window["start"])
         .groupBy("campaign_id", "window_start")
         .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors"))
@@ -34,8 +36,7 @@ def delivery_gaps(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
     calls = attempts.where(is_accepted()).select(*REPORT_KEY, "request_id", "batch_size")
     messages = deliveries.select(*REPORT_KEY, "message_id").dropna()
     return (
-        stack([calls, messages])
-        .dropDuplicates(["request_id", "message_id"])
+        _once_each(stack([calls, messages]), "request_id", "message_id")
         .groupBy(*REPORT_KEY)
         .agg(F.zeroifnull(F.sum("batch_size")).alias("accepted"), F.count("message_id").alias("delivered"))
         .withColumn("gap", F.col("accepted") - F.col("delivered"))
@@ -46,9 +47,7 @@ def delivery_gaps(attempts: DataFrame, deliveries: DataFrame) -> DataFrame:
 def double_sends(deliveries: DataFrame) -> DataFrame:
     """Renters who got one campaign more than once, from the increment that brings the second message."""
     return (
-        deliveries.select("message_id", *PAIR, "delivered_at")
-        .dropna(subset=PAIR)
-        .dropDuplicates(["message_id"])
+        _once_each(deliveries.select("message_id", *PAIR, "delivered_at").dropna(subset=PAIR), "message_id")
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("messages"),
@@ -57,3 +56,17 @@ def double_sends(deliveries: DataFrame) -> DataFrame:
         )
         .where(F.col("messages") > 1)
     )
+
+
+def _once_each(stream: DataFrame, *ids: str) -> DataFrame:
+    """The first copy of each row, however far apart its copies arrive.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that owns the id. Dropping the copies
+    within each Arrow batch beforehand keeps a row that was logged over and over from flooding that task.
+    """
+
+    def thin_out(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(ids))

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from rekindle.cli import DONE, NEEDS_REVIEW, TRY_AGAIN, main
+from rekindle.cli import DONE, NEEDS_ATTENTION, TRY_AGAIN, main
 from tests.support import events, profile, score, segment, values, write_tables
 
 
@@ -44,7 +44,7 @@ def test_the_help_lists_the_jobs(capsys):
 
 def test_exit_codes_tell_a_scheduler_whether_to_retry(run):
     assert run("--campaign", "spring", day="2025-04-30") == (TRY_AGAIN, [("model_missing", 0)])
-    assert run("--campaign", "spring", "--threshold", "1") == (NEEDS_REVIEW, [("empty", 0)])
+    assert run("--campaign", "spring", "--threshold", "1") == (NEEDS_ATTENTION, [("empty", 0)])
     assert run("--campaign", "spring") == (DONE, [("completed", 2)])
 
 

@@ -6,7 +6,8 @@ from importlib.util import find_spec
 import pytest
 
 from rekindle.cli import all_jobs
-from tests.support import assert_same_rows, run_sql, sample_dir
+from rekindle.plans.sends import circuit_breaker_send
+from tests.support import assert_same_rows, profile, run_sql, sample_dir, write_tables
 
 
 def sql_of(job) -> str | None:
@@ -34,3 +35,9 @@ def test_on_odd_rows_spread_over_many_tasks(spark, job, odd_dir, as_if_large):
 @each_job
 def test_on_empty_tables(spark, job, empty_dir):
     assert_matches(spark, job, empty_dir)
+
+
+@pytest.mark.parametrize("renters", [400, 401, 2001])
+def test_the_outage_rehearsal_with_no_failure_no_open_breaker_and_just_one(spark, tmp_path, renters):
+    data_dir = write_tables(tmp_path, renter_profiles=[profile(f"r{number}") for number in range(renters)])
+    assert_matches(spark, circuit_breaker_send, data_dir)

@@ -20,9 +20,9 @@ from rekindle.operators.scores import PROBABILITY
 from rekindle.plans import scoring
 from rekindle.plans.audiences_sql import latest_scores
 from rekindle.plans.run_health import seasonal_size_anomaly
-from rekindle.sources.inputs import read_parquet, read_renter_data, read_table
+from rekindle.sources.inputs import read_renter_data, read_table
 from rekindle.sources.schemas import SCORES
-from rekindle.sources.tables import Versions
+from rekindle.sources.tables import read_current
 from tests.support import (
     DAY,
     MIDNIGHT,
@@ -77,7 +77,7 @@ def test_the_conversion_model_beats_search_count_alone_and_feeds_an_audience(spa
     rate = run_sql(candidates_sql(CUTOFF - 14 * DAY), data_dir).to_pandas().converted.mean()
     assert auc(held_out[PROBABILITY], held_out.converted) > auc(held_out.search_count, held_out.converted)
     assert log_loss(held_out[PROBABILITY], held_out.converted) < log_loss(rate, held_out.converted)
-    scores = read_parquet(spark, Versions(folder / "scores").current()["table"].path, SCORES)
+    scores = read_current(folder / "scores", SCORES)
     assert not select_scored_audience(read_renter_data(spark, data_dir), scores, CUTOFF, threshold=0.05).isEmpty()
 
 

@@ -1,19 +1,21 @@
 """The properties that let the jobs grow: pruned scans, split hot keys, and groups that span tasks."""
 
 import re
+from collections import Counter
 from itertools import accumulate, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from rekindle.operators.audience import AUDIENCE_COLUMNS, order_by_id
 from rekindle.operators.components import connected_components
 from rekindle.operators.identity import contact_links
 from rekindle.operators.joins import lookup
 from rekindle.operators.ordering import SLICE, number_stretches, running_max, running_sum, sorted_slices
 from rekindle.plans.audiences import reactivation_audience, scored_audience
-from rekindle.sources.inputs import local_rows
-from rekindle.sources.schemas import LONG, STRING, columns
+from rekindle.sources.inputs import local_rows, read_table
+from rekindle.sources.schemas import DATE_PARTITIONS, LONG, STRING, columns
 from tests.support import profile, rows, sample_dir, session_settings, table, values
 
 
@@ -33,6 +35,17 @@ def test_audience_filters_and_columns_reach_the_scans_and_nothing_leaves_the_jvm
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_date_partitions_are_pruned_and_change_no_result(spark, odd_dir, tmp_path, capsys):
+    for name in ("renter_profiles", "suppression_list", "renter_activity", "renter_send_scores"):
+        stored = read_table(spark, odd_dir, name)
+        dates = {day: F.to_date(time) for time, day in DATE_PARTITIONS.items() if time in stored.columns}
+        stored.withColumns(dates).write.partitionBy(*dates).parquet(str(tmp_path / f"{name}.parquet"))
+    partitioned = scored_audience(spark, str(tmp_path))
+    pruning = " ".join(re.findall("PartitionFilters: .*", plan_of(partitioned, capsys)))
+    assert re.search(r"event_date#\d+ >= 2025-01-29", pruning) and re.search(r"score_date#\d+ >= 2025-04-29", pruning)
+    assert rows(partitioned) == rows(scored_audience(spark, odd_dir))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     skewed = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
@@ -50,6 +63,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     assert sum(sizes) > 59_000 and max(sizes) < 6_000
 
 
+def test_sorting_spreads_exact_copies_of_a_row_over_tasks(spark, as_if_large):
+    copies = spark.range(8_000, numPartitions=8).select(*(F.lit("same").alias(name) for name in AUDIENCE_COLUMNS))
+    tasks = values(order_by_id(copies).withColumn("task", F.spark_partition_id()), "task")
+    assert max(Counter(tasks).values()) <= 2_000
+
+
 def test_ordered_results_are_exact_for_a_group_that_spans_many_slices(spark, as_if_large):
     dice = Random(3)
     groups = {"a": [1, 2, 1], "hot": [dice.choice([1, 1, 1, n]) for n in range(600)], "same": [7] * 300, "z": [7]}

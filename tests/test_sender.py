@@ -14,14 +14,16 @@ import pytest
 from rekindle.delivery import stand_ins
 from rekindle.delivery.batching import SendPlan, batches_by_score
 from rekindle.delivery.events import read_events, write_events
+from rekindle.delivery.journal import settle_last_send
 from rekindle.delivery.lane import SUPERSEDED
 from rekindle.delivery.provider import ClientProvider, Reply
 from rekindle.delivery.sender import ProviderOutage, send_campaign, send_until_done
 from rekindle.delivery.settings import RateLimit, RetryPolicy, SendSettings
 from rekindle.operators.sent_log import SentLog
 from rekindle.plans import sends
+from rekindle.plans.sends_sql import CAMPAIGN_SEND
 from rekindle.sources.folders import Folder
-from tests.support import RUN_DATE, profile, records, rows, sample_dir, score, table, values
+from tests.support import RUN_DATE, profile, records, rows, run_sql, sample_dir, score, table, values
 
 
 class Bench:
@@ -156,6 +158,8 @@ def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench):
 def test_a_send_that_died_is_resumed_from_its_receipts(bench):
     with pytest.raises(Exception, match=stand_ins.CRASH_MESSAGE):
         bench.send(150, stand_ins.crashing_from(1), lanes=1)
+    settle_last_send(bench.log, "spring")
+    assert bench.logged == ids(100)
     assert totals(bench.send(150)) == (50, 0, 100)
     assert [call.ids for call in bench.calls if "r000" in call.ids] == [ids(100)]
     assert bench.logged == ids(150)
@@ -257,6 +261,13 @@ def test_a_batch_size_below_one_is_refused(size):
         batches_by_score(table("renter_send_scores"), table("sent_log"), size)
 
 
+def test_the_summary_rehearsal_adds_up_the_outcomes(spark):
+    outcomes = Counter(run_sql(CAMPAIGN_SEND, sample_dir("sf0.01"))["outcome"].to_pylist())
+    ((*_, size, sent, failed, skipped, seconds),) = rows(sends.send_summary(spark, sample_dir("sf0.01")))
+    assert (size, sent, failed) == (outcomes.total(), outcomes["sent"], outcomes["failed"])
+    assert skipped == size - sent - failed and seconds > 0
+
+
 def test_the_resume_rehearsal_reaches_everyone_once_over_both_runs(spark):
     audit = sends.campaign_send_resume(spark, sample_dir("sf0.01"))
     assert rows(audit.drop("renter_id").distinct()) == [(1, 1, 1), (1, 1, 2)]

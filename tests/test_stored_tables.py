@@ -1,5 +1,6 @@
 """Reading inputs, and what reruns, failures and replays do to the stored tables."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from rekindle.operators.scores import PROBABILITY
 from rekindle.operators.snapshots import SNAPSHOT, AudienceSnapshots
 from rekindle.operators.stores import ActivityStore, LatestScoreStore, RollingSearchCounts
 from rekindle.sources.folders import folder_name, shared_root, workspace
-from rekindle.sources.inputs import read_parquet, read_table
+from rekindle.sources.inputs import read_parquet, read_renter_data, read_table
 from rekindle.sources.schemas import SUPPRESSIONS, SchemaMismatch
 from rekindle.sources.tables import Versions
 from tests.support import DAY, HOUR, MIDNIGHT, RUN_DATE, events, profile, renter_data, rows, score, table, values
@@ -112,6 +113,14 @@ def test_an_advance_needs_only_two_days_of_activity_and_can_be_repeated(spark, f
         assert rows(counts.read(RUN_DATE).drop("qualifies")) == rows(search_counts(activity, RUN_DATE))
 
 
+def test_an_audience_from_stored_counts_does_not_read_the_activity_log(spark, folder, odd_dir):
+    data, counts = read_renter_data(spark, odd_dir), RollingSearchCounts(folder)
+    counts.recount(data.activity, RUN_DATE)
+    from_counts = select_audience(replace(data, stored_counts=counts.read), RUN_DATE)
+    assert rows(from_counts) == rows(select_audience(data, RUN_DATE)) != []
+    assert set(data.activity.inputFiles()).isdisjoint(from_counts.inputFiles())
+
+
 def test_billing_keeps_its_first_row_and_sets_untagged_messages_aside_once(folder):
     billing, key = Billing(folder), dict(campaign_id="spring", run_date=RUN_DATE, renter_id="a")
     untagged = dict(key, message_id=9, renter_id=None)
