@@ -14,11 +14,22 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from rekindle import plans
-from rekindle.delivery.daily import COMPLETED, ERROR, MODEL_MISSING, SKIPPED, CampaignState, DailyRun, RunResult
+from rekindle.delivery.daily import (
+    COMPLETED,
+    ERROR,
+    MODEL_MISSING,
+    SKIPPED,
+    WAITING,
+    CampaignState,
+    DailyRun,
+    RunResult,
+)
 from rekindle.delivery.daily_segments import run_segments
 from rekindle.delivery.sender import ProviderOutage
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, RateLimit, SendSettings
+from rekindle.functions.time import utc_now
 from rekindle.operators.scores import DEFAULT_THRESHOLD
+from rekindle.operators.segments import FAIL
 from rekindle.operators.sent_log_files import absorb_files, quarantine_table, read_files
 from rekindle.plans.defaults import SCORE_TABLE
 from rekindle.session import build_session
@@ -132,10 +143,17 @@ def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
         return TRY_AGAIN
     for result in results:
         print(json.dumps(result.as_row(), default=str))
-    unfinished = {result.status for result in results} - {COMPLETED, SKIPPED}
-    if not unfinished:
-        return DONE
-    return TRY_AGAIN if unfinished <= {MODEL_MISSING, ERROR} else NEEDS_ATTENTION
+    codes = {_exit_code(result) for result in results}
+    # Waiting segments must get their retry even if another segment has already alerted on-call.
+    return next((code for code in (TRY_AGAIN, NEEDS_ATTENTION) if code in codes), DONE)
+
+
+def _exit_code(result: RunResult) -> int:
+    nothing_got_through = result.summary.total_failed and not result.summary.total_sent
+    past_its_sla = result.action == FAIL
+    if nothing_got_through or (result.status in (WAITING, MODEL_MISSING, ERROR) and not past_its_sla):
+        return TRY_AGAIN
+    return DONE if result.status in (COMPLETED, SKIPPED) else NEEDS_ATTENTION
 
 
 def _results(spark: SparkSession, daily: DailyRun, options: argparse.Namespace) -> list[RunResult]:
@@ -147,4 +165,4 @@ def _results(spark: SparkSession, daily: DailyRun, options: argparse.Namespace)
         registry = parse_registry(spark, options.segments_file.read_text(encoding="utf-8"))
     else:
         registry = read_table(spark, options.data, "segment_registry")
-    return run_segments(daily, registry, options.run_date, data, read_score_tables(spark, options.data))
+    return run_segments(daily, registry, options.run_date, data, read_score_tables(spark, options.data), utc_now())

@@ -29,7 +29,8 @@ from rekindle.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-COMPLETED, SKIPPED, MODEL_MISSING, ERROR = "completed", "skipped", "model_missing", "error"
+# How a run can end, besides the size guard's 'empty' and 'anomalous'.
+COMPLETED, SKIPPED, WAITING, MODEL_MISSING, ERROR = "completed", "skipped", "waiting", "model_missing", "error"
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,8 @@ class RunResult:
     def as_row(self) -> dict:
         """All fields, with the send's totals among them."""
         row = asdict(self)
-        return {**row.pop("summary"), **row}
+        row.update(row.pop("summary"))
+        return row
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,8 @@ class DailyRun:
         min_score_rows: int = 0,
     ) -> RunResult:
         """Run one campaign's day. An error raises too, but only after on-call has been told."""
+        if not 0 <= threshold <= 1:
+            raise ValueError(f"the threshold must be a probability from 0 to 1, not {threshold}")
         try:
             fresh = is_model_fresh(scores, run_date, min_score_rows)
             baseline = self.guard.baselines(self.state.reports.read(), [campaign_id], run_date)[campaign_id]
@@ -148,7 +152,7 @@ class DailyRun:
         return replace(result, status=COMPLETED, summary=sent.summary)
 
     def report(self, run_date: date, results: list[RunResult]) -> None:
-        """Report the runs that completed or skipped, and tell on-call about all of them.
+        """Report the runs that completed or skipped, and tell on-call about all that are not waiting.
 
         There is one report per campaign and date, so segments that share a campaign are added up.
         """
@@ -157,7 +161,7 @@ class DailyRun:
             totals = [F.sum(name).alias(name) for name in ("audience_size", *SEND_TOTALS.names)]
             runs = local_rows(self.state.folder.spark, rows, RUN_REPORTS).coalesce(1)
             self.state.reports.insert_new(runs.groupBy(*REPORT_KEY).agg(*totals), within=F.col("run_date") == run_date)
-        announce(self.state.alerts, run_date, map(_notice, results))
+        announce(self.state.alerts, run_date, [_notice(result) for result in results if result.status != WAITING])
 
 
 def describe(error: Exception) -> str:

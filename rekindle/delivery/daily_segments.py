@@ -5,21 +5,33 @@ from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.delivery.daily import ERROR, MODEL_MISSING, SKIPPED, DailyRun, RunResult, describe
+from rekindle.delivery.daily import ERROR, MODEL_MISSING, SKIPPED, WAITING, DailyRun, RunResult, describe
 from rekindle.operators.alerts import emit
 from rekindle.operators.audience import select_audience
-from rekindle.operators.segments import SKIP, Segment, check_registry, decide_actions, list_segments, segment_audiences
+from rekindle.operators.scores import scores_for_day
+from rekindle.operators.segments import (
+    FAIL,
+    NOT_YET,
+    SKIP,
+    Segment,
+    check_registry,
+    decide_actions,
+    list_segments,
+    segment_audiences,
+)
 from rekindle.sources.folders import materialize
 from rekindle.sources.inputs import RenterData
 
 logger = logging.getLogger(__name__)
 
+_STATUS_WITHOUT_SEND = {SKIP: SKIPPED, FAIL: MODEL_MISSING, NOT_YET: WAITING}
+
 
 def run_segments(
     daily: DailyRun,
@@ -27,17 +39,19 @@ def run_segments(
     run_date: date,
     data: RenterData,
     score_tables: Mapping[str, DataFrame],
+    now: datetime | None = None,
     parallel_campaigns: int = 4,
 ) -> list[RunResult]:
     """Run every valid segment of the registry and return their results; invalid entries raise an alert.
 
     Eligibility is worked out once for all segments. Segments that share a campaign go in the order of
     their ids, each seeing the sends of those before. Different campaigns run side by side, unless a
-    rate limit is set, which one send uses up by itself.
+    rate limit is set, which one send uses up by itself. Given the time ``now``, a segment whose scores
+    are not overdue yet is left 'waiting' for a later run of the same day.
     """
     checked = check_registry(registry)
     _report_invalid(daily, checked, run_date)
-    segments = _decide(checked, score_tables, run_date)
+    segments = _decide(checked, score_tables, run_date, now)
     by_campaign = defaultdict(list)
     for segment in segments:
         by_campaign[segment.campaign_id].append(segment)
@@ -48,14 +62,14 @@ def run_segments(
 
     def run_segment(segment: Segment) -> RunResult:
         campaign_id, baseline = segment.campaign_id, baselines[segment.campaign_id]
-        result = RunResult(campaign_id, run_date, SKIPPED if segment.action == SKIP else MODEL_MISSING)
+        result = RunResult(campaign_id, run_date, _STATUS_WITHOUT_SEND.get(segment.action, ERROR))
         try:
             if segment.sends:
                 audience = segment_audiences(eligible, [segment], score_tables, run_date)
                 result = daily.deliver(audience, campaign_id, run_date, baseline, segment.segment_id)
         except Exception as error:
             logger.exception("segment %s failed", segment.segment_id)
-            result = replace(result, status=ERROR, error=describe(error))
+            result = replace(result, error=describe(error))
         return replace(result, segment_id=segment.segment_id, action=segment.action, baseline=baseline)
 
     @inheritable_thread_target(registry.sparkSession)
@@ -68,20 +82,21 @@ def run_segments(
     return results
 
 
-def _decide(checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date) -> list[Segment]:
+def _decide(
+    checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date, now: datetime | None
+) -> list[Segment]:
     """A score table that cannot be read has no scores, so its segments follow their missing-model policy."""
-    try:
-        return list_segments(decide_actions(checked, score_tables, run_date))
-    except Exception:
-        logger.exception("could not read all score tables; trying them one by one")
-    readable = {}
-    for name, scores in score_tables.items():
+
+    def readable(name: str) -> bool:
         try:
-            list_segments(decide_actions(checked, {name: scores}, run_date))
-            readable[name] = scores
+            scores_for_day(score_tables[name], run_date).agg(F.count("model_version")).first()
         except Exception:
             logger.exception("score table %s is unreadable", name)
-    return list_segments(decide_actions(checked, readable, run_date))
+            return False
+        return True
+
+    usable = {name: score_tables[name] for name in filter(readable, score_tables)}
+    return list_segments(decide_actions(checked, usable, run_date, now))
 
 
 def _report_invalid(daily: DailyRun, checked: DataFrame, run_date: date) -> None:

@@ -6,7 +6,6 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -18,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from rekindle.delivery.provider import Provider, Request
 from rekindle.delivery.settings import RateLimit, SendSettings
 from rekindle.functions.status import ACCEPTED, RATE_LIMITED
+from rekindle.functions.time import utc_now
 from rekindle.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns
 from rekindle.sources.task_files import TaskFolder
 
@@ -144,11 +144,6 @@ class Lane:
         return {**call, "elapsed_ms": _milliseconds_since(started)}
 
 
-def utc_now() -> datetime:
-    """The current time as a zoneless UTC timestamp."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def _milliseconds_since(started: float) -> float:
     return round(1000 * (time.monotonic() - started), 2)
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rekindle.delivery.batching import SendPlan
 from rekindle.delivery.journal import SendJournal
-from rekindle.delivery.lane import RECEIPT, SENT, Lane, utc_now
+from rekindle.delivery.lane import RECEIPT, SENT, Lane
 from rekindle.delivery.provider import Provider
 from rekindle.delivery.settings import DEFAULT_SETTINGS, RateLimit, SendSettings
+from rekindle.functions.time import utc_now
 from rekindle.operators.sent_log import SentLog
 from rekindle.sources.task_files import TaskFolder
 

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import MICROS_PER_SECOND, micros_between, midnight
+from rekindle.functions.time import MICROS_PER_SECOND, instant, micros_between, midnight
 from rekindle.functions.values import holds, labels_where
 from rekindle.operators.audience import AUDIENCE_COLUMNS, SCORE_COLUMNS
 from rekindle.operators.joins import lookup, stack
@@ -15,7 +15,7 @@ from rekindle.operators.scores import PROBABILITY, SCHEDULED_START, ranked_score
 from rekindle.sources.inputs import local_rows
 from rekindle.sources.schemas import REGISTRY, SCORES, check_schema
 
-SEND_SCORED, SEND_UNSCORED, SKIP, FAIL = "send_scored", "send_unscored", "skip", "fail"
+SEND_SCORED, SEND_UNSCORED, SKIP, FAIL, NOT_YET = "send_scored", "send_unscored", "skip", "fail", "not_yet"
 
 # The two audience templates, and what each missing-model policy does once the scores are overdue.
 SCORED_TEMPLATE, UNSCORED_TEMPLATE = "scored.sql", "unscored.sql"
@@ -66,11 +66,14 @@ def check_registry(registry: DataFrame) -> DataFrame:
     )
 
 
-def decide_actions(checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+def decide_actions(
+    checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date, now: datetime | None = None
+) -> DataFrame:
     """The valid rows of a checked registry, with ``first_scored_at``, ``is_fresh`` and ``action``.
 
     Scores are fresh if the first of the run date, in the pinned version if any, landed within the
     segment's ``freshness_sla`` hours of the scheduled start. A table that is not given has no scores.
+    If ``now`` is given and a segment's scores can still land in time, its policy does not apply yet.
     """
     first_landed = (
         _days_scores(checked.sparkSession, score_tables, run_date)
@@ -80,18 +83,23 @@ def decide_actions(checked: DataFrame, score_tables: Mapping[str, DataFrame], ru
     valid = checked.where("is_valid").drop("violations", "is_valid")
     pin = F.col("model_version_pin")
     usable = pin.isNull() | (pin == F.col("model_version"))
-    waited = micros_between(midnight(run_date) + SCHEDULED_START, F.col("first_scored_at"))
+
+    def in_time(moment: Column) -> Column:
+        hours = micros_between(midnight(run_date) + SCHEDULED_START, moment) / (3600 * MICROS_PER_SECOND)
+        return holds(hours <= F.col("freshness_sla"))
+
     overdue_action = F.create_map(*(F.lit(word) for pair in POLICY_ACTIONS.items() for word in pair))
     action = (
         F.when(F.col("sql_template") == UNSCORED_TEMPLATE, SEND_UNSCORED)
         .when(F.col("is_fresh"), SEND_SCORED)
+        .when(in_time(instant(now)) if now else F.lit(False), NOT_YET)
         .otherwise(overdue_action[F.col("on_model_missing")])
     )
     return (
         valid.join(first_landed, "model_table", "left")
         .groupBy(*valid.columns)
         .agg(F.min(F.when(usable, F.col("landed_at"))).alias("first_scored_at"))
-        .withColumn("is_fresh", holds(waited / (3600 * MICROS_PER_SECOND) <= F.col("freshness_sla")))
+        .withColumn("is_fresh", in_time(F.col("first_scored_at")))
         .withColumn("action", action)
     )
 

@@ -45,6 +45,7 @@ def test_the_help_lists_the_jobs(capsys):
 def test_exit_codes_tell_a_scheduler_whether_to_retry(run):
     assert run("--campaign", "spring", day="2025-04-30") == (TRY_AGAIN, [("model_missing", 0)])
     assert run("--campaign", "spring", "--threshold", "1") == (NEEDS_ATTENTION, [("empty", 0)])
+    assert run("--campaign", "spring", "--provider", "builtins:len") == (TRY_AGAIN, [("completed", 0)])
     assert run("--campaign", "spring") == (DONE, [("completed", 2)])
 
 
@@ -54,3 +55,8 @@ def test_a_registry_file_and_a_file_based_sent_log_are_honoured(run, tmp_path):
     (tmp_path / "sent.json").write_text('{"spring": ["a"]}')
     options = ["--segments-file", str(tmp_path / "segments.yaml"), "--sent-log-files", str(tmp_path / "sent.json")]
     assert run(*options) == (DONE, [("completed", 1)])
+
+
+def test_a_threshold_given_in_percent_is_refused_before_anything_is_sent(run):
+    with pytest.raises(ValueError, match="from 0 to 1"):
+        run("--campaign", "spring", "--threshold", "35")

@@ -15,8 +15,10 @@ from rekindle.operators.gates import SizeGuard
 from rekindle.plans import audiences_sql, daily_runs, segments_sql
 from tests.support import (
     DAY,
+    HOUR,
     MIDNIGHT,
     RUN_DATE,
+    TICK,
     profile,
     records,
     renter_data,
@@ -125,6 +127,15 @@ def test_segments_follow_their_policies_and_share_their_campaigns_log_and_report
     assert values(daily.state.snapshots("2-broad").read(RUN_DATE)) == list("abc")
 
 
+def test_a_fallback_waits_until_the_scores_are_overdue(daily, data):
+    registry = table("segment_registry", [segment("spring", on_model_missing="fallback_unscored")])
+    deadline = MIDNIGHT + 7 * HOUR
+    (waiting,) = run_segments(daily, registry, RUN_DATE, data, {}, now=deadline)
+    assert waiting.status == "waiting" and daily.state.alerts.read().isEmpty() and daily.state.reports.read().isEmpty()
+    (overdue,) = run_segments(daily, registry, RUN_DATE, data, {}, now=deadline + TICK)
+    assert (overdue.action, overdue.summary.total_sent) == ("send_unscored", 4)
+
+
 def test_a_broken_score_table_fails_only_its_own_segment(spark, daily, data, tmp_path):
     scores = table("renter_send_scores", SCORES)
 
