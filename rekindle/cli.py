@@ -28,7 +28,7 @@ from rekindle.delivery.daily_segments import run_segments
 from rekindle.delivery.sender import ProviderOutage
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, RateLimit, SendSettings
 from rekindle.functions.time import utc_now
-from rekindle.operators.scores import DEFAULT_THRESHOLD
+from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY
 from rekindle.operators.segments import FAIL
 from rekindle.operators.sent_log_files import absorb_files, quarantine_table, read_files
 from rekindle.plans.defaults import SCORE_TABLE
@@ -70,8 +70,16 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser = argparse.ArgumentParser(prog="rekindle", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    _add_run_options(commands.add_parser("run", parents=[shared], help="run a day and really send"))
+    jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(required=True, metavar="NAME")
+    for name, job in sorted(all_jobs().items()):
+        about = inspect.getdoc(job)
+        summary = about.splitlines()[0].replace("%", "%%")
+        _add_job_options(jobs.add_parser(name, parents=[shared], help=summary, description=about), job)
+    return parser
+
 
-    run = commands.add_parser("run", parents=[shared], help="run a day and really send")
+def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.set_defaults(command=_run_day)
     run.add_argument("--state", required=True, help="the folder for the sent log, snapshots, reports and alerts")
     run.add_argument("--run-date", required=True, type=date.fromisoformat)
@@ -87,21 +95,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--lanes", type=int, help="tasks that call the provider side by side")
     run.add_argument("--calls-per-second", type=int, help="the provider's rate limit")
     run.add_argument("--breaker-failures", type=int, help="halt a lane after this many failed batches in a row")
+    run.add_argument("--best-first", action="store_true", help="send to the highest scores first")
+    run.add_argument("--at-most-once", action="store_true", help="never offer again a batch that a crash left in doubt")
     run.add_argument("--canary", action="store_true", help="offer one renter first, as on a retry after an outage")
     run.add_argument("--sent-log-files", help="a JSON sent log, or a folder of them, to take in before sending")
     run.add_argument("--allow-corrupt-logs", action="store_true", help="send even if some of those are unreadable")
 
-    jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(required=True, metavar="NAME")
-    for name, job in sorted(all_jobs().items()):
-        about = inspect.getdoc(job)
-        one = jobs.add_parser(name, parents=[shared], help=about.splitlines()[0].replace("%", "%%"), description=about)
-        one.set_defaults(command=_run_job, job=job)
-        one.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
-        for setting, default in (job.__kwdefaults__ or {}).items():
-            kind, *_ = get_args(job.__annotations__[setting]) or [job.__annotations__[setting]]
-            parse = kind.fromisoformat if kind in (date, datetime) else kind
-            one.add_argument(f"--{setting.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
-    return parser
+
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """Each keyword setting of the job becomes an option of its annotated type."""
+    parser.set_defaults(command=_run_job, job=job)
+    parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
+    for setting, default in (job.__kwdefaults__ or {}).items():
+        kind, *_ = get_args(job.__annotations__[setting]) or [job.__annotations__[setting]]
+        parse = kind.fromisoformat if kind in (date, datetime) else kind
+        parser.add_argument(f"--{setting.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
 
 
 def _provider(name: str) -> Callable:
@@ -127,6 +135,8 @@ def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
         lanes=options.lanes,
         rate_limit=None if options.calls_per_second is None else RateLimit(options.calls_per_second),
         breaker_failures=options.breaker_failures,
+        priority=PROBABILITY if options.best_first else None,
+        at_most_once=options.at_most_once,
     )
     state = CampaignState(
         Folder(spark, options.state),

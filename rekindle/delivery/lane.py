@@ -2,9 +2,7 @@
 
 import random
 import time
-from collections import deque
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from itertools import batched, groupby
 from operator import itemgetter
@@ -14,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
+from rekindle.delivery.pacing import Pacer
 from rekindle.delivery.provider import Provider, Request
 from rekindle.delivery.settings import RateLimit, SendSettings
 from rekindle.functions.status import ACCEPTED, RATE_LIMITED
@@ -46,34 +45,6 @@ RECEIPT = columns(
 _RECEIPTS_PER_CHUNK = 256
 
 
-class Pacer:
-    """Keeps one lane within its share of a rate limit, with no coordination between lanes."""
-
-    def __init__(self, share: RateLimit) -> None:
-        self._share = share
-        self._gap = share.seconds / share.calls
-        # The lane may be taking over from an earlier wave or a lost task that has only just called.
-        self._next_start = time.monotonic() + self._gap
-        self._recent_ends: deque[float] = deque(maxlen=share.calls)
-
-    @contextmanager
-    def turn(self) -> Iterator[None]:
-        """Wait until a call may start.
-
-        Calls are spaced evenly. Since the provider counts a call at some unknown moment before it
-        answers, a call also waits until a whole period after the answer that is one quota back.
-        """
-        start = self._next_start
-        if len(self._recent_ends) == self._share.calls:
-            start = max(start, self._recent_ends[0] + self._share.seconds)
-        time.sleep(max(0.0, start - time.monotonic()))
-        self._next_start = time.monotonic() + self._gap
-        try:
-            yield
-        finally:
-            self._recent_ends.append(time.monotonic())
-
-
 @dataclass(frozen=True)
 class Lane:
     """A ``mapInArrow`` function from recipients, sorted by batch, to one receipt per batch.
@@ -99,48 +70,48 @@ class Lane:
         failures, breaker_open = 0, self.halted
         for batch_index, members in groupby(rows, itemgetter("batch_index")):
             batch = Request(self.campaign_id, [member["recipient"] for member in members], batch_index, 1)
-            name = f"{batch_index}.json"
+            name, receipt = f"{batch_index}.json", {"batch_index": batch_index, "renter_ids": batch.renter_ids}
             if breaker_open:
-                receipt = {"batch_index": batch_index, "renter_ids": batch.renter_ids, "outcome": HALTED}
+                receipt["outcome"] = HALTED
             elif name in receipts:
                 receipt = receipts.read_record(name)
             else:
-                receipt = self._deliver(batch, pacer)
+                if self.settings.at_most_once:
+                    receipts.write_record(name, {**receipt, "outcome": SENT})
+                receipt.update(self._deliver(batch, pacer))
                 receipts.write_record(name, receipt)
             failures = 0 if receipt["outcome"] == SENT else failures + 1
             breaker_open = breaker_open or failures == self.settings.breaker_failures
             yield {**receipt, "breaker_open": breaker_open}
 
     def _deliver(self, batch: Request, pacer: Pacer | None) -> dict:
-        retry, renter_ids, started, calls = self.settings.retry, batch.renter_ids, time.monotonic(), []
+        """Offer one batch until its answer is not a rate limit, or the retries are used up."""
+        retry, started, calls = self.settings.retry, time.monotonic(), []
         for attempt in range(1, retry.max_calls + 1):
-            with pacer.turn() if pacer else nullcontext():
-                if SUPERSEDED in self.journal:
-                    raise RuntimeError(f"a newer send of {self.campaign_id} has taken over from this one")
-                call = self._call(replace(batch, attempt=attempt))
-            calls.append(call)
-            if call.get("status_code") != RATE_LIMITED or attempt == retry.max_calls:
+            calls.append(call := self._call(replace(batch, attempt=attempt), pacer))
+            if call["status_code"] != RATE_LIMITED or attempt == retry.max_calls:
                 break
             ceiling = retry.longest_wait(attempt)
             call.update(max_wait_seconds=ceiling, wait_seconds=random.uniform(0.0, ceiling))
             retry.sleep(call["wait_seconds"])
-        return {
-            "batch_index": batch.batch_index,
-            "renter_ids": renter_ids,
-            "outcome": SENT if calls[-1].get("status_code") in ACCEPTED else FAILED,
-            "calls": calls,
-            "elapsed_ms": _milliseconds_since(started),
-        }
-
-    def _call(self, request: Request) -> dict:
-        """Whatever the provider raises fails this batch only."""
-        call = {"attempt": request.attempt, "attempted_at": utc_now().isoformat(timespec="microseconds")}
-        started = time.monotonic()
+        outcome = SENT if calls[-1]["status_code"] in ACCEPTED else FAILED
+        return {"outcome": outcome, "calls": calls, "elapsed_ms": _milliseconds_since(started)}
+
+    def _call(self, request: Request, pacer: Pacer | None) -> dict:
+        """Make one call. Whatever the provider raises fails this batch only."""
+        if pacer:
+            pacer.wait_for_turn()
+        if SUPERSEDED in self.journal:
+            raise RuntimeError(f"a newer send of {self.campaign_id} has taken over from this one")
+        started, attempted_at = time.monotonic(), utc_now().isoformat(timespec="microseconds")
+        call = {"attempt": request.attempt, "attempted_at": attempted_at, "status_code": None}
         try:
             reply = self.provider(request)
             call.update(status_code=int(reply.status_code), response_body=_loggable(reply.body))
         except Exception as error:
             call.update(error_type=type(error).__name__, error=_loggable(error))
+        if pacer:
+            pacer.answered(refused=call["status_code"] == RATE_LIMITED)
         return {**call, "elapsed_ms": _milliseconds_since(started)}
 
 

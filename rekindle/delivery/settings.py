@@ -62,6 +62,8 @@ class SendSettings:
         rate_limit: The provider's limit, which the lanes then share equally.
         breaker_failures: Failed batches in a row after which a lane halts; by default it never does.
         wave_batches: Send in waves of this many batches, each finished before the next starts.
+        at_most_once: Count a batch as sent if its task dies during the call, instead of offering it
+            again. Nobody can then be messaged twice, but such a batch may reach nobody.
     """
 
     batch_size: int = DEFAULT_BATCH_SIZE
@@ -71,6 +73,7 @@ class SendSettings:
     rate_limit: RateLimit | None = None
     breaker_failures: int | None = None
     wave_batches: int | None = None
+    at_most_once: bool = False
 
     def __post_init__(self) -> None:
         require_positive(

@@ -20,7 +20,6 @@ from rekindle.sources.task_files import TaskFolder
 
 # The answers to the calls of six consecutive batches; a batch's last answer repeats, and None raises.
 FLAKY_ANSWERS = ((429, 429, 200), (500,), (200,), (None,), (429,), (202,))
-CRASH_MESSAGE = "stand-in provider: the worker process is ending"
 
 # A stand-in needs no time to recover, so backoff waits are drawn and recorded but not slept.
 REHEARSAL = SendSettings(retry=RetryPolicy(sleep=lambda seconds: None))
@@ -45,12 +44,17 @@ def down_from(batch_index: int) -> Provider:
     return lambda request: _reply(200 if request.batch_index < batch_index else 503)
 
 
-def crashing_from(batch_index: int) -> Provider:
-    """Takes the batches before ``batch_index``, and ends the calling process when offered another."""
+def crashing_from(batch_index: int, crash_notes: Folder) -> Provider:
+    """Takes the batches before ``batch_index``, and ends the calling process when offered another.
+
+    It first leaves a note, by which this crash can be told from an unplanned one.
+    """
+    notes = TaskFolder(crash_notes.uri)
 
     def provider(request: Request) -> Reply:
         if request.batch_index >= batch_index:
-            raise SystemExit(CRASH_MESSAGE)
+            notes.write_record(f"{request.batch_index}.json", {})
+            raise SystemExit("stand-in provider: the worker process is ending")
         return _reply(200)
 
     return provider

@@ -6,7 +6,7 @@ dips and skipped runs. All its windows lie within a campaign, which has one repo
 takes a single shuffle and the calendar bounds every group.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rekindle.functions.time import day_frame
@@ -25,39 +25,11 @@ def seasonal_anomalies(reports: DataFrame, sigmas: float = 3.5, min_runs: int =
     """
     if min_runs <= _PARAMETERS:
         raise ValueError(f"min_runs must be above {_PARAMETERS}, the number of fitted values")
-    campaign = Window.partitionBy("campaign_id")
-    weekday = Window.partitionBy("campaign_id", F.dayofweek("run_date"))
-    size, day, y = F.col("audience_size"), F.unix_date("run_date"), F.col("log_size")
-
-    def sigma(residual: Column) -> Column:
-        return F.percentile(F.abs(residual), 0.5).over(campaign) / _MAD_PER_SIGMA
-
-    def weekday_mean(value: Column) -> Column:
-        return F.avg(F.when(F.col("ordinary"), value)).over(weekday)
-
-    local_level = F.percentile(y, 0.5).over(day_frame("campaign_id", "run_date", -7, 7))
-    # Medians tell ordinary runs from spikes; a weekday needs three runs for its median to do so.
-    usual_offset = F.when(F.count(y).over(weekday) >= 3, F.percentile("offset", 0.5).over(weekday)).otherwise(0.0)
-    screened = (
-        reports.withColumn("log_size", F.when(size > 0, F.log(size)))
-        .withColumn("offset", y - local_level)
-        .withColumn("surprise", F.col("offset") - usual_offset)
-        .withColumn("ordinary", F.abs("surprise") <= sigmas * F.greatest(sigma(F.col("offset")), F.exp(-y / 2)))
-    )
-    slope = F.regr_slope(F.when(F.col("ordinary"), y - F.col("mean_y")), day - F.col("mean_day"))
-    runs = F.col("ordinary_runs")
-    fitted = (
-        screened.withColumns({"mean_y": weekday_mean(y), "mean_day": weekday_mean(day)})
-        .withColumns({"growth": slope.over(campaign), "ordinary_runs": F.count_if("ordinary").over(campaign)})
-        .withColumn("growth", F.when(runs >= min_runs, F.col("growth")))
-        .withColumn("weekday_level", F.col("mean_y") - F.col("growth") * F.col("mean_day"))
-        .withColumn("level", F.avg("weekday_level").over(campaign))
-        .withColumn("effect", F.coalesce("weekday_level", "level") - F.col("level"))
-        .withColumn("fit", F.col("level") + F.col("effect") + F.col("growth") * day)
-    )
-    # Residuals understate the noise by what the fit absorbed; and a count is never steadier than Poisson.
-    noise = sigma(y - F.col("fit")) * F.sqrt(F.try_divide(runs, runs - _PARAMETERS))
-    reach = sigmas * F.greatest(noise, F.exp(-F.col("fit") / 2))
+    size, runs = F.col("audience_size"), F.col("ordinary_runs")
+    fitted = _fit(_mark_ordinary(reports.withColumn("log_size", F.when(size > 0, F.log(size))), sigmas), min_runs)
+    # Residuals understate the noise by as much as the fit has absorbed.
+    noise = _robust_sigma(F.col("log_size") - F.col("fit")) * F.sqrt(F.try_divide(runs, runs - _PARAMETERS))
+    reach = sigmas * F.greatest(noise, _poisson_sigma(F.col("fit")))
     verdict = (
         F.when(size <= 0, "empty")
         .when(F.col("expected_size").isNull(), "unknown")
@@ -70,8 +42,51 @@ def seasonal_anomalies(reports: DataFrame, sigmas: float = 3.5, min_runs: int =
         "run_date",
         "audience_size",
         F.expm1("growth").alias("daily_growth"),
-        F.exp("effect").alias("weekday_factor"),
+        F.exp("weekday_effect").alias("weekday_factor"),
         F.exp("fit").alias("expected_size"),
         F.exp(F.col("fit") - reach).alias("lower_bound"),
         F.exp(F.col("fit") + reach).alias("upper_bound"),
     ).withColumns({"verdict": verdict, "is_anomaly": verdict.isin("high", "low")})
+
+
+def _mark_ordinary(runs: DataFrame, sigmas: float) -> DataFrame:
+    """Tell ``ordinary`` runs from spikes and dips by medians, which those cannot pull."""
+    y, weekday = F.col("log_size"), _same_weekday()
+    local_level = F.percentile(y, 0.5).over(day_frame("campaign_id", "run_date", -7, 7))
+    # With fewer than three runs on a weekday, a spike would be its own median.
+    usual_offset = F.when(F.count(y).over(weekday) >= 3, F.percentile("offset", 0.5).over(weekday)).otherwise(0.0)
+    tolerance = sigmas * F.greatest(_robust_sigma(F.col("offset")), _poisson_sigma(y - F.col("offset")))
+    offsets = runs.withColumn("offset", y - local_level)
+    return offsets.withColumn("ordinary", F.abs(F.col("offset") - usual_offset) <= tolerance)
+
+
+def _fit(runs: DataFrame, min_runs: int) -> DataFrame:
+    """Least squares over the ordinary runs: the slope within weekdays, then each weekday's own level."""
+    campaign, day, y = Window.partitionBy("campaign_id"), F.unix_date("run_date"), F.col("log_size")
+
+    def weekday_mean(value: Column) -> Column:
+        return F.avg(F.when(F.col("ordinary"), value)).over(_same_weekday())
+
+    slope = F.regr_slope(F.when(F.col("ordinary"), y - F.col("mean_y")), day - F.col("mean_day")).over(campaign)
+    return (
+        runs.withColumns({"mean_y": weekday_mean(y), "mean_day": weekday_mean(day)})
+        .withColumn("ordinary_runs", F.count_if("ordinary").over(campaign))
+        .withColumn("growth", F.when(F.col("ordinary_runs") >= min_runs, slope))
+        .withColumn("weekday_level", F.col("mean_y") - F.col("growth") * F.col("mean_day"))
+        .withColumn("level", F.avg("weekday_level").over(campaign))
+        .withColumn("weekday_effect", F.coalesce("weekday_level", "level") - F.col("level"))
+        .withColumn("fit", F.col("level") + F.col("weekday_effect") + F.col("growth") * day)
+    )
+
+
+def _same_weekday() -> WindowSpec:
+    return Window.partitionBy("campaign_id", F.dayofweek("run_date"))
+
+
+def _robust_sigma(residual: Column) -> Column:
+    return F.percentile(F.abs(residual), 0.5).over(Window.partitionBy("campaign_id")) / _MAD_PER_SIGMA
+
+
+def _poisson_sigma(log_size: Column) -> Column:
+    """The noise, on the log scale, that a count of this size has by chance alone."""
+    return F.exp(-log_size / 2)

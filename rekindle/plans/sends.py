@@ -114,10 +114,11 @@ def campaign_send_resume(spark: SparkSession, data_dir: str, *, campaign_id: str
     rehearsal = _Rehearsal.of(spark, data_dir, campaign_id)
     pending = triage(rehearsal.recipients, rehearsal.log.reached(campaign_id)).where(is_pending()).select("renter_id")
     half = max(1, ceil(pending.count() / DEFAULT_BATCH_SIZE) // 2)
+    crash_notes = rehearsal.folder / "crash"
     try:
-        rehearsal.send(rehearsal.record.watching(stand_ins.crashing_from(half), run=1), wave_batches=half)
-    except (PySparkException, Py4JJavaError) as failure:
-        if stand_ins.CRASH_MESSAGE not in str(failure):
+        rehearsal.send(rehearsal.record.watching(stand_ins.crashing_from(half, crash_notes), run=1), wave_batches=half)
+    except (PySparkException, Py4JJavaError):
+        if not crash_notes.exists():
             raise
     rehearsal.send(rehearsal.record.watching(stand_ins.accepting, run=2))
     return rehearsal.record.audit(pending, rehearsal.log.reached(campaign_id))

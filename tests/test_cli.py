@@ -54,7 +54,7 @@ def test_a_registry_file_and_a_file_based_sent_log_are_honoured(run, tmp_path):
     (tmp_path / "segments.yaml").write_text(json.dumps(registry))
     (tmp_path / "sent.json").write_text('{"spring": ["a"]}')
     options = ["--segments-file", str(tmp_path / "segments.yaml"), "--sent-log-files", str(tmp_path / "sent.json")]
-    assert run(*options) == (DONE, [("completed", 1)])
+    assert run(*options, "--best-first", "--at-most-once") == (DONE, [("completed", 1)])
 
 
 def test_a_threshold_given_in_percent_is_refused_before_anything_is_sent(run):

@@ -6,6 +6,7 @@ import time
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -140,7 +141,8 @@ def test_a_send_in_which_every_batch_fails_still_ends_normally(bench):
     assert (len(bench.calls), bench.logged) == (25, [])
 
 
-def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench):
+@pytest.mark.parametrize(("at_most_once", "repeated"), [(False, [4]), (True, [])])
+def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench, at_most_once, repeated):
     died = bench.path / "died"
 
     def dying_once(request):
@@ -149,15 +151,15 @@ def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench):
             os._exit(1)
         return Reply(500 if request.batch_index == 0 else 200)
 
-    result = bench.send(8, dying_once, batch_size=1, lanes=2)
+    result = bench.send(8, dying_once, batch_size=1, lanes=2, at_most_once=at_most_once)
     assert totals(result) == (7, 1, 0)
-    assert Counter(call.batch for call in bench.calls) == Counter([*range(8), 4])
+    assert Counter(call.batch for call in bench.calls) == Counter([*range(8), *repeated])
     assert bench.logged == ids(8)[1:]
 
 
-def test_a_send_that_died_is_resumed_from_its_receipts(bench):
-    with pytest.raises(Exception, match=stand_ins.CRASH_MESSAGE):
-        bench.send(150, stand_ins.crashing_from(1), lanes=1)
+def test_a_send_that_died_is_resumed_from_its_receipts(bench, folder):
+    with pytest.raises(Exception, match="worker process is ending"):
+        bench.send(150, stand_ins.crashing_from(1, folder), lanes=1)
     settle_last_send(bench.log, "spring")
     assert bench.logged == ids(100)
     assert totals(bench.send(150)) == (50, 0, 100)
@@ -206,7 +208,7 @@ def test_waves_send_the_highest_priorities_first(bench):
     assert [set(order[start : start + 2]) for start in (0, 2, 4)] == [set("af"), set("ed"), set("cb")]
 
 
-@pytest.mark.parametrize("limit", [RateLimit(9, 0.2), RateLimit(2, 0.05)])
+@pytest.mark.parametrize("limit", [RateLimit(9, 0.04), RateLimit(2, 0.01)])
 def test_all_lanes_together_stay_within_the_rate_limit_retries_included(bench, limit):
     bench.send(18, stand_ins.flaky, batch_size=1, lanes=4, rate_limit=limit)
     times = sorted(call.at for call in bench.calls)
@@ -214,6 +216,18 @@ def test_all_lanes_together_stay_within_the_rate_limit_retries_included(bench, l
     assert all(later - earlier >= limit.seconds for earlier, later in zip(times, times[limit.calls :]))
 
 
+def test_lanes_at_full_pace_stay_within_the_rate_limit(bench):
+    bench.send(80, batch_size=1, lanes=4, rate_limit=RateLimit(8, 0.2))
+    times = sorted(call.at for call in bench.calls)
+    assert all(later - earlier >= 0.2 for earlier, later in zip(times, times[8:]))
+
+
+def test_a_lane_slows_down_while_the_provider_refuses_it(bench):
+    bench.send(1, lambda request: Reply(429), rate_limit=RateLimit(100))
+    gaps = [later.at - earlier.at for earlier, later in pairwise(bench.calls)]
+    assert all(gap > 0.9 * expected for gap, expected in zip(gaps[2:], [0.08, 0.16, 0.32], strict=True))
+
+
 def test_an_unpaced_send_would_be_throttled(bench, folder):
     result = bench.send(40, stand_ins.throttling(RateLimit(10, 3600), folder), batch_size=1)
     assert 0 < result.summary.total_sent <= 20
