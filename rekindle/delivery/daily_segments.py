@@ -57,7 +57,7 @@ def run_segments(
         by_campaign[segment.campaign_id].append(segment)
     baselines = daily.guard.baselines(daily.state.reports.read(), by_campaign, run_date)
     eligible = select_audience(data, run_date, daily.rules)
-    if sum(segment.sends for segment in segments) > 1:
+    if any(segment.sends for segment in segments):
         eligible = materialize(eligible)
 
     def run_segment(segment: Segment) -> RunResult:

@@ -8,7 +8,7 @@ from rekindle.functions.status import classify_status, is_accepted, is_rate_limi
 from rekindle.functions.values import labels_where, nan_as_null
 from rekindle.monitoring.provider import distinct_calls
 from rekindle.operators.audience import suppressed_renters
-from rekindle.operators.joins import lookup
+from rekindle.operators.joins import lookup, salted_lookup
 from rekindle.operators.ordering import number_stretches
 from rekindle.operators.reports import REPORT_KEY
 from rekindle.operators.sent_log import PAIR
@@ -110,13 +110,13 @@ def retry_violations(attempts: DataFrame, policy: RetryPolicy = RetryPolicy()) -
             "gave_up_early": is_rate_limited() & (attempt < policy.max_calls) & (attempt == F.col("last_attempt")),
         }
     )
-    followed = lookup(attempts, predecessors, "batch_id", "attempt", how="left")
+    calls = attempts.select("request_id", "campaign_id", "batch_id", "attempt", "status_code")
+    followed = salted_lookup(calls, predecessors, "batch_id", "attempt", how="left")
     # Nearly all calls are first calls that needed no retry; they skip the second join.
     suspects = followed.where((attempt > 1) | is_rate_limited() | F.col("retry_was_due").isNotNull())
     return (
-        lookup(suspects, last_attempts, "batch_id")
+        lookup(suspects.distinct(), last_attempts, "batch_id")
         .select("request_id", F.explode(violations).alias("violation"), "campaign_id", "batch_id", "attempt")
-        .distinct()
     )
 
 

@@ -9,7 +9,7 @@ from rekindle.functions.contacts import phone_digits
 from rekindle.functions.status import is_accepted
 from rekindle.monitoring.provider import distinct_calls
 from rekindle.operators.alerts import Notice, announce
-from rekindle.operators.joins import lookup, stack
+from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.ordering import running_max
 from rekindle.operators.reports import REPORT_KEY
 from rekindle.operators.sent_log import PAIR
@@ -71,7 +71,7 @@ def messages_after_suppression(deliveries: DataFrame, suppressions: DataFrame) -
     """
     entries = suppressions.where(F.col("renter_id").isNotNull() & F.col("suppressed_at").isNotNull())
     since = entries.groupBy("renter_id").agg(F.min("suppressed_at").alias("since"))
-    too_late = lookup(deliveries, since, "renter_id").where(F.col("since") < F.col("delivered_at"))
+    too_late = salted_lookup(deliveries, since, "renter_id").where(F.col("since") < F.col("delivered_at"))
     timeline = stack(
         [
             distinct_messages(too_late, *PAIR, "delivered_at"),

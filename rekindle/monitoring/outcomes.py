@@ -9,7 +9,7 @@ from rekindle.functions.status import is_server_error
 from rekindle.functions.time import midnight, week_start
 from rekindle.monitoring.deliveries import distinct_messages
 from rekindle.monitoring.provider import distinct_calls
-from rekindle.operators.joins import lookup, stack
+from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.reports import REPORT_KEY
 
 CONVERSION_EVENT = "subscribe"
@@ -30,7 +30,7 @@ def unsubscribe_rates(sent_log: DataFrame, suppressions: DataFrame) -> DataFrame
     """For each campaign and send date, how many of its recipients unsubscribed on or after that date."""
     latest = unsubscribes(suppressions).groupBy("renter_id").agg(F.max("suppressed_at").alias("left_at"))
     return (
-        lookup(sent_log.where(F.col("run_date").isNotNull()), latest, "renter_id", how="left")
+        salted_lookup(sent_log.where(F.col("run_date").isNotNull()), latest, "renter_id", how="left")
         .groupBy(*REPORT_KEY)
         .agg(
             F.count("*").alias("sent"),
@@ -49,7 +49,7 @@ def attribution(deliveries: DataFrame, activity: DataFrame, reach: timedelta = t
     converted = subscriptions(activity).groupBy("renter_id").agg(F.min("event_timestamp").alias("converted_at"))
     delivered_at, converted_at = F.col("delivered_at"), F.col("converted_at")
     credits = (
-        lookup(tagged, converted, "renter_id")
+        salted_lookup(tagged, converted, "renter_id")
         .where((delivered_at < converted_at) & (delivered_at >= converted_at - reach))
         .groupBy("renter_id")
         .agg(F.max_by("campaign_id", F.struct("delivered_at", "message_id")).alias("campaign_id"))

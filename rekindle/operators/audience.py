@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.time import midnight, on_days
-from rekindle.operators.joins import lookup
+from rekindle.operators.joins import salted_lookup
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, latest_scores, scores_for_day
 from rekindle.sources.inputs import RenterData
 
@@ -146,7 +146,7 @@ def select_audiences_between(
         suppressed_renters(data.suppressions), "renter_id", "left_anti"
     )
     # A profile only becomes more eligible with time, so the last date finds every candidate.
-    candidates = lookup(eligible_profiles(data.profiles, last, rules), spans, "renter_id")
+    candidates = salted_lookup(eligible_profiles(data.profiles, last, rules), spans, "renter_id")
     dated = candidates.withColumn("run_date", F.explode(F.sequence("first_date", "last_date")))
     return (
         eligible_profiles(dated, F.col("run_date"), rules)
@@ -183,7 +183,7 @@ def _passing_scores(days_scores: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_profiles(renters: DataFrame, profiles: DataFrame, run_date: date, rules: AudienceRules) -> DataFrame:
-    rows = lookup(eligible_profiles(profiles, run_date, rules), renters, "renter_id")
+    rows = salted_lookup(eligible_profiles(profiles, run_date, rules), renters, "renter_id")
     return rows.withColumn("days_since_login", _days_since_login(run_date))
 
 

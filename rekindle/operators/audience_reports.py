@@ -16,7 +16,7 @@ from rekindle.operators.audience import (
     select_scored_renters,
     suppressed_renters,
 )
-from rekindle.operators.joins import lookup, stack
+from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, latest_daily_scores, latest_scores, scores_for_day
 from rekindle.sources.inputs import RenterData
 
@@ -36,7 +36,7 @@ def exclusion_reasons(data: RenterData, run_date: date, rules: AudienceRules = D
     """Every profile row that is not in the audience, with all the rules it fails."""
     reasons = labels_where({REASONS[rule]: ~passed for rule, passed in _checks(run_date, rules).items()})
     return (
-        lookup(data.profiles, _renter_facts(data, run_date, rules), "renter_id", how="left")
+        salted_lookup(data.profiles, _renter_facts(data, run_date, rules), "renter_id", how="left")
         .select("renter_id", F.zeroifnull("search_count").alias("search_count"), reasons.alias("reasons"))
         .where(F.size("reasons") > 0)
     )
@@ -60,7 +60,7 @@ def funnel(
     facts = _renter_facts(data, run_date, rules).join(
         latest_scores(scores_for_day(scores, run_date)), "renter_id", "left"
     )
-    judged = lookup(data.profiles, facts, "renter_id", how="left").select(
+    judged = salted_lookup(data.profiles, facts, "renter_id", how="left").select(
         F.coalesce(*failures, F.lit(len(steps))).alias("first_failure")
     )
     report = [
@@ -124,7 +124,10 @@ def turnover(
     )
     # A renter has at most one entry per date of the range, so the set is bounded.
     members = (
-        lookup(select_audiences_between(data, eve, last, rules), passing, "renter_id", "run_date")
+        select_audiences_between(data, eve, last, rules)
+        .select(*passing.columns)
+        .distinct()
+        .join(passing, passing.columns)
         .groupBy("renter_id")
         .agg(F.collect_set("run_date").alias("dates"))
     )

@@ -19,6 +19,7 @@ def contact_links(profiles: DataFrame) -> DataFrame:
         profiles.where(F.col("renter_id").isNotNull())
         .select("renter_id", F.posexplode(F.array(phone_digits(), email_key())).alias("kind", "contact"))
         .where(F.col("contact").isNotNull())
+        .distinct()
     )
     shared = (
         contacts.groupBy("contact", "kind")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rekindle.functions.time import MICROS_PER_SECOND, instant, micros_between, midnight
 from rekindle.functions.values import holds, labels_where
 from rekindle.operators.audience import AUDIENCE_COLUMNS, SCORE_COLUMNS
-from rekindle.operators.joins import lookup, stack
+from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.scores import PROBABILITY, SCHEDULED_START, ranked_score, scores_for_day
 from rekindle.sources.inputs import local_rows
 from rekindle.sources.schemas import REGISTRY, SCORES, check_schema
@@ -115,7 +115,7 @@ def list_segments(decided: DataFrame) -> list[Segment]:
 def segment_audiences(
     audience: DataFrame, segments: Sequence[Segment], score_tables: Mapping[str, DataFrame], run_date: date
 ) -> DataFrame:
-    """One row per sending segment and row of the unscored ``audience`` that it targets.
+    """One row per sending segment and row of the stored, unscored ``audience`` that it targets.
 
     However many segments there are, each score table is read once and the audience is joined once: a
     single aggregation finds every renter's latest score under each combination of table and pin in use.
@@ -131,7 +131,7 @@ def segment_audiences(
             .groupBy("renter_id")
             .agg(*(_latest_from(*source).alias(name) for source, name in column_of.items()))
         )
-        audience = lookup(audience, latest, "renter_id", how="left")
+        audience = salted_lookup(audience, latest, "renter_id", how="left")
 
     def membership(segment: Segment) -> Column:
         if segment.action == SEND_UNSCORED:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.time import days_between
 from rekindle.operators.audience import CONTACT_COLUMNS, SCORE_COLUMNS, suppressed_renters
-from rekindle.operators.joins import lookup
+from rekindle.operators.joins import salted_lookup
 from rekindle.sources.folders import Folder
 from rekindle.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, columns
 from rekindle.sources.tables import AppendTable, DatedTable
@@ -56,7 +56,7 @@ class AudienceSnapshots:
         staged = self.table.read([run_date]).drop("run_date")
         if not withdrawn.folder.exists():
             return staged
-        return lookup(staged, withdrawn.read(), "renter_id", how="left_anti")
+        return salted_lookup(staged, withdrawn.read(), "renter_id", how="left_anti")
 
     def recipients(self, run_date: date) -> DataFrame:
         """Id, email and phone of every stored row: what the provider gets to see."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rekindle.operators.audience import select_audience
 from rekindle.operators.segments import check_registry, decide_actions, list_segments, overlap, segment_audiences
 from rekindle.plans.defaults import RUN_DATE
+from rekindle.sources.folders import materialize
 from rekindle.sources.inputs import read_renter_data, read_score_tables, read_table
 
 
@@ -28,7 +29,7 @@ def multi_segment_audience(spark: SparkSession, data_dir: str, *, run_date: date
     checked = check_registry(read_table(spark, data_dir, "segment_registry"))
     score_tables = read_score_tables(spark, data_dir)
     segments = list_segments(decide_actions(checked, score_tables, run_date))
-    eligible = select_audience(read_renter_data(spark, data_dir), run_date)
+    eligible = materialize(select_audience(read_renter_data(spark, data_dir), run_date))
     return segment_audiences(eligible, segments, score_tables, run_date)
 
 

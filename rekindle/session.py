@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skip a join's sorts once every partition of one side has been measured and found small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording a Python call site for every column expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A send is many short queries of the same shapes, so their generated code is worth keeping.

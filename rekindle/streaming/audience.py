@@ -13,7 +13,7 @@ from rekindle.delivery.sender import send_campaign
 from rekindle.delivery.settings import DEFAULT_SETTINGS, SendSettings
 from rekindle.functions.values import nan_as_null
 from rekindle.operators.audience import DEFAULT_RULES, AudienceRules, recent_searches
-from rekindle.operators.joins import lookup, stack
+from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, scores_for_day
 from rekindle.operators.sent_log import SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
@@ -111,7 +111,7 @@ class ScoreTriggeredSend:
     def recipients(self, scores: DataFrame) -> DataFrame:
         """The rows of the stored audience whose renter has a qualifying score among ``scores``."""
         triggered = self._qualifying(scores).select("renter_id").distinct()
-        return lookup(self.snapshots.recipients(self.run_date), triggered, "renter_id", how="left_semi")
+        return salted_lookup(self.snapshots.recipients(self.run_date), triggered, "renter_id", how="left_semi")
 
     def follow(
         self, scores: DataFrame, checkpoint: Folder, options: StreamOptions = UNTIL_CAUGHT_UP

@@ -2,21 +2,23 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate, groupby
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from rekindle.operators.audience import AUDIENCE_COLUMNS, order_by_id
+from rekindle.functions.time import midnight
+from rekindle.operators.audience import AUDIENCE_COLUMNS, order_by_id, select_audience
 from rekindle.operators.components import connected_components
 from rekindle.operators.identity import contact_links
-from rekindle.operators.joins import lookup
+from rekindle.operators.joins import lookup, salted_lookup, stack
 from rekindle.operators.ordering import SLICE, number_stretches, running_max, running_sum, sorted_slices
 from rekindle.plans.audiences import reactivation_audience, scored_audience
 from rekindle.sources.inputs import local_rows, read_table
 from rekindle.sources.schemas import DATE_PARTITIONS, LONG, STRING, columns
-from tests.support import profile, rows, sample_dir, session_settings, table, values
+from tests.support import RUN_DATE, profile, renter_data, rows, sample_dir, session_settings, table, values
 
 
 def plan_of(frame, capsys) -> str:
@@ -63,6 +65,25 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     assert sum(sizes) > 59_000 and max(sizes) < 6_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_exact_copies_and_null_keys_are_spread_without_changing_the_join(spark, how, as_if_large):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 1000 + 1 END AS key"
+    copies = spark.range(900_000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(key)
+    facts = spark.range(0, 1_000, 2).groupBy(F.col("id").alias("key")).agg(F.sum("id").alias("fact"))
+    with session_settings({"spark.sql.shuffle.partitions": "64"}):
+        joined, plain = salted_lookup(copies, facts, "key", how=how), copies.join(facts, "key", how)
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 200_000
+        assert rows(joined.groupBy(joined.columns).count()) == rows(plain.groupBy(plain.columns).count())
+
+
+def test_an_audience_keeps_every_copy_of_a_flooded_profile(spark, as_if_large):
+    data = renter_data([profile("a"), profile("b")])
+    fields = [F.lit(value).alias(name) for name, value in profile("a").items() if name != "last_login"]
+    flood = spark.range(200_000).select(*fields, midnight(RUN_DATE, -99).alias("last_login"))
+    audience = select_audience(replace(data, profiles=stack([data.profiles, flood])), RUN_DATE)
+    assert rows(audience.groupBy("renter_id", "search_count").count()) == [("a", 3, 200_001), ("b", 3, 1)]
+
+
 def test_sorting_spreads_exact_copies_of_a_row_over_tasks(spark, as_if_large):
     copies = spark.range(8_000, numPartitions=8).select(*(F.lit("same").alias(name) for name in AUDIENCE_COLUMNS))
     tasks = values(order_by_id(copies).withColumn("task", F.spark_partition_id()), "task")
