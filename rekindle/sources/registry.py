@@ -10,7 +10,7 @@ def parse_registry(spark: SparkSession, text: str) -> DataFrame:
     """The entries under the top-level ``segments`` key of a YAML document, as a registry table.
 
     Every entry must spell out all eight keys with values of the right type; a null value is left for
-    ``check_registry`` to judge. Needs PyYAML.
+    ``check_registry`` to report. Needs PyYAML.
     """
     try:
         import yaml

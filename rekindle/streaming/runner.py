@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ def start_stream(
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = updates.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     # A stream copies the session's settings as it starts, so the caller's can be restored at once.
-    with _session_settings(updates.sparkSession, settings):
+    with _STARTING, _session_settings(updates.sparkSession, settings):
         return writer.start(checkpointLocation=checkpoint.path)
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import SparkSession
 from rekindle.session import build_session
 from rekindle.sources.folders import Folder
 from tests.odd_tables import odd_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone with clock changes, in which a failed task gets a second attempt."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -27,9 +28,7 @@ def folder(spark, tmp_path) -> Folder:
 
 @pytest.fixture
 def as_if_large():
-    """No broadcasts and no merging of small partitions, so a few rows take the paths that many would."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(settings):
+    with session_settings(AS_IF_LARGE):
         yield
 
 

@@ -20,6 +20,9 @@ RUN_DATE = date(2025, 4, 29)
 MIDNIGHT = datetime(2025, 4, 29)
 DAY, HOUR, MINUTE, TICK = timedelta(days=1), timedelta(hours=1), timedelta(minutes=1), timedelta(microseconds=1)
 
+# No broadcasts and no merging of small partitions, so that a few rows take the paths that many would.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale, such as 'sf0.01'."""

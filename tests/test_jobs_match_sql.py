@@ -1,5 +1,6 @@
 """Every job whose result can be stated in SQL gives what DuckDB gives for that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from rekindle.cli import all_jobs
 from rekindle.plans.sends import circuit_breaker_send
-from tests.support import assert_same_rows, profile, run_sql, sample_dir, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, profile, run_sql, sample_dir, session_settings, write_tables
 
 
 def sql_of(job) -> str | None:
@@ -15,29 +16,28 @@ def sql_of(job) -> str | None:
     return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
 
-each_job = pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
+EXACT_JOBS = [job for job in all_jobs().values() if sql_of(job)]
 
 
-def assert_matches(spark, job, data_dir):
-    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(sql_of(job), data_dir))
+@pytest.fixture(scope="module", params=["sample", "odd_dir", "empty_dir"])
+def results(spark, request):
+    """A data folder and every job's result on it. The jobs are small, so several run at a time."""
+    data_dir = sample_dir("sf0.01") if request.param == "sample" else request.getfixturevalue(request.param)
 
+    def run(job):
+        return job(spark, data_dir).toArrow()
 
-@each_job
-def test_on_the_sample_tables(spark, job):
-    assert_matches(spark, job, sample_dir("sf0.01"))
+    with session_settings(AS_IF_LARGE if request.param == "odd_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return data_dir, {job: pool.submit(run, job) for job in EXACT_JOBS}
 
 
-@each_job
-def test_on_odd_rows_spread_over_many_tasks(spark, job, odd_dir, as_if_large):
-    assert_matches(spark, job, odd_dir)
-
-
-@each_job
-def test_on_empty_tables(spark, job, empty_dir):
-    assert_matches(spark, job, empty_dir)
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_matches_its_sql(results, job):
+    data_dir, of_job = results
+    assert_same_rows(of_job[job].result(), run_sql(sql_of(job), data_dir))
 
 
 @pytest.mark.parametrize("renters", [400, 401, 2001])
 def test_the_outage_rehearsal_with_no_failure_no_open_breaker_and_just_one(spark, tmp_path, renters):
     data_dir = write_tables(tmp_path, renter_profiles=[profile(f"r{number}") for number in range(renters)])
-    assert_matches(spark, circuit_breaker_send, data_dir)
+    assert_same_rows(circuit_breaker_send(spark, data_dir).toArrow(), run_sql(sql_of(circuit_breaker_send), data_dir))
