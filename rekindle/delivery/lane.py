@@ -4,6 +4,7 @@ import random
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ from rekindle.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns
 from rekindle.sources.task_files import TaskFolder
 
 SENT, FAILED, HALTED = "sent", "failed", "halted"
-RECEIPTS, SUPERSEDED = "receipts", "_SUPERSEDED"
+RECEIPTS, SUPERSEDED, OWNER = "receipts", "_SUPERSEDED", "_OWNER"
 
 CALL = columns(
     attempt=INT,
@@ -49,7 +50,8 @@ _RECEIPTS_PER_CHUNK = 256
 class Lane:
     """A ``mapInArrow`` function from recipients, sorted by batch, to one receipt per batch.
 
-    A task that Spark runs again finds the receipts of its earlier attempt and repeats none of those calls.
+    Every task gets its own copy. A task that Spark runs again takes the lane over, finds the receipts of
+    its earlier attempt and repeats none of those calls.
     """
 
     campaign_id: str
@@ -60,35 +62,42 @@ class Lane:
     halted: bool = False
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self._receipts.write_record(OWNER, _this_task())
         rows = (row for chunk in chunks for row in chunk.to_pylist())
         for receipts in batched(self._work_through(rows), _RECEIPTS_PER_CHUNK):
             yield pa.RecordBatch.from_pylist(receipts, to_arrow_schema(RECEIPT))
 
+    @cached_property
+    def _receipts(self) -> TaskFolder:
+        return self.journal / RECEIPTS / f"lane-{TaskContext.get().partitionId()}"
+
+    @cached_property
+    def _pacer(self) -> Pacer | None:
+        return self.share and Pacer(self.share)
+
     def _work_through(self, rows: Iterator[dict]) -> Iterator[dict]:
-        receipts = self.journal / RECEIPTS / f"lane-{TaskContext.get().partitionId()}"
-        pacer = Pacer(self.share) if self.share else None
         failures, breaker_open = 0, self.halted
         for batch_index, members in groupby(rows, itemgetter("batch_index")):
             batch = Request(self.campaign_id, [member["recipient"] for member in members], batch_index, 1)
             name, receipt = f"{batch_index}.json", {"batch_index": batch_index, "renter_ids": batch.renter_ids}
             if breaker_open:
                 receipt["outcome"] = HALTED
-            elif name in receipts:
-                receipt = receipts.read_record(name)
+            elif name in self._receipts:
+                receipt = self._receipts.read_record(name)
             else:
                 if self.settings.at_most_once:
-                    receipts.write_record(name, {**receipt, "outcome": SENT})
-                receipt.update(self._deliver(batch, pacer))
-                receipts.write_record(name, receipt)
+                    self._receipts.write_record(name, {**receipt, "outcome": SENT})
+                receipt.update(self._deliver(batch))
+                self._receipts.write_record(name, receipt)
             failures = 0 if receipt["outcome"] == SENT else failures + 1
             breaker_open = breaker_open or failures == self.settings.breaker_failures
             yield {**receipt, "breaker_open": breaker_open}
 
-    def _deliver(self, batch: Request, pacer: Pacer | None) -> dict:
+    def _deliver(self, batch: Request) -> dict:
         """Offer one batch until its answer is not a rate limit, or the retries are used up."""
         retry, started, calls = self.settings.retry, time.monotonic(), []
         for attempt in range(1, retry.max_calls + 1):
-            calls.append(call := self._call(replace(batch, attempt=attempt), pacer))
+            calls.append(call := self._call(replace(batch, attempt=attempt)))
             if call["status_code"] != RATE_LIMITED or attempt == retry.max_calls:
                 break
             ceiling = retry.longest_wait(attempt)
@@ -97,12 +106,13 @@ class Lane:
         outcome = SENT if calls[-1]["status_code"] in ACCEPTED else FAILED
         return {"outcome": outcome, "calls": calls, "elapsed_ms": _milliseconds_since(started)}
 
-    def _call(self, request: Request, pacer: Pacer | None) -> dict:
+    def _call(self, request: Request) -> dict:
         """Make one call. Whatever the provider raises fails this batch only."""
-        if pacer:
-            pacer.wait_for_turn()
-        if SUPERSEDED in self.journal:
-            raise RuntimeError(f"a newer send of {self.campaign_id} has taken over from this one")
+        if self._pacer:
+            self._pacer.wait_for_turn()
+        # An executor that Spark has given up for lost may still be running, beside its replacement.
+        if SUPERSEDED in self.journal or self._receipts.read_record(OWNER) != _this_task():
+            raise RuntimeError(f"{self.campaign_id}: a newer send or task has taken over from this one")
         started, attempted_at = time.monotonic(), utc_now().isoformat(timespec="microseconds")
         call = {"attempt": request.attempt, "attempted_at": attempted_at, "status_code": None}
         try:
@@ -110,11 +120,15 @@ class Lane:
             call.update(status_code=int(reply.status_code), response_body=_loggable(reply.body))
         except Exception as error:
             call.update(error_type=type(error).__name__, error=_loggable(error))
-        if pacer:
-            pacer.answered(refused=call["status_code"] == RATE_LIMITED)
+        if self._pacer:
+            self._pacer.answered(refused=call["status_code"] == RATE_LIMITED)
         return {**call, "elapsed_ms": _milliseconds_since(started)}
 
 
+def _this_task() -> dict:
+    return {"task": TaskContext.get().taskAttemptId()}
+
+
 def _milliseconds_since(started: float) -> float:
     return round(1000 * (time.monotonic() - started), 2)
 

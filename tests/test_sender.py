@@ -11,12 +11,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from rekindle.delivery import stand_ins
 from rekindle.delivery.batching import SendPlan, batches_by_score
 from rekindle.delivery.events import read_events, write_events
 from rekindle.delivery.journal import settle_last_send
-from rekindle.delivery.lane import SUPERSEDED
+from rekindle.delivery.lane import OWNER, SUPERSEDED
 from rekindle.delivery.provider import ClientProvider, Reply
 from rekindle.delivery.sender import ProviderOutage, send_campaign, send_until_done
 from rekindle.delivery.settings import RateLimit, RetryPolicy, SendSettings
@@ -157,6 +158,19 @@ def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench, at_
     assert bench.logged == ids(8)[1:]
 
 
+def test_a_task_stops_calling_once_another_owns_its_lane(bench):
+    root = Path(bench.log.folder.path)
+
+    def replaced_during_the_second_batch(request):
+        if request.batch_index == 1:
+            next(root.rglob(OWNER)).write_text('{"task": -1}')
+        return Reply(200, str(TaskContext.get().attemptNumber()))
+
+    result = bench.send(4, replaced_during_the_second_batch, batch_size=1, lanes=1)
+    assert [call.batch for call in bench.calls] == [0, 1, 2, 3]
+    assert values(result.calls(), "response_body") == ["0", "0", "1", "1"]
+
+
 def test_a_send_that_died_is_resumed_from_its_receipts(bench, folder):
     with pytest.raises(Exception, match="worker process is ending"):
         bench.send(150, stand_ins.crashing_from(1, folder), lanes=1)
