@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -63,7 +63,7 @@ class Lane:
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         self._receipts.write_record(OWNER, _this_task())
-        rows = (row for chunk in chunks for row in chunk.to_pylist())
+        rows = chain.from_iterable(map(_batched_recipients, chunks))
         for receipts in batched(self._work_through(rows), _RECEIPTS_PER_CHUNK):
             yield pa.RecordBatch.from_pylist(receipts, to_arrow_schema(RECEIPT))
 
@@ -75,10 +75,10 @@ class Lane:
     def _pacer(self) -> Pacer | None:
         return self.share and Pacer(self.share)
 
-    def _work_through(self, rows: Iterator[dict]) -> Iterator[dict]:
+    def _work_through(self, rows: Iterator[tuple[int, dict]]) -> Iterator[dict]:
         failures, breaker_open = 0, self.halted
-        for batch_index, members in groupby(rows, itemgetter("batch_index")):
-            batch = Request(self.campaign_id, [member["recipient"] for member in members], batch_index, 1)
+        for batch_index, members in groupby(rows, itemgetter(0)):
+            batch = Request(self.campaign_id, [recipient for _, recipient in members], batch_index, 1)
             name, receipt = f"{batch_index}.json", {"batch_index": batch_index, "renter_ids": batch.renter_ids}
             if breaker_open:
                 receipt["outcome"] = HALTED
@@ -125,6 +125,17 @@ class Lane:
         return {**call, "elapsed_ms": _milliseconds_since(started)}
 
 
+def _batched_recipients(chunk: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
+    """Each row's batch index and recipient. Converting by column, text through NumPy, is several times faster."""
+    recipients = chunk["recipient"]
+    names = [field.name for field in recipients.type]
+    values = [
+        column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
+        for column in recipients.flatten()
+    ]
+    return zip(chunk["batch_index"].to_numpy().tolist(), (dict(zip(names, row)) for row in zip(*values)))
+
+
 def _this_task() -> dict:
     return {"task": TaskContext.get().taskAttemptId()}
 

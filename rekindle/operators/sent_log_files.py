@@ -49,7 +49,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def import_pairs(files: DataFrame) -> DataFrame:
     """Each campaign and renter named by a valid file, with the number of files that name the pair."""
     return (
-        files.select(F.inline(campaign_lists("body")))
+        _spread(files)
+        .select(F.inline(campaign_lists("body")))
         .select("campaign_id", F.explode("renter_ids").alias("renter_id"))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("file_count"))
@@ -66,7 +67,8 @@ def inspect_files(files: DataFrame) -> DataFrame:
     )
     entries = F.aggregate(lists, F.lit(0).cast("long"), lambda total, one: total + F.size(one["renter_ids"]))
     set_aside_as = F.when(verdict == "corrupt", F.concat("file_path", F.lit(QUARANTINE_SUFFIX)))
-    return files.withColumn("lists", campaign_lists("body")).select(
+    parsed = _spread(files).withColumn("lists", campaign_lists("body"))
+    return parsed.select(
         *files.columns,
         verdict.alias("verdict"),
         set_aside_as.alias("quarantine_path"),
@@ -160,6 +162,11 @@ def read_export(folder: Folder) -> DataFrame:
     )
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Each row is a whole file, so a single Parquet row group can hold far more parsing than one task should do."""
+    return files.hint("rebalance", "file_path")
+
+
 def _write_documents(target: TaskFolder, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fragments = (fragment for chunk in chunks for fragment in chunk.to_pylist())
     written = 0

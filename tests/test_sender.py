@@ -259,6 +259,17 @@ def test_a_client_gets_the_campaign_and_every_column_and_may_answer_without_json
     assert totals(bench.send(recipients, ClientProvider(connect))) == (1, 0, 0)
 
 
+def test_recipients_reach_the_provider_as_plain_python_values(spark, bench):
+    content = "VALUES ('a', NULL, 7, array('x'), DATE '2025-04-29'), ('é', '', NULL, NULL, NULL)"
+    recipients = spark.sql(content).toDF("renter_id", "note", "visits", "tags", "day")
+    expected = [
+        dict(renter_id="a", note=None, visits=7, tags=["x"], day=RUN_DATE),
+        dict(renter_id="é", note="", visits=None, tags=None, day=None),
+    ]
+    result = bench.send(recipients, lambda request: Reply(200, repr(request.recipients)))
+    assert values(result.calls(), "response_body") == [repr(expected)]
+
+
 def test_the_idempotency_key_is_the_same_for_retries_and_differs_between_batches(bench):
     calls = bench.send(2, lambda request: Reply(429, request.idempotency_key), batch_size=1).calls()
     assert sorted(Counter(values(calls, "response_body")).values()) == [6, 6]
