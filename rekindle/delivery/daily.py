@@ -1,7 +1,7 @@
 """A campaign's whole day: check the scores, store the audience, guard its size, send, and report.
 
 These are plain functions for any scheduler to call. They never wait: a run whose scores are missing
-returns that status, and running the day again is always safe.
+returns that status, and running the day again sends only to those not yet reached.
 """
 
 import logging

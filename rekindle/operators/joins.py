@@ -23,9 +23,7 @@ def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") ->
     hash as well restores both conditions, for one more shuffle of the aggregated side.
     """
     key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(
-        facts.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how
-    )
+    joined = rows.withColumn(_KEY_HASH, key_hash).join(facts.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
 
 
