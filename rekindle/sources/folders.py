@@ -12,6 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -110,3 +111,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, where they outlive the loss of any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for large results: compressed, with prunable columns and a size that the planner knows.
+
+    The shuffle files behind the table are released once it is written, and the table itself when the session ends.
+    """
+    spark = rows.sparkSession
+    folder = workspace(spark, label)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder.path, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
