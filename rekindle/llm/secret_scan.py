@@ -29,8 +29,10 @@ class Rule:
         return trigram_query(self.pattern)
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -41,16 +43,17 @@ RULES = (
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", 1),
+    Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)(?=@)", group=1),
 )
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
-    """One row per leftmost, non-overlapping match of each rule: ``doc_id``, ``start``, ``rule``, ``end`` and ``kind``.
+    """One row per leftmost, non-overlapping match of each rule.
 
-    Offsets count code points, ends are exclusive, and ``rule`` is the position in ``rules``. A rule runs only on the
-    documents whose postings satisfy its trigram query; a rule without mandatory trigrams runs on all. ``postings``
-    may be a stored ``trigram_postings`` of the same documents; otherwise the needed ones are built.
+    A row has ``doc_id``, the match's ``start`` and exclusive ``end`` in code points, the ``secret_start`` within that
+    span, the ``kind``, and as ``rule`` the position in ``rules``. A rule runs only on the documents whose postings
+    satisfy its trigram query; a rule without mandatory trigrams runs on all. ``postings`` may be a stored
+    ``trigram_postings`` of the same documents; otherwise the needed ones are built.
 
     Texts are scanned whole, and null or empty ones have no secrets. Rows without an id are left out, rows sharing one
     count once with their greatest text, other columns are ignored, and an empty table gives no rows.
@@ -69,7 +72,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
 
 def secrets_by_document(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:
     """Each document with an array ``name`` of what ``find_secrets`` finds in it, by start and then rule."""
-    listed = F.array_sort(F.collect_list(F.struct("start", "rule", "end", "kind"))).alias(name)
+    listed = F.array_sort(F.collect_list(F.struct("start", "rule", "secret_start", "end", "kind"))).alias(name)
     found = find_secrets(docs, rules).groupBy("doc_id").agg(listed)
     joined = unique_documents(docs.drop(name)).join(found, "doc_id", "left")
     return joined.withColumn(name, F.coalesce(name, F.array()))
@@ -93,7 +96,8 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
         tail = F.substr(text, F.element_at(edges.ends, -1) + 1)
         return F.concat(F.array_join(F.transform(edges.starts, lead_in), ""), tail)
 
-    sorted_edges = F.struct(secrets.start.alias("starts"), F.sort_array(secrets.end).alias("ends"))
+    starts, ends = F.sort_array(secrets.secret_start), F.sort_array(secrets.end)
+    sorted_edges = F.struct(starts.alias("starts"), ends.alias("ends"))
     redacted = F.when(F.size(secrets) > 0, F.transform(F.array(sorted_edges), redact)[0]).otherwise(text)
     columns = [f"`{column}`" for column in docs.columns]
     return secrets_by_document(docs, rules, name).withColumn("text", redacted).select(*columns)
@@ -115,8 +119,12 @@ def _verify(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     matches = tried.select("doc_id", "rule", F.posexplode(chosen).alias("number", "match"))
     end = F.sum("match.advance").over(Window.partitionBy("doc_id", "rule").orderBy("number")).cast("int")
     kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
-    placed = matches.withColumn("end", end).where("match.long_enough")
-    return placed.select("doc_id", (F.col("end") - F.col("match.length")).alias("start"), "rule", "end", kind.alias("kind"))
+    start, secret_start = (F.col("end") - F.col("match")[length] for length in ("length", "secret_length"))
+    return (
+        matches.withColumn("end", end)
+        .where("match.long_enough")
+        .select("doc_id", start.alias("start"), secret_start.alias("secret_start"), "end", kind.alias("kind"), "rule")
+    )
 
 
 def _matches(rule: Rule) -> Column:
@@ -130,7 +138,8 @@ def _matches(rule: Rule) -> Column:
     def measure(piece: Column) -> Column:
         return F.struct(
             (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
-            F.length(piece.secret).alias("length"),
+            F.length(piece.whole).alias("length"),
+            F.length(piece.secret).alias("secret_length"),
             (F.length(piece.secret) >= rule.min_length).alias("long_enough"),
         )
 
