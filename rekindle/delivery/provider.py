@@ -2,11 +2,14 @@
 
 import json
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
 from typing import Any
 
+from rekindle.functions.status import ACCEPTED
+
 
 @dataclass(frozen=True)
 class Request:
@@ -57,9 +60,14 @@ class ClientProvider:
 
     def __call__(self, request: Request) -> Reply:
         response = self._client.send_batch(request.campaign_id, request.recipients)
-        try:
-            body = json.dumps(response.json(), default=str)
-        except ValueError:
-            # An accepted batch must not count as failed just because its answer is not JSON.
-            body = getattr(response, "text", None)
-        return Reply(response.status_code, body)
+        # The status alone decides. An accepted batch needs no explanation, so its body is not even fetched.
+        return Reply(response.status_code, None if response.status_code in ACCEPTED else _explanation(response))
+
+
+def _explanation(response: Any) -> str | None:
+    """A refusal's body for the log, as far as it can be read."""
+    with suppress(Exception):
+        return json.dumps(response.json(), default=str)
+    with suppress(Exception):
+        return response.text
+    return None
