@@ -1,12 +1,12 @@
 """Which recipients will unsubscribe after a message, the main cost of imprecise targeting."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.functions.time import day_frame
+from rekindle.functions.time import day_frame, on_days
 from rekindle.models import logistic
 from rekindle.monitoring.outcomes import unsubscribes
 from rekindle.operators.joins import lookup, stack
@@ -26,11 +26,15 @@ def examples(sent_log: DataFrame, suppressions: DataFrame, activity: DataFrame)
     """Every dated send with features from before its day, and whether the renter then ``unsubscribed``.
 
     All three tables are reduced to one row per renter and day, so the calendar bounds each renter's
-    window, however many events or sends they have.
+    window, however many events or sends they have. Only the days of activity that some send looks back on are read.
     """
     sends = sent_log.where(F.col("run_date").isNotNull())
+    first, last = sends.agg(F.min("run_date"), F.max("run_date")).first()
+    relevant = activity.limit(0)
+    if first:
+        relevant = on_days(activity, "event_timestamp", first - timedelta(HISTORY_DAYS), last - timedelta(1))
     sources = {
-        "events": (activity, "event_timestamp"),
+        "events": (relevant, "event_timestamp"),
         "sends": (sends, "run_date"),
         "opt_outs": (unsubscribes(suppressions), "suppressed_at"),
     }

@@ -10,8 +10,6 @@ _KEY_HASH, _SALT = "_key_hash", "_salt"
 
 # A key is hot from about 50,000 rows on. Any key beyond the 100 hottest has under 1% of the rows.
 _SAMPLE_FRACTION, _HOT_SAMPLE_ROWS, _MAX_HOT_KEYS = 0.001, 50, 100
-# One task gets through a table of this size sooner than a sample of it could be taken.
-_SMALL_TABLE_BYTES = 4 << 20
 
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -31,7 +29,7 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inn
     """``lookup`` for stored ``rows`` among which one row may have countless exact copies.
 
     Adaptive execution measures compressed bytes, and copies compress to next to nothing, so it misses
-    them. Here a sample finds the hot keys first. Their rows are spread over as many tasks as read them,
+    them. Here a sample finds the hot keys first. Their rows are dealt in turn to one task per core,
     and only their facts are repeated for each. The sample affects the speed, never the result.
     """
     hot = _hot_key_hashes(rows, keys)
@@ -39,8 +37,8 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inn
         return lookup(rows, facts, *keys, how=how)
     salts = rows.sparkSession.sparkContext.defaultParallelism
     ways = F.when(F.xxhash64(*keys).isin(hot), salts).otherwise(1)
-    # Unlike a random number, the partition's id is the same when a lost task is run again.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % ways)
+    # Unlike a random number, a stored row's place in its partition is the same when a lost task is run again.
+    spread = rows.withColumn(_SALT, ((F.monotonically_increasing_id() + F.spark_partition_id()) % ways).cast("int"))
     repeated = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(spread, repeated, *keys, _SALT, how=how).drop(_SALT)
 
@@ -54,8 +52,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _SMALL_TABLE_BYTES:
-        return []
     sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = sampled.where(F.col("count") >= _HOT_SAMPLE_ROWS).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     return [key_hash for key_hash, _ in hottest]

@@ -118,8 +118,8 @@ def unsubscribe_risk_model(
 
     The model learns from the sends whose outcome was known before ``first``.
     """
-    tables = read_tables(spark, data_dir, "sent_log", "suppression_list", "renter_activity")
-    sends = materialize(unsubscribe.examples(*tables).where(F.col("run_date") <= last))
+    sent_log, *others = read_tables(spark, data_dir, "sent_log", "suppression_list", "renter_activity")
+    sends = materialize(unsubscribe.examples(sent_log.where(F.col("run_date") <= last), *others))
     model = unsubscribe.train(sends, through=first - timedelta(unsubscribe.HORIZON_DAYS))
     save_model(model, output_folder(spark, output, "unsubscribe-risk"))
     scored = unsubscribe.score(model, sends.where(F.col("run_date") >= first))
