@@ -3,8 +3,9 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -66,6 +67,12 @@ def score(renter_id: str | None, probability: float | None, at=MIDNIGHT + 4 * HO
     return dict(renter_id=renter_id, predicted_conversion_probability=probability, model_version=version, scored_at=at)
 
 
+def call(request_id: int, status_code: int | None = 200, **changes) -> dict:
+    """The first call of a batch of its own, but for ``changes``."""
+    first = dict(campaign_id="spring", run_date=RUN_DATE, attempt=1, batch_size=1, attempted_at=MIDNIGHT + 5 * HOUR)
+    return first | dict(request_id=request_id, batch_id=request_id, status_code=status_code) | changes
+
+
 def segment(segment_id: str, **changes) -> dict:
     """A valid registry entry with a campaign of its own, but for ``changes``."""
     valid = dict(
@@ -105,6 +112,13 @@ def values(frame: DataFrame, column: str = "renter_id") -> list:
     return [value for (value,) in rows(frame, column)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text, with the details of each scan."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:
