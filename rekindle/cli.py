@@ -1,4 +1,4 @@
-"""The command line: run a campaign's day for real, or run any ready-made job."""
+"""The command line: run a campaign's day for real, look after its state, or run any ready-made job."""
 
 import argparse
 import inspect
@@ -6,7 +6,8 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 from typing import get_args
@@ -14,28 +15,23 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from rekindle import plans
-from rekindle.delivery.daily import (
-    COMPLETED,
-    ERROR,
-    MODEL_MISSING,
-    SKIPPED,
-    WAITING,
-    CampaignState,
-    DailyRun,
-    RunResult,
-)
+from rekindle.delivery.daily import CampaignState, DailyRun, Schedule
 from rekindle.delivery.daily_segments import run_segments
+from rekindle.delivery.history import ALREADY_DONE, COMPLETED, ERROR, SKIPPED, WAITING, RunResult
+from rekindle.delivery.lane import HALTED
+from rekindle.delivery.replay import replay_failures
 from rekindle.delivery.sender import ProviderOutage
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, RateLimit, SendSettings
 from rekindle.functions.time import utc_now
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY
-from rekindle.operators.segments import FAIL
 from rekindle.operators.sent_log_files import absorb_files, quarantine_table, read_files
-from rekindle.plans.defaults import SCORE_TABLE
+from rekindle.operators.stores import RollingSearchCounts
+from rekindle.plans.defaults import SCORE_TABLE, score_sources_or_usual
 from rekindle.session import build_session
 from rekindle.sources.folders import Folder
-from rekindle.sources.inputs import read_if_present, read_renter_data, read_score_tables, read_scores, read_table
+from rekindle.sources.inputs import read_if_present, read_renter_data, read_scores, read_table, read_tables
 from rekindle.sources.registry import parse_registry
+from rekindle.sources.score_tables import open_score_tables
 
 logger = logging.getLogger(__name__)
 
@@ -65,12 +61,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[session])
     shared.add_argument("--data", required=True, help="the folder of input tables")
-    shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser = argparse.ArgumentParser(prog="rekindle", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    _add_run_options(commands.add_parser("run", parents=[shared], help="run a day and really send"))
+    sending = [shared, _sending_options()]
+    _add_run_options(commands.add_parser("run", parents=sending, help="run a day and really send"))
+    replay = commands.add_parser("replay", parents=sending, help="really send again what failed, for all campaigns")
+    replay.set_defaults(command=_replay)
+    compact = commands.add_parser("compact", parents=[session], help="merge the files of the sent log")
+    compact.add_argument("--state", required=True, help="the folder that the runs keep their state in")
+    compact.set_defaults(command=_compact)
     jobs = commands.add_parser("job", help="run a ready-made job").add_subparsers(required=True, metavar="NAME")
     for name, job in sorted(all_jobs().items()):
         about = inspect.getdoc(job)
@@ -79,24 +82,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sending_options() -> argparse.ArgumentParser:
+    send = argparse.ArgumentParser(add_help=False)
+    send.add_argument("--state", required=True, help="the folder for the sent log, snapshots, reports and alerts")
+    send.add_argument("--run-date", required=True, type=date.fromisoformat)
+    send.add_argument("--provider", required=True, type=_provider, help="the provider callable, as module:name")
+    send.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
+    send.add_argument("--lanes", type=int, help="tasks that call the provider side by side")
+    send.add_argument("--calls-per-second", type=int, help="the provider's rate limit")
+    send.add_argument("--breaker-failures", type=int, help="halt a lane after this many failed batches in a row")
+    send.add_argument("--at-most-once", action="store_true", help="never repeat a batch that a crash left in doubt")
+    return send
+
+
 def _add_run_options(run: argparse.ArgumentParser) -> None:
     run.set_defaults(command=_run_day)
-    run.add_argument("--state", required=True, help="the folder for the sent log, snapshots, reports and alerts")
-    run.add_argument("--run-date", required=True, type=date.fromisoformat)
-    run.add_argument("--provider", required=True, type=_provider, help="the provider callable, as module:name")
     what = run.add_mutually_exclusive_group(required=True)
     what.add_argument("--campaign", help="run this one campaign")
     what.add_argument("--segments", action="store_true", help="run every segment of the segment_registry table")
     what.add_argument("--segments-file", type=Path, help="run every segment of this YAML registry")
-    run.add_argument("--score-table", default=SCORE_TABLE, help="with --campaign: the model's table")
-    run.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="with --campaign: the lowest score")
-    run.add_argument("--min-score-rows", type=int, default=0, help="with --campaign: fresh means more rows than this")
-    run.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
-    run.add_argument("--lanes", type=int, help="tasks that call the provider side by side")
-    run.add_argument("--calls-per-second", type=int, help="the provider's rate limit")
-    run.add_argument("--breaker-failures", type=int, help="halt a lane after this many failed batches in a row")
+    single = run.add_argument_group("with --campaign")
+    single.add_argument("--score-table", default=SCORE_TABLE, help="the model's table")
+    single.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="the lowest score")
+    single.add_argument("--min-score-rows", type=int, default=0, help="fresh means more rows than this")
+    single.add_argument("--freshness-hours", type=_hours, default=Schedule.freshness_wait, help="the wait for scores")
+    single.add_argument("--once", action="store_true", help="do nothing if the size guard has judged this day already")
+    run.add_argument("--score-sources", type=_mapping, help="for segments: NAME=PATH,NAME=catalog:TABLE and so on")
+    run.add_argument("--time-limit-hours", type=_hours, default=Schedule.time_limit, help="give notice if done later")
+    run.add_argument("--recount-days", type=int, help="roll search counts forward, recounting every so many days")
     run.add_argument("--best-first", action="store_true", help="send to the highest scores first")
-    run.add_argument("--at-most-once", action="store_true", help="never offer again a batch that a crash left in doubt")
     run.add_argument("--canary", action="store_true", help="offer one renter first, as on a retry after an outage")
     run.add_argument("--sent-log-files", help="a JSON sent log, or a folder of them, to take in before sending")
     run.add_argument("--allow-corrupt-logs", action="store_true", help="send even if some of those are unreadable")
@@ -108,10 +122,18 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
     for setting, default in (job.__kwdefaults__ or {}).items():
         kind, *_ = get_args(job.__annotations__[setting]) or [job.__annotations__[setting]]
-        parse = kind.fromisoformat if kind in (date, datetime) else kind
+        parse = {date: date.fromisoformat, datetime: datetime.fromisoformat, dict: _mapping}.get(kind, kind)
         parser.add_argument(f"--{setting.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _mapping(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 def _provider(name: str) -> Callable:
     try:
         return pkgutil.resolve_name(name)
@@ -129,25 +151,48 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     return DONE
 
 
-def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
-    settings = SendSettings(
+def _settings(options: argparse.Namespace) -> SendSettings:
+    return SendSettings(
         batch_size=options.batch_size,
         lanes=options.lanes,
         rate_limit=None if options.calls_per_second is None else RateLimit(options.calls_per_second),
         breaker_failures=options.breaker_failures,
-        priority=PROBABILITY if options.best_first else None,
         at_most_once=options.at_most_once,
     )
-    state = CampaignState(
+
+
+def _state(spark: SparkSession, options: argparse.Namespace) -> CampaignState:
+    return CampaignState(
         Folder(spark, options.state),
         earlier_sends=read_if_present(spark, options.data, "sent_log"),
         earlier_reports=read_if_present(spark, options.data, "campaign_runs"),
     )
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    CampaignState(Folder(spark, options.state)).sent_log.compact().show(truncate=60)
+    return DONE
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
+    state = _state(spark, options)
+    tables = [state.attempts.read(), *read_tables(spark, options.data, "renter_profiles", "suppression_list")]
+    outcomes = replay_failures(*tables, options.run_date, options.provider, state.sent_log, _settings(options))
+    totals = dict(outcomes.groupBy("outcome").count().collect())
+    print(json.dumps(totals))
+    return TRY_AGAIN if HALTED in totals else DONE
+
+
+def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
+    state = _state(spark, options)
+    settings = replace(_settings(options), priority=PROBABILITY if options.best_first else None)
+    schedule = Schedule(freshness_wait=options.freshness_hours, time_limit=options.time_limit_hours, once=options.once)
+    daily = DailyRun(state, options.provider, settings, canary=options.canary, schedule=schedule)
     if options.sent_log_files:
         quarantine = quarantine_table(state.folder / "quarantine")
         absorb_files(read_files(spark, options.sent_log_files), state.sent_log, quarantine, options.allow_corrupt_logs)
     try:
-        results = _results(spark, DailyRun(state, options.provider, settings, canary=options.canary), options)
+        results = _results(spark, daily, options)
     except ProviderOutage as outage:
         logger.error("%s", outage)
         return TRY_AGAIN
@@ -160,19 +205,29 @@ def _run_day(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _exit_code(result: RunResult) -> int:
     nothing_got_through = result.summary.total_failed and not result.summary.total_sent
-    past_its_sla = result.action == FAIL
-    if nothing_got_through or (result.status in (WAITING, MODEL_MISSING, ERROR) and not past_its_sla):
+    if nothing_got_through or result.status in (WAITING, ERROR):
         return TRY_AGAIN
-    return DONE if result.status in (COMPLETED, SKIPPED) else NEEDS_ATTENTION
+    return DONE if result.status in (COMPLETED, SKIPPED, ALREADY_DONE) else NEEDS_ATTENTION
 
 
 def _results(spark: SparkSession, daily: DailyRun, options: argparse.Namespace) -> list[RunResult]:
-    data = read_renter_data(spark, options.data)
+    data, run_date, now = read_renter_data(spark, options.data), options.run_date, utc_now()
+    if options.recount_days:
+        counts, activity = RollingSearchCounts(daily.state.folder / "search_counts", daily.rules), data.activity
+        store = counts.update if run_date.toordinal() % options.recount_days else counts.recount
+
+        def rolled(day: date) -> DataFrame:
+            if counts.table.location(day) is None:
+                store(activity, day)
+            return counts.read(day)
+
+        data = replace(data, stored_counts=rolled)
     if options.campaign is not None:
         scores = read_scores(spark, options.data, options.score_table)
-        return [daily.run(options.campaign, options.run_date, data, scores, options.threshold, options.min_score_rows)]
+        return [daily.run(options.campaign, run_date, data, scores, options.threshold, options.min_score_rows, now)]
     if options.segments_file:
         registry = parse_registry(spark, options.segments_file.read_text(encoding="utf-8"))
     else:
         registry = read_table(spark, options.data, "segment_registry")
-    return run_segments(daily, registry, options.run_date, data, read_score_tables(spark, options.data), utc_now())
+    score_tables = open_score_tables(spark, score_sources_or_usual(options.score_sources, options.data))
+    return run_segments(daily, registry, run_date, data, score_tables, now)

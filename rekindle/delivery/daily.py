@@ -5,33 +5,48 @@ returns that status, and running the day again sends only to those not yet reach
 """
 
 import logging
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.delivery.events import write_events
+from rekindle.delivery.history import (
+    ALREADY_DONE,
+    AUDIENCE,
+    COMPLETED,
+    ERROR,
+    FRESHNESS,
+    MODEL_MISSING,
+    REPORT,
+    SEND,
+    SKIPPED,
+    VALIDATE,
+    WAITING,
+    RunClock,
+    RunResult,
+)
 from rekindle.delivery.provider import Provider
-from rekindle.delivery.sender import ProviderOutage, SendSummary, send_campaign
+from rekindle.delivery.sender import ProviderOutage, SendResult, send_campaign
 from rekindle.delivery.settings import DEFAULT_SETTINGS, SendSettings
 from rekindle.operators.alerts import SUMMARY_FORMAT, Notice, alert_table, announce
 from rekindle.operators.audience import CONTACT_COLUMNS, DEFAULT_RULES, AudienceRules, select_scored_audience
 from rekindle.operators.gates import SizeGuard, is_model_fresh
-from rekindle.operators.reports import REPORT_KEY, report_table
-from rekindle.operators.scores import DEFAULT_THRESHOLD
+from rekindle.operators.reports import report_table, segment_report_table
+from rekindle.operators.scores import DEFAULT_THRESHOLD, SCHEDULED_START, scores_for_day
 from rekindle.operators.sent_log import SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
+from rekindle.session import side_by_side
 from rekindle.sources.folders import Folder, folder_name
 from rekindle.sources.inputs import RenterData, local_rows
-from rekindle.sources.schemas import RUN_REPORTS, SEND_TOTALS
+from rekindle.sources.schemas import RUN_HISTORY, RUN_REPORTS, SEND_ATTEMPTS
 from rekindle.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-# How a run can end, besides the size guard's 'empty' and 'anomalous'.
-COMPLETED, SKIPPED, WAITING, MODEL_MISSING, ERROR = "completed", "skipped", "waiting", "model_missing", "error"
-
 
 @dataclass(frozen=True)
 class CampaignState:
@@ -53,6 +68,18 @@ class CampaignState:
     def reports(self) -> AppendTable:
         return report_table(self.folder / "campaign_runs", self.earlier_reports)
 
+    @property
+    def segment_reports(self) -> AppendTable:
+        return segment_report_table(self.folder / "segment_runs")
+
+    @property
+    def attempts(self) -> AppendTable:
+        return AppendTable(self.folder / "send_attempts", SEND_ATTEMPTS, ["request_id"], partition="run_date")
+
+    @property
+    def history(self) -> AppendTable:
+        return AppendTable(self.folder / "run_history", RUN_HISTORY, ["run_id"], partition="run_date")
+
     @property
     def alerts(self) -> AppendTable:
         return alert_table(self.folder / "alerts")
@@ -61,30 +88,33 @@ class CampaignState:
     def events(self) -> Folder:
         return self.folder / "events"
 
+    @property
+    def audiences(self) -> Folder:
+        return self.folder / "audiences"
+
     def snapshots(self, owner: str) -> AudienceSnapshots:
         """The stored audiences of a segment, or of a campaign that is run by itself."""
-        return AudienceSnapshots(self.folder / "audiences" / folder_name(owner))
+        return AudienceSnapshots(self.audiences / folder_name(owner))
 
 
 @dataclass(frozen=True)
-class RunResult:
-    """How a run ended. Only a 'completed' one has sent; failed batches do not change that status."""
-
-    campaign_id: str
-    run_date: date
-    status: str
-    audience_size: int = 0
-    baseline: float | None = None
-    summary: SendSummary = field(default_factory=SendSummary)
-    segment_id: str | None = None
-    action: str | None = None
-    error: str | None = None
-
-    def as_row(self) -> dict:
-        """All fields, with the send's totals among them."""
-        row = asdict(self)
-        row.update(row.pop("summary"))
-        return row
+class Schedule:
+    """When the day starts (UTC), how long it waits for scores, and by when it should be over.
+
+    With ``once``, the run may be invoked any number of times: it does nothing after the size guard has judged the
+    day, and raises each kind of notice at most once per date.
+    """
+
+    start: timedelta = SCHEDULED_START
+    freshness_wait: timedelta = timedelta(hours=2)
+    time_limit: timedelta = timedelta(hours=3)
+    once: bool = False
+
+    def awaits_scores(self, run_date: date, now: datetime | None) -> bool:
+        return now is not None and now < datetime.combine(run_date, time()) + self.start + self.freshness_wait
+
+    def is_overdue(self, run_date: date, now: datetime | None) -> bool:
+        return now is not None and now > datetime.combine(run_date, time()) + self.start + self.time_limit
 
 
 @dataclass(frozen=True)
@@ -97,6 +127,7 @@ class DailyRun:
     rules: AudienceRules = DEFAULT_RULES
     guard: SizeGuard = SizeGuard()
     canary: bool = False
+    schedule: Schedule = Schedule()
 
     def run(
         self,
@@ -106,62 +137,90 @@ class DailyRun:
         scores: DataFrame,
         threshold: float = DEFAULT_THRESHOLD,
         min_score_rows: int = 0,
+        now: datetime | None = None,
     ) -> RunResult:
-        """Run one campaign's day. An error raises too, but only after on-call has been told."""
+        """Run one campaign's day. An error raises too, but only after on-call has been told.
+
+        Given the time ``now`` (UTC), only scores stamped by then count, missing ones leave the run quietly 'waiting'
+        until the schedule's deadline, and a run past the time limit gives notice of that.
+        """
         if not 0 <= threshold <= 1:
             raise ValueError(f"the threshold must be a probability from 0 to 1, not {threshold}")
+        clock, result = RunClock(now), RunResult(campaign_id, run_date, MODEL_MISSING)
         try:
-            fresh = is_model_fresh(scores, run_date, min_score_rows)
-            baseline = self.guard.baselines(self.state.reports.read(), [campaign_id], run_date)[campaign_id]
-            result = RunResult(campaign_id, run_date, MODEL_MISSING, baseline=baseline)
+            with clock.task(FRESHNESS):
+                if self.schedule.once and self._was_judged(campaign_id, run_date):
+                    return replace(result, status=ALREADY_DONE)
+                scores = scores_for_day(scores, run_date, now)
+                fresh = is_model_fresh(scores, run_date, min_score_rows)
+                if not fresh and self.schedule.awaits_scores(run_date, now):
+                    return replace(result, status=WAITING)
+                baselines = self.guard.baselines(self.recent_reports(run_date), [campaign_id], run_date)
+                result = replace(result, baseline=baselines[campaign_id])
             if fresh:
-                audience = select_scored_audience(data, scores, run_date, threshold, self.rules)
-                result = self.deliver(audience, campaign_id, run_date, baseline)
+                with clock.task(AUDIENCE):
+                    snapshots = self.state.snapshots(campaign_id)
+                    snapshots.stage(run_date, select_scored_audience(data, scores, run_date, threshold, self.rules))
+                    result = replace(result, audience_size=snapshots.read(run_date).count())
+                with clock.task(SEND):
+                    result = self.deliver(result, snapshots)
+            if result.status == COMPLETED:
+                with clock.task(REPORT):
+                    report = local_rows(scores.sparkSession, [result.as_row()], RUN_REPORTS)
+                    self.state.reports.insert_new(report, [run_date])
         except Exception as error:
-            self.report(run_date, [RunResult(campaign_id, run_date, ERROR, error=describe(error))])
+            self.conclude([replace(result, status=ERROR, last_task=clock.last_task, error=describe(error))], clock)
             raise
-        self.report(run_date, [result])
+        self.conclude([result], clock)
         return result
 
-    def deliver(
-        self,
-        audience: DataFrame,
-        campaign_id: str,
-        run_date: date,
-        baseline: float | None,
-        segment_id: str | None = None,
-    ) -> RunResult:
-        """Store the audience, and send from the stored copy if the size guard lets it pass."""
-        snapshots = self.state.snapshots(campaign_id if segment_id is None else segment_id)
-        location = snapshots.stage(run_date, audience)
-        stored = snapshots.read(run_date)
-        size = stored.count()
-        verdict = self.guard.verdict(size, baseline)
-        logger.info("%s %s: %d rows at %s are %s", campaign_id, run_date, size, location, verdict)
-        result = RunResult(campaign_id, run_date, verdict, size, baseline, segment_id=segment_id)
+    def recent_reports(self, run_date: date) -> DataFrame:
+        """The stored reports of the days from which the size guard takes its baselines."""
+        return self.state.reports.read([run_date - timedelta(ago + 1) for ago in range(self.guard.baseline_days)])
+
+    def deliver(self, staged: RunResult, snapshots: AudienceSnapshots) -> RunResult:
+        """Send from the stored audience, whose size and baseline ``staged`` gives, if the size guard lets it pass."""
+        campaign_id, run_date = staged.campaign_id, staged.run_date
+        verdict = self.guard.verdict(staged.audience_size, staged.baseline)
+        logger.info("%s %s: %d rows are %s", campaign_id, run_date, staged.audience_size, verdict)
         if verdict != "ok":
-            return result
-        recipients = stored.select(*dict.fromkeys(filter(None, [*CONTACT_COLUMNS, self.settings.priority])))
-        log = self.state.sent_log
+            return replace(staged, status=verdict, last_task=VALIDATE)
+        payload = dict.fromkeys(filter(None, [*CONTACT_COLUMNS, self.settings.priority]))
+        recipients, log = snapshots.read(run_date).select(*payload), self.state.sent_log
         try:
             sent = send_campaign(recipients, campaign_id, run_date, self.provider, log, self.settings, self.canary)
         except ProviderOutage as outage:
-            write_events(outage.result, self.state.events)
+            self._record_calls(outage.result)
             raise
-        write_events(sent, self.state.events)
-        return replace(result, status=COMPLETED, summary=sent.summary)
-
-    def report(self, run_date: date, results: list[RunResult]) -> None:
-        """Report the runs that completed or skipped, and tell on-call about all that are not waiting.
-
-        There is one report per campaign and date, so segments that share a campaign are added up.
-        """
-        rows = [result.as_row() for result in results if result.status in (COMPLETED, SKIPPED)]
-        if rows:
-            totals = [F.sum(name).alias(name) for name in ("audience_size", *SEND_TOTALS.names)]
-            runs = local_rows(self.state.folder.spark, rows, RUN_REPORTS).coalesce(1)
-            self.state.reports.insert_new(runs.groupBy(*REPORT_KEY).agg(*totals), within=F.col("run_date") == run_date)
-        announce(self.state.alerts, run_date, [_notice(result) for result in results if result.status != WAITING])
+        self._record_calls(sent)
+        return replace(staged, status=COMPLETED, last_task=REPORT, summary=sent.summary)
+
+    def conclude(self, results: Sequence[RunResult], clock: RunClock) -> None:
+        """Tell on-call about the results, all of one date, that did something, and store each campaign's run."""
+        by_campaign = defaultdict(list)
+        for result in results:
+            if result.state:
+                by_campaign[result.campaign_id].append(result)
+        if not by_campaign:
+            return
+        run_date = results[0].run_date
+        notices = [_notice(result) for own in by_campaign.values() for result in own]
+        runs = [clock.record(own) for own in by_campaign.values()]
+        if clock.now and self.schedule.is_overdue(run_date, runs[0]["finished_at"]):
+            notices += [Notice("sla_miss", late, f"not done within {self.schedule.time_limit}") for late in by_campaign]
+        announce(self.state.alerts, run_date, notices, once_per_kind=self.schedule.once)
+        self.state.history.append(local_rows(self.state.folder.spark, runs, RUN_HISTORY).coalesce(1), [run_date])
+
+    def _was_judged(self, campaign_id: str, run_date: date) -> bool:
+        judged = (F.col("run_state") == "success") | (F.try_element_at("tasks", F.lit(-1))["task_name"] == VALIDATE)
+        return not self.state.history.read([run_date]).where((F.col("campaign_id") == campaign_id) & judged).isEmpty()
+
+    def _record_calls(self, sent: SendResult) -> None:
+        side_by_side(
+            self.state.folder.spark,
+            lambda: write_events(sent, self.state.events),
+            lambda: self.state.attempts.append(sent.attempts(self.settings.retry.max_calls), [sent.run_date]),
+        )
 
 
 def describe(error: Exception) -> str:

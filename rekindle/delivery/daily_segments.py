@@ -1,36 +1,56 @@
 """The day of every registered segment, with no failure of one stopping the others."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
+from hashlib import sha256
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rekindle.delivery.daily import ERROR, MODEL_MISSING, SKIPPED, WAITING, DailyRun, RunResult, describe
-from rekindle.operators.alerts import emit
-from rekindle.operators.audience import select_audience
+from rekindle.delivery.daily import CampaignState, DailyRun, describe
+from rekindle.delivery.history import (
+    ALREADY_DONE,
+    AUDIENCE,
+    COMPLETED,
+    ERROR,
+    FRESHNESS,
+    MODEL_MISSING,
+    REPORT,
+    SEND,
+    SKIPPED,
+    WAITING,
+    RunClock,
+    RunResult,
+)
+from rekindle.operators.reports import REPORT_KEY, SEGMENT_REPORTS, SKIPPED_REPORT
 from rekindle.operators.scores import scores_for_day
 from rekindle.operators.segments import (
+    BLOCKED,
     FAIL,
     NOT_YET,
+    SCORED_TEMPLATE,
     SKIP,
-    Segment,
+    alert_on_segments,
     check_registry,
     decide_actions,
-    list_segments,
     segment_audiences,
 )
-from rekindle.sources.folders import materialize
-from rekindle.sources.inputs import RenterData
+from rekindle.operators.snapshots import SNAPSHOT
+from rekindle.session import side_by_side
+from rekindle.sources.folders import Folder, scratch_table
+from rekindle.sources.inputs import RenterData, local_rows
+from rekindle.sources.schemas import SEND_TOTALS
+from rekindle.sources.score_tables import ScoreTables, read_each
 
 logger = logging.getLogger(__name__)
 
-_STATUS_WITHOUT_SEND = {SKIP: SKIPPED, FAIL: MODEL_MISSING, NOT_YET: WAITING}
+_STATUS_WITHOUT_SEND = {SKIP: SKIPPED, FAIL: MODEL_MISSING, NOT_YET: WAITING, BLOCKED: ERROR}
+_FIGURES = ("audience_size", *SEND_TOTALS.names)
 
 
 def run_segments(
@@ -38,75 +58,110 @@ def run_segments(
     registry: DataFrame,
     run_date: date,
     data: RenterData,
-    score_tables: Mapping[str, DataFrame],
+    score_tables: ScoreTables,
     now: datetime | None = None,
     parallel_campaigns: int = 4,
 ) -> list[RunResult]:
     """Run every valid segment of the registry and return their results; invalid entries raise an alert.
 
-    Eligibility is worked out once for all segments. Segments that share a campaign go in the order of
-    their ids, each seeing the sends of those before. Different campaigns run side by side, unless a
-    rate limit is set, which one send uses up by itself. Given the time ``now``, a segment whose scores
-    are not overdue yet is left 'waiting' for a later run of the same day.
+    However many segments there are, each score table in use is read once, and all audiences come from one plan and
+    one write. Only the sends go segment by segment: those of one campaign in the order of their ids, each seeing the
+    sends before it, and different campaigns side by side, unless a rate limit is set, which one send uses up.
+
+    A segment whose score table is unreadable ends in 'error', whatever its policy. Given the time ``now``, one whose
+    scores are not overdue yet is left 'waiting' for a later run of the same day. Its campaign's report waits with it,
+    and until that is written the campaign's finished segments are 'already_done'.
     """
-    checked = check_registry(registry)
-    _report_invalid(daily, checked, run_date)
-    segments = _decide(checked, score_tables, run_date, now)
-    by_campaign = defaultdict(list)
-    for segment in segments:
-        by_campaign[segment.campaign_id].append(segment)
-    baselines = daily.guard.baselines(daily.state.reports.read(), by_campaign, run_date)
-    eligible = select_audience(data, run_date, daily.rules)
-    if any(segment.sends for segment in segments):
-        eligible = materialize(eligible)
-
-    def run_segment(segment: Segment) -> RunResult:
-        campaign_id, baseline = segment.campaign_id, baselines[segment.campaign_id]
-        result = RunResult(campaign_id, run_date, _STATUS_WITHOUT_SEND.get(segment.action, ERROR))
-        try:
-            if segment.sends:
-                audience = segment_audiences(eligible, [segment], score_tables, run_date)
-                result = daily.deliver(audience, campaign_id, run_date, baseline, segment.segment_id)
-        except Exception as error:
-            logger.exception("segment %s failed", segment.segment_id)
-            result = replace(result, error=describe(error))
-        return replace(result, segment_id=segment.segment_id, action=segment.action, baseline=baseline)
+    if daily.schedule.once:
+        raise ValueError("a schedule with once=True is for a single campaign")
+    clock = RunClock(now)
+    with clock.task(FRESHNESS):
+        checked = check_registry(registry)
+        invalid = checked.where(~F.col("is_valid"))
+        alert_on_segments(daily.state.alerts, invalid, "invalid_segment", F.array_join("violations", ","), run_date)
+        scores = _days_scores_in_use(checked, score_tables, run_date)
+        decided = _mark_done(daily.state, decide_actions(checked, scores, run_date, now), run_date)
+        decided = scratch_table(decided, "segments")
+    with clock.task(AUDIENCE), daily.state.audiences.staging() as hidden:
+        staging = hidden / "audiences"
+        audiences = segment_audiences(data, decided.where("NOT done"), scores, run_date, daily.rules)
+        sizes = _write_audiences(audiences, staging)
+        sized = decided.withColumn("owner", F.sha2("segment_id", 256)).join(sizes, "owner", "left")
+        agenda = daily.guard.with_baselines(sized, daily.recent_reports(run_date), run_date)
+        staged = [_stage(daily.state, row, staging, scores, run_date) for row in _in_sending_order(agenda)]
+
+    campaigns = (partial(_send, daily, list(own)) for _, own in groupby(staged, attrgetter("campaign_id")))
+    at_most = 1 if daily.settings.rate_limit else parallel_campaigns
+    results = [result for own in side_by_side(registry.sparkSession, *campaigns, at_most=at_most) for result in own]
+    with clock.task(REPORT):
+        # An error may pass too, so it holds up its campaign's report for as long as retries are still on time.
+        retried = (WAITING, ERROR) if now and not daily.schedule.is_overdue(run_date, now) else (WAITING,)
+        _report(daily.state, results, {result.campaign_id for result in results if result.status in retried}, run_date)
+    daily.conclude(results, clock)
+    return results
 
-    @inheritable_thread_target(registry.sparkSession)
-    def run_campaign(campaign_segments: list[Segment]) -> list[RunResult]:
-        return [run_segment(segment) for segment in campaign_segments]
 
-    with ThreadPoolExecutor(1 if daily.settings.rate_limit else parallel_campaigns) as pool:
-        results = [result for campaign in pool.map(run_campaign, by_campaign.values()) for result in campaign]
-    daily.report(run_date, results)
-    return results
+def _days_scores_in_use(checked: DataFrame, score_tables: ScoreTables, run_date: date) -> ScoreTables:
+    """A stored copy of the day's rows, so that a flaw anywhere in a table shows before anyone is messaged."""
+    scored = checked.where(F.col("is_valid") & (F.col("sql_template") == SCORED_TEMPLATE))
+    named = scored.where(F.col("model_table").isin(list(score_tables))).select("model_table").distinct().collect()
+    in_use = {name: score_tables[name] for (name,) in named}
+    return read_each(in_use, lambda scores: scratch_table(scores_for_day(scores, run_date), "scores"))
+
+
+def _mark_done(state: CampaignState, decided: DataFrame, run_date: date) -> DataFrame:
+    """Add ``done``: whether the segment is reported while its campaign is not yet."""
+    held_up = state.segment_reports.read([run_date]).join(state.reports.read([run_date]), "campaign_id", "left_anti")
+    done = held_up.select("segment_id", F.lit(True).alias("done"))
+    return decided.join(done, "segment_id", "left").fillna(False, "done")
+
+
+def _write_audiences(audiences: DataFrame, staging: Folder) -> DataFrame:
+    """Write a folder per ``owner``, the hash of a segment's id, and return the ``audience_size`` of each."""
+    owned = audiences.select(*SNAPSHOT.names[1:], F.sha2("segment_id", 256).alias("owner"))
+    owned.hint("rebalance", "owner").write.parquet(staging.path, partitionBy="owner")
+    written = staging.spark.read.schema("renter_id string, owner string").parquet(staging.path)
+    return written.groupBy("owner").agg(F.count("*").alias("audience_size"))
 
 
-def _decide(
-    checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date, now: datetime | None
-) -> list[Segment]:
-    """A score table that cannot be read has no scores, so its segments follow their missing-model policy."""
+def _in_sending_order(agenda: DataFrame) -> Iterable[Row]:
+    """The rows are stored first, because the files that they were counted from move while they are being read."""
+    stored = scratch_table(agenda, "agenda")
+    return stored.orderBy("campaign_id", "segment_id").toLocalIterator()
 
-    def readable(name: str) -> bool:
+
+def _stage(state: CampaignState, row: Row, staging: Folder, scores: ScoreTables, run_date: date) -> RunResult:
+    """Move a sending segment's audience into place. The result of any other segment is final already."""
+    status = ALREADY_DONE if row.done else _STATUS_WITHOUT_SEND.get(row.action)
+    known = dict(baseline=row.baseline, segment_id=row.segment_id, action=row.action)
+    if status:
+        error = describe(scores[row.model_table]) if status == ERROR else None
+        return RunResult(row.campaign_id, run_date, status, error=error, **known)
+    files = (staging / f"owner={sha256(row.segment_id.encode()).hexdigest()}").create()
+    state.snapshots(row.segment_id).table.adopt_day(run_date, files)
+    return RunResult(row.campaign_id, run_date, ERROR, SEND, row.audience_size or 0, **known)
+
+
+def _send(daily: DailyRun, segments: list[RunResult]) -> list[RunResult]:
+    def deliver(staged: RunResult) -> RunResult:
         try:
-            scores_for_day(score_tables[name], run_date).agg(F.count("model_version")).first()
-        except Exception:
-            logger.exception("score table %s is unreadable", name)
-            return False
-        return True
-
-    usable = {name: score_tables[name] for name in filter(readable, score_tables)}
-    return list_segments(decide_actions(checked, usable, run_date, now))
-
-
-def _report_invalid(daily: DailyRun, checked: DataFrame, run_date: date) -> None:
-    detail = F.format_string("segment=%s %s", "segment_id", F.array_join("violations", ","))
-    invalid = checked.where(~F.col("is_valid")).select(
-        F.lit(None).cast("long").alias("run_id"),
-        F.lit("invalid_segment").alias("kind"),
-        "campaign_id",
-        F.lit(run_date).alias("run_date"),
-        detail.alias("detail"),
-        F.lit(None).cast("double").alias("elapsed_seconds"),
-    )
-    emit(daily.state.alerts, invalid.distinct(), run_date)
+            return daily.deliver(staged, daily.state.snapshots(staged.segment_id))
+        except Exception as error:
+            logger.exception("segment %s failed", staged.segment_id)
+            return replace(staged, error=describe(error))
+
+    return [deliver(segment) if segment.last_task == SEND else segment for segment in segments]
+
+
+def _report(state: CampaignState, results: list[RunResult], unsettled: set[str], run_date: date) -> None:
+    """Store each completed or skipped segment, then each settled campaign as the sum of its completed segments.
+
+    A skip has no figures, so it never counts as an audience of 0 in a baseline.
+    """
+    rows = [result.as_row() | {"report_status": COMPLETED} for result in results if result.status == COMPLETED]
+    skip = {"report_status": SKIPPED_REPORT, **dict.fromkeys(_FIGURES)}
+    rows += [result.as_row() | skip for result in results if result.status == SKIPPED]
+    state.segment_reports.insert_new(local_rows(state.folder.spark, rows, SEGMENT_REPORTS).coalesce(1), [run_date])
+    settled = (F.col("report_status") == COMPLETED) & ~F.col("campaign_id").isin(list(unsettled))
+    completed = state.segment_reports.read([run_date]).where(settled).groupBy(*REPORT_KEY)
+    state.reports.insert_new(completed.agg(*(F.sum(name).alias(name) for name in _FIGURES)), [run_date])

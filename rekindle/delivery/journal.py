@@ -11,11 +11,12 @@ from rekindle.operators.sent_log import SentLog
 from rekindle.sources.folders import Folder, folder_name
 
 _RUN_DATE, _LOGGED = "_RUN_DATE", "_LOGGED"
+_ALL_CAMPAIGNS = "all-campaigns"
 
 
 @dataclass(frozen=True)
 class SendJournal:
-    """One send's folder, kept beside the sent log.
+    """One send's folder, kept beside the sent log. A send for all campaigns at once has no ``campaign_id``.
 
     Tasks leave a receipt file per batch as they go, and each finished wave stores the same receipts as
     Parquet. The many small files are read only if the send dies before it has updated the sent log.
@@ -23,14 +24,14 @@ class SendJournal:
 
     folder: Folder
     log: SentLog
-    campaign_id: str
+    campaign_id: str | None
     run_date: date
 
     @classmethod
-    def start(cls, log: SentLog, campaign_id: str, run_date: date) -> "SendJournal":
+    def start(cls, log: SentLog, campaign_id: str | None, run_date: date) -> "SendJournal":
         """Open the campaign's next send, after settling the one before if it never finished."""
         settle_last_send(log, campaign_id)
-        sends = _sends(log, campaign_id)
+        sends = log.journals / (_ALL_CAMPAIGNS if campaign_id is None else folder_name(campaign_id))
         folder = sends / f"{max(map(int, sends.names()), default=0) + 1:09d}"
         folder.write_text(_RUN_DATE, run_date.isoformat())
         return cls(folder, log, campaign_id, run_date)
@@ -47,38 +48,36 @@ class SendJournal:
         return self.folder.spark.read.schema(RECEIPT).parquet(waves.path, recursiveFileLookup=True)
 
     def finish(self, anything_sent: bool) -> None:
-        """Add the delivered renters to the sent log."""
+        """Add the delivered renters to the sent log. The send was planned against it, so it should have none."""
+        entries = _delivered(self.batches(), self.run_date)
         if (self.folder / SUPERSEDED).exists():
             # A newer send took over just as this one ended, and has logged some or all of them.
-            self.log.extend(_delivered(self.batches(), self.run_date), self.campaign_id)
+            self.log.extend(entries, self.campaign_id)
+        elif anything_sent and self.campaign_id is None:
+            self.log.table.append(entries)
         elif anything_sent:
-            # The send was planned against the log, so none of them can be in it.
-            entries = _delivered(self.batches(), self.run_date)
-            self.log.table.append(entries.withColumn("campaign_id", F.lit(self.campaign_id)))
+            self.log.add_unreached(entries, self.campaign_id)
         self.folder.write_text(_LOGGED)
 
 
-def settle_last_send(log: SentLog, campaign_id: str) -> None:
-    """If the campaign's last send did not finish, stop it for good and log what it delivered.
+def settle_last_send(log: SentLog, campaign_id: str | None) -> None:
+    """If the last send for the campaign, or for any if none is named, did not finish, stop it and log its deliveries.
 
     Every send starts with this, so no earlier send can be unsettled.
     """
-    sends = _sends(log, campaign_id)
-    last = sends / max(sends.names(), default="none")
-    if not (last / _RUN_DATE).exists() or (last / _LOGGED).exists():
-        return
-    # Tasks of that send may still be running; they stop before their next call once they see this.
-    if not (last / SUPERSEDED).exists():
-        last.write_text(SUPERSEDED)
-    reader = log.folder.spark.read.schema(RECEIPT)
-    receipts = reader.json((last / RECEIPTS).create().path, mode="FAILFAST", recursiveFileLookup=True)
-    log.extend(_delivered(receipts, date.fromisoformat(last.read_text(_RUN_DATE))), campaign_id)
-
-
-def _sends(log: SentLog, campaign_id: str) -> Folder:
-    return log.folder / "_sends" / folder_name(campaign_id)
+    for name in log.journals.names() if campaign_id is None else (folder_name(campaign_id), _ALL_CAMPAIGNS):
+        sends = log.journals / name
+        last = sends / max(sends.names(), default="none")
+        if not (last / _RUN_DATE).exists() or (last / _LOGGED).exists():
+            continue
+        # Tasks of that send may still be running; they stop before their next call once they see this.
+        if not (last / SUPERSEDED).exists():
+            last.write_text(SUPERSEDED)
+        reader = log.folder.spark.read.schema(RECEIPT)
+        receipts = reader.json((last / RECEIPTS).create().path, mode="FAILFAST", recursiveFileLookup=True)
+        log.extend(_delivered(receipts, date.fromisoformat(last.read_text(_RUN_DATE))), campaign_id)
 
 
 def _delivered(receipts: DataFrame, run_date: date) -> DataFrame:
     sent = receipts.where(F.col("outcome") == SENT)
-    return sent.select(F.explode("renter_ids").alias("renter_id"), F.lit(run_date).alias("run_date"))
+    return sent.select("campaign_id", F.explode("renter_ids").alias("renter_id"), F.lit(run_date).alias("run_date"))

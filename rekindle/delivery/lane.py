@@ -5,7 +5,7 @@ import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, repeat
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from rekindle.delivery.provider import Provider, Request
 from rekindle.delivery.settings import RateLimit, SendSettings
 from rekindle.functions.status import ACCEPTED, RATE_LIMITED
 from rekindle.functions.time import utc_now
+from rekindle.sources.folders import folder_name
 from rekindle.sources.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns
 from rekindle.sources.task_files import TaskFolder
 
@@ -36,6 +37,7 @@ CALL = columns(
     wait_seconds=DOUBLE,
 )
 RECEIPT = columns(
+    campaign_id=STRING,
     batch_index=LONG,
     renter_ids=ArrayType(STRING),
     outcome=STRING,
@@ -51,10 +53,10 @@ class Lane:
     """A ``mapInArrow`` function from recipients, sorted by batch, to one receipt per batch.
 
     Every task gets its own copy. A task that Spark runs again takes the lane over, finds the receipts of
-    its earlier attempt and repeats none of those calls.
+    its earlier attempt and repeats none of those calls. Without a ``campaign_id``, each row names its own.
     """
 
-    campaign_id: str
+    campaign_id: str | None
     provider: Provider
     settings: SendSettings
     journal: TaskFolder
@@ -63,7 +65,7 @@ class Lane:
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         self._receipts.write_record(OWNER, _this_task())
-        rows = chain.from_iterable(map(_batched_recipients, chunks))
+        rows = chain.from_iterable(_batched_recipients(chunk, self.campaign_id) for chunk in chunks)
         for receipts in batched(self._work_through(rows), _RECEIPTS_PER_CHUNK):
             yield pa.RecordBatch.from_pylist(receipts, to_arrow_schema(RECEIPT))
 
@@ -75,11 +77,12 @@ class Lane:
     def _pacer(self) -> Pacer | None:
         return self.share and Pacer(self.share)
 
-    def _work_through(self, rows: Iterator[tuple[int, dict]]) -> Iterator[dict]:
+    def _work_through(self, rows: Iterator[tuple[str, int, dict]]) -> Iterator[dict]:
         failures, breaker_open = 0, self.halted
-        for batch_index, members in groupby(rows, itemgetter(0)):
-            batch = Request(self.campaign_id, [recipient for _, recipient in members], batch_index, 1)
-            name, receipt = f"{batch_index}.json", {"batch_index": batch_index, "renter_ids": batch.renter_ids}
+        for (campaign_id, batch_index), members in groupby(rows, itemgetter(0, 1)):
+            batch = Request(campaign_id, list(map(itemgetter(2), members)), batch_index, 1)
+            name = f"{folder_name(campaign_id)}-{batch_index}.json"
+            receipt = {"campaign_id": campaign_id, "batch_index": batch_index, "renter_ids": batch.renter_ids}
             if breaker_open:
                 receipt["outcome"] = HALTED
             elif name in self._receipts:
@@ -112,12 +115,14 @@ class Lane:
             self._pacer.wait_for_turn()
         # An executor that Spark has given up for lost may still be running, beside its replacement.
         if SUPERSEDED in self.journal or self._receipts.read_record(OWNER) != _this_task():
-            raise RuntimeError(f"{self.campaign_id}: a newer send or task has taken over from this one")
+            raise RuntimeError(f"{request.campaign_id}: a newer send or task has taken over from this one")
         started, attempted_at = time.monotonic(), utc_now().isoformat(timespec="microseconds")
         call = {"attempt": request.attempt, "attempted_at": attempted_at, "status_code": None}
         try:
             reply = self.provider(request)
-            call.update(status_code=int(reply.status_code), response_body=_loggable(reply.body))
+            # The status is kept first, so that trouble with the body cannot undo an acceptance.
+            call["status_code"] = int(reply.status_code)
+            call["response_body"] = _loggable(reply.body)
         except Exception as error:
             call.update(error_type=type(error).__name__, error=_loggable(error))
         if self._pacer:
@@ -125,15 +130,16 @@ class Lane:
         return {**call, "elapsed_ms": _milliseconds_since(started)}
 
 
-def _batched_recipients(chunk: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
-    """Each row's batch index and recipient. Converting by column, text through NumPy, is several times faster."""
+def _batched_recipients(chunk: pa.RecordBatch, campaign_id: str | None) -> Iterator[tuple[str, int, dict]]:
+    """Each row's campaign, batch index and recipient. Converting by column, text through NumPy, is much faster."""
     recipients = chunk["recipient"]
     names = [field.name for field in recipients.type]
     values = [
         column.to_numpy(zero_copy_only=False) if pa.types.is_string(column.type) else column.to_pylist()
         for column in recipients.flatten()
     ]
-    return zip(chunk["batch_index"].to_numpy().tolist(), (dict(zip(names, row)) for row in zip(*values)))
+    campaigns = chunk["campaign_id"].to_numpy(zero_copy_only=False) if campaign_id is None else repeat(campaign_id)
+    return zip(campaigns, chunk["batch_index"].to_numpy().tolist(), (dict(zip(names, row)) for row in zip(*values)))
 
 
 def _this_task() -> dict:

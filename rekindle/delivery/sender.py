@@ -1,12 +1,14 @@
 """Sending a recipient list: plan it, deliver it from many tasks, and log who was reached."""
 
 import logging
+import secrets
+import sys
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rekindle.delivery.batching import SendPlan
@@ -16,6 +18,7 @@ from rekindle.delivery.provider import Provider
 from rekindle.delivery.settings import DEFAULT_SETTINGS, RateLimit, SendSettings
 from rekindle.functions.time import utc_now
 from rekindle.operators.sent_log import SentLog
+from rekindle.sources.schemas import SEND_ATTEMPTS
 from rekindle.sources.task_files import TaskFolder
 
 logger = logging.getLogger(__name__)
@@ -59,6 +62,24 @@ class SendResult:
         calls = self.batches.select("batch_index", F.size("renter_ids").alias("batch_size"), F.inline("calls"))
         return calls.withColumn("attempted_at", F.col("attempted_at").cast("timestamp_ntz"))
 
+    def attempts(self, max_calls: int) -> DataFrame:
+        """The calls as rows of ``send_attempts``, for the provider monitors. A batch has ``max_calls`` at most.
+
+        Ids count up from a random 62-bit start, so that sends need no coordination to keep theirs distinct.
+        """
+        first_id, batch_index, attempt = F.lit(secrets.randbits(62)), F.col("batch_index"), F.col("attempt")
+        calls = self.batches.select("campaign_id", "batch_index", "renter_ids", "outcome", "calls", F.inline("calls"))
+        gave_up = (F.col("outcome") != SENT) & (attempt == F.size("calls"))
+        derived = {
+            "request_id": first_id + batch_index * max_calls + attempt,
+            "run_date": F.lit(self.run_date),
+            "batch_id": first_id + batch_index,
+            "batch_size": F.size("renter_ids"),
+            "attempted_at": F.col("attempted_at").cast("timestamp_ntz"),
+            "renter_ids": F.when(gave_up, F.col("renter_ids")),
+        }
+        return calls.withColumns(derived).select(*SEND_ATTEMPTS.names)
+
 
 class ProviderOutage(RuntimeError):
     """A circuit breaker opened or a canary failed. Deliveries so far are logged, so a retry is safe."""
@@ -76,29 +97,30 @@ def send_campaign(
     log: SentLog,
     settings: SendSettings = DEFAULT_SETTINGS,
     canary: bool = False,
+    among: DataFrame | None = None,
 ) -> SendResult:
     """Message every renter in ``recipients`` whom the campaign has not reached yet, once each.
 
     ``recipients`` needs a ``renter_id``; all its columns are handed to the provider. A batch that fails
     or raises does not stop the others, and stays out of the log so that the next send offers it again.
     With ``canary``, meant for a retry after an outage, the first renter is offered alone and the others
-    only if that succeeds.
+    only if that succeeds. For a short list, ``among`` may name renters that include all of it; the log is
+    then narrowed to them as it is scanned, instead of being shuffled whole.
 
     Raises:
         ProviderOutage: A lane's circuit breaker opened, or the canary failed.
     """
-    spark = recipients.sparkSession
-    if spark.conf.get("spark.speculation", "false").lower() == "true":
-        raise RuntimeError("turn spark.speculation off: a second copy of a task would message people twice")
+    refuse_speculation(recipients.sparkSession)
     started, started_at = time.monotonic(), utc_now()
     journal = SendJournal.start(log, campaign_id, run_date)
-    plan = SendPlan.of(recipients, log.reached(campaign_id), settings.priority)
+    plan = SendPlan.of(recipients, log.reached(campaign_id, among), settings.priority)
     logger.info("%s: %d of %d recipients are to be sent", campaign_id, plan.pending, plan.listed)
 
     batched = plan.batched(settings.batch_size, canary)
     sent, halted = 0, False
     for wave in _waves(plan.pending, settings, canary):
-        receipts = journal.store_wave(wave.start, _deliver(batched, wave, provider, journal, settings, halted))
+        due = batched.where(F.col("batch_index").between(wave[0], wave[-1]))
+        receipts = journal.store_wave(wave.start, through_lanes(due, provider, journal, settings, len(wave), halted))
         delivered = F.sum(F.when(F.col("outcome") == SENT, F.size("renter_ids")).otherwise(0))
         sent_in_wave, breaker_open = receipts.agg(delivered, F.bool_or("breaker_open")).first()
         sent += sent_in_wave
@@ -137,30 +159,45 @@ def send_until_done(
     return passes
 
 
-def _waves(pending: int, settings: SendSettings, canary: bool) -> Iterator[range]:
-    """The batch indexes of each wave. A canary is a wave of its own."""
-    alone = min(pending, 1) if canary else 0
-    if alone:
-        yield range(alone)
-    batches = range(alone, alone + len(range(alone, pending, settings.batch_size)))
-    wave_batches = settings.wave_batches or max(len(batches), 1)
-    for start in range(0, len(batches), wave_batches):
-        yield batches[start : start + wave_batches]
+def refuse_speculation(spark: SparkSession) -> None:
+    """Raise unless Spark runs each task only once at a time."""
+    if spark.conf.get("spark.speculation", "false").lower() == "true":
+        raise RuntimeError("turn spark.speculation off: a second copy of a task would message people twice")
 
 
-def _deliver(
-    batched: DataFrame, wave: range, provider: Provider, journal: SendJournal, settings: SendSettings, halted: bool
+def through_lanes(
+    batched: DataFrame,
+    provider: Provider,
+    journal: SendJournal,
+    settings: SendSettings,
+    batches: int = sys.maxsize,
+    halted: bool = False,
 ) -> DataFrame:
+    """The receipts of dealing at most ``batches`` batches to lanes. Evaluating them is what calls the provider."""
     limit = settings.rate_limit
-    lanes = min(settings.lanes or batched.sparkSession.sparkContext.defaultParallelism, len(wave))
+    lanes = min(settings.lanes or batched.sparkSession.sparkContext.defaultParallelism, batches)
     if limit:
         lanes = min(lanes, limit.calls)
     share = limit and RateLimit(limit.calls // lanes, limit.seconds)
     lane = Lane(journal.campaign_id, provider, settings, TaskFolder(journal.folder.uri), share, halted)
+    turn, order = F.col("batch_index"), ["position"]
+    if journal.campaign_id is None:
+        # Each campaign starts on a lane of its own, or the many small ones would all take the first.
+        turn, order = turn + F.crc32("campaign_id"), ["campaign_id", "position"]
     return (
-        batched.where(F.col("batch_index").between(wave[0], wave[-1]))
-        .repartitionById(lanes, F.pmod("batch_index", lanes).cast("int"))
-        .sortWithinPartitions("position")
+        batched.repartitionById(lanes, F.pmod(turn, lanes).cast("int"))
+        .sortWithinPartitions(*order)
         .drop("position")
         .mapInArrow(lane, RECEIPT)
     )
+
+
+def _waves(pending: int, settings: SendSettings, canary: bool) -> Iterator[range]:
+    """The batch indexes of each wave. A canary is a wave of its own."""
+    alone = min(pending, 1) if canary else 0
+    if alone:
+        yield range(alone)
+    batches = range(alone, alone + len(range(alone, pending, settings.batch_size)))
+    wave_batches = settings.wave_batches or max(len(batches), 1)
+    for start in range(0, len(batches), wave_batches):
+        yield batches[start : start + wave_batches]

@@ -85,18 +85,18 @@ class ProviderRecord:
         def recorded(request: Request) -> Reply:
             reply = provider(request)
             call = {"run": run, "status_code": reply.status_code, "renter_ids": request.renter_ids}
-            calls.write_record(f"{uuid4().hex}.json", call)
+            calls.write_record(f"{uuid4().hex}.json", {**call, "campaign_id": request.campaign_id})
             return reply
 
         return recorded
 
-    def per_renter(self) -> DataFrame:
+    def per_renter(self, *also_by: str) -> DataFrame:
         """``times_offered``, ``times_accepted`` and the first ``accepted_in_run`` of each renter offered."""
-        reader = self.folder.spark.read.schema(columns(run=INT, status_code=INT, renter_ids=ArrayType(STRING)))
+        schema = columns(campaign_id=STRING, run=INT, status_code=INT, renter_ids=ArrayType(STRING))
         return (
-            reader.json(self.folder.create().path, mode="FAILFAST")
+            self.folder.spark.read.json(self.folder.create().path, schema, mode="FAILFAST")
             .withColumn("renter_id", F.explode("renter_ids"))
-            .groupBy("renter_id")
+            .groupBy(*also_by, "renter_id")
             .agg(
                 F.count("*").alias("times_offered"),
                 F.count_if(is_accepted()).alias("times_accepted"),

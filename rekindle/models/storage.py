@@ -3,17 +3,14 @@
 from pyspark.ml.util import MLReadable, MLWritable
 
 from rekindle.sources.folders import Folder
-from rekindle.sources.tables import Versions
 
 
 def save_model(model: MLWritable, folder: Folder) -> None:
     """Store ``model`` and make it the current one in ``folder``."""
-    versions = Versions(folder)
-    load = versions.new_load()
-    model.save((folder / load).path)
-    versions.publish({"model": load})
+    with folder.replacing("model") as draft:
+        model.save(draft.path)
 
 
 def load_model[Model: MLReadable](kind: type[Model], folder: Folder) -> Model:
     """The current model in ``folder``."""
-    return kind.load(Versions(folder).current()["model"].path)
+    return kind.load((folder / "model").path)

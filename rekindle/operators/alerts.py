@@ -23,7 +23,7 @@ SUMMARY_FORMAT = "sent=%s failed=%s skipped=%s"
 
 def alert_table(folder: Folder) -> AppendTable:
     """The outbox of alerts. An alert that is raised again is not stored twice."""
-    return AppendTable(folder, ALERTS, ["alert_id"])
+    return AppendTable(folder, ALERTS, ["alert_id"], partition="run_date")
 
 
 class Notice(NamedTuple):
@@ -35,22 +35,23 @@ class Notice(NamedTuple):
     elapsed_seconds: float | None = None
 
 
-def emit(alerts: AppendTable, notices: DataFrame, run_date: date | None = None) -> bool:
+def emit(alerts: AppendTable, notices: DataFrame, run_date: date | None = None, once_per_kind: bool = False) -> bool:
     """Word and store the notices that were not stored before, and tell whether there were any.
 
-    A scheduler's run is reported once per kind; other notices are told apart by what they say. If all
-    are about one ``run_date``, naming it saves reading the alerts of other days.
+    A scheduler's run is reported once per kind; other notices are told apart by what they say, or with
+    ``once_per_kind`` only by campaign and date. If all are about one ``run_date``, naming it saves reading
+    the alerts of other days.
     """
-    content = F.to_json(F.struct("campaign_id", "run_date", "detail"))
+    content = F.to_json(F.struct("campaign_id", "run_date", *([] if once_per_kind else ["detail"])))
     alert_id = F.concat_ws(":", "kind", F.coalesce(F.col("run_id").cast("string"), F.sha2(content, 256)))
     worded = notices.withColumns({"alert_id": alert_id, "message": _message()})
-    return alerts.insert_new(worded, within=run_date and F.col("run_date") == run_date)
+    return alerts.insert_new(worded, run_date and [run_date])
 
 
-def announce(alerts: AppendTable, run_date: date, notices: Iterable[Notice]) -> None:
+def announce(alerts: AppendTable, run_date: date, notices: Iterable[Notice], once_per_kind: bool = False) -> None:
     """Emit the few notices of a running job."""
     rows = [{**notice._asdict(), "run_date": run_date} for notice in dict.fromkeys(notices)]
-    emit(alerts, local_rows(alerts.folder.spark, rows, NOTICES).coalesce(1), run_date)
+    emit(alerts, local_rows(alerts.folder.spark, rows, NOTICES).coalesce(1), run_date, once_per_kind)
 
 
 def _message() -> Column:

@@ -90,10 +90,17 @@ def eligible_profiles(
     return profiles.where(reduce(and_, rules.profile_checks(run_date).values()))
 
 
-def select_audience(data: RenterData, run_date: date, rules: AudienceRules = DEFAULT_RULES) -> DataFrame:
-    """One row per eligible profile row, in no order. Repeated profiles are judged row by row."""
-    renters = _active_searchers(data, run_date, rules)
-    return _with_profiles(renters, data.profiles, run_date, rules).select(*AUDIENCE_COLUMNS)
+def select_audience(
+    data: RenterData, run_date: date, rules: AudienceRules = DEFAULT_RULES, facts: DataFrame | None = None
+) -> DataFrame:
+    """One row per eligible profile row, in no order. Repeated profiles are judged row by row.
+
+    The other columns of ``facts``, which has at most one row per ``renter_id``, are added; null where it has none.
+    """
+    renters, added = _active_searchers(data, run_date, rules), []
+    if facts is not None:
+        renters, added = renters.join(facts, "renter_id", "left"), facts.drop("renter_id").columns
+    return _with_profiles(renters, data.profiles, run_date, rules).select(*AUDIENCE_COLUMNS, *added)
 
 
 def select_scored_audience(

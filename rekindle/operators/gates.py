@@ -75,6 +75,13 @@ class SizeGuard:
         own = recent.where(F.col("campaign_id").isin(wanted)).groupBy("campaign_id").avg("audience_size")
         return dict.fromkeys(wanted) | dict(own.collect())
 
+    def with_baselines(self, rows: DataFrame, reports: DataFrame, run_date: date) -> DataFrame:
+        """``rows``, of any number of campaigns, with the ``baseline`` of each one's ``campaign_id``."""
+        recent, mean = self.recent_reports(reports, run_date), F.avg("audience_size").alias("baseline")
+        if self.pooled:
+            return rows.withColumn("baseline", recent.agg(mean).scalar())
+        return rows.join(recent.groupBy("campaign_id").agg(mean), "campaign_id", "left")
+
     def verdict(self, audience_size: int, baseline: float | None) -> str:
         """'empty', 'anomalous' or 'ok'."""
         if audience_size == 0:

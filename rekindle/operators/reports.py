@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rekindle.sources.folders import Folder
-from rekindle.sources.schemas import DELIVERIES, RUN_REPORTS
+from rekindle.sources.schemas import DELIVERIES, DOUBLE, RUN_REPORTS, STRING, columns
 from rekindle.sources.tables import AppendTable
 
 REPORT_KEY = ("campaign_id", "run_date")
 BILLING_KEY = (*REPORT_KEY, "renter_id")
 BILLING = StructType([DELIVERIES[name] for name in (*BILLING_KEY, "message_id", "delivered_at", "price")])
+SEGMENT_REPORTS = StructType([*columns(segment_id=STRING, report_status=STRING, baseline=DOUBLE), *RUN_REPORTS])
+SKIPPED_REPORT = "skipped (model unavailable)"
 
 
 def report_table(folder: Folder, base: DataFrame | None = None) -> AppendTable:
     """One report per campaign and run date. The size guard takes its baseline from here."""
-    return AppendTable(folder, RUN_REPORTS, REPORT_KEY, base)
+    return AppendTable(folder, RUN_REPORTS, REPORT_KEY, base, partition="run_date")
+
+
+def segment_report_table(folder: Folder) -> AppendTable:
+    """One report per segment and run date, with the baseline that it was held against. A skip has no figures."""
+    return AppendTable(folder, SEGMENT_REPORTS, ("segment_id", "run_date"), partition="run_date")
 
 
 def insert_id() -> Column:
@@ -46,7 +53,7 @@ class Billing:
 
     @property
     def billable(self) -> AppendTable:
-        return AppendTable(self.folder / "billable", BILLING, BILLING_KEY)
+        return AppendTable(self.folder / "billable", BILLING, BILLING_KEY, partition="run_date")
 
     @property
     def set_aside(self) -> AppendTable:
@@ -58,6 +65,6 @@ class Billing:
         incomplete = F.greatest(*(F.col(name).isNull() for name in BILLING_KEY))
         message = F.struct(F.col("delivered_at").isNull().alias("untimed"), "delivered_at", "message_id", "price")
         earliest = deliveries.where(~incomplete).groupBy("renter_id", *REPORT_KEY).agg(F.min(message).alias("message"))
-        dates = F.col("run_date").between(*deliveries.agg(F.min("run_date"), F.max("run_date")).first())
-        self.billable.insert_new(earliest.select(*BILLING_KEY, "message.*"), within=dates)
+        dates = [day for (day,) in deliveries.select(F.col("run_date").cast("string")).dropna().distinct().collect()]
+        self.billable.insert_new(earliest.select(*BILLING_KEY, "message.*"), dates)
         self.set_aside.insert_new(deliveries.where(incomplete).distinct())

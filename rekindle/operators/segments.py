@@ -1,7 +1,6 @@
 """Many audiences from one registry: each segment has its own model, version pin, threshold and fallback."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,36 +8,24 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.time import MICROS_PER_SECOND, instant, micros_between, midnight
 from rekindle.functions.values import holds, labels_where
-from rekindle.operators.audience import AUDIENCE_COLUMNS, SCORE_COLUMNS
-from rekindle.operators.joins import salted_lookup, stack
-from rekindle.operators.scores import PROBABILITY, SCHEDULED_START, ranked_score, scores_for_day
-from rekindle.sources.inputs import local_rows
-from rekindle.sources.schemas import REGISTRY, SCORES, check_schema
-
-SEND_SCORED, SEND_UNSCORED, SKIP, FAIL, NOT_YET = "send_scored", "send_unscored", "skip", "fail", "not_yet"
+from rekindle.operators.alerts import emit
+from rekindle.operators.audience import AUDIENCE_COLUMNS, DEFAULT_RULES, SCORE_COLUMNS, AudienceRules, select_audience
+from rekindle.operators.joins import stack
+from rekindle.operators.scores import PROBABILITY, SCHEDULED_START, latest_scores, scores_for_day
+from rekindle.sources.folders import materialize
+from rekindle.sources.inputs import RenterData, local_rows
+from rekindle.sources.schemas import LONG, REGISTRY, SCORES, STRING, TIMESTAMP, check_schema, columns
+from rekindle.sources.score_tables import ScoreTables, open_score_tables, read_each, readable, unreadable
+from rekindle.sources.tables import AppendTable
+
+SEND_SCORED, SEND_UNSCORED = "send_scored", "send_unscored"
+SKIP, FAIL, NOT_YET, BLOCKED = "skip", "fail", "not_yet", "blocked"
 
 # The two audience templates, and what each missing-model policy does once the scores are overdue.
 SCORED_TEMPLATE, UNSCORED_TEMPLATE = "scored.sql", "unscored.sql"
 POLICY_ACTIONS = {"wait": FAIL, "skip": SKIP, "fallback_unscored": SEND_UNSCORED}
 
-# The registry is edited by hand and its settings become literals of one plan; a longer one is refused.
-MAX_SEGMENTS = 1_000
-
-
-@dataclass(frozen=True)
-class Segment:
-    """A valid registry entry and what it does on the run date."""
-
-    segment_id: str
-    campaign_id: str
-    model_table: str
-    model_version_pin: str | None
-    threshold: float
-    action: str
-
-    @property
-    def sends(self) -> bool:
-        return self.action in (SEND_SCORED, SEND_UNSCORED)
+_SOURCE_FACTS = columns(model_table=STRING, state=STRING, rows=LONG, scored_at=TIMESTAMP)
 
 
 def check_registry(registry: DataFrame) -> DataFrame:
@@ -67,13 +54,14 @@ def check_registry(registry: DataFrame) -> DataFrame:
 
 
 def decide_actions(
-    checked: DataFrame, score_tables: Mapping[str, DataFrame], run_date: date, now: datetime | None = None
+    checked: DataFrame, score_tables: ScoreTables, run_date: date, now: datetime | None = None
 ) -> DataFrame:
     """The valid rows of a checked registry, with ``first_scored_at``, ``is_fresh`` and ``action``.
 
     Scores are fresh if the first of the run date, in the pinned version if any, landed within the
     segment's ``freshness_sla`` hours of the scheduled start. A table that is not given has no scores.
     If ``now`` is given and a segment's scores can still land in time, its policy does not apply yet.
+    Nor does it if the segment needs an unreadable table: that segment is blocked.
     """
     first_landed = (
         _days_scores(checked.sparkSession, score_tables, run_date)
@@ -91,6 +79,7 @@ def decide_actions(
     overdue_action = F.create_map(*(F.lit(word) for pair in POLICY_ACTIONS.items() for word in pair))
     action = (
         F.when(F.col("sql_template") == UNSCORED_TEMPLATE, SEND_UNSCORED)
+        .when(F.col("model_table").isin(unreadable(score_tables)), BLOCKED)
         .when(F.col("is_fresh"), SEND_SCORED)
         .when(in_time(instant(now)) if now else F.lit(False), NOT_YET)
         .otherwise(overdue_action[F.col("on_model_missing")])
@@ -104,48 +93,103 @@ def decide_actions(
     )
 
 
-def list_segments(decided: DataFrame) -> list[Segment]:
-    """The result of ``decide_actions`` as settings, in the order of the segment ids."""
-    rows = decided.select(*(field.name for field in fields(Segment))).take(MAX_SEGMENTS + 1)
-    if len(rows) > MAX_SEGMENTS:
-        raise ValueError(f"the registry has more than {MAX_SEGMENTS} valid segments; split it")
-    return sorted((Segment(*row) for row in rows), key=lambda segment: segment.segment_id)
+def blocked_segments(checked: DataFrame, score_tables: ScoreTables) -> DataFrame:
+    """The valid rows of a checked registry that need scores from an unreadable table."""
+    needs_scores = F.col("is_valid") & (F.col("sql_template") == SCORED_TEMPLATE)
+    return checked.where(needs_scores & F.col("model_table").isin(unreadable(score_tables)))
 
 
-def segment_audiences(
-    audience: DataFrame, segments: Sequence[Segment], score_tables: Mapping[str, DataFrame], run_date: date
-) -> DataFrame:
-    """One row per sending segment and row of the stored, unscored ``audience`` that it targets.
+def require_readable(checked: DataFrame, score_tables: ScoreTables) -> None:
+    """Raise ``UnreadableScores`` if any segment is blocked."""
+    if unreadable(score_tables) and (segment := blocked_segments(checked, score_tables).first()):
+        raise score_tables[segment.model_table]
+
+
+def check_sources(checked: DataFrame, sources: Mapping[str, str], run_date: date, alerts: AppendTable) -> DataFrame:
+    """Read the day's scores from every source, and alert on each segment that an unreadable one blocks.
 
-    However many segments there are, each score table is read once and the audience is joined once: a
-    single aggregation finds every renter's latest score under each combination of table and pin in use.
+    One row per ``model_table`` that is mapped or in the registry: its ``state``, which is 'readable', 'absent' or
+    'unreadable', its ``score_rows`` and ``latest_scored_at`` on the run date, and its ``blocked_segments``.
     """
-    scored = [segment for segment in segments if segment.action == SEND_SCORED]
-    sources = dict.fromkeys((segment.model_table, segment.model_version_pin) for segment in scored)
-    column_of = {source: f"latest_{number}" for number, source in enumerate(sources)}
-    if scored:
-        tables_in_use = {table: score_tables[table] for table, _ in sources}
-        latest = (
-            _days_scores(audience.sparkSession, tables_in_use, run_date)
-            .where(F.col("renter_id").isNotNull())
-            .groupBy("renter_id")
-            .agg(*(_latest_from(*source).alias(name) for source, name in column_of.items()))
+
+    def volume(scores: DataFrame) -> DataFrame:
+        # Storing the greatest value of every column makes Spark decode them all.
+        greatest = (F.max(name).alias(name) for name in SCORES.names)
+        return materialize(scores_for_day(scores, run_date).agg(F.count("*").alias("rows"), *greatest))
+
+    tables = read_each(open_score_tables(checked.sparkSession, sources), volume)
+    blocked = blocked_segments(checked, tables)
+    alert_on_segments(alerts, blocked, "blocked_segment", F.concat("model_table", F.lit(" is unreadable")), run_date)
+    states = {**dict.fromkeys(tables, "readable"), **dict.fromkeys(unreadable(tables), "unreadable")}
+    mapped = [dict(model_table=name, state=states.get(name)) for name in sources]
+    facts = [
+        local_rows(checked.sparkSession, mapped, _SOURCE_FACTS),
+        checked.select("model_table").dropna(),
+        blocked.select("model_table", "segment_id"),
+        *(table.withColumn("model_table", F.lit(name)) for name, table in readable(tables).items()),
+    ]
+    state = F.coalesce(F.max("state"), F.lit("absent"))
+    return (
+        stack(facts)
+        .groupBy("model_table")
+        .agg(
+            state.alias("state"),
+            F.when(state != "unreadable", F.zeroifnull(F.sum("rows"))).alias("score_rows"),
+            F.max("scored_at").alias("latest_scored_at"),
+            F.sort_array(F.collect_list("segment_id")).alias("blocked_segments"),
         )
-        audience = salted_lookup(audience, latest, "renter_id", how="left")
+    )
 
-    def membership(segment: Segment) -> Column:
-        if segment.action == SEND_UNSCORED:
-            return _membership(segment, F.lit(None).cast(SCORES))
-        score = F.col(column_of[segment.model_table, segment.model_version_pin])
-        return F.when(score[PROBABILITY] >= segment.threshold, _membership(segment, score))
 
-    nobody = F.lit(None).cast(
-        f"struct<segment_id: string, campaign_id: string, {PROBABILITY}: double, model_version: string>"
+def alert_on_segments(alerts: AppendTable, segments: DataFrame, kind: str, cause: Column, run_date: date) -> None:
+    """Raise one alert for each of some rows of a checked registry."""
+    notices = segments.select(
+        F.lit(None).cast("long").alias("run_id"),
+        F.lit(kind).alias("kind"),
+        "campaign_id",
+        F.lit(run_date).alias("run_date"),
+        F.format_string("segment=%s %s", "segment_id", cause).alias("detail"),
+        F.lit(None).cast("double").alias("elapsed_seconds"),
     )
-    memberships = [membership(segment) for segment in segments if segment.sends] or [nobody]
+    emit(alerts, notices.distinct(), run_date)
+
+
+def segment_audiences(
+    data: RenterData,
+    decided: DataFrame,
+    score_tables: ScoreTables,
+    run_date: date,
+    rules: AudienceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """One row per sending segment of a stored ``decide_actions`` and audience row that it targets.
+
+    The segments stay a table, so the plan is the same for any number of them. Each renter gets their latest score
+    from each *source* in use, which is a table and a pin. Profiles are joined once, and segments on their source.
+    """
+    scored = F.col("action") == SEND_SCORED
+    segments = decided.where(scored | (F.col("action") == SEND_UNSCORED)).select(
+        "segment_id",
+        "campaign_id",
+        _source(F.when(scored, F.col("model_table")), F.when(scored, F.col("model_version_pin"))),
+        F.when(scored, F.col("threshold")).alias("threshold"),
+    )
+    # A score counts for the segments without a pin and for those pinned to its version.
+    nothing = F.lit(None).cast("string")
+    latest = latest_scores(
+        _days_scores(decided.sparkSession, score_tables, run_date)
+        .withColumn("pin", F.explode(F.array(nothing, "model_version")))
+        .select(*SCORES.names, _source(F.col("model_table"), F.col("pin")))
+        .join(segments.select("source").distinct(), "source", "left_semi"),
+        per=["source"],
+    )
+    choices = latest.groupBy("renter_id").agg(F.collect_list(F.struct("source", *SCORE_COLUMNS)).alias("choices"))
+    no_score = (F.lit(None).cast(SCORES[name].dataType).alias(name) for name in SCORE_COLUMNS)
+    unscored = F.array(F.struct(_source(nothing, nothing), *no_score))
     return (
-        audience.select(*AUDIENCE_COLUMNS, F.inline(F.array(*memberships)))
-        .where(F.col("segment_id").isNotNull())
+        select_audience(data, run_date, rules, facts=choices)
+        .select(*AUDIENCE_COLUMNS, F.inline(F.coalesce(F.concat("choices", unscored), unscored)))
+        .join(segments, "source")
+        .where(F.col("threshold").isNull() | (F.col(PROBABILITY) >= F.col("threshold")))
         .select("segment_id", "campaign_id", *AUDIENCE_COLUMNS, *SCORE_COLUMNS)
     )
 
@@ -153,61 +197,45 @@ def segment_audiences(
 def overlap(audiences: DataFrame) -> DataFrame:
     """How many renters each pair of non-empty segments shares, including pairs that share nobody.
 
-    Renters with the same set of segments are counted together first, so pairs are formed once per
-    distinct set and never per renter. The registry's length bounds every array here.
+    Renters with the same set of segments are counted together first, so shared renters are counted once per
+    distinct set and never per renter. The pairs themselves are made in tiles, one join key each.
     """
-    combinations = (
+    combinations = materialize(
         audiences.groupBy("renter_id")
         .agg(F.sort_array(F.collect_set("segment_id")).alias("segments"))
         .groupBy("segments")
         .count()
     )
-    # Pairing a segment with itself too yields its size, and its own entry in ``shared``.
-    segments = (
-        combinations.withColumn("segment", F.explode("segments"))
-        .withColumn("other", F.explode("segments"))
-        .where(F.col("segment") <= F.col("other"))
-        .groupBy("segment", "other")
-        .agg(F.sum("count").alias("renters"))
-        .groupBy("segment")
-        .agg(F.map_from_entries(F.collect_list(F.struct("other", "renters"))).alias("shared"))
-        .agg(F.collect_list(F.struct("segment", "shared")).alias("segments"))
+    members = combinations.withColumn("segment_a", F.explode("segments"))
+    in_order = F.col("segment_a") < F.col("segment_b")
+    shared = (
+        members.withColumn("segment_b", F.explode("segments"))
+        .where(in_order)
+        .groupBy("segment_a", "segment_b")
+        .agg(F.sum("count").alias("shared"))
     )
-    a, b = F.col("a"), F.col("b")
+    tiles = audiences.sparkSession.sparkContext.defaultParallelism
+    sizes = members.groupBy("segment_a").agg(F.sum("count").alias("renters_a"))
+    firsts = sizes.withColumn("tile", F.pmod(F.hash("segment_a"), F.lit(tiles))).repartition(tiles, "tile")
+    seconds = sizes.toDF("segment_b", "renters_b").withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     in_either = F.col("renters_a") + F.col("renters_b") - F.col("shared_renters")
     return (
-        segments.withColumn("a", F.explode("segments"))
-        .select("a", F.explode("segments").alias("b"))
-        .where(a["segment"] < b["segment"])
-        .select(
-            a["segment"].alias("segment_a"),
-            b["segment"].alias("segment_b"),
-            a["shared"][a["segment"]].alias("renters_a"),
-            b["shared"][b["segment"]].alias("renters_b"),
-            F.zeroifnull(a["shared"][b["segment"]]).alias("shared_renters"),
-        )
+        firsts.join(seconds, "tile")
+        .where(in_order)
+        .join(shared, ["segment_a", "segment_b"], "left")
+        .select("segment_a", "segment_b", "renters_a", "renters_b", F.zeroifnull("shared").alias("shared_renters"))
         .withColumn("jaccard", F.col("shared_renters") / in_either)
     )
 
 
-def _days_scores(spark: SparkSession, score_tables: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    """The run date's rows of all score tables, each with the name of its ``model_table``."""
-    tables = score_tables or {"": local_rows(spark, [], SCORES)}
+def _days_scores(spark: SparkSession, score_tables: ScoreTables, run_date: date) -> DataFrame:
+    """The run date's rows of all readable score tables, each with the name of its ``model_table``."""
+    tables = readable(score_tables) or {"": local_rows(spark, [], SCORES)}
     return stack(
         scores_for_day(scores, run_date).withColumn("model_table", F.lit(name)) for name, scores in tables.items()
     )
 
 
-def _latest_from(model_table: str, pin: str | None) -> Column:
-    usable = F.col("model_table") == model_table
-    if pin is not None:
-        usable &= F.col("model_version") == pin
-    return F.max(F.when(usable, ranked_score()))
-
-
-def _membership(segment: Segment, score: Column) -> Column:
-    return F.struct(
-        F.lit(segment.segment_id).alias("segment_id"),
-        F.lit(segment.campaign_id).alias("campaign_id"),
-        *(score[name].alias(name) for name in SCORE_COLUMNS),
-    )
+def _source(model_table: Column, pin: Column) -> Column:
+    """A join key within which null equals null."""
+    return F.struct(model_table.alias("model_table"), pin.alias("pin")).alias("source")

@@ -1,16 +1,20 @@
 """The sent log: who has been reached by which campaign. A campaign messages a renter once, ever."""
 
 from dataclasses import dataclass
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.sources.folders import Folder
+from rekindle.sources.folders import Folder, materialize
 from rekindle.sources.schemas import SENT_LOG
 from rekindle.sources.tables import AppendTable
 
 PAIR = ("campaign_id", "renter_id")
 
+# Free-form ids make bad folder names, so the log is partitioned by their hash. Stored logs depend on this number.
+_BUCKETS = 64
+
 
 def reached_by(entries: DataFrame, campaign_id: str) -> DataFrame:
     """The ``renter_id`` of each of the campaign's entries, whatever their date."""
@@ -26,20 +30,63 @@ class SentLog:
 
     @property
     def table(self) -> AppendTable:
-        return AppendTable(self.folder, SENT_LOG, PAIR, self.base)
+        bucket = (F.crc32("campaign_id") % _BUCKETS).cast("int")
+        return AppendTable(self.folder, SENT_LOG, PAIR, self.base, "campaign_bucket", bucket)
+
+    @property
+    def journals(self) -> Folder:
+        """Where sends keep their receipts: beside the log, so that reading the log never lists them."""
+        return Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}_sends")
 
-    def reached(self, campaign_id: str) -> DataFrame:
-        """The renters whom the campaign has reached. A log that does not exist yet is empty."""
-        return reached_by(self.table.read(), campaign_id)
+    def reached(self, campaign_id: str, among: DataFrame | None = None) -> DataFrame:
+        """The renters whom the campaign has reached, or only those ``among`` some, from its partition alone.
+
+        A log that does not exist yet is empty.
+        """
+        renters = reached_by(self.table.read(_bucket_of(campaign_id)), campaign_id)
+        return renters if among is None else renters.join(among, "renter_id", "left_semi")
+
+    def add_unreached(self, renters: DataFrame, campaign_id: str) -> bool:
+        """Add rows of ``renter_id`` and ``run_date`` that the campaign's log is known to lack."""
+        return self.table.append(renters.withColumn("campaign_id", F.lit(campaign_id)), _bucket_of(campaign_id))
 
     def extend(self, entries: DataFrame, campaign_id: str | None = None) -> bool:
         """Add the pairs that the log lacks, with their ``run_date`` if given. Tell whether there were any.
 
-        With a ``campaign_id``, the entries are renters of that campaign, and no other campaign is read.
+        With a ``campaign_id``, only that campaign's entries are taken, and no other campaign is read.
+        """
+        if campaign_id is None:
+            return self.table.insert_new(_once_each(entries))
+        own = _once_each(entries.where(F.col("campaign_id") == campaign_id))
+        return self.add_unreached(own.join(self.reached(campaign_id), "renter_id", "left_anti"), campaign_id)
+
+    def compact(self) -> DataFrame:
+        """Merge the files of all past sends into few sorted ones, without repeated pairs. Run it between sends.
+
+        Returns each campaign's stored rows and files before and after, and the dates of the rows that remain.
         """
-        within = None
-        if campaign_id is not None:
-            entries, within = entries.withColumn("campaign_id", F.lit(campaign_id)), F.col("campaign_id") == campaign_id
-        day = F.col("run_date") if "run_date" in entries.columns else F.lit(None).cast("date")
-        pairs = entries.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min(day).alias("run_date"))
-        return self.table.insert_new(pairs, within)
+        before = materialize(self._inventory("before").drop("undated", "first_run_date", "last_run_date"))
+        self.table.compact(_once_each)
+        dates = ("undated", "first_run_date", "last_run_date")
+        return before.join(self._inventory("after"), "campaign_id").select(
+            "campaign_id", "rows_before", "rows_after", *dates, "files_before", "files_after"
+        )
+
+    def _inventory(self, when: str) -> DataFrame:
+        located = self.table.files().withColumn("file", F.col("_metadata.file_name"))
+        return located.groupBy("campaign_id").agg(
+            F.count("*").alias(f"rows_{when}"),
+            F.count_distinct("file").alias(f"files_{when}"),
+            F.count_if(F.col("run_date").isNull()).alias("undated"),
+            F.min("run_date").alias("first_run_date"),
+            F.max("run_date").alias("last_run_date"),
+        )
+
+
+def _bucket_of(campaign_id: str) -> list[int]:
+    return [crc32(campaign_id.encode()) % _BUCKETS]
+
+
+def _once_each(entries: DataFrame) -> DataFrame:
+    day = F.col("run_date") if "run_date" in entries.columns else F.lit(None).cast("date")
+    return entries.dropna(subset=PAIR).groupBy(*PAIR).agg(F.min(day).alias("run_date"))

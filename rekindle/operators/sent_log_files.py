@@ -1,31 +1,32 @@
 """Exchange with file-based senders, whose logs are JSON objects from campaign ids to arrays of renter ids."""
 
 import json
-import logging
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rekindle.functions.strict_json import campaign_lists
-from rekindle.functions.time import EPOCH, instant, quotient
-from rekindle.operators.ordering import ROW_IN_SLICE, SLICE, sorted_slices
+from rekindle.functions.time import EPOCH, instant
+from rekindle.operators.ordering import SLICE, sorted_slices
 from rekindle.operators.sent_log import PAIR, SentLog
 from rekindle.sources.folders import Folder, folder_name, materialize
+from rekindle.sources.inputs import local_rows
 from rekindle.sources.schemas import STRING, TIMESTAMP, columns
-from rekindle.sources.tables import AppendTable, Versions
+from rekindle.sources.tables import AppendTable
 from rekindle.sources.task_files import TaskFolder
 
-logger = logging.getLogger(__name__)
-
 QUARANTINE = columns(file_path=STRING, modified_at=TIMESTAMP, quarantine_path=STRING, body=STRING)
 QUARANTINE_SUFFIX = ".corrupt"
-IDS_PER_FRAGMENT = 1_000
+
+_DOCUMENTS = "documents"
 
 # An exported document is indented by two spaces per level and has one renter id per line.
 _KEY_INDENT, _ID_INDENT = "  ", "    "
@@ -106,29 +107,25 @@ def document_name(campaign_id: str) -> str:
     return f"{folder_name(campaign_id)}.json"
 
 
-def export_documents(pairs: DataFrame, folder: Folder, ids_per_fragment: int = IDS_PER_FRAGMENT) -> Folder:
+def export_documents(pairs: DataFrame, folder: Folder) -> Folder:
     """Publish one JSON document per campaign in place of the last export, and return where they lie.
 
-    Ids are sorted and rendered in parallel as fragments of bounded size. A file can have only one
-    writer, so a campaign's fragments are then streamed out by one task that never holds the document.
+    Each sorted slice is written out by the task that holds it. A campaign that spans slices is written as
+    parts, in parallel, and only their finished bytes are joined afterwards.
     """
-    versions = Versions(folder)
-    load = versions.new_load()
-    target = TaskFolder((folder / load).create().uri)
-    id_line = F.struct("renter_id", F.concat(F.lit(_ID_INDENT), _quoted("renter_id")).alias("line"))
-    fragments = (
-        sorted_slices(pairs.select(*PAIR).dropna().distinct(), PAIR)
-        .groupBy("campaign_id", SLICE, quotient(F.col(ROW_IN_SLICE), ids_per_fragment).alias("fragment"))
-        .agg(F.array_join(F.sort_array(F.collect_list(id_line))["line"], ",\n").alias("lines"))
-    )
-    documents = (
-        fragments.repartition("campaign_id")
-        .sortWithinPartitions("campaign_id", SLICE, "fragment")
-        .mapInArrow(partial(_write_documents, target), "documents long")
-    )
-    logger.info("wrote %s documents to %s", documents.agg(F.sum("documents")).first()[0], target.uri)
-    versions.publish({"documents": load})
-    return folder / load
+    sliced = sorted_slices(pairs.select(*PAIR).dropna().distinct(), PAIR)
+    # One row per shuffle partition.
+    edges = sorted(sliced.groupBy(SLICE).agg(F.min("campaign_id"), F.max("campaign_id")).collect())
+    spanning = {}
+    for (earlier, _, last), (later, first, _) in pairwise(edges):
+        if last == first:
+            spanning.setdefault(first, [earlier]).append(later)
+    lines = sliced.select("campaign_id", SLICE, F.concat(F.lit(_ID_INDENT), _quoted("renter_id")).alias("line"))
+    with folder.replacing(_DOCUMENTS) as documents, folder.staging() as parts:
+        write = partial(_write_slices, TaskFolder(documents.create().uri), TaskFolder(parts.uri), spanning)
+        lines.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+        _join_parts(spanning, parts, documents)
+    return folder / _DOCUMENTS
 
 
 def read_export(folder: Folder) -> DataFrame:
@@ -138,7 +135,7 @@ def read_export(folder: Folder) -> DataFrame:
     """
     line = F.col("value")
     is_key, is_id = line.startswith(f'{_KEY_INDENT}"'), line.startswith(f'{_ID_INDENT}"')
-    lines = folder.spark.read.text(Versions(folder).current()["documents"].path).select(
+    lines = folder.spark.read.text((folder / _DOCUMENTS).path).select(
         line, F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block")
     )
     document = Window.partitionBy("file")
@@ -167,20 +164,57 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.hint("rebalance", "file_path")
 
 
-def _write_documents(target: TaskFolder, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fragments = (fragment for chunk in chunks for fragment in chunk.to_pylist())
-    written = 0
-    for campaign_id, own in groupby(fragments, itemgetter("campaign_id")):
-        target.write_text(document_name(campaign_id), _document(campaign_id, map(itemgetter("lines"), own)))
-        written += 1
-    yield pa.record_batch({"documents": [written]})
+def _part_name(campaign_id: str, number: int) -> str:
+    return f"{folder_name(campaign_id)}.{number}"
+
+
+def _write_slices(
+    documents: TaskFolder, parts: TaskFolder, spanning: dict[str, list[int]], chunks: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (campaign_id, number), own in groupby(chain.from_iterable(map(_fragments, chunks)), itemgetter(0, 1)):
+        numbers = spanning.get(campaign_id, [number])
+        text = _text(campaign_id, map(itemgetter(2), own), opens=number == numbers[0], closes=number == numbers[-1])
+        if campaign_id in spanning:
+            parts.write_text(_part_name(campaign_id, number), text)
+        else:
+            documents.write_text(document_name(campaign_id), text)
+        yield pa.record_batch({"files": [1]})
+
+
+def _fragments(chunk: pa.RecordBatch) -> Iterator[tuple[str, int, str]]:
+    """The campaign, slice and joined lines of each run of rows with the same campaign."""
+    bounds = [0, *pc.run_end_encode(chunk["campaign_id"]).run_ends.to_pylist()]
+    firsts, lines = chunk.take(bounds[:-1]), pa.ListArray.from_arrays(bounds, chunk["line"])
+    return zip(firsts["campaign_id"].to_pylist(), firsts[SLICE].to_pylist(), pc.binary_join(lines, ",\n").to_pylist())
 
 
-def _document(campaign_id: str, fragments: Iterable[str]) -> Iterator[str]:
-    yield f"{{\n{_KEY_INDENT}{json.dumps(campaign_id)}: ["
+def _text(campaign_id: str, fragments: Iterable[str], opens: bool, closes: bool) -> Iterator[str]:
     for number, lines in enumerate(fragments):
-        yield (",\n" if number else "\n") + lines
-    yield f"\n{_KEY_INDENT}]\n}}\n"
+        yield f"{{\n{_KEY_INDENT}{json.dumps(campaign_id)}: [\n" if opens and not number else ",\n"
+        yield lines
+    if closes:
+        yield f"\n{_KEY_INDENT}]\n}}\n"
+
+
+def _join_parts(spanning: dict[str, list[int]], parts: Folder, documents: Folder) -> None:
+    """Where the file system cannot concatenate, one task per document copies the bytes."""
+    to_copy = []
+    for campaign_id, numbers in spanning.items():
+        document, names = document_name(campaign_id), [_part_name(campaign_id, number) for number in numbers]
+        if parts.join_in_place(names):
+            (parts / names[0]).move_to(documents / document)
+        else:
+            to_copy.append({"document": document, "names": names})
+    source, target = TaskFolder(parts.uri), TaskFolder(documents.uri)
+
+    def copy(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for job in chain.from_iterable(chunk.to_pylist() for chunk in chunks):
+            target.write_bytes(job["document"], chain.from_iterable(map(source.read_bytes, job["names"])))
+            yield pa.record_batch({"files": [1]})
+
+    if to_copy:
+        jobs = local_rows(parts.spark, to_copy, columns(document=STRING, names=ArrayType(STRING)))
+        jobs.mapInArrow(copy, "files long").write.format("noop").mode("append").save()
 
 
 def _quoted(text: str) -> Column:

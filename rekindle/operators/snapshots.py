@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rekindle.functions.time import days_between
 from rekindle.operators.audience import CONTACT_COLUMNS, SCORE_COLUMNS, suppressed_renters
-from rekindle.operators.joins import salted_lookup
+from rekindle.operators.joins import lookup, salted_lookup
 from rekindle.sources.folders import Folder
 from rekindle.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, columns
 from rekindle.sources.tables import AppendTable, DatedTable
@@ -50,25 +50,31 @@ class AudienceSnapshots:
         """Replace the snapshot of every date of the range from rows that carry their ``run_date``."""
         self.table.replace_days(_with_score_columns(audiences), also_if_empty=days_between(first, last))
 
-    def read(self, run_date: date) -> DataFrame:
-        """The date's stored audience, less anyone withdrawn since it was staged."""
+    def read(self, run_date: date, among: DataFrame | None = None) -> DataFrame:
+        """The date's stored audience, less anyone withdrawn since; with ``among``, only those distinct renters."""
         withdrawn = self._withdrawn(run_date)
         staged = self.table.read([run_date]).drop("run_date")
+        if among is not None:
+            remaining = among.join(withdrawn.read(), "renter_id", "left_anti")
+            return salted_lookup(staged, remaining, "renter_id", how="left_semi")
         if not withdrawn.folder.exists():
             return staged
         return salted_lookup(staged, withdrawn.read(), "renter_id", how="left_anti")
 
-    def recipients(self, run_date: date) -> DataFrame:
-        """Id, email and phone of every stored row: what the provider gets to see."""
-        return self.read(run_date).select(*CONTACT_COLUMNS)
+    def recipients(self, run_date: date, among: DataFrame | None = None) -> DataFrame:
+        """Id, email and phone of the rows that ``read`` gives: what the provider gets to see."""
+        return self.read(run_date, among).select(*CONTACT_COLUMNS)
+
+    def members_among(self, run_date: date, renters: DataFrame) -> DataFrame:
+        """Those of some distinct renters who were staged. The snapshot is narrowed to them before any grouping."""
+        return lookup(self.table.read([run_date]).select("renter_id"), renters, "renter_id", how="left_semi").distinct()
 
     def withdraw(self, run_date: date, suppressions: DataFrame) -> None:
         """Take renters out of a stored audience. Null, unknown and already withdrawn ids change nothing.
 
         Only the ids of affected members are written, so a trickle of opt-outs never rewrites the snapshot.
         """
-        members = self.table.read([run_date]).select("renter_id").distinct()
-        self._withdrawn(run_date).insert_new(members.join(suppressed_renters(suppressions), "renter_id"))
+        self._withdrawn(run_date).insert_new(self.members_among(run_date, suppressed_renters(suppressions)))
 
     def _withdrawn(self, run_date: date) -> AppendTable:
         """Withdrawals lie inside the snapshot they apply to, so staging the date again starts afresh."""

@@ -101,6 +101,11 @@ class RollingSearchCounts:
         )
         self.table.replace_day(run_date, counts.where(F.col("search_count") > 0))
 
+    def update(self, activity: DataFrame, run_date: date) -> None:
+        """Advance to ``run_date`` if the day before is stored, and count in full otherwise."""
+        step = self.advance if self.table.location(run_date - timedelta(1)) else self.recount
+        step(activity, run_date)
+
     def read(self, run_date: date) -> DataFrame:
         """The stored counts of a run date, and whether each renter ``qualifies`` for the audience."""
         if self.table.location(run_date) is None:

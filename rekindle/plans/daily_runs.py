@@ -3,21 +3,33 @@
 For a real run, give ``DailyRun`` a real provider and a lasting state folder, as ``rekindle run`` does.
 """
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from rekindle.delivery import stand_ins
-from rekindle.delivery.daily import CampaignState, DailyRun
+from rekindle.delivery.daily import CampaignState, DailyRun, Schedule
 from rekindle.delivery.daily_segments import run_segments
 from rekindle.functions.time import days_between
+from rekindle.monitoring.batches import final_outcomes, replay_list
+from rekindle.monitoring.provider import error_rates
+from rekindle.monitoring.runs import duration_sla
+from rekindle.operators.joins import stack
+from rekindle.operators.reports import REPORT_KEY
 from rekindle.operators.scores import DEFAULT_THRESHOLD
-from rekindle.plans.defaults import CAMPAIGN_ID, RUN_DATE, SCORE_TABLE
+from rekindle.operators.sent_log import PAIR
+from rekindle.operators.stores import RollingSearchCounts
+from rekindle.plans.defaults import CAMPAIGN_ID, RUN_DATE, SCORE_TABLE, score_sources_or_usual
 from rekindle.sources.folders import workspace
-from rekindle.sources.inputs import local_rows, read_renter_data, read_score_tables, read_scores, read_table
-from rekindle.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, columns
+from rekindle.sources.inputs import local_rows, read_renter_data, read_scores, read_table, read_tables
+from rekindle.sources.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, columns
+from rekindle.sources.score_tables import open_score_tables
 
+# At the start, just before the scores are overdue, at that deadline, and past the run's time limit.
+_INVOCATIONS = (time(5), time(6, 55), time(7), time(9))
 _TOTALS = {"total_sent": LONG, "total_failed": LONG, "total_skipped": LONG}
 
 
@@ -77,37 +89,123 @@ def consecutive_daily_runs(
     first: date = RUN_DATE - timedelta(7),
     last: date = RUN_DATE,
 ) -> DataFrame:
-    """Run a campaign without history day after day; each day starts from what the earlier ones stored."""
+    """Run a campaign without history day after day; each day starts from what the earlier ones stored.
+
+    Searches are counted in full for the first day only. Each later day reads just two days of activity.
+    """
     data, scores = read_renter_data(spark, data_dir), read_scores(spark, data_dir, SCORE_TABLE)
     state = CampaignState(workspace(spark, "rehearsal"))
+    counts = RollingSearchCounts(state.folder / "search_counts")
     rows = []
     for run_date in days_between(first, last):
-        result = _rehearse(state).run(campaign_id, run_date, data, scores)
+        counts.update(data.activity, run_date)
+        result = _rehearse(state).run(campaign_id, run_date, replace(data, stored_counts=counts.read), scores)
         rows.append({**result.as_row(), "logged_renters": state.sent_log.reached(campaign_id).count()})
     schema = columns(run_date=DATE, status=STRING, audience_size=LONG, baseline=DOUBLE, **_TOTALS, logged_renters=LONG)
     return local_rows(spark, rows, schema)
 
 
-def multi_segment_daily_run(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def monitored_daily_run(
+    spark: SparkSession, data_dir: str, *, campaign_id: str = CAMPAIGN_ID, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Run a day, then let the monitors read the calls and the history that the run itself stored.
+
+    One row per batch, with its outcome and the renters left to replay, and one row without an index for the run.
+    """
+    data, state = read_renter_data(spark, data_dir), _private_state(spark, data_dir)
+    _rehearse(state).run(campaign_id, run_date, data, read_scores(spark, data_dir, SCORE_TABLE))
+    attempts, history = state.attempts.read(), state.history.read()
+    to_replay = (
+        attempts.select("campaign_id", "batch_id", F.explode("renter_ids").alias("renter_id"))
+        .join(replay_list(attempts, state.sent_log.table.read(), data.suppressions), list(PAIR), "left_semi")
+        .groupBy("batch_id")
+        .agg(F.sort_array(F.collect_set("renter_id")).alias("replay_ids"))
+    )
+    # The ids of one send's batches are consecutive.
+    batch_index = F.col("batch_id") - attempts.agg(F.min("batch_id")).scalar()
+    batches = (
+        final_outcomes(attempts)
+        .join(to_replay, "batch_id", "left")
+        .withColumns({"batch_index": batch_index, "replay_ids": F.coalesce("replay_ids", F.array())})
+        .select("batch_index", "batch_size", "final_status", "outcome", "calls", "replay_ids")
+    )
+    run = history.join(duration_sla(history), "campaign_id").select(
+        F.col("run_state").alias("outcome"),
+        F.zeroifnull(error_rates(attempts).agg(F.sum("requests")).scalar()).alias("calls"),
+        F.element_at("tasks", -1)["task_name"].alias("last_task"),
+        "finished_runs",
+    )
+    return stack([batches, run])
+
+
+def polled_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    campaign_id: str = "new_campaign",
+    first: date = RUN_DATE - timedelta(3),
+    last: date = RUN_DATE - timedelta(1),
+    freshness_hours: float = 2.0,
+    time_limit_hours: float = 3.0,
+) -> DataFrame:
+    """Invoke a new campaign's run four times each morning, as a scheduler would, with the notices that each raises."""
+    data, scores = read_renter_data(spark, data_dir), read_scores(spark, data_dir, SCORE_TABLE)
+    wait, limit = timedelta(hours=freshness_hours), timedelta(hours=time_limit_hours)
+    state = CampaignState(workspace(spark, "rehearsal"))
+    daily = replace(_rehearse(state), schedule=Schedule(freshness_wait=wait, time_limit=limit, once=True))
+    rows = []
+    for run_date in days_between(first, last):
+        told = set()
+        for now in (datetime.combine(run_date, moment) for moment in _INVOCATIONS):
+            result = daily.run(campaign_id, run_date, data, scores, now=now)
+            stored = {kind for (kind,) in state.alerts.read([run_date]).select("kind").collect()}
+            rows.append({**result.as_row(), "invoked_at": now, "notices": sorted(stored - told)})
+            told = stored
+    schema = columns(
+        run_date=DATE, invoked_at=TIMESTAMP, status=STRING, audience_size=LONG, **_TOTALS, notices=ArrayType(STRING)
+    )
+    return local_rows(spark, rows, schema)
+
+
+def multi_segment_daily_run(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, score_sources: dict | None = None
+) -> DataFrame:
     """The day of every valid segment in the registry, as one row of action, status and totals each."""
     results = run_segments(
         _rehearse(_private_state(spark, data_dir)),
         read_table(spark, data_dir, "segment_registry"),
         run_date,
         read_renter_data(spark, data_dir),
-        read_score_tables(spark, data_dir),
+        open_score_tables(spark, score_sources_or_usual(score_sources, data_dir)),
     )
     schema = columns(segment_id=STRING, campaign_id=STRING, action=STRING, status=STRING, audience_size=LONG, **_TOTALS)
     return local_rows(spark, [result.as_row() for result in results], schema)
 
 
-def _private_state(spark: SparkSession, data_dir: str) -> CampaignState:
-    return CampaignState(
-        workspace(spark, "rehearsal"),
-        earlier_sends=read_table(spark, data_dir, "sent_log"),
-        earlier_reports=read_table(spark, data_dir, "campaign_runs"),
+def segment_run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date = RUN_DATE - timedelta(2),
+    last: date = RUN_DATE,
+    score_sources: dict | None = None,
+) -> DataFrame:
+    """Run all segments day after day without history, and return their stored reports beside their campaigns'."""
+    state, registry = CampaignState(workspace(spark, "rehearsal")), read_table(spark, data_dir, "segment_registry")
+    score_tables = open_score_tables(spark, score_sources_or_usual(score_sources, data_dir))
+    data = read_renter_data(spark, data_dir)
+    for run_date in days_between(first, last):
+        run_segments(_rehearse(state), registry, run_date, data, score_tables)
+    campaigns = state.reports.read().select(*REPORT_KEY, F.col("total_sent").alias("campaign_sent"))
+    reports = state.segment_reports.read().join(campaigns, list(REPORT_KEY), "left")
+    return reports.select(
+        "run_date", "segment_id", "campaign_id", "report_status", "audience_size", *_TOTALS, "baseline", "campaign_sent"
     )
 
 
+def _private_state(spark: SparkSession, data_dir: str) -> CampaignState:
+    return CampaignState(workspace(spark, "rehearsal"), *read_tables(spark, data_dir, "sent_log", "campaign_runs"))
+
+
 def _rehearse(state: CampaignState) -> DailyRun:
     return DailyRun(state, stand_ins.flaky, stand_ins.REHEARSAL)

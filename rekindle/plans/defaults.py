@@ -15,3 +15,9 @@ MONITORED_SCORE_TABLES = (SCORE_TABLE, "renter_intent_scores")
 def output_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
     """The folder that the caller named, or a new one on the cluster's shared storage."""
     return Folder(spark, output) if output else workspace(spark, label)
+
+
+def score_sources_or_usual(sources: dict[str, str] | None, data_dir: str) -> dict[str, str]:
+    """The caller's mapping from score table names to sources, or else the data folder's two tables."""
+    usual = {f"ml.{name}": f"{data_dir}/{name}.parquet" for name in MONITORED_SCORE_TABLES}
+    return usual if sources is None else sources

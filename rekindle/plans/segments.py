@@ -1,38 +1,70 @@
-"""Jobs driven by the segment registry."""
+"""Jobs driven by the segment registry.
+
+``score_sources`` maps the table names in the registry to Parquet paths or ``catalog:`` tables. A name that it lacks
+has no scores, and a job raises ``UnreadableScores`` rather than guess about a table that it cannot read.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rekindle.operators.audience import select_audience
-from rekindle.operators.segments import check_registry, decide_actions, list_segments, overlap, segment_audiences
-from rekindle.plans.defaults import RUN_DATE
-from rekindle.sources.folders import materialize
-from rekindle.sources.inputs import read_renter_data, read_score_tables, read_table
+from rekindle.operators import segments
+from rekindle.operators.alerts import alert_table
+from rekindle.plans.defaults import RUN_DATE, output_folder, score_sources_or_usual
+from rekindle.sources.folders import scratch_table
+from rekindle.sources.inputs import read_renter_data, read_table
+from rekindle.sources.score_tables import ScoreTables, open_score_tables
 
 
 def segment_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is wrong with each entry of the hand-edited registry."""
-    checked = check_registry(read_table(spark, data_dir, "segment_registry"))
-    return checked.select("segment_id", "campaign_id", "violations", "is_valid")
+    return _checked_registry(spark, data_dir).select("segment_id", "campaign_id", "violations", "is_valid")
+
 
+def score_source_health(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = RUN_DATE,
+    score_sources: dict | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Whether each score table is readable, absent or unreadable, with an alert for each segment thereby blocked."""
+    sources = score_sources_or_usual(score_sources, data_dir)
+    alerts = alert_table(output_folder(spark, output, "alerts"))
+    return segments.check_sources(_checked_registry(spark, data_dir), sources, run_date, alerts)
 
-def missing_model_policy(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+
+def missing_model_policy(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, score_sources: dict | None = None
+) -> DataFrame:
     """Whether each valid segment sends, skips, fails or falls back, given when its scores landed."""
-    checked = check_registry(read_table(spark, data_dir, "segment_registry"))
-    decided = decide_actions(checked, read_score_tables(spark, data_dir), run_date)
+    decided, _ = _decide(spark, data_dir, run_date, score_sources)
     return decided.select("segment_id", "campaign_id", "first_scored_at", "is_fresh", "action")
 
 
-def multi_segment_audience(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def multi_segment_audience(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, score_sources: dict | None = None
+) -> DataFrame:
     """The audiences of all valid segments, each with its own score table, version pin and threshold."""
-    checked = check_registry(read_table(spark, data_dir, "segment_registry"))
-    score_tables = read_score_tables(spark, data_dir)
-    segments = list_segments(decide_actions(checked, score_tables, run_date))
-    eligible = materialize(select_audience(read_renter_data(spark, data_dir), run_date))
-    return segment_audiences(eligible, segments, score_tables, run_date)
+    decided, score_tables = _decide(spark, data_dir, run_date, score_sources)
+    data = read_renter_data(spark, data_dir)
+    return segments.segment_audiences(data, scratch_table(decided, "segments"), score_tables, run_date)
 
 
-def segment_overlap(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def segment_overlap(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, score_sources: dict | None = None
+) -> DataFrame:
     """How many renters each pair of segments would both target on the same day."""
-    return overlap(multi_segment_audience(spark, data_dir, run_date=run_date))
+    return segments.overlap(multi_segment_audience(spark, data_dir, run_date=run_date, score_sources=score_sources))
+
+
+def _checked_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.check_registry(read_table(spark, data_dir, "segment_registry"))
+
+
+def _decide(spark: SparkSession, data_dir: str, run_date: date, sources: dict | None) -> tuple[DataFrame, ScoreTables]:
+    checked = _checked_registry(spark, data_dir)
+    score_tables = open_score_tables(spark, score_sources_or_usual(sources, data_dir))
+    segments.require_readable(checked, score_tables)
+    return segments.decide_actions(checked, score_tables, run_date), score_tables

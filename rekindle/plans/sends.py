@@ -18,6 +18,7 @@ from rekindle.delivery.batching import SendPlan, batches_by_score, is_pending, t
 from rekindle.delivery.events import read_events, write_events
 from rekindle.delivery.lane import SENT
 from rekindle.delivery.provider import Provider
+from rekindle.delivery.replay import replay_failures
 from rekindle.delivery.sender import ProviderOutage, SendResult, send_campaign, send_until_done
 from rekindle.delivery.settings import DEFAULT_BATCH_SIZE, DEFAULT_BREAKER_FAILURES, RateLimit, RetryPolicy
 from rekindle.delivery.stand_ins import ProviderRecord
@@ -25,10 +26,10 @@ from rekindle.functions.status import is_accepted, is_rate_limited
 from rekindle.operators.audience import CONTACT_COLUMNS, select_scored_renters
 from rekindle.operators.joins import stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD
-from rekindle.operators.sent_log import SentLog, reached_by
+from rekindle.operators.sent_log import PAIR, SentLog, reached_by
 from rekindle.plans.defaults import CAMPAIGN_ID, RUN_DATE, SCORE_TABLE
 from rekindle.sources.folders import Folder, workspace
-from rekindle.sources.inputs import local_rows, read_renter_data, read_scores, read_table
+from rekindle.sources.inputs import local_rows, read_renter_data, read_scores, read_table, read_tables
 from rekindle.sources.schemas import RUN_REPORTS
 
 
@@ -166,6 +167,20 @@ def send_until_drained(spark: SparkSession, data_dir: str, *, campaign_id: str =
     return offers.where(F.col("outcome") == SENT).select("renter_id", "delivered_in_round", "batch_index")
 
 
+def replay_failed_batches(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Offer every campaign's replay list to the flaky provider, and count how often each was accepted and logged."""
+    names = ("sent_log", "send_attempts", "renter_profiles", "suppression_list")
+    folder, (earlier, *tables) = workspace(spark, "rehearsal"), read_tables(spark, data_dir, *names)
+    log, record = SentLog(folder / "sent_log", earlier), ProviderRecord(folder / "provider")
+    outcomes = replay_failures(*tables, run_date, record.watching(stand_ins.flaky), log, stand_ins.REHEARSAL)
+    logged = log.table.read().groupBy(*PAIR).agg(F.count("*").alias("times_logged"))
+    return (
+        outcomes.join(record.per_renter("campaign_id"), list(PAIR), "left")
+        .join(logged, list(PAIR), "left")
+        .select(*outcomes.columns, *(F.zeroifnull(name).alias(name) for name in ("times_accepted", "times_logged")))
+    )
+
+
 def rate_limited_delivery(
     spark: SparkSession, data_dir: str, *, campaign_id: str = CAMPAIGN_ID, calls_per_second: int = 400
 ) -> DataFrame:

@@ -3,8 +3,10 @@
 The results do not depend on them: any session works, whatever its time zone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +30,10 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or join a session; without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("rekindle").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result], at_most: int = 4) -> list[Result]:
+    """Run independent actions, each of which starts Spark jobs, in threads, and return their results in order."""
+    with ThreadPoolExecutor(at_most) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

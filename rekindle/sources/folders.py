@@ -1,18 +1,21 @@
 """Folders on the storage that the whole cluster shares."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from hashlib import sha256
 from re import sub
+from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SUPERSEDED_FOLDER = "_superseded"
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,11 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        """A path from its percent-encoded form, in which Spark lists the files of a scan."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -59,11 +67,43 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
-        """A new subfolder that readers ignore. It is dropped again once its content has been moved out."""
+        """A new subfolder that readers ignore. It is dropped afterwards, with any drafts that were not moved out."""
         hidden = self / f"_staging-{uuid4().hex}"
-        yield hidden
-        if not hidden.names():
-            self._file_system.delete(hidden._hadoop_path, False)
+        try:
+            yield hidden
+        finally:
+            self._file_system.delete(hidden._hadoop_path, True)
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator["Folder"]:
+        """An unused path to write to, which takes the place of the subfolder ``name`` unless writing fails."""
+        with self.staging() as staging:
+            yield staging / name
+            self.swap_in(name, staging / name)
+
+    def swap_in(self, name: str, new: "Folder") -> None:
+        """Move ``new`` to the subfolder ``name``, setting aside what was there. Between the two moves it is absent."""
+        if (self / name).exists():
+            self.set_aside([self / name])
+        new.move_to(self.create() / name)
+
+    def set_aside(self, paths: Iterable["Folder"]) -> None:
+        """Keep replaced content where readers do not look, for a rollback or until a retention job expires it."""
+        shelf = self / SUPERSEDED_FOLDER / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+        for path in paths:
+            inside, _, name = path.uri.removeprefix(self.uri).rpartition("/")
+            path.move_to((shelf / inside.lstrip("/")).create() / name)
+
+    def join_in_place(self, names: list[str]) -> bool:
+        """Make the first file the concatenation of all, if the file system can do so without copying, as HDFS can."""
+        if self._file_system.getUri().getScheme() != "hdfs":
+            return False
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        others = self.spark.sparkContext._gateway.new_array(path_class, len(names) - 1)
+        for place, name in enumerate(names[1:]):
+            others[place] = (self / name)._hadoop_path
+        self._file_system.concat((self / names[0])._hadoop_path, others)
+        return True
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._hadoop_path)
@@ -120,11 +160,31 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = workspace(spark, label)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _shuffle_release.switched_on(spark):
         rows.write.parquet(folder.path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     folder._file_system.deleteOnExit(folder._hadoop_path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+class _SharedSwitch:
+    """A session setting that is on while any thread needs it, and then goes back to what it was."""
+
+    def __init__(self, setting: str) -> None:
+        self._setting, self._lock = setting, Lock()
+        self._users: dict[SparkSession, list[str]] = {}
+
+    @contextmanager
+    def switched_on(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._users.setdefault(spark, []).append(spark.conf.get(self._setting))
+            spark.conf.set(self._setting, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                spark.conf.set(self._setting, self._users[spark].pop())
+                if not self._users[spark]:
+                    del self._users[spark]
+
+
+_shuffle_release = _SharedSwitch("spark.sql.classic.shuffleDependency.fileCleanup.enabled")

@@ -1,23 +1,18 @@
 """Readers for the input tables."""
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from rekindle.session import side_by_side
 from rekindle.sources.folders import Folder
-from rekindle.sources.schemas import DATE, DATE_PARTITIONS, SCORES, TABLES, SchemaMismatch, check_schema
-
-logger = logging.getLogger(__name__)
-
-SCORE_DATASET = "ml"
+from rekindle.sources.schemas import DATE, DATE_PARTITIONS, SCORES, TABLES, check_schema
 
 
 @dataclass(frozen=True)
@@ -50,7 +45,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """Read ``<data_dir>/<name>.parquet``, one file or a folder of files, or else ``<name>`` as daily runs store it."""
     return read_parquet(spark, _location(spark, data_dir, name).path, TABLES[name])
 
 
@@ -61,7 +56,7 @@ def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return side_by_side(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_renter_data(spark: SparkSession, data_dir: str) -> RenterData:
@@ -74,27 +69,11 @@ def read_scores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, _location(spark, data_dir, name).path, SCORES)
 
 
-def read_score_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every ``*_scores`` table in the folder, under the qualified name by which segments ask for it.
-
-    A new model needs only its table and a registry entry. A table that cannot be opened is left out with
-    a warning, so that it holds up only the segments that depend on it.
-    """
-    tables = {}
-    for file_name in Folder(spark, str(data_dir)).names():
-        if file_name.endswith("_scores.parquet"):
-            name = file_name.removesuffix(".parquet")
-            try:
-                tables[f"{SCORE_DATASET}.{name}"] = read_scores(spark, data_dir, name)
-            except (SchemaMismatch, PySparkException, Py4JJavaError) as error:
-                logger.warning("score table %s is unreadable: %s", name, error)
-    return tables
-
-
 def local_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType) -> DataFrame:
     """A few rows of settings or totals as a DataFrame that needs no Python worker to be read."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
 def _location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, str(data_dir)) / f"{name}.parquet"
+    usual, stored = (Folder(spark, str(data_dir)) / spelling for spelling in (f"{name}.parquet", name))
+    return stored if not usual.exists() and stored.exists() else usual

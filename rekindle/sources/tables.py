@@ -1,14 +1,12 @@
-"""Parquet outputs that a failed job cannot damage.
+"""Plain, partitioned Parquet outputs that a failed job cannot damage.
 
-Every write goes to a folder of its own and becomes visible in one last step. Spark's overwrite mode
-would delete the old rows before the new ones exist; here nothing stored is ever deleted or changed.
+Rows are written to a hidden folder first and then moved into place, so any Parquet reader sees exactly the current
+content. Spark's overwrite mode would delete the old rows before the new ones exist; here nothing stored is deleted.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from pyspark.sql.types import StructType
 from rekindle.sources.folders import Folder
 from rekindle.sources.inputs import local_rows
 
-_LOAD = "load"
+_CURRENT = "load=current"
 
 
 @dataclass(frozen=True)
@@ -26,72 +24,74 @@ class AppendTable:
 
     ``base`` holds rows that count as already stored but live elsewhere and are never written to, which
     makes a private copy of a large table free. Jobs may write side by side if their keys differ.
+    ``partition`` names a column of the schema, or the integer that ``derived`` computes from each row.
     """
 
     folder: Folder
     schema: StructType
     key: Sequence[str]
     base: DataFrame | None = None
-
-    def read(self) -> DataFrame:
-        """All rows; a table that was never written is empty."""
-        spark = self.folder.spark
-        if self.folder.exists():
-            rows = spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
-            return rows if self.base is None else self.base.unionByName(rows)
-        return local_rows(spark, [], self.schema) if self.base is None else self.base
-
-    def insert_new(self, rows: DataFrame, within: Column | None = None) -> bool:
+    partition: str | None = None
+    derived: Column | None = None
+
+    def read(self, parts: Collection | None = None) -> DataFrame:
+        """All rows, or those of the given partitions without listing any other. An unwritten table is empty."""
+        stored = self.files(parts)
+        if self.base is None:
+            return stored.select(*self.schema.names)
+        wanted = F.lit(True) if parts is None else self._partition_value().isin(list(parts))
+        return self.base.where(wanted).unionByName(stored.select(*self.schema.names))
+
+    def files(self, parts: Collection | None = None) -> DataFrame:
+        """The bare scan of the table's own files."""
+        names = self.folder.names()
+        if any(name.startswith("load=") for name in names):
+            raise ValueError(f"{self.folder.path} has an older layout; append its rows to a new folder")
+        schema = self.schema if self.derived is None else StructType([*self.schema]).add(self.partition, "integer")
+        reader = self.folder.spark.read.schema(schema)
+        if parts is None:
+            return reader.parquet(*([self.folder.path] if names else []))
+        paths = [(self.folder / name).path for name in {f"{self.partition}={part}" for part in parts} & set(names)]
+        scan = (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+        return scan.where(F.col(self.partition).isin(list(parts)))
+
+    def insert_new(self, rows: DataFrame, parts: Collection | None = None) -> bool:
         """Add those of ``rows``, one per non-null key, whose key is not stored yet. Tell if there were any.
 
-        ``within`` is a condition on the key that all of ``rows`` meet, such as their range of dates. It
-        spares a small load from being joined to the table's whole history.
+        Naming the partitions in which all of ``rows`` lie spares a small load a join to the whole history.
         """
-        stored = self.read() if within is None else self.read().where(within)
-        return self.append(rows.join(stored, list(self.key), "left_anti"))
+        return self.append(rows.join(self.read(parts), list(self.key), "left_anti"), parts)
 
-    def append(self, rows: DataFrame) -> bool:
+    def append(self, rows: DataFrame, parts: Collection | None = None) -> bool:
         """Add rows that are known to be new. Without any, the table gains no file and the answer is false."""
-        writer = rows.select(*self.schema.names, F.lit(uuid4().hex).alias(_LOAD)).write.partitionBy(_LOAD)
+        # Unlike a plain write, a partitioned one makes no file when there are no rows.
+        column = self.partition or "whole"
+        rows = rows.select(*self.schema.names).withColumn(column, self._partition_value())
+        if self.partition and (parts is None or len(parts) > 1):
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, *self.key)
+        writer = rows.write.partitionBy(column).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         with self.folder.staging() as staging:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(staging.path)
-            written = staging.names(f"{_LOAD}=")
-            for name in written:
-                (staging / name).move_to(self.folder / name)
+            writer.parquet(staging.path)
+            written = staging.names(f"{column}=")
+            for part in written:
+                target = (self.folder / part).create() if self.partition else self.folder
+                for name in (staging / part).names("part-"):
+                    (staging / part / name).move_to(target / name)
         return bool(written)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the present files as ``merge`` of their rows, sorted by key, and set them aside.
 
-@dataclass(frozen=True)
-class Versions:
-    """Records which folder currently holds each part of an output that reruns replace."""
-
-    folder: Folder
-
-    def new_load(self) -> str:
-        """The name of an unused subfolder to write to before publishing."""
-        return f"{_LOAD}={uuid4().hex}"
-
-    def current(self) -> dict[str, Folder]:
-        """Where each published part lies."""
-        return {part: self.folder / path for part, path in self._newest()[1].items()}
-
-    def publish(self, parts: Mapping[str, str], keep_others: bool = True) -> None:
-        """Point the given parts at their new subfolders, all at once."""
-        number, earlier = self._newest()
-        listed = {**earlier, **parts} if keep_others else parts
-        self.folder.write_text(f"_version-{number + 1:09d}.json", json.dumps(listed, indent=1))
-
-    def superseded(self) -> list[Folder]:
-        """Loads that no part points at, for a retention job to expire while no writer is running."""
-        in_use = {path.split("/")[0] for path in self._newest()[1].values()}
-        return [self.folder / name for name in self.folder.names(f"{_LOAD}=") if name not in in_use]
+        The new files arrive before the old ones leave, so an interruption can repeat rows but not lose any.
+        """
+        old = self.files()
+        self.append(merge(old))
+        self.folder.set_aside(Folder.of_uri(self.folder.spark, uri) for uri in old.inputFiles())
 
-    def _newest(self) -> tuple[int, dict[str, str]]:
-        names = self.folder.names("_version-")
-        if not names:
-            return 0, {}
-        number = int(names[-1].removeprefix("_version-").removesuffix(".json"))
-        return number, json.loads(self.folder.read_text(names[-1]))
+    def _partition_value(self) -> Column:
+        if self.derived is not None:
+            return self.derived
+        return F.col(self.partition) if self.partition else F.lit(True)
 
 
 @dataclass(frozen=True)
@@ -103,51 +103,50 @@ class DatedTable:
     day: str
 
     def replace_day(self, day: date, rows: DataFrame) -> str:
-        """Make ``rows``, even none, the whole content of one day, and return their location."""
-        versions = Versions(self.folder)
-        path = f"{versions.new_load()}/{self.day}={day}"
-        stored_columns = [name for name in self.schema.names if name != self.day]
-        rows.select(*stored_columns).write.parquet((self.folder / path).path)
-        versions.publish({str(day): path})
-        return (self.folder / path).path
+        """Make ``rows``, even none, the whole content of one day, and return the day's lasting location."""
+        with self.folder.replacing(f"{self.day}={day}") as draft:
+            rows.select(*(name for name in self.schema.names if name != self.day)).write.parquet(draft.path)
+        return (self.folder / f"{self.day}={day}").path
+
+    def adopt_day(self, day: date, files: Folder) -> None:
+        """Move a folder of Parquet files into place as the whole content of one day."""
+        self.folder.swap_in(f"{self.day}={day}", files)
 
     def replace_days(self, rows: DataFrame, also_if_empty: Iterable[date] = ()) -> None:
         """Replace every day that occurs in ``rows``. Rows without a day get a partition of their own."""
-        versions = Versions(self.folder)
-        load, prefix = versions.new_load(), f"{self.day}="
-        target = self.folder / load
-        # Rebalancing gives a small day one file and spreads a huge day over many tasks.
-        rows.select(*self.schema.names).hint("rebalance", self.day).write.parquet(
-            target.path, partitionBy=self.day
-        )
-        for day in also_if_empty:
-            (target / f"{prefix}{day}").create()
-        versions.publish({name.removeprefix(prefix): f"{load}/{name}" for name in target.names(prefix)})
+        with self.folder.staging() as staging:
+            # Rebalancing gives a small day one file and spreads a huge day over many tasks.
+            rows.select(*self.schema.names).hint("rebalance", self.day).write.parquet(
+                staging.path, partitionBy=self.day
+            )
+            for day in also_if_empty:
+                (staging / f"{self.day}={day}").create()
+            for name in staging.names(f"{self.day}="):
+                self.folder.swap_in(name, staging / name)
 
     def location(self, day: date) -> Folder | None:
         """The Parquet folder that holds a day, if it was ever written."""
-        return Versions(self.folder).current().get(str(day))
+        folder = self.folder / f"{self.day}={day}"
+        return folder if folder.exists() else None
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """The given days, or all. The files of other days are not even listed."""
-        current = Versions(self.folder).current()
-        wanted = current.keys() if days is None else current.keys() & set(map(str, days))
-        if not wanted:
+        names = set(self.folder.names(f"{self.day}="))
+        if days is not None:
+            names &= {f"{self.day}={day}" for day in days}
+        if not names:
             return local_rows(self.folder.spark, [], self.schema)
-        reader = self.folder.spark.read.schema(StructType([*self.schema]).add(_LOAD, "string"))
-        paths = [current[day].path for day in sorted(wanted)]
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*self.schema.names)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*((self.folder / name).path for name in sorted(names))).select(*self.schema.names)
 
 
 def replace_table(folder: Folder, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as the whole content of an undated table, and return them as stored."""
-    versions = Versions(folder)
-    load = versions.new_load()
-    rows.write.parquet((folder / load).path)
-    versions.publish({"table": load})
+    """Make ``rows`` the whole content of an undated table, and return them as stored."""
+    with folder.replacing(_CURRENT) as draft:
+        rows.write.parquet(draft.path)
     return read_current(folder, rows.schema)
 
 
 def read_current(folder: Folder, schema: StructType) -> DataFrame:
-    """What ``replace_table`` last published in ``folder``."""
-    return folder.spark.read.schema(schema).parquet(Versions(folder).current()["table"].path)
+    """What ``replace_table`` last stored in ``folder``."""
+    return folder.spark.read.schema(schema).parquet((folder / _CURRENT).path)

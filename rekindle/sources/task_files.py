@@ -5,7 +5,7 @@ batch went out has to outlive its task, and a document for another program needs
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -15,6 +15,7 @@ from pyarrow import fs
 
 # File systems on which a file can be seen while it is being written. Object stores show only whole ones.
 _SHOWS_PARTIAL_FILES = ("local", "hdfs")
+_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,19 @@ class TaskFolder:
         self.write_text(name, [json.dumps(record)])
 
     def write_text(self, name: str, pieces: Iterable[str]) -> None:
-        """Stream text into a file that appears whole or not at all."""
+        self.write_bytes(name, (piece.encode() for piece in pieces))
+
+    def read_bytes(self, name: str) -> Iterator[bytes]:
+        with self._files.open_input_stream(name) as stream:
+            while block := stream.read(_BLOCK_BYTES):
+                yield block
+
+    def write_bytes(self, name: str, pieces: Iterable[bytes]) -> None:
+        """Stream into a file that appears whole or not at all."""
         in_place = self._files.base_fs.type_name not in _SHOWS_PARTIAL_FILES
         draft = name if in_place else f"_draft-{uuid4().hex}"
         with self._files.open_output_stream(draft) as stream:
             for piece in pieces:
-                stream.write(piece.encode())
+                stream.write(piece)
         if not in_place:
             self._files.move(draft, name)

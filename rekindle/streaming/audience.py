@@ -1,9 +1,14 @@
 """Keeping an audience current between daily runs, and sending as soon as a score lands."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -13,7 +18,6 @@ from rekindle.delivery.sender import send_campaign
 from rekindle.delivery.settings import DEFAULT_SETTINGS, SendSettings
 from rekindle.functions.values import nan_as_null
 from rekindle.operators.audience import DEFAULT_RULES, AudienceRules, recent_searches
-from rekindle.operators.joins import salted_lookup, stack
 from rekindle.operators.scores import DEFAULT_THRESHOLD, PROBABILITY, scores_for_day
 from rekindle.operators.sent_log import SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
@@ -22,16 +26,18 @@ from rekindle.sources.schemas import LONG, STRING, TIMESTAMP, columns
 from rekindle.streaming.live_table import LiveTable
 from rekindle.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start_stream
 
-_SEARCH_SUMMARY = columns(renter_id=STRING, search_count=LONG, last_search_at=TIMESTAMP, earliest=ArrayType(TIMESTAMP))
+_SEARCH_SUMMARY = columns(renter_id=STRING, searches=LONG, latest=TIMESTAMP, earliest=ArrayType(TIMESTAMP))
+_QUALIFIED = columns(renter_id=STRING, search_count=LONG, qualified_at=TIMESTAMP, last_search_at=TIMESTAMP)
+_CHUNKS_PER_SUMMARY = 200
 
 
 @dataclass(frozen=True)
 class SearchQualification:
     """Follows site activity and reports renters once they have searched enough for ``run_date``.
 
-    A renter's state is a count, the last search and the few earliest ones. Each increment is reduced to
-    that form before it is shuffled, so a robot's searches never gather in one task, as they would
-    under a stateful Python function.
+    The running totals are a streaming aggregation, so Spark's state store touches only the renters of each
+    increment. Before the shuffle, each task reduces a renter's searches to their number, the last one and the few
+    earliest, so that a robot's searches gather neither in one task nor in the state.
     """
 
     folder: Folder
@@ -39,44 +45,36 @@ class SearchQualification:
     rules: AudienceRules = DEFAULT_RULES
 
     @property
-    def _summaries(self) -> LiveTable:
-        return LiveTable(self.folder, _SEARCH_SUMMARY, ["renter_id"])
+    def _result(self) -> LiveTable:
+        return LiveTable(self.folder, _QUALIFIED, ["renter_id"])
 
     def follow(self, activity: DataFrame, options: StreamOptions = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume following a stream of site events."""
-        found = recent_searches(activity, self.run_date, self.rules).select("renter_id", "event_timestamp")
-        return start_stream(found, self._add, self._summaries.checkpoint, options)
-
-    def qualified(self) -> DataFrame:
-        """The renters with enough searches so far; a late search can move ``qualified_at`` earlier."""
         needed = self.rules.min_searches
-        return (
-            self._summaries.read()
-            .where(F.col("search_count") >= needed)
-            .select("renter_id", "search_count", F.get("earliest", needed - 1).alias("qualified_at"), "last_search_at")
-        )
-
-    def _add(self, found: DataFrame, increment: int) -> None:
-        needed = self.rules.min_searches
-        counts = found.groupBy("renter_id").agg(
-            F.count("*").alias("search_count"), F.max("event_timestamp").alias("last_search_at")
-        )
-        # Spark applies a filter on row_number() on the map side too.
-        firsts = (
-            found.withColumn("rank", F.row_number().over(Window.partitionBy("renter_id").orderBy("event_timestamp")))
-            .where(F.col("rank") <= needed)
-            .select("renter_id", F.array("event_timestamp").alias("earliest"))
-        )
-        merged = (
-            stack([counts, firsts, self._summaries.read(keys=counts)])
+        found = recent_searches(activity, self.run_date, self.rules).select("renter_id", "event_timestamp")
+        totals = (
+            found.mapInArrow(partial(_summarise_searches, needed), _SEARCH_SUMMARY)
             .groupBy("renter_id")
             .agg(
-                F.sum("search_count").alias("search_count"),
-                F.max("last_search_at").alias("last_search_at"),
-                F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, needed).alias("earliest"),
+                F.sum("searches").alias("search_count"),
+                F.get(F.sort_array(F.flatten(F.collect_list("earliest"))), needed - 1).alias("qualified_at"),
+                F.max("latest").alias("last_search_at"),
             )
         )
-        self._summaries.publish(merged, increment)
+        return self._result.follow(totals.where(F.col("search_count") >= needed), options)
+
+    def qualified(self) -> DataFrame:
+        """The renters with enough searches so far; a late search can move ``qualified_at`` earlier."""
+        return self._result.read()
+
+
+def _summarise_searches(needed: int, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(chunks, _CHUNKS_PER_SUMMARY):
+        in_order = pa.Table.from_batches(some).rename_columns(["renter_id", "at"]).sort_by("at")
+        by_renter = in_order.group_by("renter_id", use_threads=False)
+        found = by_renter.aggregate([("at", "count"), ("at", "max"), ("at", "list")])
+        summary = [found["renter_id"], found["at_count"], found["at_max"], pc.list_slice(found["at_list"], 0, needed)]
+        yield from pa.table(summary, _SEARCH_SUMMARY.names).to_batches()
 
 
 def follow_suppressions(
@@ -110,8 +108,7 @@ class ScoreTriggeredSend:
 
     def recipients(self, scores: DataFrame) -> DataFrame:
         """The rows of the stored audience whose renter has a qualifying score among ``scores``."""
-        triggered = self._qualifying(scores).select("renter_id").distinct()
-        return salted_lookup(self.snapshots.recipients(self.run_date), triggered, "renter_id", how="left_semi")
+        return self.snapshots.recipients(self.run_date, among=self._triggered(scores))
 
     def follow(
         self, scores: DataFrame, checkpoint: Folder, options: StreamOptions = UNTIL_CAUGHT_UP
@@ -122,6 +119,9 @@ class ScoreTriggeredSend:
     def _qualifying(self, scores: DataFrame) -> DataFrame:
         return scores_for_day(scores, self.run_date).where(nan_as_null(PROBABILITY) >= self.threshold)
 
+    def _triggered(self, scores: DataFrame) -> DataFrame:
+        return self._qualifying(scores).select("renter_id").distinct()
+
     def _send(self, scores: DataFrame, increment: int) -> None:
-        recipients = self.recipients(scores)
-        send_campaign(recipients, self.campaign_id, self.run_date, self.provider, self.log, self.settings)
+        recipients, among = self.recipients(scores), self._triggered(scores)
+        send_campaign(recipients, self.campaign_id, self.run_date, self.provider, self.log, self.settings, among=among)

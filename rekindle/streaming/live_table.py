@@ -1,7 +1,9 @@
 """A stored result that a stream keeps current by writing only the rows that changed."""
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,9 @@ from pyspark.sql.types import StructType
 
 from rekindle.sources.folders import Folder
 from rekindle.sources.inputs import local_rows
-from rekindle.sources.tables import Versions
 from rekindle.streaming.runner import UNTIL_CAUGHT_UP, StreamOptions, start_stream
 
-_INCREMENT = "_increment"
+_INCREMENT, _MANIFEST = "_increment", "_loads-"
 
 
 @dataclass(frozen=True)
@@ -38,33 +39,33 @@ class LiveTable:
 
     def publish(self, changes: DataFrame, increment: int) -> None:
         """Make an increment's changed rows visible, all at once. Repeating an increment changes nothing."""
-        versions = Versions(self.folder)
-        published = versions.current()
-        if str(increment) in published:
+        manifest, published = f"{_MANIFEST}{increment:012d}.json", self.loads()
+        if (self.folder / manifest).exists():
             # The stream's own state advances only if the increment is evaluated in full.
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.select(*self.schema.names, F.lit(increment).cast("long").alias(_INCREMENT))
-        compact = len(published) >= self.compact_after
-        if compact:
-            rows = self._latest(rows.unionByName(self._changes(published.values())))
-        load = versions.new_load()
+        if len(published) >= self.compact_after:
+            rows, published = self._latest(rows.unionByName(self._changes(published))), []
+        load = f"changes-{uuid4().hex}"
         rows.write.parquet((self.folder / load).path)
-        versions.publish({str(increment): load}, keep_others=not compact)
+        self.folder.write_text(manifest, json.dumps([*published, load]))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only those that it names."""
-        published = Versions(self.folder).current()
+    def loads(self) -> list[str]:
+        """The folders of changes that make up the table now."""
+        manifests = self.folder.names(_MANIFEST)
+        return json.loads(self.folder.read_text(manifests[-1])) if manifests else []
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        published = self.loads()
         if not published:
             return local_rows(self.folder.spark, [], self.schema)
-        changes = self._changes(published.values())
-        if keys is not None:
-            changes = changes.join(keys, list(self.key), "left_semi")
-        return self._latest(changes).select(*self.schema.names)
+        return self._latest(self._changes(published)).select(*self.schema.names)
 
-    def _changes(self, loads: Iterable[Folder]) -> DataFrame:
+    def _changes(self, loads: Iterable[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType([*self.schema]).add(_INCREMENT, "long"))
-        return reader.parquet(*(load.path for load in loads))
+        return reader.parquet(*((self.folder / load).path for load in loads))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self.key))

@@ -43,17 +43,31 @@ def test_the_help_lists_the_jobs(capsys):
 
 
 def test_exit_codes_tell_a_scheduler_whether_to_retry(run):
-    assert run("--campaign", "spring", day="2025-04-30") == (TRY_AGAIN, [("model_missing", 0)])
+    assert run("--campaign", "spring", day="2999-01-01") == (TRY_AGAIN, [("waiting", 0)])
+    assert run("--campaign", "spring", day="2025-04-30") == (NEEDS_ATTENTION, [("model_missing", 0)])
     assert run("--campaign", "spring", "--threshold", "1") == (NEEDS_ATTENTION, [("empty", 0)])
     assert run("--campaign", "spring", "--provider", "builtins:len") == (TRY_AGAIN, [("completed", 0)])
     assert run("--campaign", "spring") == (DONE, [("completed", 2)])
+    assert run("--campaign", "spring", "--once") == (DONE, [("already_done", 0)])
 
 
-def test_a_registry_file_and_a_file_based_sent_log_are_honoured(run, tmp_path):
-    registry = {"segments": [segment("spring", model_table="ml.renter_send_scores")]}
+def test_what_failed_in_a_run_can_be_replayed_and_the_log_compacted(spark, run, data_dir, tmp_path, capsys):
+    run("--campaign", "spring", "--provider", "builtins:len", "--recount-days", "7")
+    state = ["--state", str(tmp_path / "state")]
+    provider = ["--provider", "rekindle.delivery.stand_ins:accepting"]
+    assert main(["replay", "--data", data_dir, *state, "--run-date", "2025-04-29", *provider]) == DONE
+    assert json.loads(capsys.readouterr().out) == {"sent": 2}
+    assert main(["compact", *state]) == DONE
+    for name in ("sent_log", "search_counts"):
+        assert values(spark.read.parquet(str(tmp_path / "state" / name))) == ["a", "b"]
+
+
+def test_a_registry_file_its_score_sources_and_a_file_based_sent_log_are_honoured(run, data_dir, tmp_path):
+    registry = {"segments": [segment("spring", model_table="growth.scores")]}
     (tmp_path / "segments.yaml").write_text(json.dumps(registry))
     (tmp_path / "sent.json").write_text('{"spring": ["a"]}')
     options = ["--segments-file", str(tmp_path / "segments.yaml"), "--sent-log-files", str(tmp_path / "sent.json")]
+    options += ["--score-sources", f"growth.scores={data_dir}/renter_send_scores.parquet"]
     assert run(*options, "--best-first", "--at-most-once") == (DONE, [("completed", 1)])
 
 

@@ -7,18 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from rekindle.delivery import stand_ins
-from rekindle.delivery.daily import CampaignState, DailyRun
+from rekindle.delivery.daily import CampaignState, DailyRun, Schedule
 from rekindle.delivery.daily_segments import run_segments
 from rekindle.delivery.events import read_events
 from rekindle.delivery.sender import ProviderOutage
 from rekindle.operators.gates import SizeGuard
-from rekindle.plans import audiences_sql, daily_runs, segments_sql
+from rekindle.plans import audiences_sql, daily_runs, provider_health, segments_sql
 from tests.support import (
     DAY,
     HOUR,
     MIDNIGHT,
+    MINUTE,
     RUN_DATE,
     TICK,
+    events,
     profile,
     records,
     renter_data,
@@ -29,6 +31,7 @@ from tests.support import (
     segment,
     table,
     values,
+    write_tables,
 )
 
 SCORES = [score("a", 0.9), score("b", 0.6), score("c", 0.3), score("d", 0.1)]
@@ -121,7 +124,13 @@ def test_segments_follow_their_policies_and_share_their_campaigns_log_and_report
         "wait": ("model_missing", 0, 0),
     }
     stored = rows(daily.state.reports.read(), "campaign_id", "audience_size", "total_sent")
-    assert stored == [("fallback_unscored", 4, 4), ("shared", 4, 3), ("skip", 0, 0)]
+    assert stored == [("fallback_unscored", 4, 4), ("shared", 4, 3)]
+    assert rows(daily.state.segment_reports.read(), "segment_id", "report_status", "audience_size", "total_sent") == [
+        ("1-narrow", "completed", 1, 1),
+        ("2-broad", "completed", 3, 2),
+        ("fallback_unscored", "completed", 4, 4),
+        ("skip", "skipped (model unavailable)", None, None),
+    ]
     alerts = rows(daily.state.alerts.read().where("kind != 'summary'"), "kind", "campaign_id")
     assert alerts == [("failure", "wait"), ("invalid_segment", "invalid"), ("skip", "skip")]
     assert values(daily.state.snapshots("2-broad").read(RUN_DATE)) == list("abc")
@@ -143,13 +152,77 @@ def test_a_broken_score_table_fails_only_its_own_segment(spark, daily, data, tmp
         scores.withColumn(column, F.lit("garbled")).write.parquet(str(tmp_path / column))
         return spark.read.schema(scores.schema).parquet(str(tmp_path / column))
 
+    fallback = {"on_model_missing": "fallback_unscored"}
     score_tables = {"ml.good": scores, "ml.times": mistyped("scored_at"), "ml.values": mistyped(scores.columns[1])}
-    registry = table("segment_registry", [segment(name, model_table=name) for name in score_tables])
+    registry = table("segment_registry", [segment(name, model_table=name, **fallback) for name in score_tables])
     statuses = {r.segment_id: r.status for r in run_segments(daily, registry, RUN_DATE, data, score_tables)}
-    assert statuses == {"ml.good": "completed", "ml.times": "model_missing", "ml.values": "error"}
+    assert statuses == {"ml.good": "completed", "ml.times": "error", "ml.values": "error"}
+    assert set(values(daily.state.attempts.read(), "campaign_id")) == {"ml.good"}
     assert values(daily.state.alerts.read(), "kind") == ["failure", "failure", "summary"]
 
 
+def test_a_campaigns_report_waits_for_its_late_segment_and_agrees_with_the_log(daily, data):
+    late = segment("2-late", campaign_id="shared", model_table="ml.late", threshold=0.0)
+    registry = table("segment_registry", [segment("1-early", campaign_id="shared", threshold=0.8), late])
+    scores, now = table("renter_send_scores", SCORES), MIDNIGHT + 6 * HOUR
+    first = run_segments(daily, registry, RUN_DATE, data, {"ml.scores": scores}, now)
+    assert [result.status for result in first] == ["completed", "waiting"] and daily.state.reports.read().isEmpty()
+    second = run_segments(daily, registry, RUN_DATE, data, {"ml.scores": scores, "ml.late": scores}, now + MINUTE)
+    assert [result.status for result in second] == ["already_done", "completed"]
+    assert rows(daily.state.reports.read(), "audience_size", "total_sent") == [(5, 4)]
+    assert values(daily.state.sent_log.reached("shared")) == list("abcd")
+
+
+def test_a_score_table_is_read_once_however_many_segments_use_it(spark, daily, data):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(chunks):
+        for chunk in chunks:
+            rows_read.add(len(chunk))
+            yield chunk
+
+    scores = table("renter_send_scores", SCORES)
+    counted = scores.mapInArrow(counting, scores.schema)
+    registry = table("segment_registry", [segment(f"s{n}", threshold=0.9 + n / 1000) for n in range(40)])
+    results = run_segments(daily, registry, RUN_DATE, data, {"ml.scores": counted, "ml.unused": counted})
+    assert sorted(result.status for result in results) == ["completed"] + ["empty"] * 39
+    assert rows_read.value == len(SCORES)
+
+
+def test_a_polled_campaign_waits_quietly_fails_at_its_deadline_and_gives_notice_when_late(daily, data):
+    daily, scores = replace(daily, schedule=Schedule(once=True)), table("renter_send_scores", [score("a", 0.9, at(9))])
+    for now, status, alerts, runs in [
+        (at(7) - TICK, "waiting", [], []),
+        (at(7), "model_missing", ["failure"], ["failed"]),
+        (at(7.5), "model_missing", ["failure"], ["failed", "failed"]),
+        (at(9), "completed", ["failure", "sla_miss", "summary"], ["failed", "failed", "success"]),
+        (at(10), "already_done", ["failure", "sla_miss", "summary"], ["failed", "failed", "success"]),
+    ]:
+        assert daily.run("spring", RUN_DATE, data, scores, now=now).status == status
+        assert values(daily.state.alerts.read(), "kind") == alerts
+        assert values(daily.state.history.read(), "run_state") == runs
+
+
+def at(hour: float):
+    return MIDNIGHT + hour * HOUR
+
+
+def test_runs_store_their_calls_and_history_where_the_monitors_read_them(spark, daily, data):
+    flaky = replace(daily, provider=stand_ins.flaky, settings=replace(daily.settings, batch_size=1))
+    for threshold in (0.0, 0.0, 1.0):
+        flaky.run("spring", RUN_DATE, data, table("renter_send_scores", SCORES), threshold)
+    attempts = daily.state.attempts.read()
+    assert len(set(values(attempts, "request_id"))) == attempts.count() == 6 + 4
+    failures = rows(attempts.where("renter_ids IS NOT NULL"), "renter_ids", "status_code", "error_type")
+    assert failures == [(["b"], 500, None), (["d"], None, "ConnectionError"), (["d"], 500, None)]
+    outcomes = provider_health.batch_outcomes(spark, daily.state.folder.path)
+    assert values(outcomes, "outcome") == ["delivered"] * 3 + ["exception", "failed", "failed"]
+    runs = records(daily.state.history.read().orderBy("started_at"))
+    assert [run["send_totals"] and run["send_totals"]["total_sent"] for run in runs] == [2, 1, None]
+    assert [task["task_name"] for task in runs[0]["tasks"]] == ["freshness", "audience", "validate", "send", "report"]
+    assert [task["task_state"] for task in runs[2]["tasks"]] == ["success", "success", "failed"]
+
+
 def by_hand(audience: list[str], log: set[str], recent_sizes: list[int]) -> dict:
     """One day against the flaky provider, worked out on plain lists. Adds to ``log``."""
     status = "empty" if not audience else "completed"
@@ -213,3 +286,43 @@ def test_all_segments_match_a_calculation_by_hand(spark):
         day = by_hand(column(f"SELECT renter_id {members}"), *stored_history(decided["campaign_id"]))
         status = {"fail": "model_missing", "skip": "skipped"}.get(decided["action"], day["status"])
         assert result == decided | day | {"status": status}
+
+
+def test_the_monitors_find_exactly_the_renters_whose_send_failed(spark):
+    audience = column(audiences_sql.SCORED_AUDIENCE)
+    log, sizes = stored_history("winback_sms")
+    by_hand(audience, log, sizes)
+    run, *batches = records(daily_runs.monitored_daily_run(spark, sample_dir("sf0.01")).orderBy("batch_index"))
+    assert [renter for batch in batches for renter in batch["replay_ids"]] == sorted(set(audience) - log) != []
+    answers = [(200, "delivered", 3), (500, "failed", 1), (200, "delivered", 1), (None, "exception", 1)]
+    answers += [(429, "rate_limited", 6), (202, "delivered", 1)]
+    found = [(batch["batch_index"], (batch["final_status"], batch["outcome"], batch["calls"])) for batch in batches]
+    assert found == [(index, answers[index % 6]) for index in range(len(batches))]
+    calls = sum(batch["calls"] for batch in batches)
+    described = dict(outcome="success", calls=calls, last_task="report", finished_runs=1)
+    assert {name: value for name, value in run.items() if value is not None} == described
+
+
+def test_three_polled_mornings_with_no_scores_late_ones_and_early_ones(spark):
+    polls = rows(daily_runs.polled_daily_run(spark, sample_dir("sf0.001")), "invoked_at", "status", "notices")
+    overdue = [("waiting", []), ("waiting", []), ("model_missing", ["failure"])]
+    assert [poll[1:] for poll in polls] == [
+        *(*overdue, ("model_missing", ["sla_miss"])),
+        *(*overdue, ("completed", ["sla_miss", "summary"])),
+        *(("completed", ["summary"]), *[("already_done", [])] * 3),
+    ]
+
+
+def test_a_skipped_day_does_not_lower_the_baseline(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        segment_registry=[segment("spring", model_table="ml.renter_send_scores", on_model_missing="skip")],
+        renter_profiles=map(profile, "abcd"),
+        renter_activity=[event for renter_id in "abcd" for event in events(renter_id)],
+        renter_send_scores=[score(one, 0.9, at(hour)) for hour, some in ((-48, "ab"), (0, "abcd")) for one in some],
+    )
+    assert rows(daily_runs.segment_run_reports(spark, data_dir).drop("segment_id", "campaign_id")) == [
+        (RUN_DATE - 2 * DAY, "completed", 2, 2, 0, 0, None, 2),
+        (RUN_DATE - DAY, "skipped (model unavailable)", None, None, None, None, 2.0, None),
+        (RUN_DATE, "completed", 4, 2, 0, 2, 2.0, 2),
+    ]

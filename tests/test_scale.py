@@ -9,26 +9,25 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from rekindle.delivery.batching import triage
 from rekindle.functions.time import midnight
+from rekindle.models import unsubscribe
 from rekindle.operators.audience import AUDIENCE_COLUMNS, order_by_id, select_audience
 from rekindle.operators.components import connected_components
 from rekindle.operators.identity import contact_links
 from rekindle.operators.joins import lookup, salted_lookup, stack
 from rekindle.operators.ordering import SLICE, number_stretches, running_max, running_sum, sorted_slices
+from rekindle.operators.sent_log import SentLog
+from rekindle.operators.snapshots import AudienceSnapshots
 from rekindle.plans.audiences import reactivation_audience, scored_audience
 from rekindle.sources.inputs import local_rows, read_table
 from rekindle.sources.schemas import DATE_PARTITIONS, LONG, STRING, columns
-from tests.support import RUN_DATE, profile, renter_data, rows, sample_dir, session_settings, table, values
-
-
-def plan_of(frame, capsys) -> str:
-    frame.explain("formatted")
-    return capsys.readouterr().out
+from tests.support import RUN_DATE, plan_of, profile, renter_data, rows, sample_dir, session_settings, table, values
 
 
 @pytest.mark.parametrize("job", [reactivation_audience, scored_audience])
-def test_audience_filters_and_columns_reach_the_scans_and_nothing_leaves_the_jvm(spark, job, capsys):
-    plan = plan_of(job(spark, sample_dir("sf0.001")), capsys)
+def test_audience_filters_and_columns_reach_the_scans_and_nothing_leaves_the_jvm(spark, job):
+    plan = plan_of(job(spark, sample_dir("sf0.001")))
     pushed, read = (" ".join(re.findall(f"{field}: .*", plan)) for field in ("PushedFilters", "ReadSchema"))
     assert "EqualTo(event_type,search)" in pushed and "GreaterThanOrEqual(event_timestamp,2025-01-29T00:00)" in pushed
     assert "EqualTo(subscription_status,churned)" in pushed and "LessThan(last_login,2025-03-30T00:00)" in pushed
@@ -37,13 +36,13 @@ def test_audience_filters_and_columns_reach_the_scans_and_nothing_leaves_the_jvm
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
 
 
-def test_date_partitions_are_pruned_and_change_no_result(spark, odd_dir, tmp_path, capsys):
+def test_date_partitions_are_pruned_and_change_no_result(spark, odd_dir, tmp_path):
     for name in ("renter_profiles", "suppression_list", "renter_activity", "renter_send_scores"):
         stored = read_table(spark, odd_dir, name)
         dates = {day: F.to_date(time) for time, day in DATE_PARTITIONS.items() if time in stored.columns}
         stored.withColumns(dates).write.partitionBy(*dates).parquet(str(tmp_path / f"{name}.parquet"))
     partitioned = scored_audience(spark, str(tmp_path))
-    pruning = " ".join(re.findall("PartitionFilters: .*", plan_of(partitioned, capsys)))
+    pruning = " ".join(re.findall("PartitionFilters: .*", plan_of(partitioned)))
     assert re.search(r"event_date#\d+ >= 2025-01-29", pruning) and re.search(r"score_date#\d+ >= 2025-04-29", pruning)
     assert rows(partitioned) == rows(scored_audience(spark, odd_dir))
 
@@ -65,10 +64,12 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, how):
     assert sum(sizes) > 59_000 and max(sizes) < 6_000
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_exact_copies_and_null_keys_are_spread_without_changing_the_join(spark, how, as_if_large):
+@pytest.mark.parametrize(
+    ("how", "partitions"), [("inner", 8), ("left", 8), ("left_semi", 8), ("left_anti", 8), ("left", 1)]
+)
+def test_exact_copies_and_null_keys_are_spread_without_changing_the_join(spark, how, partitions, as_if_large):
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 1000 + 1 END AS key"
-    copies = spark.range(900_000, numPartitions=spark.sparkContext.defaultParallelism).selectExpr(key)
+    copies = spark.range(900_000, numPartitions=partitions).selectExpr(key)
     facts = spark.range(0, 1_000, 2).groupBy(F.col("id").alias("key")).agg(F.sum("id").alias("fact"))
     with session_settings({"spark.sql.shuffle.partitions": "64"}):
         joined, plain = salted_lookup(copies, facts, "key", how=how), copies.join(facts, "key", how)
@@ -76,6 +77,25 @@ def test_exact_copies_and_null_keys_are_spread_without_changing_the_join(spark,
         assert rows(joined.groupBy(joined.columns).count()) == rows(plain.groupBy(plain.columns).count())
 
 
+def test_the_unsubscribe_model_scans_only_the_activity_that_its_sends_look_back_on(spark, odd_dir):
+    sends = table("sent_log", [dict(campaign_id="spring", renter_id="a", run_date=RUN_DATE)])
+    activity = read_table(spark, odd_dir, "renter_activity")
+    plan = plan_of(unsubscribe.examples(sends, table("suppression_list"), activity))
+    assert "GreaterThanOrEqual(event_timestamp,2025-01-29T00:00), LessThan(event_timestamp,2025-04-29T00:00)" in plan
+
+
+def test_a_few_arriving_renters_narrow_the_snapshot_and_the_log_before_any_shuffle(folder):
+    data = renter_data([profile(f"r{number}") for number in range(20)])
+    snapshots, log = AudienceSnapshots(folder / "audiences"), SentLog(folder / "log")
+    snapshots.stage(RUN_DATE, select_audience(data, RUN_DATE))
+    log.extend(data.profiles.withColumn("campaign_id", F.lit("spring")))
+    arriving = table("suppression_list", [dict(renter_id="r1"), dict(renter_id="stranger")]).select("renter_id")
+    members, triaged = snapshots.members_among(RUN_DATE, arriving), triage(arriving, log.reached("spring", arriving))
+    for frame in (members, triaged):
+        assert "Exchange" not in re.search("BroadcastHashJoin LeftSemi.*?Scan parquet", plan_of(frame), re.DOTALL)[0]
+    assert values(members) == ["r1"] and values(triaged, "skip_reason") == [None, "already_sent"]
+
+
 def test_an_audience_keeps_every_copy_of_a_flooded_profile(spark, as_if_large):
     data = renter_data([profile("a"), profile("b")])
     fields = [F.lit(value).alias(name) for name, value in profile("a").items() if name != "last_login"]

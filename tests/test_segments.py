@@ -1,19 +1,26 @@
 """The segment registry: reading it, validating it, and deciding on late scores."""
 
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
-from rekindle.operators.audience import select_audience
+from rekindle.operators.alerts import alert_table
 from rekindle.operators.scores import PROBABILITY
-from rekindle.operators.segments import check_registry, decide_actions, list_segments, overlap, segment_audiences
-from rekindle.sources.inputs import read_score_tables
+from rekindle.operators.segments import check_registry, check_sources, decide_actions, overlap, segment_audiences
+from rekindle.plans.segments import missing_model_policy, multi_segment_audience, segment_overlap
 from rekindle.sources.registry import parse_registry
 from rekindle.sources.schemas import SchemaMismatch
+from rekindle.sources.score_tables import UnreadableScores
 from tests.support import (
+    DAY,
     HOUR,
     MIDNIGHT,
     MINUTE,
     RUN_DATE,
     TICK,
+    events,
+    plan_of,
     profile,
     records,
     renter_data,
@@ -21,6 +28,7 @@ from tests.support import (
     score,
     segment,
     table,
+    values,
     write_tables,
 )
 
@@ -76,23 +84,81 @@ def test_scores_are_fresh_up_to_the_last_instant_of_a_fractional_sla():
 
 def test_without_any_score_table_every_policy_applies():
     checked = check_registry(table("segment_registry", [segment("a"), segment("b", on_model_missing="skip")]))
-    segments = list_segments(decide_actions(checked, {}, RUN_DATE))
-    assert [one.action for one in segments] == ["fail", "skip"]
-    assert segment_audiences(select_audience(renter_data([profile("a")]), RUN_DATE), segments, {}, RUN_DATE).isEmpty()
+    decided = decide_actions(checked, {}, RUN_DATE)
+    assert values(decided, "action") == ["fail", "skip"]
+    assert segment_audiences(renter_data([profile("a")]), decided, {}, RUN_DATE).isEmpty()
 
 
 def test_the_pin_applies_before_the_latest_score_is_chosen_and_disjoint_segments_are_paired():
     scores = [score("a", 0.9, MIDNIGHT, "v1"), score("a", 0.1, MIDNIGHT + HOUR, "v2"), score("b", 0.8, version="v2")]
-    segments = list_segments(decide([segment("pinned", model_version_pin="v1"), segment("free")], scores))
-    eligible = select_audience(renter_data([profile("a"), profile("b")]), RUN_DATE)
-    audiences = segment_audiences(eligible, segments, {"ml.scores": table("renter_send_scores", scores)}, RUN_DATE)
+    decided = decide([segment("pinned", model_version_pin="v1"), segment("free")], scores)
+    data = renter_data([profile("a"), profile("b")])
+    audiences = segment_audiences(data, decided, {"ml.scores": table("renter_send_scores", scores)}, RUN_DATE)
     assert rows(audiences, "segment_id", "renter_id", PROBABILITY) == [("free", "b", 0.8), ("pinned", "a", 0.9)]
     assert rows(overlap(audiences)) == [("free", "pinned", 1, 1, 0, 0.0)]
 
 
-def test_new_score_tables_are_found_and_unreadable_ones_left_out(spark, tmp_path):
-    data_dir = write_tables(tmp_path)
+def test_a_registry_of_any_length_takes_the_same_plan(spark, tmp_path):
+    probabilities = {"a": 1.0, "b": 0.5, "c": 0.25}
+    thresholds = {f"s{number:04d}": number / 1100 for number in range(1100)}
+    registry = [segment(name, model_table="ml.renter_send_scores", threshold=at) for name, at in thresholds.items()]
+    data_dir = write_tables(
+        tmp_path,
+        segment_registry=registry,
+        renter_profiles=map(profile, probabilities),
+        renter_activity=[event for renter_id in probabilities for event in events(renter_id)],
+        renter_send_scores=[score(*scored) for scored in probabilities.items()],
+    )
+    members = {name: [one for one, value in probabilities.items() if value >= at] for name, at in thresholds.items()}
+    audiences = multi_segment_audience(spark, data_dir)
+    assert rows(audiences, "segment_id", "renter_id") == [(name, one) for name in members for one in members[name]]
+    assert plan_of(audiences).count("renter_send_scores.parquet") == 1 and "s1099" not in plan_of(audiences)
+    pairs = overlap(audiences)
+    assert "SinglePartition" not in plan_of(pairs)
+    sizes = {name: len(own) for name, own in members.items()}
+    assert rows(pairs) == [(a, b, sizes[a], sizes[b], sizes[b], sizes[b] / sizes[a]) for a, b in combinations(sizes, 2)]
+
+
+def test_other_score_tables_count_only_when_the_caller_names_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, segment_registry=[segment("upsell", model_table="ml.upsell_scores")])
     table("renter_send_scores", [score("a", 0.5)]).write.parquet(f"{data_dir}/upsell_scores.parquet")
+    assert values(missing_model_policy(spark, data_dir), "action") == ["fail"]
+    sources = {"ml.upsell_scores": f"{data_dir}/upsell_scores.parquet"}
+    assert values(missing_model_policy(spark, data_dir, score_sources=sources), "action") == ["send_scored"]
+
+
+@pytest.mark.parametrize("job", [missing_model_policy, multi_segment_audience, segment_overlap])
+def test_a_job_raises_if_a_segment_needs_an_unreadable_table(spark, tmp_path, job):
+    needy = segment("spring", model_table="ml.renter_intent_scores", on_model_missing="fallback_unscored")
+    data_dir = write_tables(tmp_path, segment_registry=[needy])
     # Made up for the test: a file that is not Parquet at all.
     (tmp_path / "renter_intent_scores.parquet").write_text("garbled")
-    assert sorted(read_score_tables(spark, data_dir)) == ["ml.renter_send_scores", "ml.upsell_scores"]
+    with pytest.raises(UnreadableScores, match="ml.renter_intent_scores"):
+        job(spark, data_dir)
+
+
+def test_sources_are_told_apart_as_readable_absent_or_unreadable(spark, folder):
+    content = [score("a", 0.5), score(None, None, MIDNIGHT), score("a", 0.5, MIDNIGHT + DAY)]
+    scores = table("renter_send_scores", content)
+    scores.createOrReplaceTempView("made_up_scores")
+    scores.limit(0).write.parquet((folder / "empty").path)
+    scores.withColumn(PROBABILITY, F.col(PROBABILITY).cast("float")).write.parquet((folder / "mistyped").path)
+    sources = {f"x.{name}": (folder / name).path for name in ("empty", "mistyped", "gone")}
+    sources |= {"x.view": "catalog:made_up_scores", "x.dropped": "catalog:no_such_scores"}
+    registry = [
+        segment("b", model_table="x.mistyped", on_model_missing="fallback_unscored"),
+        segment("a", model_table="x.mistyped"),
+        segment("unscored", model_table="x.mistyped", sql_template="unscored.sql"),
+        segment("invalid", model_table="x.mistyped", threshold=2.0),
+        segment("unmapped", model_table="x.unmapped"),
+    ]
+    alerts = alert_table(folder / "alerts")
+    assert rows(check_sources(check_registry(table("segment_registry", registry)), sources, RUN_DATE, alerts)) == [
+        ("x.dropped", "absent", 0, None, []),
+        ("x.empty", "readable", 0, None, []),
+        ("x.gone", "absent", 0, None, []),
+        ("x.mistyped", "unreadable", None, None, ["a", "b"]),
+        ("x.unmapped", "absent", 0, None, []),
+        ("x.view", "readable", 2, MIDNIGHT + 4 * HOUR, []),
+    ]
+    assert rows(alerts.read(), "kind", "campaign_id") == [("blocked_segment", "a"), ("blocked_segment", "b")]

@@ -19,13 +19,29 @@ from rekindle.delivery.events import read_events, write_events
 from rekindle.delivery.journal import settle_last_send
 from rekindle.delivery.lane import OWNER, SUPERSEDED
 from rekindle.delivery.provider import ClientProvider, Reply
+from rekindle.delivery.replay import replay_failures
 from rekindle.delivery.sender import ProviderOutage, send_campaign, send_until_done
 from rekindle.delivery.settings import RateLimit, RetryPolicy, SendSettings
 from rekindle.operators.sent_log import SentLog
 from rekindle.plans import sends
+from rekindle.plans.provider_health_sql import FAILED_BATCH_REPLAY
 from rekindle.plans.sends_sql import CAMPAIGN_SEND
 from rekindle.sources.folders import Folder
-from tests.support import RUN_DATE, profile, records, rows, run_sql, sample_dir, score, table, values
+from tests.support import (
+    DAY,
+    MIDNIGHT,
+    RUN_DATE,
+    assert_same_rows,
+    call,
+    profile,
+    records,
+    rows,
+    run_sql,
+    sample_dir,
+    score,
+    table,
+    values,
+)
 
 
 class Bench:
@@ -159,7 +175,7 @@ def test_a_lost_worker_is_replaced_without_repeating_a_finished_batch(bench, at_
 
 
 def test_a_task_stops_calling_once_another_owns_its_lane(bench):
-    root = Path(bench.log.folder.path)
+    root = Path(bench.log.journals.path)
 
     def replaced_during_the_second_batch(request):
         if request.batch_index == 1:
@@ -182,11 +198,11 @@ def test_a_send_that_died_is_resumed_from_its_receipts(bench, folder):
 
 
 def test_a_send_stops_once_a_newer_one_has_taken_over(bench):
-    root = Path(bench.log.folder.path)
+    root = Path(bench.log.journals.path)
 
     def overtaken_during_the_second_batch(request):
         if request.batch_index == 1:
-            (next(root.glob("_sends/*/*")) / SUPERSEDED).touch()
+            (next(root.glob("*/*")) / SUPERSEDED).touch()
         return Reply(200)
 
     with pytest.raises(Exception, match="has taken over"):
@@ -259,6 +275,67 @@ def test_a_client_gets_the_campaign_and_every_column_and_may_answer_without_json
     assert totals(bench.send(recipients, ClientProvider(connect))) == (1, 0, 0)
 
 
+@pytest.mark.parametrize(("status", "calls", "logged"), [(200, 1, ids(3)), (429, 12, [])])
+def test_the_status_alone_decides_even_if_the_body_cannot_be_read(bench, status, calls, logged):
+    class Response:
+        status_code = status
+
+        def json(self):
+            raise ConnectionError("made-up loss of the body")
+
+        text = property(json)
+
+    provider = ClientProvider(lambda: SimpleNamespace(send_batch=lambda campaign_id, recipients: Response()))
+    bench.send(3, provider)
+    bench.send(3, provider)
+    assert (len(bench.calls), bench.logged) == (calls, logged)
+
+
+def test_no_receipt_lies_under_the_log(bench):
+    bench.send(3)
+    assert {path.suffix for path in Path(bench.log.folder.path).rglob("*") if path.is_file()} == {".parquet", ".crc"}
+
+
+def replay(bench, provider, failures: dict, profiles: list[dict], **settings):
+    attempts = [call(n, 500, campaign_id=name, renter_ids=list(own)) for n, (name, own) in enumerate(failures.items())]
+    tables = table("send_attempts", attempts), table("renter_profiles", profiles)
+    suppressions, chosen = table("suppression_list", [dict(renter_id="s")]), replace(stand_ins.REHEARSAL, **settings)
+    return replay_failures(*tables, suppressions, RUN_DATE, bench.noting(provider), bench.log, chosen)
+
+
+def test_a_replay_batches_each_campaign_by_itself_and_respects_consent(bench, as_if_large):
+    bench.log.extend(table("sent_log", [dict(campaign_id="spring", renter_id="b")]))
+    profiles = [*map(profile, "abcds"), profile("a", phone=""), profile("e", dnd_until=MIDNIGHT + DAY)]
+    outcomes = replay(bench, stand_ins.flaky, {"spring": "abcdefs", "Spring": "b"}, profiles, batch_size=2)
+    assert rows(outcomes) == [
+        ("Spring", "b", "sent", 0),
+        ("spring", "a", "sent", 0),
+        ("spring", "c", "sent", 0),
+        ("spring", "d", "failed", 1),
+        ("spring", "e", "not_contactable", None),
+        ("spring", "f", "not_contactable", None),
+    ]
+    assert (bench.logged, values(bench.log.reached("Spring"))) == (list("abc"), ["b"])
+
+
+def test_sends_and_replays_take_in_each_others_receipts_after_a_crash(bench, folder):
+    profiles, crashing = list(map(profile, ids(3))), stand_ins.crashing_from(1, folder)
+    with pytest.raises(Exception, match="worker process is ending"):
+        bench.send(3, crashing, batch_size=1, lanes=1)
+    with pytest.raises(Exception, match="worker process is ending"):
+        replay(bench, crashing, {"spring": ids(3)}, profiles, batch_size=1, lanes=1)
+    assert totals(bench.send(3)) == (1, 0, 2)
+    assert [made.ids for made in bench.calls if made.batch == 0] == [["r000"], ["r001"], ["r002"]]
+
+
+def test_the_replay_rehearsal_accepts_and_logs_exactly_those_sent(spark):
+    audit = sends.replay_failed_batches(spark, sample_dir("sf0.01"))
+    listed = run_sql(f"SELECT campaign_id, renter_id FROM ({FAILED_BATCH_REPLAY})", sample_dir("sf0.01"))
+    assert_same_rows(audit.select("campaign_id", "renter_id").toArrow(), listed)
+    kinds = set(rows(audit, "outcome", "times_accepted", "times_logged"))
+    assert ("sent", 1, 1) in kinds <= {("sent", 1, 1), ("failed", 0, 0), ("not_contactable", 0, 0)}
+
+
 def test_recipients_reach_the_provider_as_plain_python_values(spark, bench):
     content = "VALUES ('a', NULL, 7, array('x'), DATE '2025-04-29'), ('é', '', NULL, NULL, NULL)"
     recipients = spark.sql(content).toDF("renter_id", "note", "visits", "tags", "day")

@@ -1,6 +1,7 @@
 """The sent log and its exchange with JSON files. All documents here, corrupt ones too, are made up."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -18,8 +19,9 @@ from rekindle.operators.sent_log_files import (
     read_export,
     read_files,
 )
+from rekindle.sources.folders import Folder
 from tests.odd_tables import CAMPAIGNS, RENTERS
-from tests.support import DAY, RUN_DATE, records, rows, session_settings, table, values
+from tests.support import DAY, RUN_DATE, plan_of, records, rows, session_settings, table, values
 
 
 def entries(campaign_id, renter_ids, run_date=None):
@@ -57,6 +59,34 @@ def test_nothing_is_written_when_there_is_nothing_to_add(folder):
     assert stored_files(folder) == before
 
 
+def test_one_campaign_is_read_from_its_partition_alone_and_similar_ids_stay_apart(folder):
+    log, campaigns = SentLog(folder), ["spring", "Spring", "", " ", "a/b", "é"]
+    log.extend(table("sent_log", [dict(campaign_id=name, renter_id=str(n)) for n, name in enumerate(campaigns)]))
+    assert [values(log.reached(name)) for name in campaigns] == [[str(number)] for number in range(6)]
+    assert len(log.reached("spring").inputFiles()) == 1 < len(log.table.read().inputFiles())
+    assert re.search(r"PartitionFilters: .*campaign_bucket#\d+ = \d+", plan_of(log.reached("spring")))
+
+
+def test_a_log_in_an_older_layout_is_refused_rather_than_read_as_empty(folder):
+    entries("spring", "a").write.parquet((folder / "load=1").path)
+    with pytest.raises(ValueError, match="older layout"):
+        SentLog(folder).reached("spring")
+
+
+def test_compaction_merges_files_drops_repeats_and_survives_an_interruption(folder, monkeypatch):
+    log = SentLog(folder / "sent log é")
+    for load in (entries("spring", "ab", RUN_DATE), entries("spring", "ab", RUN_DATE), entries("spring", "c")):
+        log.table.append(load.coalesce(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "set_aside", lambda *_: 1 / 0)
+        log.compact()
+    assert set(values(log.reached("spring"))) == set("abc")
+    assert rows(log.compact()) == [("spring", 8, 3, 1, RUN_DATE, RUN_DATE, 4, 1)]
+    assert log.extend(entries("spring", "cd"), "spring")
+    assert rows(log.compact()) == [("spring", 4, 4, 2, RUN_DATE, RUN_DATE, 2, 1)]
+    assert values(folder.spark.read.parquet(log.folder.path)) == list("abcd")
+
+
 def test_only_exactly_one_standard_object_of_string_arrays_is_valid():
     verdicts = {
         "empty": [None, ""],
@@ -95,7 +125,7 @@ def test_an_error_code_is_taken_only_from_a_standard_object():
 
 def test_documents_are_sorted_and_survive_being_split_over_tasks(spark, folder, as_if_large):
     pairs = [dict(campaign_id=campaign, renter_id=renter) for campaign in CAMPAIGNS for renter in RENTERS]
-    exported = export_documents(table("sent_log", pairs * 2), folder, ids_per_fragment=7)
+    exported = export_documents(table("sent_log", pairs * 2), folder)
     assert {path.name: json.loads(path.read_bytes()) for path in stored_files(exported)} == {
         document_name(campaign): {campaign: sorted(RENTERS)} for campaign in CAMPAIGNS
     }

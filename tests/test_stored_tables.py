@@ -1,5 +1,6 @@
 """Reading inputs, and what reruns, failures and replays do to the stored tables."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,11 +16,26 @@ from rekindle.operators.reports import Billing
 from rekindle.operators.scores import PROBABILITY
 from rekindle.operators.snapshots import SNAPSHOT, AudienceSnapshots
 from rekindle.operators.stores import ActivityStore, LatestScoreStore, RollingSearchCounts
-from rekindle.sources.folders import folder_name, shared_root, workspace
+from rekindle.plans.audiences import reactivation_audience, stage_audience_snapshot
+from rekindle.plans.upkeep import activity_daily_store
+from rekindle.sources.folders import SUPERSEDED_FOLDER, folder_name, shared_root, workspace
 from rekindle.sources.inputs import read_parquet, read_renter_data, read_table
 from rekindle.sources.schemas import SUPPRESSIONS, SchemaMismatch
-from rekindle.sources.tables import Versions
-from tests.support import DAY, HOUR, MIDNIGHT, RUN_DATE, events, profile, renter_data, rows, score, table, values
+from tests.support import (
+    DAY,
+    HOUR,
+    MIDNIGHT,
+    RUN_DATE,
+    events,
+    plan_of,
+    profile,
+    renter_data,
+    rows,
+    sample_dir,
+    score,
+    table,
+    values,
+)
 
 
 def audience(renter_ids):
@@ -60,11 +76,29 @@ def test_a_snapshot_is_replaced_whole_even_by_an_empty_audience(spark, folder):
     second = snapshots.stage(RUN_DATE, audience(""))
     assert spark.read.parquet(second).columns == SNAPSHOT.names[1:]
     assert (values(snapshots.read(RUN_DATE)), values(snapshots.read(RUN_DATE - DAY))) == ([], ["x"])
-    assert [load.path for load in Versions(folder).superseded()] == [str(Path(first).parent)]
+    assert second == first and values(spark.read.parquet(folder.path)) == ["x"]
+    (kept_aside,) = Path(folder.path).glob(f"{SUPERSEDED_FOLDER}/*")
+    assert values(spark.read.parquet(str(kept_aside))) == ["a", "b"]
     with pytest.raises(LookupError):
         snapshots.read(RUN_DATE + DAY)
 
 
+def test_a_plain_read_of_restaged_snapshots_shows_nothing_of_the_earlier_write(spark, folder):
+    returned = stage_audience_snapshot(spark, sample_dir("sf0.001"), output=folder.path)
+    stored = spark.read.parquet(folder.path)
+    assert values(stored) == values(returned) and min(values(stored, PROBABILITY)) >= 0.3
+
+
+def test_the_activity_store_gives_the_same_audience_as_the_raw_log_from_fewer_days(spark, tmp_path):
+    raw = sample_dir("sf0.001")
+    for name in ("renter_profiles.parquet", "suppression_list.parquet"):
+        (tmp_path / name).symlink_to(f"{raw}/{name}")
+    activity_daily_store(spark, raw, output=str(tmp_path / "renter_activity.parquet"))
+    from_store = reactivation_audience(spark, str(tmp_path))
+    assert rows(from_store) == rows(reactivation_audience(spark, raw))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-01-29", plan_of(from_store))
+
+
 def test_a_backfill_also_replaces_the_days_on_which_it_finds_nobody(folder):
     snapshots = AudienceSnapshots(folder)
     for day in (RUN_DATE - 2 * DAY, RUN_DATE - DAY):

@@ -11,16 +11,29 @@ from rekindle.delivery import stand_ins
 from rekindle.delivery.stand_ins import ProviderRecord
 from rekindle.operators.audience import select_audience
 from rekindle.operators.gates import daily_score_volume
+from rekindle.operators.scores import PROBABILITY, latest_daily_scores
 from rekindle.operators.sent_log import PAIR, SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
 from rekindle.sources.schemas import TABLES
-from rekindle.sources.tables import Versions
 from rekindle.streaming.audience import ScoreTriggeredSend, SearchQualification, follow_suppressions
 from rekindle.streaming.live_table import LiveTable
-from rekindle.streaming.monitors import double_sends
+from rekindle.streaming.monitors import delivery_gaps, double_sends, sliding_error_rates
 from rekindle.streaming.runner import StreamOptions
 from rekindle.streaming.sources import read_arrivals
-from tests.support import DAY, MIDNIGHT, RUN_DATE, events, profile, renter_data, rows, score, table, values
+from tests.support import (
+    DAY,
+    MIDNIGHT,
+    MINUTE,
+    RUN_DATE,
+    call,
+    events,
+    profile,
+    renter_data,
+    rows,
+    score,
+    table,
+    values,
+)
 
 
 class Inbox:
@@ -80,7 +93,7 @@ def test_a_running_stream_publishes_each_increment_and_compacts_its_changes(spar
             inbox.add([score("a", 0.5)])
             query.processAllAvailable()
             assert rows(days.read(), "score_date", "score_rows") == [(RUN_DATE - DAY, 1), (RUN_DATE, landed)]
-            assert len(Versions(days.folder).current()) <= 2
+            assert len(days.loads()) <= 2
     finally:
         query.stop()
 
@@ -120,3 +133,59 @@ def test_renters_are_messaged_as_scores_land_once_each_even_if_the_checkpoint_is
     inbox.add([score(renter_id, 0.9) for renter_id in "abc"])
     sender.follow(inbox.stream, folder / "new-checkpoint").awaitTermination()
     assert rows(record.per_renter(), "renter_id", "times_offered") == [("a", 1), ("b", 1)]
+
+
+def test_an_increment_of_searches_touches_only_its_own_renters_in_the_state_store(folder):
+    inbox, qualification = Inbox(folder, "renter_activity"), SearchQualification(folder / "result", RUN_DATE)
+    inbox.add([event for number in range(50) for event in events(f"r{number}")])
+    qualification.follow(inbox.stream).awaitTermination()
+    inbox.add(events("r7", 500))
+    query = qualification.follow(inbox.stream)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert values(qualification.qualified(), "search_count") == [3] * 49 + [503]
+
+
+def test_the_latest_score_after_each_increment(folder):
+    inbox = Inbox(folder, "renter_send_scores")
+    updates = latest_daily_scores(inbox.stream)
+    latest = LiveTable(folder / "latest", updates.schema, ["score_date", "renter_id"])
+    yesterday = (RUN_DATE - DAY, 0.2)
+    for arriving, expected in [
+        ([score("a", 0.9), score(None, 0.5), score("a", 0.5, None)], [(RUN_DATE, 0.9)]),
+        ([score("a", 1.0, MIDNIGHT), score("a", 0.2, MIDNIGHT - MINUTE)], [yesterday, (RUN_DATE, 0.9)]),
+        ([score("a", float("nan"), version="v2")], [yesterday, (RUN_DATE, None)]),
+    ]:
+        inbox.add(arriving)
+        latest.follow(updates).awaitTermination()
+        assert rows(latest.read(), "score_date", PROBABILITY) == expected
+
+
+def test_the_sliding_error_rate_after_each_increment(folder):
+    inbox = Inbox(folder, "send_attempts")
+    updates = sliding_error_rates(inbox.stream)
+    rates = LiveTable(folder / "rates", updates.schema, ["campaign_id", "window_start"])
+    error = call(0, 503, attempted_at=MIDNIGHT + 5 * MINUTE)
+    late = [call(number, None, attempted_at=MIDNIGHT) for number in range(1, 20)]
+    for arriving, expected in [
+        ([error], [(0, 1, 1, 1.0, True), (5, 1, 1, 1.0, True)]),
+        ([error, *late], [(-5, 19, 0, 0.0, False), (0, 20, 1, 0.05, False), (5, 1, 1, 1.0, True)]),
+    ]:
+        inbox.add(arriving)
+        rates.follow(updates).awaitTermination()
+        assert rows(rates.read()) == [("spring", MIDNIGHT + start * MINUTE, *figures) for start, *figures in expected]
+
+
+def test_the_delivery_gap_after_each_increment(folder):
+    calls, receipts = Inbox(folder, "send_attempts"), Inbox(folder, "delivery_export")
+    updates = delivery_gaps(calls.stream, receipts.stream)
+    gaps = LiveTable(folder / "gaps", updates.schema, ["campaign_id", "run_date"])
+    for called, message_ids, expected in [
+        ([], [1], (0, 1, -1, True)),
+        ([call(1, 202, batch_size=2), call(2, 500)], [1], (2, 1, 1, True)),
+        ([call(1, 202, batch_size=2)], [2], (2, 2, 0, False)),
+    ]:
+        calls.add(called)
+        receipts.add([dict(message_id=number, campaign_id="spring", run_date=RUN_DATE) for number in message_ids])
+        gaps.follow(updates).awaitTermination()
+        assert rows(gaps.read()) == [("spring", RUN_DATE, *expected)]
