@@ -63,7 +63,7 @@ def _grow(bins: np.ndarray, edges: np.ndarray, residuals: np.ndarray, curvatures
     node, features, thresholds = np.zeros(len(residuals), np.int64), [], []
     for level in range(depth):
         nodes, cells = 1 << level, node * _BINS + bins
-        sums = [[np.bincount(cell, values, nodes * _BINS) for cell in cells] for values in (residuals, curvatures, None)]
+        sums = [np.bincount(cell, values, nodes * _BINS) for values in (residuals, curvatures, None) for cell in cells]
         left = np.reshape(sums, (3, len(bins), nodes, _BINS)).swapaxes(1, 2).cumsum(axis=-1)
         right = left[..., -1:] - left
         gain = left[0] ** 2 / (left[1] + _RIDGE) + right[0] ** 2 / (right[1] + _RIDGE)

@@ -8,7 +8,7 @@ _PAIRS_AT_ONCE = 1 << 17
 
 
 class BinaryTrie:
-    """Path-compressed tries over runs of distinct, ascending codes. Run ``i`` begins at ``firsts[i]`` and has root ``i``.
+    """Path-compressed tries over runs of distinct, ascending codes. The run from ``firsts[i]`` has root ``i``.
 
     A node is a range of codes. All of them agree on its ``fixed`` high bits, and its children part at the next bit.
     """
@@ -27,7 +27,7 @@ class BinaryTrie:
         self._code = codes[self._first]
 
     def close_pairs(self, ones: np.ndarray, others: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of positions of codes, one from under each of the paired roots, that differ in at most ``budget`` bits.
+        """Batches of positions of codes, one under each of two paired roots, that differ in at most ``budget`` bits.
 
         Going down, a pair of nodes accumulates the differences in the bits that both have fixed, and is pruned once
         these exceed the budget. The walk is depth first, so memory stays bounded however many pairs there are.

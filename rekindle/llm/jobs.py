@@ -52,15 +52,16 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 10, query_
 
 def substring_dedup(spark: SparkSession, data_dir: str, min_words: int = 35) -> DataFrame:
     """How many words each document loses when every copy of a long repeated passage goes, and a digest of the rest."""
-    cut = remove_repeated_substrings(_documents(spark, data_dir), min_words)
-    return cut.select("doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+    return remove_repeated_substrings(_documents(spark, data_dir), min_words).select(
+        "doc_id", "n_words", _covered("spans").alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the three base rules, and the spans that any rule found."""
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda found: F.concat_ws(":", found.kind, found.start, found.end)), ",")
+        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda found: found.kind == kind)).cast("long").alias(f"n_{kind}")

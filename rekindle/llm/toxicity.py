@@ -97,7 +97,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = len(encoded.dictionary)
             pairs = np.sort(tokens.text * size + encoded.indices.to_numpy()[tokens.token])
             text, entry = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-            counts = [np.bincount(folds[text] * size + entry, weights, _FOLDS * size) for weights in (None, toxic[text])]
+            cells = folds[text] * size + entry
+            counts = [np.bincount(cells, weights, _FOLDS * size) for weights in (None, toxic[text])]
             columns = np.reshape(counts, (2 * _FOLDS, size)).astype(np.int32)
             yield pa.record_batch([encoded.dictionary, *columns], ["entry", *_TEXTS, *_TOXIC]).drop_null()
 

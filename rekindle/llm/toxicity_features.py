@@ -12,7 +12,9 @@ from rekindle.llm.units import Words, bounds_of
 INSULTS = """
     asshole bastard bitch cretin dumb dumbass fuck fucking idiot idiots imbecile jerk loser losers moron morons
     pathetic scum scumbag shit stupid worthless
-    abschaum arschloch dummkopf trottel abruti connard crétin imbécile salaud estúpido gilipollas idiota imbécil pendejo
+    abschaum arschloch dummkopf trottel
+    abruti connard crétin imbécile salaud
+    estúpido gilipollas idiota imbécil pendejo
 """.split()
 # Second-person pronouns in the same languages.
 SECOND_PERSON = """
@@ -111,7 +113,8 @@ class Tokens:
         places, text = self._places(values), self.text[centres]
         # Whole numbers add up exactly, so the other texts of a batch cannot change the result.
         sums = bounds_of(np.round(values[self.token[places]] * 1024.0).astype(np.int64))
-        low, high = np.maximum(centres - reach, self.bounds[text]), np.minimum(centres + reach + 1, self.bounds[text + 1])
+        low = np.maximum(centres - reach, self.bounds[text])
+        high = np.minimum(centres + reach + 1, self.bounds[text + 1])
         return (sums[np.searchsorted(places, high)] - sums[np.searchsorted(places, low)]) / 1024
 
     def _peak(self, values: np.ndarray) -> np.ndarray:

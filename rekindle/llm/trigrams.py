@@ -51,10 +51,10 @@ def trigram_query(pattern: str) -> Query:
 
 
 def trigram_postings(texts: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """The distinct pairs of ``trigram`` and ``doc_id``, for all trigrams or ``only`` those that queries will ask for."""
+    """The distinct pairs of ``trigram`` and ``doc_id``, for all trigrams or ``only`` those that will be asked for."""
     # Slicing bytes takes constant time, whereas slicing a string counts characters from its start.
     folded = texts.select("doc_id", F.lower("text").cast("binary").alias("bytes"))
-    places = folded.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))).alias("at"))
+    places = folded.withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))))
     trigram = F.substring("bytes", F.col("at"), F.lit(3))
     if only is not None:
         places = places.where(F.hash(trigram).isin([F.hash(F.lit(gram.encode())) for gram in sorted(only)]))

@@ -22,7 +22,8 @@ CLASSIFIERS = [(jobs.quality_scores, "quality", 3, 1, 0.5), (jobs.toxicity_score
 
 
 def features(text: str | None) -> dict:
-    return dict(zip(FEATURES, Tokens(pa.array([text], pa.string())).features(Lexicon(pa.array(["grubx-"]), np.ones(1)))[0]))
+    lexicon = Lexicon(pa.array(["grubx-"]), np.ones(1))
+    return dict(zip(FEATURES, Tokens(pa.array([text], pa.string())).features(lexicon)[0]))
 
 
 @pytest.mark.parametrize("job, label, folds, held_out_fold, threshold", CLASSIFIERS)
@@ -33,8 +34,8 @@ def test_held_out_documents_are_classified_well(spark, job, label, folds, held_o
     for doc_id, (held_out, score, predicted) in found.items():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == held_out_fold)
         assert 0 <= score <= 1 and predicted == (score >= threshold)
-    judged = [(row[label], *found[row["doc_id"]][1:]) for row in read_rows(data_dir, "labels") if found[row["doc_id"]][0]]
-    truth, scores, predictions = np.array(judged).T
+    judged = np.array([(row[label], *found[row["doc_id"]]) for row in read_rows(data_dir, "labels")])
+    truth, _, scores, predictions = judged[judged[:, 1] == 1].T
     assert predictions[truth == 1].mean() > 0.9 and predictions[truth == 0].mean() < 0.03
     assert np.square(scores - truth).mean() < 0.02
 

@@ -70,4 +70,5 @@ def test_dropping_keeps_every_clean_row_as_it_is(questions):
 
 def test_cutting_leaves_the_text_around_a_span(questions):
     docs = documents({1: f"Über:\n{QUESTION} Not  {QUESTION}", 2: "Clean, text.", 3: None, 4: ""})
-    assert by_id(cut_contaminated_spans(docs, questions), "text") == {1: "Über:\n? Not  ?", 2: "Clean, text.", 3: None, 4: ""}
+    cut = cut_contaminated_spans(docs, questions)
+    assert by_id(cut, "text") == {1: "Über:\n? Not  ?", 2: "Clean, text.", 3: None, 4: ""}

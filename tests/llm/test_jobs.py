@@ -16,7 +16,9 @@ COLUMNS = {
     jobs.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
     jobs.substring_dedup: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     jobs.secret_scan: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
-    jobs.shard_assignment: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    jobs.shard_assignment: (
+        "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int"
+    ),
     jobs.toxicity_scores: VERDICTS,
     jobs.suffix_array_dedup: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     jobs.simhash_near_dedup: "doc_id:bigint,fingerprint:string,component_id:bigint",

@@ -22,14 +22,16 @@ def recall(found: list[tuple], vectors: np.ndarray, every: int) -> float:
         distances[query] = math.inf
         own = [row[1:] for row in found if row[0] == query]
         ordered = sorted((distances[vec_id], vec_id) for _, vec_id, _ in own)
-        assert own == [(rank, vec_id, distance) for rank, (distance, vec_id) in enumerate(ordered, 1)] and len(own) == 10
+        assert own == [(rank, vec_id, distance) for rank, (distance, vec_id) in enumerate(ordered, 1)]
+        assert len(own) == 10
         hits += len({vec_id for _, vec_id, _ in own} & set(np.argsort(distances, kind="stable")[:10]))
     return hits / len(found)
 
 
 def clustered(count: int, dimensions: int = 15) -> np.ndarray:
     chance = np.random.default_rng(0)
-    return 4 * chance.normal(size=(40, dimensions))[chance.integers(40, size=count)] + chance.normal(size=(count, dimensions))
+    centres = 4 * chance.normal(size=(40, dimensions))
+    return centres[chance.integers(40, size=count)] + chance.normal(size=(count, dimensions))
 
 
 def test_the_heap_visits_every_cell_in_order_of_summed_distance():

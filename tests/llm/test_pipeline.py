@@ -1,4 +1,4 @@
-"""The whole pipeline on sample documents with planted cases. The insults and the credential are made up for the test."""
+"""The pipeline on sample documents and planted cases. The insults and the credential are made up for the test."""
 
 import random
 from collections import defaultdict
@@ -45,7 +45,8 @@ def test_each_stage_acts_on_its_planted_case_and_spares_clean_documents(spark):
 
 def test_redaction_keeps_the_character_count_true(spark):
     docs = documents({1: "token=madeup", 2: "twelve chars"}, n_chars=12, length_before="theirs")
-    assert by_id(corpus_pipeline.redact(spark, docs, ""), "n_chars", "length_before") == {1: (16, "theirs"), 2: (12, "theirs")}
+    redacted = corpus_pipeline.redact(spark, docs, "")
+    assert by_id(redacted, "n_chars", "length_before") == {1: (16, "theirs"), 2: (12, "theirs")}
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):

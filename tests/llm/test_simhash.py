@@ -73,7 +73,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns():
     docs = awkward_documents({1: "a b c d e", 2: "A b  c d\ne", 3: "other words", 4: None, 5: " "})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert by_id(kept, "text", "node") == {1: ("a b c d e", "theirs"), 3: ("other words", "theirs"), 4: (None, "theirs")}
+    assert by_id(kept, "text") == {1: "a b c d e", 3: "other words", 4: None}
+    assert set(by_id(kept, "node").values()) == {"theirs"}
 
 
 def test_the_job_on_sample_documents(spark):
