@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rekindle.llm.corpus import spare_name, text_or_empty
-from rekindle.llm.units import SPANS, RangeHasher, Spans, Words, owners, slices, spread
+from rekindle.llm.units import SPANS, RangeHasher, Spans, Words, list_array, owners, slices, spread
 from rekindle.sources.folders import scratch_table
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -70,17 +71,22 @@ def _normal_words(texts: pa.Array) -> Words:
 
 
 def _index_items(items: pa.Table, window: int) -> dict:
-    """The benchmark's words, and for each window length the sorted hashes with the word at which each one starts."""
-    words = _normal_words(items["text"].combine_chunks())
-    sizes = np.diff(words.bounds)
-    item, offset = spread(np.where(sizes > 0, np.maximum(sizes - window + 1, 1), 0))
-    starts, lengths = words.bounds[item] + offset, np.minimum(sizes[item], window)
-    hashes = RangeHasher(words.hashes()).between(starts, starts + lengths)
-    windows = {}
-    for length in np.unique(lengths).tolist():
-        order = np.argsort(hashes[lengths == length])
-        windows[length] = hashes[lengths == length][order], starts[lengths == length][order]
-    return {"ids": items["item_id"].to_pylist(), "bounds": words.bounds, "words": words.values(), "windows": windows}
+    """The benchmark's words and, for each window length, its distinct windows in the order of their hashes.
+
+    A window has its hash, the word at which one occurrence starts, and the ids of all items that have it.
+    """
+    words, ids = _normal_words(items["text"].combine_chunks()), items["item_id"].combine_chunks()
+    sizes, symbols, hasher = np.diff(words.bounds), words.symbols(), RangeHasher(words.hashes())
+    lengths, windows = np.minimum(sizes, window), {}
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        item, offset = spread(np.where(lengths == length, sizes - length + 1, 0))
+        starts = words.bounds[item] + offset
+        hashes, content = hasher.between(starts, starts + length), sliding_window_view(symbols, length)[starts]
+        order = np.lexsort((*content.T, hashes))
+        firsts = np.flatnonzero(np.diff(content[order], axis=0, prepend=0).any(axis=1))
+        holders = list_array(item[order], np.append(firsts, len(order)))
+        windows[length] = hashes[order[firsts]], starts[order[firsts]], holders
+    return {"ids": ids, "words": words.values(), "windows": windows}
 
 
 def _scanner(index) -> Callable:
@@ -97,21 +103,23 @@ def _scanner(index) -> Callable:
 class WindowSet:
     """The broadcast index inside a task, behind a bitmap that turns most windows away with one probe."""
 
-    def __init__(self, ids: list, bounds: np.ndarray, words: pa.Array, windows: dict):
-        self._ids, self._bounds, self._words, self._windows = ids, bounds, words, windows
+    def __init__(self, ids: pa.Array, words: pa.Array, windows: dict):
+        self._ids, self._words, self._windows = ids, words, windows
         self._maybe = np.zeros(1 << _FILTER_BITS, bool)
-        for hashes, _ in windows.values():
+        for hashes, *_ in windows.values():
             self._maybe[hashes >> 64 - _FILTER_BITS] = True
 
     def overlap(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
         """What these windows hit in each text, together with what ``earlier`` passes found."""
         words = _normal_words(texts)
         starts, ends, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)], defaultdict(set)
-        for length, places, sources in self._verified_hits(words):
+        for length, places, matched in self._verified_hits(words):
             starts.append(places)
             ends.append(places + length)
-            for text, item in set(zip(owners(words.bounds, places).tolist(), owners(self._bounds, sources).tolist())):
-                found[text].add(self._ids[item])
+            *_, holders = self._windows[length]
+            hit_texts, firsts = np.unique(owners(words.bounds, places), return_index=True)
+            for text, own in zip(hit_texts.tolist(), np.split(matched, firsts[1:])):
+                found[text].update(self._ids.take(holders.take(np.unique(own)).flatten().unique()).to_pylist())
         for text in pc.indices_nonzero(pc.list_value_length(pc.struct_field(earlier, "spans"))).to_pylist():
             before = earlier[text].as_py()
             starts.append(words.bounds[text] + [span["start"] for span in before["spans"]])
@@ -123,20 +131,20 @@ class WindowSet:
         return pa.StructArray.from_arrays(columns, ["n_words", "spans", "item_ids"])
 
     def _verified_hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Window lengths, with the words at which equal windows start in the texts and in the benchmark."""
+        """For each length, the words of the texts at which a window occurs, in order, and which window that is."""
         hasher, values = RangeHasher(words.hashes()), words.values()
-        for length, (known, known_starts) in self._windows.items():
+        for length, (known, known_starts, _) in self._windows.items():
             hashes = hasher.windows(length)
             places = np.flatnonzero(self._maybe[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
             places = places[places + length <= words.bounds[owners(words.bounds, places) + 1]]
             first, last = (np.searchsorted(known, hashes[places], side) for side in ("left", "right"))
             hit, offset = spread(last - first)
-            places, sources = places[hit], known_starts[first[hit] + offset]
+            places, matched = places[hit], first[hit] + offset
             for word in range(length):
-                same = pc.equal(values.take(places + word), self._words.take(sources + word))
+                same = pc.equal(values.take(places + word), self._words.take(known_starts[matched] + word))
                 same = same.to_numpy(zero_copy_only=False)
-                places, sources = places[same], sources[same]
-            yield length, places, sources
+                places, matched = places[same], matched[same]
+            yield length, places, matched
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

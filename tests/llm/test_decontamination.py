@@ -52,6 +52,12 @@ def test_overlap_equals_brute_force_in_one_pass_or_several(spark, broadcast_byte
     assert {"10", "9"} <= set(found[1]["item_ids"])
 
 
+def test_a_window_that_floods_both_sides_costs_their_sum(spark):
+    benchmark = spark.range(2000).selectExpr("id AS item_id", "repeat('la ', 100) AS text")
+    (found,) = by_id(find_overlap(documents({1: "la " * 300_000}), benchmark), "overlap").values()
+    assert found["spans"] == [dict(start=0, end=300_000)] and len(found["item_ids"]) == 2000
+
+
 def test_a_hash_collision_is_not_a_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     windows = WindowSet(**decontamination._index_items(pa.table({"item_id": ["1"], "text": ["red fox"]}), 10))
