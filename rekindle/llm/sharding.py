@@ -100,15 +100,16 @@ def shard_of(key: Column, tree: Node) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(attempts)), no_shard, lambda found, n: F.coalesce(found, descend(n)))
 
 
-def assign_shards(rows: DataFrame, tree: Node, key: str = "doc_id") -> DataFrame:
+def assign_shards(rows: DataFrame, tree: Node, key: str = "doc_id", tie_break: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there: a repeatable, shuffled order without gaps, from 0.
 
-    Every row is kept, whatever its text. Rows with equal or null keys share a shard and take neighbouring slots in
-    any order. Existing columns of those two names are replaced, and an empty table gives no rows.
+    Every row is kept, whatever its text. Rows with equal or null keys share a shard. If a key such as a source has
+    very many, name ``tie_break`` columns that tell them apart, and they are numbered by many tasks; rows that still
+    tie take neighbouring slots. Existing columns of the two new names are replaced, and no rows give no rows.
     """
     # Exploding one value evaluates the descent once, where a plain column would be repeated in inferred filters.
     placed = rows.withColumn("shard", F.explode(F.array(shard_of(F.col(key), tree))))
-    return number_within(placed, "shard", [key], "slot")
+    return number_within(placed, "shard", [key, *tie_break], "slot")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

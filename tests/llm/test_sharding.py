@@ -75,6 +75,14 @@ def test_every_row_is_written_with_a_gapless_slot(spark, tmp_path):
     assert rows(stored, "doc_id", "text", "part") == rows(docs, "doc_id", "text", "part")
 
 
+def test_a_key_with_a_third_of_the_rows_is_numbered_by_many_tasks(spark, as_if_large):
+    skewed = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS source")
+    placed = assign_shards(skewed, uniform_tree(40), "source", ["id"]).withColumn("task", F.spark_partition_id())
+    found = rows(placed, "source", "shard", "task")
+    assert len({shard for source, shard, _ in found if source == -1}) == 1
+    assert max(Counter(task for *_, task in found).values()) < 6000
+
+
 def test_the_job_describes_each_text_and_runs_no_python(spark, tmp_path):
     texts = dict(enumerate([*ODD_TEXTS, "é" * 1_000_000]))
     assigned = jobs.shard_assignment(spark, write_corpus(tmp_path, texts))
