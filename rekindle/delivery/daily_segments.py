@@ -1,7 +1,6 @@
 """The day of every registered segment, with no failure of one stopping the others."""
 
 import logging
-from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -27,6 +26,7 @@ from rekindle.delivery.history import (
     RunClock,
     RunResult,
 )
+from rekindle.operators.alerts import Notice, announce
 from rekindle.operators.reports import REPORT_KEY, SEGMENT_REPORTS, SKIPPED_REPORT
 from rekindle.operators.scores import scores_for_day
 from rekindle.operators.segments import (
@@ -50,6 +50,7 @@ from rekindle.sources.score_tables import ScoreTables, read_each
 logger = logging.getLogger(__name__)
 
 _STATUS_WITHOUT_SEND = {SKIP: SKIPPED, FAIL: MODEL_MISSING, NOT_YET: WAITING, BLOCKED: ERROR}
+_STAGED = "staged"
 _FIGURES = ("audience_size", *SEND_TOTALS.names)
 
 
@@ -75,30 +76,41 @@ def run_segments(
     if daily.schedule.once:
         raise ValueError("a schedule with once=True is for a single campaign")
     clock = RunClock(now)
+    try:
+        prepared = _prepare(daily, registry, run_date, data, score_tables, clock)
+    except Exception as error:
+        announce(daily.state.alerts, run_date, [Notice("failure", None, f"{ERROR} for all segments {describe(error)}")])
+        raise
+    campaigns = (partial(_send, daily, list(own)) for _, own in groupby(prepared, attrgetter("campaign_id")))
+    at_most = 1 if daily.settings.rate_limit else parallel_campaigns
+    results = [result for own in side_by_side(registry.sparkSession, *campaigns, at_most=at_most) for result in own]
+    with clock.task(REPORT):
+        _report_segments(daily.state, results, run_date)
+        _report_campaigns(daily.state, [result.campaign_id for result in results if result.status == WAITING], run_date)
+    daily.conclude(results, clock)
+    return results
+
+
+def _prepare(
+    daily: DailyRun, registry: DataFrame, run_date: date, data: RenterData, score_tables: ScoreTables, clock: RunClock
+) -> list[RunResult]:
+    """The work that all segments share. Each comes out, in sending order, either finished or staged for its send."""
     with clock.task(FRESHNESS):
         checked = check_registry(registry)
         invalid = checked.where(~F.col("is_valid"))
         alert_on_segments(daily.state.alerts, invalid, "invalid_segment", F.array_join("violations", ","), run_date)
         scores = _days_scores_in_use(checked, score_tables, run_date)
-        decided = _mark_done(daily.state, decide_actions(checked, scores, run_date, now), run_date)
+        decided = _mark_done(daily.state, decide_actions(checked, scores, run_date, clock.now), run_date)
         decided = scratch_table(decided, "segments")
     with clock.task(AUDIENCE), daily.state.audiences.staging() as hidden:
         staging = hidden / "audiences"
         audiences = segment_audiences(data, decided.where("NOT done"), scores, run_date, daily.rules)
         sizes = _write_audiences(audiences, staging)
         sized = decided.withColumn("owner", F.sha2("segment_id", 256)).join(sizes, "owner", "left")
-        agenda = daily.guard.with_baselines(sized, daily.recent_reports(run_date), run_date)
-        staged = [_stage(daily.state, row, staging, scores, run_date) for row in _in_sending_order(agenda)]
-
-    campaigns = (partial(_send, daily, list(own)) for _, own in groupby(staged, attrgetter("campaign_id")))
-    at_most = 1 if daily.settings.rate_limit else parallel_campaigns
-    results = [result for own in side_by_side(registry.sparkSession, *campaigns, at_most=at_most) for result in own]
-    with clock.task(REPORT):
-        # An error may pass too, so it holds up its campaign's report for as long as retries are still on time.
-        retried = (WAITING, ERROR) if now and not daily.schedule.is_overdue(run_date, now) else (WAITING,)
-        _report(daily.state, results, {result.campaign_id for result in results if result.status in retried}, run_date)
-    daily.conclude(results, clock)
-    return results
+        # Stored first, because the files that the sizes are counted from are about to move.
+        agenda = scratch_table(daily.guard.with_baselines(sized, daily.recent_reports(run_date), run_date), "agenda")
+        in_order = agenda.orderBy("campaign_id", "segment_id").toLocalIterator()
+        return [_stage(daily.state, row, staging, scores, run_date) for row in in_order]
 
 
 def _days_scores_in_use(checked: DataFrame, score_tables: ScoreTables, run_date: date) -> ScoreTables:
@@ -124,12 +136,6 @@ def _write_audiences(audiences: DataFrame, staging: Folder) -> DataFrame:
     return written.groupBy("owner").agg(F.count("*").alias("audience_size"))
 
 
-def _in_sending_order(agenda: DataFrame) -> Iterable[Row]:
-    """The rows are stored first, because the files that they were counted from move while they are being read."""
-    stored = scratch_table(agenda, "agenda")
-    return stored.orderBy("campaign_id", "segment_id").toLocalIterator()
-
-
 def _stage(state: CampaignState, row: Row, staging: Folder, scores: ScoreTables, run_date: date) -> RunResult:
     """Move a sending segment's audience into place. The result of any other segment is final already."""
     status = ALREADY_DONE if row.done else _STATUS_WITHOUT_SEND.get(row.action)
@@ -139,7 +145,7 @@ def _stage(state: CampaignState, row: Row, staging: Folder, scores: ScoreTables,
         return RunResult(row.campaign_id, run_date, status, error=error, **known)
     files = (staging / f"owner={sha256(row.segment_id.encode()).hexdigest()}").create()
     state.snapshots(row.segment_id).table.adopt_day(run_date, files)
-    return RunResult(row.campaign_id, run_date, ERROR, SEND, row.audience_size or 0, **known)
+    return RunResult(row.campaign_id, run_date, _STAGED, SEND, row.audience_size or 0, **known)
 
 
 def _send(daily: DailyRun, segments: list[RunResult]) -> list[RunResult]:
@@ -148,20 +154,29 @@ def _send(daily: DailyRun, segments: list[RunResult]) -> list[RunResult]:
             return daily.deliver(staged, daily.state.snapshots(staged.segment_id))
         except Exception as error:
             logger.exception("segment %s failed", staged.segment_id)
-            return replace(staged, error=describe(error))
-
-    return [deliver(segment) if segment.last_task == SEND else segment for segment in segments]
+            return replace(staged, status=ERROR, error=describe(error))
 
+    return [deliver(segment) if segment.status == _STAGED else segment for segment in segments]
 
-def _report(state: CampaignState, results: list[RunResult], unsettled: set[str], run_date: date) -> None:
-    """Store each completed or skipped segment, then each settled campaign as the sum of its completed segments.
 
-    A skip has no figures, so it never counts as an audience of 0 in a baseline.
-    """
+def _report_segments(state: CampaignState, results: list[RunResult], run_date: date) -> None:
+    """Store each completed or skipped segment. A skip has no figures, so it never counts as an audience of 0."""
     rows = [result.as_row() | {"report_status": COMPLETED} for result in results if result.status == COMPLETED]
     skip = {"report_status": SKIPPED_REPORT, **dict.fromkeys(_FIGURES)}
     rows += [result.as_row() | skip for result in results if result.status == SKIPPED]
     state.segment_reports.insert_new(local_rows(state.folder.spark, rows, SEGMENT_REPORTS).coalesce(1), [run_date])
-    settled = (F.col("report_status") == COMPLETED) & ~F.col("campaign_id").isin(list(unsettled))
+
+
+def _report_campaigns(state: CampaignState, waiting: list[str], run_date: date) -> None:
+    """Store each campaign that is not waiting as the sum of its completed segments.
+
+    A stored sum is corrected only if another segment has completed since, as on a retry after an error.
+    """
+    settled = (F.col("report_status") == COMPLETED) & ~F.col("campaign_id").isin(waiting)
     completed = state.segment_reports.read([run_date]).where(settled).groupBy(*REPORT_KEY)
-    state.reports.insert_new(completed.agg(*(F.sum(name).alias(name) for name in _FIGURES)), [run_date])
+    sums, stored = completed.agg(*(F.sum(name).alias(name) for name in _FIGURES)), state.reports.files([run_date])
+    known = stored.select("campaign_id", F.col("audience_size").alias("known_size"))
+    grown = sums.join(known, "campaign_id").where(F.col("audience_size") > F.col("known_size")).drop("known_size")
+    if stored.inputFiles() and not grown.isEmpty():
+        state.reports.rewrite(lambda old: old.join(grown, "campaign_id", "left_anti").unionByName(grown), [run_date])
+    state.reports.insert_new(sums, [run_date])

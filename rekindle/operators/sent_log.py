@@ -66,7 +66,7 @@ class SentLog:
         Returns each campaign's stored rows and files before and after, and the dates of the rows that remain.
         """
         before = materialize(self._inventory("before").drop("undated", "first_run_date", "last_run_date"))
-        self.table.compact(_once_each)
+        self.table.rewrite(_once_each)
         dates = ("undated", "first_run_date", "last_run_date")
         return before.join(self._inventory("after"), "campaign_id").select(
             "campaign_id", "rows_before", "rows_after", *dates, "files_before", "files_after"

@@ -79,13 +79,13 @@ class AppendTable:
                     (staging / part / name).move_to(target / name)
         return bool(written)
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the present files as ``merge`` of their rows, sorted by key, and set them aside.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], parts: Collection | None = None) -> None:
+        """Store ``change`` of the rows in the present files, of all partitions or some, and set those files aside.
 
         The new files arrive before the old ones leave, so an interruption can repeat rows but not lose any.
         """
-        old = self.files()
-        self.append(merge(old))
+        old = self.files(parts)
+        self.append(change(old), parts)
         self.folder.set_aside(Folder.of_uri(self.folder.spark, uri) for uri in old.inputFiles())
 
     def _partition_value(self) -> Column:

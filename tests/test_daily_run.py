@@ -13,6 +13,7 @@ from rekindle.delivery.events import read_events
 from rekindle.delivery.sender import ProviderOutage
 from rekindle.operators.gates import SizeGuard
 from rekindle.plans import audiences_sql, daily_runs, provider_health, segments_sql
+from rekindle.sources.score_tables import UnreadableScores
 from tests.support import (
     DAY,
     HOUR,
@@ -173,6 +174,15 @@ def test_a_campaigns_report_waits_for_its_late_segment_and_agrees_with_the_log(d
     assert values(daily.state.sent_log.reached("shared")) == list("abcd")
 
 
+def test_a_segment_that_completes_after_an_error_still_enters_its_campaigns_report(daily, data):
+    mended = segment("2-mended", campaign_id="shared", model_table="ml.other", threshold=0.0)
+    registry = table("segment_registry", [segment("1-sound", campaign_id="shared", threshold=0.8), mended])
+    scores = table("renter_send_scores", SCORES)
+    for other, reported in ((UnreadableScores("made-up fault"), (1, 1)), (scores, (5, 4))):
+        run_segments(daily, registry, RUN_DATE, data, {"ml.scores": scores, "ml.other": other})
+        assert rows(daily.state.reports.read(), "audience_size", "total_sent") == [reported]
+
+
 def test_a_score_table_is_read_once_however_many_segments_use_it(spark, daily, data):
     rows_read = spark.sparkContext.accumulator(0)
 
