@@ -11,12 +11,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from rekindle.llm.multi_index import MultiIndex, squared_distances, squared_lengths
 from rekindle.llm.samples import hash_sample
 from rekindle.llm.units import bounds_of, list_array, spread
+from rekindle.operators.joins import lookup
 from rekindle.sources.folders import scratch_table
 
 _FOUND = "query_id long, vec_id long, distance double"
@@ -87,15 +88,21 @@ def _search(vectors: DataFrame, total: int, queries: DataFrame, k: int, settings
     layout = pa.table({"cell": np.arange(index.n_cells), "size": sizes, "first": bounds_of(sizes)[:-1]})
     place = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("size"))
     laid_out = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell")
+    blocks = laid_out.withColumn("block", F.call_function("div", place, F.lit(settings.block_entries)))
 
-    crews = queries.count() // settings.block_queries + 1
-    block = F.call_function("div", place, F.lit(settings.block_entries)).alias("block")
-    every_crew = F.explode(F.sequence(F.lit(0), F.lit(crews - 1))).alias("crew")
-    stocked = laid_out.select(block, every_crew, "cell", "vec_id", "embedding")
-    crew = F.pmod(F.hash("vec_id"), F.lit(crews)).alias("crew")
     routes = _router(index, sizes, wanted, settings.block_entries)("embedding")
-    routed = queries.select(crew, "vec_id", "embedding", F.inline(routes))
-    return routed.groupBy("block", "crew").cogroup(stocked.groupBy("block", "crew")).applyInArrow(_reranker(k), _FOUND)
+    visits = scratch_table(queries.select("vec_id", "embedding", F.inline(routes)), "probes")
+    return _meet(visits, blocks, settings.block_queries).applyInArrow(_reranker(k), _FOUND)
+
+
+def _meet(visits: DataFrame, blocks: DataFrame, block_queries: int) -> PandasCogroupedOps:
+    """Group each block with its visitors. A much-visited one is repeated, once for each bounded *party* of them."""
+    needed = visits.groupBy("block").agg(F.ceil(F.count("*") / block_queries).cast("int").alias("parties"))
+    own_party = F.pmod(F.hash("vec_id"), F.col("parties")).alias("party")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
+    visitors = lookup(visits, needed, "block").select("block", own_party, "cells", "vec_id", "embedding")
+    hosts = lookup(blocks, needed, "block").select("block", every_party, "cell", "vec_id", "embedding")
+    return visitors.groupBy("block", "party").cogroup(hosts.groupBy("block", "party"))
 
 
 def _cell_finder(index: MultiIndex) -> Callable:
