@@ -1,23 +1,25 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rekindle.llm.corpus import unique_texts
-from rekindle.llm.units import Bytes, binary_array, slices, spread
+from rekindle.llm.units import Bytes, binary_array, bounds_of, slices, spread
 
 ID_BYTES = 4
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+_SHARED_BYTES = 48 << 20
+_CHUNKS_PER_RUN = 64
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -42,15 +44,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives each task one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in batches:
+        for parts in _gather(batches):
             encoder = encoder or Encoder(definition)
-            for part in slices(batch["text"], 4 << 20):
-                ids, bounds = encoder.encode(batch["text"][part])
+            for part, (ids, bounds) in zip(parts, encoder.encode([part["text"] for part in parts])):
                 ended = np.insert(ids, bounds[1:], end_id)
-                yield _cut(batch["doc_id"][part], ended, bounds + np.arange(len(bounds)), capacity)
+                yield _cut(part["doc_id"], ended, bounds + np.arange(len(bounds)), capacity)
 
-    return unique_texts(docs).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
+    texts = unique_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Encoder:
@@ -65,54 +69,90 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._splits_at_words = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the bounds between texts."""
+        self._token_bytes = _token_bytes(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
+
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each array of texts, all their ids in one array and the bounds between the texts."""
+        if self._token_bytes is None:
+            yield from map(self._ask, parts)
+            return
+        chunks, first_chunks = zip(*map(self._chunk, parts))
+        coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        ids_of, starts = self._encode_chunks(coded.dictionary), bounds_of(list(map(len, chunks))).tolist()
+        for start, end, firsts in zip(starts, starts[1:], first_chunks):
+            encoded = Bytes(ids_of.take(coded.indices[start:end]))
+            yield encoded.data.view("<u4"), encoded.bounds[firsts] // ID_BYTES
+
+    def _chunk(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks, and each text's first. Besides before words, cuts fall where ASCII letters end."""
         flat = Bytes(texts)
-        cuts = self._chunk_bounds(texts, flat)
-        chunks = binary_array(flat.data, cuts).dictionary_encode()
-        encoded = Bytes(self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
-        return encoded.data.view("<u4"), encoded.bounds[np.searchsorted(cuts, flat.bounds)] // ID_BYTES
-
-    def _chunk_bounds(self, texts: pa.Array, flat: Bytes) -> np.ndarray:
-        """Cut before a space that leads a word, and where ASCII letters give way to other ASCII characters."""
-        data, cut = flat.data, np.zeros(len(flat.data) + 1, bool)
-        if self._splits_at_words:
-            letter = (data | 32) - 97 < 26
-            solid = (data > 32) & ~np.isin(data, np.array(_SPACE_LEADS, np.uint8), kind="sort")
-            cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
-            cut[:-2] |= (data[:-1] == 32) & solid[1:]
-            for token in self._added:
-                for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
-                    cut[flat.bounds[text] : flat.bounds[text + 1]] = False
+        letter, cut = (flat.data | 32) - 97 < 26, _leads_word(flat.data)
+        cut[1:-1] |= letter[:-1] & ~letter[1:] & (flat.data[1:] < 128)
+        for token in self._added:
+            for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                cut[flat.bounds[text] : flat.bounds[text + 1]] = False
         cut[flat.bounds] = True
-        return np.flatnonzero(cut)
-
-    def _look_up(self, chunks: np.ndarray) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [chunk for chunk in chunks if chunk not in self._known]
-        for first in range(0, len(unknown), 256):
-            self._learn(unknown[first : first + 256])
-        return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
-
-    def _learn(self, chunks: list[bytes]) -> None:
-        words = [chunk.decode(errors="replace") for chunk in chunks]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        bounds = (ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))).tolist()
-        self._known.update(zip(chunks, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._known_bytes += len(ids) + sum(map(len, chunks)) + _BYTES_PER_ENTRY * len(chunks)
+        cuts = np.flatnonzero(cut)
+        return binary_array(flat.data, cuts).cast(pa.binary()), np.searchsorted(cuts, flat.bounds)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids. Chunks that lead with a word are asked about in runs, and told apart by their lengths."""
+        flat = Bytes(chunks)
+        follows_on = _leads_word(flat.data)[flat.bounds[:-1]] & (np.diff(flat.bounds) > 1)
+        follows_on[::_CHUNKS_PER_RUN] = False
+        runs = binary_array(flat.data, flat.bounds[np.append(~follows_on, True)])
+        ids, _ = self._ask(runs.cast(pa.large_string()))
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat.bounds)
+        return binary_array(ids.view(np.uint8), ID_BYTES * bounds)
+
+    def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.empty(0, "<u4")]
+        for part in slices(texts, 1 << 16):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            encoded += [np.array(encoding.ids, "<u4") for encoding in encodings]
+        return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Small batches, gathered until there is enough text for most words to have been seen before."""
+    gathered, size = [], 0
+    for part in (batch[part] for batch in batches for part in slices(batch["text"])):
+        gathered, size = [*gathered, part], size + part.nbytes
+        if size >= _SHARED_BYTES:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
+def _leads_word(data: np.ndarray) -> np.ndarray:
+    """For each place and the end, whether a space stands there with something other than white space after it."""
+    solid = (data > 32) & ~np.isin(data, np.array(_SPACE_LEADS, np.uint8), kind="sort")
+    leads = np.zeros(len(data) + 1, bool)
+    leads[:-2] = (data[:-1] == 32) & solid[1:]
+    return leads
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    return splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    """Whether texts are split by the standard pattern alone, and their tokens spell them out byte for byte."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(tokenizer.model, BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -42,9 +42,10 @@ def ids_of(text: str | None) -> list[int]:
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(name, texts):
-    ids, bounds = encoder(name).encode(pa.array(texts))
-    expected = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+    parts = [texts, [""], texts[:1]]
+    for part, (ids, bounds) in zip(parts, encoder(name).encode(list(map(pa.array, parts))), strict=True):
+        expected = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in part]
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
 @settings(deadline=None)
