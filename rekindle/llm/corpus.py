@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+_MIN_SLICES, _ROWS_PER_SLICE = 256, 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
@@ -41,12 +43,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str, slices: int = 4096) -> DataFrame:
+def number_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 0 without gaps, in a column that replaces any called ``name``.
 
-    A group is dealt into ``slices`` by a hash of the ``order`` columns. Each slice is numbered by itself and shifted
+    A group is dealt into slices by a hash of the ``order`` columns. Each slice is numbered by itself and shifted
     by the sizes of those before it, so no task sees a whole group and the numbers do not depend on partitioning.
     """
+    slices = max(_MIN_SLICES, rows.count() // _ROWS_PER_SLICE)
     part, before = spare_name(rows, "part"), spare_name(rows, "before")
     dealt = rows.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(slices)))
     earlier = Window.partitionBy(group).orderBy(part)
