@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rekindle.llm.boosting import BoostedTrees
 from rekindle.llm.calibration import IsotonicCalibration
 from rekindle.llm.samples import labelled_sample
-from rekindle.llm.toxicity_features import FEATURES, Lexicon, Tokens
+from rekindle.llm.toxicity_features import FEATURES, Lexicon, Tokens, stems_of
 from rekindle.llm.units import list_array, slices
 
 _FOLDS = 5
@@ -90,15 +90,18 @@ def _telling_terms(sample: DataFrame, base_rate: float, limit: int) -> tuple[pa.
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A text counts once for each of its distinct terms, and so for a stem as often as it has terms with that stem."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"], 4 << 20)):
-        tokens, folds, toxic = Tokens(rows["text"]), rows["fold"].to_numpy(), rows["label"].to_numpy()
-        for entries in (tokens.terms, *tokens.stems):
+        tokens = Tokens(rows["text"])
+        terms = tokens.terms.dictionary_encode()
+        pairs = np.sort(tokens.text << 32 | terms.indices.to_numpy()[tokens.token])
+        text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+        folds, toxic = rows["fold"].to_numpy()[text], rows["label"].to_numpy()[text]
+        for entries in (terms.dictionary, *stems_of(terms.dictionary)):
             encoded = entries.dictionary_encode("encode")
             size = len(encoded.dictionary)
-            pairs = np.sort(tokens.text * size + encoded.indices.to_numpy()[tokens.token])
-            text, entry = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-            cells = folds[text] * size + entry
-            counts = [np.bincount(cells, weights, _FOLDS * size) for weights in (None, toxic[text])]
+            cells = folds * size + encoded.indices.to_numpy()[term]
+            counts = [np.bincount(cells, weights, _FOLDS * size) for weights in (None, toxic)]
             columns = np.reshape(counts, (2 * _FOLDS, size)).astype(np.int32)
             yield pa.record_batch([encoded.dictionary, *columns], ["entry", *_TEXTS, *_TOXIC]).drop_null()
 

@@ -1,5 +1,6 @@
 """Dense features of abusive writing. Each distinct token of a batch is examined once, by Arrow's string kernels."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ FEATURES = (
     "strong_density",
     "strong_peak",
     "stem_density",
+    "strong_stem_density",
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
@@ -61,8 +63,7 @@ class Lexicon:
 class Tokens:
     """The white-space separated tokens of a batch of texts.
 
-    A token's *term* is lower-cased, with look-alike symbols read as letters and other punctuation dropped. Its *stems*
-    are the term's first letters followed by a hyphen.
+    A token's *term* is lower-cased, with look-alike symbols read as letters and other punctuation dropped.
     """
 
     def __init__(self, texts: pa.Array):
@@ -73,12 +74,12 @@ class Tokens:
         self.distinct = _as_strings(encoded.dictionary)
         self.disguised = _mask(pc.match_substring_regex(self.distinct, _DISGUISED))
         self.terms = _terms(self.distinct, self.disguised)
-        self.stems = [_stems(self.terms, letters) for letters in _STEM_LETTERS]
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """A row of ``FEATURES`` for each text. Peaks let one abusive passage stand out in a long, harmless text."""
         insult, addressing = (_mask(pc.is_in(self.terms, pa.array(listed))) for listed in (INSULTS, SECOND_PERSON))
         weight = np.maximum(lexicon.weigh(self.terms), insult)
+        by_stem = np.max([weight, *map(lexicon.weigh, stems_of(self.terms))], axis=0)
         strong, words = weight >= _STRONG_WEIGHT, np.maximum(self.sizes, 1)
         hits = self._places(weight)
         aimed = self._around(hits, addressing, _NEAR_WORDS) > 0
@@ -90,7 +91,8 @@ class Tokens:
             "lexicon_peak": self._peak(weight),
             "strong_density": self._total(strong) / words,
             "strong_peak": self._peak(strong),
-            "stem_density": self._total(np.max([weight, *map(lexicon.weigh, self.stems)], axis=0)) / words,
+            "stem_density": self._total(by_stem) / words,
+            "strong_stem_density": self._total(by_stem**3) / words,
             "second_person_rate": self._total(addressing) / words,
             "second_person_proximity": np.bincount(self.text[hits], weight[self.token[hits]] * aimed, len(words)),
             "capitals_rate": self._total(_mask(pc.utf8_is_upper(self.distinct))) / words,
@@ -123,6 +125,13 @@ class Tokens:
         return peaks
 
 
+def stems_of(terms: pa.Array) -> Iterator[pa.Array]:
+    """For each stem length, the terms' first letters followed by a hyphen; null where a term is too short."""
+    for letters in _STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, letters), "", "-")
+        yield pc.if_else(pc.greater_equal(pc.utf8_length(terms), letters), stems, None)
+
+
 def _as_strings(tokens: pa.Array) -> pa.Array:
     try:
         return tokens.cast(pa.string())
@@ -140,11 +149,5 @@ def _terms(tokens: pa.Array, disguised: np.ndarray) -> pa.Array:
     return pc.replace_with_mask(terms, untidy, pc.replace_substring_regex(terms.filter(untidy), r"[\pP\pS]+", ""))
 
 
-def _stems(terms: pa.Array, letters: int) -> pa.Array:
-    """Null for terms that are too short."""
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, letters), "", "-")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(terms), letters), stems, None)
-
-
 def _mask(flags: pa.Array) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)
