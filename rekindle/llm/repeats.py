@@ -71,7 +71,8 @@ class RepeatSearch:
 
     def _shared_passages(self, texts: DataFrame) -> DataFrame:
         """Where the passages lie whose anchor occurs more than once."""
-        hashed = texts.mapInArrow(self._hash_passages, f"{_HASHES}, salt int")
+        # Salts depend on the order of the rows, which has to be the same when a lost task is run again.
+        hashed = texts.sortWithinPartitions("doc_id").mapInArrow(self._hash_passages, f"{_HASHES}, salt int")
         counted = hashed.withColumn("peers", F.count("*").over(Window.partitionBy("anchor", "salt")))
         return counted.where((F.col("peers") > 1) | (F.col("salt") > 0)).drop("peers", "salt")
 
