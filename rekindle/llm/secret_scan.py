@@ -50,10 +50,10 @@ RULES = (
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataFrame | None = None) -> DataFrame:
     """One row per leftmost, non-overlapping match of each rule.
 
-    A row has ``doc_id``, the match's ``start`` and exclusive ``end`` in code points, the ``secret_start`` within that
-    span, the ``kind``, and as ``rule`` the position in ``rules``. A rule runs only on the documents whose postings
-    satisfy its trigram query; a rule without mandatory trigrams runs on all. ``postings`` may be a stored
-    ``trigram_postings`` of the same documents; otherwise the needed ones are built.
+    A row has ``doc_id``, the match's ``start`` and exclusive ``end`` in code points, the secret's own
+    ``byte_start`` and ``byte_end``, the ``kind``, and as ``rule`` the position in ``rules``. A rule runs only on the
+    documents whose postings satisfy its trigram query; a rule without mandatory trigrams runs on all. ``postings``
+    may be a stored ``trigram_postings`` of the same documents; otherwise the needed ones are built.
 
     Texts are scanned whole, and null or empty ones have no secrets. Rows without an id are left out, rows sharing one
     count once with their greatest text, other columns are ignored, and an empty table gives no rows.
@@ -72,8 +72,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
 
 def secrets_by_document(docs: DataFrame, rules: Sequence[Rule] = RULES, name: str = "secrets") -> DataFrame:
     """Each document with an array ``name`` of what ``find_secrets`` finds in it, by start and then rule."""
-    listed = F.array_sort(F.collect_list(F.struct("start", "rule", "secret_start", "end", "kind"))).alias(name)
-    found = find_secrets(docs, rules).groupBy("doc_id").agg(listed)
+    secret = F.struct("start", "rule", "end", "kind", "byte_start", "byte_end")
+    found = find_secrets(docs, rules).groupBy("doc_id").agg(F.sort_array(F.collect_list(secret)).alias(name))
     joined = unique_documents(docs.drop(name)).join(found, "doc_id", "left")
     return joined.withColumn(name, F.coalesce(name, F.array()))
 
@@ -86,19 +86,20 @@ def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, placeholder:
     name = spare_name(docs, "secrets")
     text, secrets = F.col("text"), F.col(name)
 
-    def redact(edges: Column) -> Column:
+    def redact(source: Column) -> Column:
         # With starts and ends sorted separately, clear text lies just where a start follows the previous end.
         def lead_in(start: Column, number: Column) -> Column:
-            done = F.coalesce(F.get(edges.ends, number - 1), F.lit(0))
-            clear = F.concat(F.substring(text, done + 1, start - done), F.lit(placeholder))
-            return F.when((number == 0) | (start > done), clear)
+            done = F.coalesce(F.get(source.ends, number - 1), F.lit(0))
+            clear = F.substring(source.bytes, done + 1, start - done).cast("string")
+            return F.when((number == 0) | (start > done), F.concat(clear, F.lit(placeholder)))
 
-        tail = F.substr(text, F.element_at(edges.ends, -1) + 1)
-        return F.concat(F.array_join(F.transform(edges.starts, lead_in), ""), tail)
+        tail = F.substr(source.bytes, F.element_at(source.ends, -1) + 1).cast("string")
+        return F.concat(F.array_join(F.transform(source.starts, lead_in), ""), tail)
 
-    starts, ends = F.sort_array(secrets.secret_start), F.sort_array(secrets.end)
-    sorted_edges = F.struct(starts.alias("starts"), ends.alias("ends"))
-    redacted = F.when(F.size(secrets) > 0, F.transform(F.array(sorted_edges), redact)[0]).otherwise(text)
+    # Passing these through a one-element array computes them once per text instead of once per secret.
+    starts, ends = F.sort_array(secrets.byte_start).alias("starts"), F.sort_array(secrets.byte_end).alias("ends")
+    once = F.array(F.struct(text.cast("binary").alias("bytes"), starts, ends))
+    redacted = F.when(F.size(secrets) > 0, F.transform(once, redact)[0]).otherwise(text)
     columns = [f"`{column}`" for column in docs.columns]
     return secrets_by_document(docs, rules, name).withColumn("text", redacted).select(*columns)
 
@@ -117,13 +118,20 @@ def _verify(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     chosen = F.coalesce(*(F.when(F.col("rule") == number, _matches(rule)) for number, rule in enumerate(rules)))
     tried = texts.select("doc_id", "text", F.explode("rules").alias("rule"))
     matches = tried.select("doc_id", "rule", F.posexplode(chosen).alias("number", "match"))
-    end = F.sum("match.advance").over(Window.partitionBy("doc_id", "rule").orderBy("number")).cast("int")
-    kind = F.lit([rule.kind for rule in rules])[F.col("rule")]
-    start, secret_start = (F.col("end") - F.col("match")[length] for length in ("length", "secret_length"))
+    so_far, match = Window.partitionBy("doc_id", "rule").orderBy("number"), F.col("match")
+    ends = {"end": F.sum(match.advance).over(so_far), "byte_end": F.sum(match.byte_advance).over(so_far)}
     return (
-        matches.withColumn("end", end)
-        .where("match.long_enough")
-        .select("doc_id", start.alias("start"), secret_start.alias("secret_start"), "end", kind.alias("kind"), "rule")
+        matches.withColumns({name: end.cast("int") for name, end in ends.items()})
+        .where(match.long_enough)
+        .select(
+            "doc_id",
+            (F.col("end") - match.length).alias("start"),
+            "end",
+            (F.col("byte_end") - match.secret_bytes).alias("byte_start"),
+            "byte_end",
+            F.lit([rule.kind for rule in rules])[F.col("rule")].alias("kind"),
+            "rule",
+        )
     )
 
 
@@ -139,7 +147,8 @@ def _matches(rule: Rule) -> Column:
         return F.struct(
             (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
             F.length(piece.whole).alias("length"),
-            F.length(piece.secret).alias("secret_length"),
+            (F.octet_length(piece.gap) + F.octet_length(piece.whole)).alias("byte_advance"),
+            F.octet_length(piece.secret).alias("secret_bytes"),
             (F.length(piece.secret) >= rule.min_length).alias("long_enough"),
         )
 
