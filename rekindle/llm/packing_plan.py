@@ -23,14 +23,20 @@ class Pattern:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Fill sequences exactly wherever a complement exists, longest pieces first, then best-fit the rest."""
+    """Fill sequences exactly wherever a complement exists, longest pieces first, then best-fit the rest.
+
+    A piece of over half the capacity needs a sequence of its own in any case. So those are settled first, each
+    with as long a companion as possible, before the shorter pieces are combined among themselves.
+    """
     if any(length is None or not 1 <= length <= capacity for length in counts):
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    stock, exact = Stock(counts, capacity), []
-    for length in sorted(counts, reverse=True):
-        while stock.counts[length] and (pieces := _fill_exactly(stock, length, capacity)):
-            exact.append(Pattern(pieces, stock.consume(pieces)))
-    return exact + _best_fit(stock.counts, capacity)
+    stock, patterns = Stock(counts, capacity), []
+    long = [length for length in counts if 2 * length > capacity]
+    for openers, fill in ((long, _fill_with_one), (long, _fill_best), (counts, _fill_exactly)):
+        for length in sorted(openers, reverse=True):
+            while stock.counts[length] and (pieces := fill(stock, length, capacity)):
+                patterns.append(Pattern(pieces, stock.consume(pieces), capacity - sum(pieces.elements())))
+    return patterns + _best_fit(stock.counts, capacity)
 
 
 class Stock:
@@ -51,11 +57,15 @@ class Stock:
         """How many times over the stock holds ``pieces``."""
         return min(int(self.counts[length]) // needed for length, needed in pieces.items())
 
-    def complete(self, chosen: Counter, gap: int) -> Counter | None:
+    def complete(self, chosen: Counter, gap: int, most: int = 3) -> Counter | None:
         """``chosen`` and the fewest available pieces, three at most, that add up to exactly ``gap``."""
-        options = (chosen + Counter(lengths) for size in range(4) for lengths in self._sums(size, gap, gap))
+        options = (chosen + Counter(lengths) for size in range(most + 1) for lengths in self._sums(size, gap, gap))
         return next(filter(self.repeats, options), None)
 
+    def longest(self, chosen: Counter, limit: int) -> int:
+        """The greatest length up to ``limit`` of which a piece is left beside ``chosen``, or 0."""
+        return next((length for length in range(limit, 0, -1) if self.counts[length] > chosen[length]), 0)
+
     def consume(self, pieces: Counter) -> int:
         """Take ``pieces`` out as many times as possible, and tell how many that was."""
         repeats = self.repeats(pieces)
@@ -84,12 +94,27 @@ class Stock:
                 affected -= coefficient * self._ways[size - uses][: len(affected)]
 
 
+def _fill_with_one(stock: Stock, opener: int, capacity: int) -> Counter | None:
+    return stock.complete(Counter([opener]), capacity - opener, most=1)
+
+
+def _fill_best(stock: Stock, opener: int, capacity: int) -> Counter:
+    """``opener`` with the longest pieces that fit, until what is left of the gap has an exact complement."""
+    chosen, gap = Counter([opener]), capacity - opener
+    while longest := stock.longest(chosen, gap):
+        chosen[longest] += 1
+        gap -= longest
+        if pieces := stock.complete(chosen, gap):
+            return pieces
+    return chosen
+
+
 def _fill_exactly(stock: Stock, opener: int, capacity: int) -> Counter | None:
     """A full sequence around ``opener``. While the gap is too wide for three pieces, the longest left is added."""
     chosen, gap = Counter([opener]), capacity - opener
     while not (pieces := stock.complete(chosen, gap)):
-        longest = next((size for size in range(min(opener, gap), 0, -1) if stock.counts[size] > chosen[size]), None)
-        if longest is None or gap <= 2 * longest:
+        longest = stock.longest(chosen, min(opener, gap))
+        if not longest or gap <= 2 * longest:
             return None
         chosen[longest] += 1
         gap -= longest

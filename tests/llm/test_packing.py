@@ -64,6 +64,11 @@ def test_exact_complements_save_a_sequence_that_best_fit_alone_would_need():
     assert [sorted(pattern.pieces.elements()) for pattern in patterns] == [[20, 30, 50], [25, 35, 40]]
 
 
+def test_long_pieces_get_their_companions_before_short_ones_are_combined():
+    patterns = plan_sequences({55: 2, 40: 2, 20: 1, 70: 1}, 100)
+    assert sum(pattern.repeats for pattern in patterns) == 3
+
+
 def test_a_complement_respects_how_many_pieces_are_left():
     assert plan_sequences({40: 1, 30: 1, 25: 1, 21: 1, 14: 1}, 100)[0].pieces == {40: 1, 25: 1, 21: 1, 14: 1}
 
