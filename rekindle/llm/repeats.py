@@ -57,28 +57,33 @@ class RepeatSearch:
         if self.window < 1 or self.block_passages < 1:
             raise ValueError("the window and the block size must be at least 1")
 
+    @property
+    def _tasks(self) -> "_Tasks":
+        return _Tasks(self.units, self.window, self.judge)
+
     def remove(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, its ``size`` in units, the ``spans`` that repeats cover, and the ``kept`` bytes."""
         texts = unique_texts(docs)
         shared = scratch_table(self._shared_passages(texts), "shared-passages")
         passages = self._split_crowds(self._with_text(_combine(shared.withColumn("copies", F.lit(1))), texts))
         block = F.pmod(F.xxhash64("anchor"), F.lit(passages.count() // self.block_passages + 1))
+        blocks = passages.withColumn("block", block).groupBy("block")
         # Blocks report the windows that stay. All other shared windows go, so no verdict has to travel to the copies.
-        originals = passages.withColumn("block", block).groupBy("block").applyInArrow(self._block_judge(), _MARKS)
+        originals = blocks.applyInArrow(self._tasks.block_judge(), _MARKS)
         marks = shared.select("doc_id", "start", "windows", F.lit(1).alias("weight")).unionByName(originals)
         marked = texts.join(_by_document(marks), "doc_id", "left")
-        return marked.mapInArrow(self._cut_repeats, f"doc_id long, size long, spans {SPANS}, kept binary")
+        return marked.mapInArrow(self._tasks.cut_repeats, f"doc_id long, size long, spans {SPANS}, kept binary")
 
     def _shared_passages(self, texts: DataFrame) -> DataFrame:
         """Where the passages lie whose anchor occurs more than once."""
         # Salts depend on the order of the rows, which has to be the same when a lost task is run again.
-        hashed = texts.sortWithinPartitions("doc_id").mapInArrow(self._hash_passages, f"{_HASHES}, salt int")
+        hashed = texts.sortWithinPartitions("doc_id").mapInArrow(self._tasks.hash_passages, f"{_HASHES}, salt int")
         counted = hashed.withColumn("peers", F.count("*").over(Window.partitionBy("anchor", "salt")))
         return counted.where((F.col("peers") > 1) | (F.col("salt") > 0)).drop("peers", "salt")
 
     def _with_text(self, passages: DataFrame, texts: DataFrame) -> DataFrame:
         wanted = texts.join(_by_document(passages), "doc_id")
-        return scratch_table(wanted.mapInArrow(self._fetch_passages, _PASSAGES), "passages")
+        return scratch_table(wanted.mapInArrow(self._tasks.fetch_passages, _PASSAGES), "passages")
 
     def _split_crowds(self, passages: DataFrame) -> DataFrame:
         """The same windows, in passages of which no anchor has more than a block's worth."""
@@ -89,10 +94,20 @@ class RepeatSearch:
             if crowds.isEmpty():
                 break
             settled.append(passages.join(crowds, "anchor", "left_anti"))
-            finer = passages.join(crowds, "anchor", "left_semi").mapInArrow(self._reanchor(anchor_length), _PASSAGES)
+            crowded = passages.join(crowds, "anchor", "left_semi")
+            finer = crowded.mapInArrow(self._tasks.reanchor(anchor_length), _PASSAGES)
             passages = scratch_table(_combine(finer), "finer-passages")
         return reduce(DataFrame.unionByName, settled, passages)
 
+
+@dataclass(frozen=True)
+class _Tasks:
+    """The steps of a search that run on the executors."""
+
+    units: type[Bytes] | type[Words]
+    window: int
+    judge: Callable[[Block], np.ndarray]
+
     def _passages(self, units: Bytes | Words, anchor_length: int) -> np.ndarray:
         """Five rows with a column per passage: its anchor, digest, text, first unit and number of windows."""
         found = [np.empty((5, 0), np.int64)]
@@ -110,7 +125,7 @@ class RepeatSearch:
             found.append(columns[:, base + starts + self.window <= units.bounds[text + 1]])
         return np.concatenate(found, axis=1)
 
-    def _hash_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _in_slices(batches, 8 << 20):
             units = self.units(docs["text"])
             anchors, digests, text, starts, windows = self._passages(units, max(1, self.window // 3))
@@ -121,7 +136,7 @@ class RepeatSearch:
             places = _places(docs["doc_id"].take(text), starts - units.bounds[text], windows)
             yield pa.record_batch({"anchor": anchors, "digest": digests, **places, "salt": salts})
 
-    def _fetch_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fetch_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _in_slices(batches):
             units = self.units(docs["text"])
             wanted, text, starts, stops = _entries(docs, units)
@@ -135,8 +150,8 @@ class RepeatSearch:
                 }
             )
 
-    def _reanchor(self, anchor_length: int) -> Callable:
-        def reanchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reanchor(self, anchor_length: int) -> Callable:
+        def cut_finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for coarse in _in_slices(batches):
                 units = self.units(coarse["text"])
                 anchors, digests, text, starts, windows = self._passages(units, anchor_length)
@@ -151,9 +166,9 @@ class RepeatSearch:
                     }
                 )
 
-        return reanchor
+        return cut_finer
 
-    def _block_judge(self) -> Callable:
+    def block_judge(self) -> Callable:
         def find_originals(passages: pa.Table) -> pa.Table:
             passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             units, windows = self.units(passages["text"].combine_chunks()), passages["windows"].to_numpy()
@@ -165,7 +180,7 @@ class RepeatSearch:
 
         return find_originals
 
-    def _cut_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _in_slices(batches):
             units = self.units(docs["text"])
             marks, _, starts, stops = _entries(docs, units)
