@@ -74,12 +74,13 @@ def task_summary(runs: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_runs(runs: DataFrame, limit: timedelta = TIME_LIMIT) -> DataFrame:
+def overlapping_runs(runs: DataFrame, limit: timedelta = TIME_LIMIT, starts_per_task: int = 1000) -> DataFrame:
     """Pairs of runs of one campaign that overlapped. An unfinished run is taken to last ``limit``.
 
     Two runs overlap when one starts inside the other. Each run is laid on a time grid whose cells are
     a little shorter than itself, and each start is looked up in one cell per grid that the campaign
-    uses. The join therefore meets only neighbours in time, however long or crowded the runs are.
+    uses. The join therefore meets only neighbours in time, however long the runs are. The starts of a
+    crowded cell are dealt out over several tasks.
     """
     spans = runs.select(
         "campaign_id",
@@ -97,13 +98,17 @@ def overlapping_runs(runs: DataFrame, limit: timedelta = TIME_LIMIT) -> DataFram
     covered = gridded.withColumn("cell", F.explode(F.sequence(cell(F.col("start")), cell(F.col("end") - 1))))
     starts = lookup(spans, gridded.select("campaign_id", "grid").distinct(), "campaign_id")
     starts = starts.withColumn("cell", cell(F.col("start")))
+    place = ("campaign_id", "grid", "cell")
+    crowding = starts.groupBy(*place).agg(F.ceil(F.count("*") / starts_per_task).cast("int").alias("ways"))
+    starts = lookup(starts, crowding, *place).withColumn("salt", F.pmod(F.hash("run_id"), F.col("ways")))
+    covered = lookup(covered, crowding, *place).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
     starts_inside = (F.struct("first.start", "first.run_id") < F.struct("second.start", "second.run_id")) & (
         F.col("second.start") < F.col("first.end")
     )
     shared = F.least("first.end", "second.end") - F.col("second.start")
     return (
         covered.alias("first")
-        .join(starts.alias("second"), ["campaign_id", "grid", "cell"])
+        .join(starts.alias("second"), [*place, "salt"])
         .where(starts_inside)
         .select(
             "campaign_id",

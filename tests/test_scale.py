@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import replace
-from itertools import accumulate, groupby
+from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rekindle.delivery.batching import triage
 from rekindle.functions.time import midnight
 from rekindle.models import unsubscribe
+from rekindle.monitoring.runs import overlapping_runs
 from rekindle.operators.audience import AUDIENCE_COLUMNS, order_by_id, select_audience
 from rekindle.operators.components import connected_components
 from rekindle.operators.identity import contact_links
@@ -22,7 +23,18 @@ from rekindle.operators.snapshots import AudienceSnapshots
 from rekindle.plans.audiences import reactivation_audience, scored_audience
 from rekindle.sources.inputs import local_rows, read_table
 from rekindle.sources.schemas import DATE_PARTITIONS, LONG, STRING, columns
-from tests.support import RUN_DATE, plan_of, profile, renter_data, rows, sample_dir, session_settings, table, values
+from tests.support import (
+    MIDNIGHT,
+    RUN_DATE,
+    plan_of,
+    profile,
+    renter_data,
+    rows,
+    sample_dir,
+    session_settings,
+    table,
+    values,
+)
 
 
 @pytest.mark.parametrize("job", [reactivation_audience, scored_audience])
@@ -134,6 +146,12 @@ def test_ordered_results_are_exact_for_a_group_that_spans_many_slices(spark, as_
     assert in_order(numbered, "stretch") == per_group(stretch_numbers)
 
 
+def test_a_crowd_of_simultaneous_runs_gives_each_pair_once_when_dealt_out():
+    crowd = [dict(run_id=number, campaign_id="spring", started_at=MIDNIGHT) for number in range(30)]
+    pairs = overlapping_runs(table("run_history", crowd), starts_per_task=4)
+    assert rows(pairs, "run_id_a", "run_id_b") == list(combinations(range(30), 2))
+
+
 def test_a_placeholder_phone_adds_one_link_per_holder():
     holders = table("renter_profiles", [profile(f"r{number}", phone="000") for number in range(500)])
     assert contact_links(holders).count() == 500
