@@ -175,9 +175,9 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
-    state = _state(spark, options)
+    state, settings = _state(spark, options), _settings(options)
     tables = [state.attempts.read(), *read_tables(spark, options.data, "renter_profiles", "suppression_list")]
-    outcomes = replay_failures(*tables, options.run_date, options.provider, state.sent_log, _settings(options))
+    outcomes = replay_failures(*tables, options.run_date, options.provider, state.sent_log, settings, state.attempts)
     totals = dict(outcomes.groupBy("outcome").count().collect())
     print(json.dumps(totals))
     return TRY_AGAIN if HALTED in totals else DONE

@@ -28,6 +28,7 @@ from rekindle.delivery.history import (
     WAITING,
     RunClock,
     RunResult,
+    attempt_rows,
 )
 from rekindle.delivery.provider import Provider
 from rekindle.delivery.sender import ProviderOutage, SendResult, send_campaign
@@ -216,10 +217,11 @@ class DailyRun:
         return not self.state.history.read([run_date]).where((F.col("campaign_id") == campaign_id) & judged).isEmpty()
 
     def _record_calls(self, sent: SendResult) -> None:
+        calls = attempt_rows(sent.batches, sent.run_date, self.settings.retry)
         side_by_side(
             self.state.folder.spark,
             lambda: write_events(sent, self.state.events),
-            lambda: self.state.attempts.append(sent.attempts(self.settings.retry.max_calls), [sent.run_date]),
+            lambda: self.state.attempts.append(calls, [sent.run_date]),
         )
 
 

@@ -1,4 +1,4 @@
-"""How a run ended, and its record in the form that the run monitors read."""
+"""How a run ended, and the records of runs and calls in the form that the monitors read."""
 
 import secrets
 import time
@@ -7,10 +7,15 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 import rekindle
+from rekindle.delivery.lane import SENT
 from rekindle.delivery.sender import SendSummary
+from rekindle.delivery.settings import RetryPolicy
 from rekindle.functions.time import utc_now
-from rekindle.sources.schemas import SEND_TOTALS
+from rekindle.sources.schemas import SEND_ATTEMPTS, SEND_TOTALS
 
 # How a run can end, besides the size guard's 'empty' and 'anomalous'.
 COMPLETED, SKIPPED, MODEL_MISSING, ERROR = "completed", "skipped", "model_missing", "error"
@@ -88,5 +93,25 @@ class RunClock:
         )
 
 
+def attempt_rows(receipts: DataFrame, run_date: date, retry: RetryPolicy) -> DataFrame:
+    """The calls on one send's receipts as rows of ``send_attempts``.
+
+    Each campaign's ids count up from a random 62-bit start, so sends need no coordination to keep theirs distinct.
+    """
+    first_id = F.shiftrightunsigned(F.xxhash64(F.lit(secrets.token_hex()), "campaign_id"), 2)
+    batch_index, attempt = F.col("batch_index"), F.col("attempt")
+    gave_up = (F.col("outcome") != SENT) & (attempt == F.size("calls"))
+    derived = {
+        "request_id": first_id + batch_index * retry.max_calls + attempt,
+        "run_date": F.lit(run_date),
+        "batch_id": first_id + batch_index,
+        "batch_size": F.size("renter_ids"),
+        "attempted_at": F.col("attempted_at").cast("timestamp_ntz"),
+        "renter_ids": F.when(gave_up, F.col("renter_ids")),
+    }
+    calls = receipts.select("campaign_id", "batch_index", "renter_ids", "outcome", "calls", F.inline("calls"))
+    return calls.withColumns(derived).select(*SEND_ATTEMPTS.names)
+
+
 def _overall(states: set[str]) -> str:
     return next(state for state in ("failed", "success", "skipped") if state in states)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rekindle.delivery.history import attempt_rows
 from rekindle.delivery.journal import SendJournal
 from rekindle.delivery.provider import Provider
 from rekindle.delivery.sender import refuse_speculation, through_lanes
@@ -15,6 +16,7 @@ from rekindle.operators.audience import CONTACT_COLUMNS, DEFAULT_RULES
 from rekindle.operators.joins import lookup, stack
 from rekindle.operators.ordering import running_sum
 from rekindle.operators.sent_log import PAIR, SentLog
+from rekindle.sources.tables import AppendTable
 
 NOT_CONTACTABLE = "not_contactable"
 
@@ -27,12 +29,14 @@ def replay_failures(
     provider: Provider,
     log: SentLog,
     settings: SendSettings = DEFAULT_SETTINGS,
+    record_in: AppendTable | None = None,
 ) -> DataFrame:
     """Send each campaign's unreached, unsuppressed failures in batches of its own, ordered by id, and log who got it.
 
     Consent may have changed since a batch failed, so only renters whose profile still allows a text are offered.
     Returns ``campaign_id``, ``renter_id``, ``outcome`` and ``batch_index`` for the whole replay list. Like any send
     it takes over from unfinished ones, here of every campaign. ``priority`` and ``wave_batches`` do not apply.
+    The calls are added to the ``send_attempts`` table ``record_in``, if one is given.
     """
     refuse_speculation(attempts.sparkSession)
     journal = SendJournal.start(log, None, run_date)
@@ -47,5 +51,7 @@ def replay_failures(
     batched = numbered.where(contactable).select("campaign_id", batch_index, "position", "recipient")
     receipts = journal.store_wave(0, through_lanes(batched, provider, journal, settings))
     journal.finish(anything_sent=True)
+    if record_in:
+        record_in.append(attempt_rows(receipts, run_date, settings.retry), [run_date])
     offered = receipts.select("campaign_id", F.explode("renter_ids").alias("renter_id"), "outcome", "batch_index")
     return stack([offered, numbered.where(~contactable).select(*PAIR, F.lit(NOT_CONTACTABLE).alias("outcome"))])

@@ -1,7 +1,6 @@
 """Sending a recipient list: plan it, deliver it from many tasks, and log who was reached."""
 
 import logging
-import secrets
 import sys
 import time
 from collections.abc import Iterator
@@ -18,7 +17,6 @@ from rekindle.delivery.provider import Provider
 from rekindle.delivery.settings import DEFAULT_SETTINGS, RateLimit, SendSettings
 from rekindle.functions.time import utc_now
 from rekindle.operators.sent_log import SentLog
-from rekindle.sources.schemas import SEND_ATTEMPTS
 from rekindle.sources.task_files import TaskFolder
 
 logger = logging.getLogger(__name__)
@@ -62,24 +60,6 @@ class SendResult:
         calls = self.batches.select("batch_index", F.size("renter_ids").alias("batch_size"), F.inline("calls"))
         return calls.withColumn("attempted_at", F.col("attempted_at").cast("timestamp_ntz"))
 
-    def attempts(self, max_calls: int) -> DataFrame:
-        """The calls as rows of ``send_attempts``, for the provider monitors. A batch has ``max_calls`` at most.
-
-        Ids count up from a random 62-bit start, so that sends need no coordination to keep theirs distinct.
-        """
-        first_id, batch_index, attempt = F.lit(secrets.randbits(62)), F.col("batch_index"), F.col("attempt")
-        calls = self.batches.select("campaign_id", "batch_index", "renter_ids", "outcome", "calls", F.inline("calls"))
-        gave_up = (F.col("outcome") != SENT) & (attempt == F.size("calls"))
-        derived = {
-            "request_id": first_id + batch_index * max_calls + attempt,
-            "run_date": F.lit(self.run_date),
-            "batch_id": first_id + batch_index,
-            "batch_size": F.size("renter_ids"),
-            "attempted_at": F.col("attempted_at").cast("timestamp_ntz"),
-            "renter_ids": F.when(gave_up, F.col("renter_ids")),
-        }
-        return calls.withColumns(derived).select(*SEND_ATTEMPTS.names)
-
 
 class ProviderOutage(RuntimeError):
     """A circuit breaker opened or a canary failed. Deliveries so far are logged, so a retry is safe."""

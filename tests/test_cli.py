@@ -57,6 +57,7 @@ def test_what_failed_in_a_run_can_be_replayed_and_the_log_compacted(spark, run,
     provider = ["--provider", "rekindle.delivery.stand_ins:accepting"]
     assert main(["replay", "--data", data_dir, *state, "--run-date", "2025-04-29", *provider]) == DONE
     assert json.loads(capsys.readouterr().out) == {"sent": 2}
+    assert values(spark.read.parquet(str(tmp_path / "state" / "send_attempts")), "status_code") == [None, 200]
     assert main(["compact", *state]) == DONE
     for name in ("sent_log", "search_counts"):
         assert values(spark.read.parquet(str(tmp_path / "state" / name))) == ["a", "b"]

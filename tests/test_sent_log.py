@@ -138,6 +138,15 @@ def test_documents_are_sorted_and_survive_being_split_over_tasks(spark, folder,
     assert import_pairs(read_files(spark, exported.path)).count() == len(pairs)
 
 
+def test_a_campaign_with_most_of_the_rows_is_written_by_many_tasks(spark, folder, as_if_large, monkeypatch):
+    joined = []
+    monkeypatch.setattr(Folder, "join_in_place", lambda parts, names: joined.append(names))
+    pairs = spark.range(3000).selectExpr("if(id % 4 = 0, string(id % 40), 'hot') campaign_id", "string(id) renter_id")
+    document = Path(export_documents(pairs, folder).path) / document_name("hot")
+    assert json.loads(document.read_text()) == {"hot": values(pairs.where("campaign_id = 'hot'"))}
+    assert max(map(len, joined)) >= 5 and [path.name for path in Path(folder.path).iterdir()] == ["documents"]
+
+
 def test_an_export_replaces_the_one_before_unless_it_fails(spark, folder):
     export_documents(entries("spring", "ab"), folder)
     export_documents(entries("autumn", "c"), folder)
