@@ -12,8 +12,6 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone with clock changes, in which a failed task gets a second attempt."""
     settings = {
         "spark.driver.memory": "4g",
-        # The tests are thousands of tiny queries, for which the optimising compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
