@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_MIN_SLICES, _ROWS_PER_SLICE = 256, 1_000_000
+_MIN_SLICES, _ROWS_PER_SLICE = 256, 50_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
