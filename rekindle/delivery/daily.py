@@ -153,10 +153,13 @@ class DailyRun:
                 if self.schedule.once and self._was_judged(campaign_id, run_date):
                     return replace(result, status=ALREADY_DONE)
                 scores = scores_for_day(scores, run_date, now)
-                fresh = is_model_fresh(scores, run_date, min_score_rows)
+                fresh, baselines = side_by_side(
+                    scores.sparkSession,
+                    lambda: is_model_fresh(scores, run_date, min_score_rows),
+                    lambda: self.guard.baselines(self.recent_reports(run_date), [campaign_id], run_date),
+                )
                 if not fresh and self.schedule.awaits_scores(run_date, now):
                     return replace(result, status=WAITING)
-                baselines = self.guard.baselines(self.recent_reports(run_date), [campaign_id], run_date)
                 result = replace(result, baseline=baselines[campaign_id])
             if fresh:
                 with clock.task(AUDIENCE):

@@ -5,12 +5,14 @@ has no scores, and a job raises ``UnreadableScores`` rather than guess about a t
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rekindle.operators import segments
 from rekindle.operators.alerts import alert_table
 from rekindle.plans.defaults import RUN_DATE, output_folder, score_sources_or_usual
+from rekindle.session import side_by_side
 from rekindle.sources.folders import scratch_table
 from rekindle.sources.inputs import read_renter_data, read_table
 from rekindle.sources.score_tables import ScoreTables, open_score_tables
@@ -47,8 +49,9 @@ def multi_segment_audience(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, score_sources: dict | None = None
 ) -> DataFrame:
     """The audiences of all valid segments, each with its own score table, version pin and threshold."""
-    decided, score_tables = _decide(spark, data_dir, run_date, score_sources)
-    data = read_renter_data(spark, data_dir)
+    (decided, score_tables), data = side_by_side(
+        spark, partial(_decide, spark, data_dir, run_date, score_sources), partial(read_renter_data, spark, data_dir)
+    )
     return segments.segment_audiences(data, scratch_table(decided, "segments"), score_tables, run_date)
 
 
@@ -64,7 +67,7 @@ def _checked_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decide(spark: SparkSession, data_dir: str, run_date: date, sources: dict | None) -> tuple[DataFrame, ScoreTables]:
-    checked = _checked_registry(spark, data_dir)
-    score_tables = open_score_tables(spark, score_sources_or_usual(sources, data_dir))
+    open_tables = partial(open_score_tables, spark, score_sources_or_usual(sources, data_dir))
+    checked, score_tables = side_by_side(spark, partial(_checked_registry, spark, data_dir), open_tables)
     segments.require_readable(checked, score_tables)
     return segments.decide_actions(checked, score_tables, run_date), score_tables

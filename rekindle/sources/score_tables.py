@@ -5,11 +5,13 @@ A table that is *absent* has no scores, and each segment's policy says what foll
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from rekindle.session import side_by_side
 from rekindle.sources.folders import Folder
 from rekindle.sources.inputs import read_parquet
 from rekindle.sources.schemas import DATE_PARTITIONS, SCORES, SchemaMismatch, check_schema
@@ -29,8 +31,8 @@ ScoreTables = Mapping[str, DataFrame | UnreadableScores]
 
 def open_score_tables(spark: SparkSession, sources: Mapping[str, str]) -> ScoreTables:
     """Open each name's source: a Parquet path, or ``catalog:`` followed by a table of the session's catalog."""
-    tables = {name: _attempt(name, _open, spark, source) for name, source in sources.items()}
-    return {name: table for name, table in tables.items() if table is not None}
+    tables = side_by_side(spark, *(partial(_attempt, name, _open, spark, source) for name, source in sources.items()))
+    return {name: table for name, table in zip(sources, tables) if table is not None}
 
 
 def read_each(tables: ScoreTables, read: Callable[[DataFrame], DataFrame]) -> ScoreTables:

@@ -49,10 +49,13 @@ class AppendTable:
             raise ValueError(f"{self.folder.path} has an older layout; append its rows to a new folder")
         schema = self.schema if self.derived is None else StructType([*self.schema]).add(self.partition, "integer")
         reader = self.folder.spark.read.schema(schema)
+        wanted = set(names) if parts is None else {f"{self.partition}={part}" for part in parts} & set(names)
+        if not wanted:
+            # The filter tells the planner that there are no rows, so that it drops joins with them.
+            return reader.parquet().where(F.lit(False))
         if parts is None:
-            return reader.parquet(*([self.folder.path] if names else []))
-        paths = [(self.folder / name).path for name in {f"{self.partition}={part}" for part in parts} & set(names)]
-        scan = (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+            return reader.parquet(self.folder.path)
+        scan = reader.option("basePath", self.folder.path).parquet(*((self.folder / name).path for name in wanted))
         return scan.where(F.col(self.partition).isin(list(parts)))
 
     def insert_new(self, rows: DataFrame, parts: Collection | None = None) -> bool:
