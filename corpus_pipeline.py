@@ -20,8 +20,9 @@ from rekindle.sources.folders import scratch_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones among them, finds toxic."""
-    return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXICITY_THRESHOLD)
+    """Drop the toxic documents. The classifier learns from the folder's own, so ``docs`` need not have labels."""
+    model = jobs.toxicity_model(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+    return drop_toxic(docs, model, jobs.TOXICITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
