@@ -43,6 +43,12 @@ def test_each_stage_acts_on_its_planted_case_and_spares_clean_documents(spark):
     assert {key: tokenizer.decode(found[:-1]) for key, found in ids.items()} == {k: t or "" for k, t in final.items()}
 
 
+def test_toxic_documents_are_dropped_from_a_batch_that_has_no_labels(spark):
+    clean = prose(random.Random("a"), 200)
+    batch = documents({-1: clean.replace(" ", " you stupid idiot ", 3), -2: clean})
+    assert values(corpus_pipeline.filter_toxicity(spark, batch, sample_dir("sf0.01")), "doc_id") == [-2]
+
+
 def test_redaction_keeps_the_character_count_true(spark):
     docs = documents({1: "token=madeup", 2: "twelve chars"}, n_chars=12, length_before="theirs")
     redacted = corpus_pipeline.redact(spark, docs, "")
