@@ -49,20 +49,12 @@ class MultiIndex:
                         break
             yield cells
 
-    def share_to_probe(self, sample: np.ndarray, neighbours: int, recall: float, trials: int = 256) -> float:
-        """The share of entries that must be visited for ``recall``, measured by brute force within ``sample``."""
-        cells, neighbours = self.cells(sample), min(neighbours, len(sample) - 1)
-        if neighbours < 1:
-            return 1.0
-        sizes, needed = np.bincount(cells, minlength=self.n_cells), []
-        for row, (first, second) in enumerate(zip(*self.half_distances(sample[:trials]))):
-            order = np.argsort(np.add.outer(first, second).ravel())
-            visited = np.empty(self.n_cells)
-            visited[order] = np.cumsum(sizes[order])
-            distances = squared_distances(sample[row : row + 1], sample)[0]
-            distances[row] = np.inf
-            needed.append(visited[cells[np.argpartition(distances, neighbours - 1)[:neighbours]]])
-        return float(np.quantile(needed, recall, method="higher")) / len(sample)
+    def entries_ahead(self, query: np.ndarray, cell_sizes: np.ndarray) -> np.ndarray:
+        """For each cell, how many entries ``query`` visits before it gets there."""
+        order = np.argsort(np.add.outer(*self.half_distances(query[None])).ravel())
+        ahead = np.empty(self.n_cells, np.int64)
+        ahead[order] = np.cumsum(cell_sizes[order]) - cell_sizes[order]
+        return ahead
 
 
 def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[int]:

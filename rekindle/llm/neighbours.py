@@ -2,6 +2,9 @@
 
 Entries are laid out by cell and cut into blocks of bounded size; a crowded cell spans several. Each query goes only to
 the blocks that hold cells which it probes, where those cells' entries are reranked on their original vectors.
+
+How far to probe is measured, by finding the true neighbours of a few queries in one pass over the whole table. The more
+rows there are, the nearer those neighbours lie, so the share of the index that a query visits falls as it grows.
 """
 
 import math
@@ -22,19 +25,21 @@ from rekindle.sources.folders import scratch_table
 
 _FOUND = "query_id long, vec_id long, distance double"
 _VECTORS_AT_ONCE = 2048
+_STOPS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """``sample_rows`` bounds what is collected: half to fit the codebooks, half to measure how far to probe.
+    """Only two samples are collected: ``sample_rows`` vectors to fit the codebooks, and ``trial_queries`` queries.
 
-    A query probes the share of all entries that reached ``recall`` in that measurement, and ``min_candidates`` at
-    least. A task compares about ``block_queries`` queries with about ``block_entries`` entries.
+    A query probes as many entries as the trial queries needed to reach ``recall`` against brute force, and
+    ``min_candidates`` at least. A task compares about ``block_queries`` queries with about ``block_entries`` entries.
     """
 
     recall: float = 0.97
     min_candidates: int = 256
-    sample_rows: int = 16_384
+    sample_rows: int = 8192
+    trial_queries: int = 256
     max_centroids: int = 256
     block_entries: int = 2048
     block_queries: int = 2048
@@ -62,6 +67,25 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(F.col("rank") <= k)
 
 
+def entries_to_probe(
+    index: MultiIndex, entries: DataFrame, cell_sizes: np.ndarray, trials: pa.Table, k: int, recall: float
+) -> int:
+    """How many entries each of the ``trials`` must probe for them to find that share of their ``k`` true neighbours.
+
+    Both tables have ``vec_id`` and ``embedding``, and ``entries`` has each one's ``cell``. Without neighbours it is 0.
+    """
+    if not len(trials):
+        return 0
+    asked = _matrix(trials["embedding"].combine_chunks())
+    scan = _brute_force(trials["vec_id"].to_numpy(), asked, k)
+    near = entries.mapInArrow(scan, "trial long, cell long, distance double")
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy("distance", "cell"))
+    nearest = near.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("trial").agg(F.collect_list("cell"))
+    ahead = [index.entries_ahead(asked[trial], cell_sizes)[cells] for trial, cells in nearest.collect()]
+    # A cell is probed whole once it is reached, so a crowded one does not lengthen the search of other queries.
+    return int(np.quantile(np.concatenate(ahead), recall, method="higher")) + 1 if ahead else 0
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -77,10 +101,7 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 def _search(vectors: DataFrame, total: int, queries: DataFrame, k: int, settings: SearchSettings) -> DataFrame:
     """The ``k`` best candidates of each query in each block that it visits."""
     sample = _matrix(hash_sample(vectors, "vec_id", settings.sample_rows).toArrow()["embedding"].combine_chunks())
-    fitting, measuring = sample[::2], sample[1::2]
-    index = MultiIndex.fit(fitting, min(math.isqrt(total // 16) + 1, settings.max_centroids))
-    wanted = max(math.ceil(index.share_to_probe(measuring, k, settings.recall) * total), settings.min_candidates, k + 1)
-
+    index = MultiIndex.fit(sample, min(math.isqrt(total // 16) + 1, settings.max_centroids))
     entries = scratch_table(vectors.withColumn("cell", _cell_finder(index)("embedding")), "multi-index")
     counted = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(index.n_cells, np.int64)
@@ -90,6 +111,8 @@ def _search(vectors: DataFrame, total: int, queries: DataFrame, k: int, settings
     laid_out = entries.join(F.broadcast(vectors.sparkSession.createDataFrame(layout)), "cell")
     blocks = laid_out.withColumn("block", F.call_function("div", place, F.lit(settings.block_entries)))
 
+    trials = hash_sample(queries, "vec_id", settings.trial_queries).toArrow()
+    wanted = max(entries_to_probe(index, entries, sizes, trials, k, settings.recall), settings.min_candidates, k + 1)
     routes = _router(index, sizes, wanted, settings.block_entries)("embedding")
     visits = scratch_table(queries.select("vec_id", "embedding", F.inline(routes)), "probes")
     return _meet(visits, blocks, settings.block_queries).applyInArrow(_reranker(k), _FOUND)
@@ -107,17 +130,37 @@ def _meet(visits: DataFrame, blocks: DataFrame, block_queries: int) -> PandasCog
 
 def _cell_finder(index: MultiIndex) -> Callable:
     def find_cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in _matrices(batches):
+        for vectors in map(_matrix, _parts(batches)):
             yield pa.array(index.cells(vectors))
 
     return F.arrow_udf(find_cells, "long")
 
 
+def _brute_force(query_ids: np.ndarray, queries: np.ndarray, k: int) -> Callable:
+    def nearest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distances, cells = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+        for entries in _parts(batches):
+            more = squared_distances(queries, _matrix(entries["embedding"]))
+            more[query_ids[:, None] == entries["vec_id"].to_numpy()] = np.inf
+            distances = np.hstack([distances, more])
+            cells = np.hstack([cells, np.broadcast_to(entries["cell"].to_numpy(), more.shape)])
+            best = np.argpartition(distances, k - 1)[:, :k]
+            distances, cells = np.take_along_axis(distances, best, 1), np.take_along_axis(cells, best, 1)
+        query, place = np.nonzero(distances < np.inf)
+        yield pa.record_batch({"trial": query, "cell": cells[query, place], "distance": distances[query, place]})
+
+    return nearest_in_task
+
+
 def _router(index: MultiIndex, sizes: np.ndarray, wanted: int, block_entries: int) -> Callable:
+    # A route stops in every block of every cell that it probes, so the longer routes are, the fewer are held at once.
+    stops = min(wanted, index.n_cells) + (wanted + int(sizes.max())) // block_entries
+    at_once = min(_STOPS_AT_ONCE // stops + 1, _VECTORS_AT_ONCE)
+
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bounds, size_list = bounds_of(sizes), sizes.tolist()
         first_block, last_block = bounds[:-1] // block_entries, (bounds[1:] - 1) // block_entries
-        for queries in _matrices(batches):
+        for queries in map(_matrix, _parts(batches, at_once)):
             visits = []
             for cells in map(np.sort, index.probes(queries, size_list, wanted)):
                 cell, offset = spread(last_block[cells] - first_block[cells] + 1)
@@ -165,7 +208,5 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _matrices(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    for vectors in batches:
-        for at in range(0, len(vectors), _VECTORS_AT_ONCE):
-            yield _matrix(vectors[at : at + _VECTORS_AT_ONCE])
+def _parts(batches: Iterator[pa.Array | pa.RecordBatch], size: int = _VECTORS_AT_ONCE) -> Iterator:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rekindle.llm import jobs
 from rekindle.llm.multi_index import MultiIndex, nearest_cells
-from rekindle.llm.neighbours import SearchSettings, nearest_neighbours
+from rekindle.llm.neighbours import SearchSettings, entries_to_probe, nearest_neighbours
 from tests.llm.support import read_rows
 from tests.support import rows, sample_dir
 
@@ -34,14 +34,42 @@ def clustered(count: int, dimensions: int = 15) -> np.ndarray:
     return centres[chance.integers(40, size=count)] + chance.normal(size=(count, dimensions))
 
 
+def embeddings(vectors: np.ndarray, first_id: int = 0) -> pa.Table:
+    return pa.table({"vec_id": first_id + np.arange(len(vectors)), "embedding": list(vectors)})
+
+
+def probed_share(spark, index: MultiIndex, vectors: np.ndarray) -> float:
+    cells = index.cells(vectors)
+    entries = spark.createDataFrame(embeddings(vectors).append_column("cell", pa.array(cells))).repartition(3)
+    sizes = np.bincount(cells, minlength=index.n_cells)
+    return entries_to_probe(index, entries, sizes, embeddings(vectors[:200]), 10, 0.97) / len(vectors)
+
+
 def test_the_heap_visits_every_cell_in_order_of_summed_distance():
     first, second = np.random.default_rng(1).random(7), np.random.default_rng(2).random(5)
     assert list(nearest_cells(first, second)) == np.argsort(np.add.outer(first, second).ravel()).tolist()
 
 
-def test_clustered_vectors_need_only_a_small_share_probed():
+def test_clustered_vectors_need_only_a_small_share_probed_even_if_a_third_are_copies(spark):
     vectors = clustered(6000)
-    assert MultiIndex.fit(vectors[::2], 32).share_to_probe(vectors[1::2], 10, 0.97) < 0.1
+    index = MultiIndex.fit(vectors[::2], 32)
+    assert probed_share(spark, index, vectors) < 0.1
+    vectors[::3] = vectors[0]
+    assert probed_share(spark, index, vectors) < 0.1
+
+
+def test_the_share_to_probe_falls_as_the_table_grows(spark):
+    vectors = np.random.default_rng(0).normal(size=(40_000, 8))
+    index = MultiIndex.fit(vectors[-4000:], 32)
+    assert probed_share(spark, index, vectors) < probed_share(spark, index, vectors[:500]) / 2
+
+
+def test_queries_unlike_the_stored_vectors_reach_the_recall_too(spark):
+    vectors, queries = clustered(5000), 4 * np.random.default_rng(1).normal(size=(400, 15))
+    tables = (spark.createDataFrame(table) for table in (embeddings(vectors), embeddings(queries, first_id=5000)))
+    found = {(row[0], row[2]) for row in rows(nearest_neighbours(*tables, 10, SearchSettings(min_candidates=20)))}
+    nearest = [np.argsort(np.square(vectors - query).sum(axis=1))[:10] for query in queries]
+    assert np.mean([(query, vec_id) in found for query, ids in enumerate(nearest, 5000) for vec_id in ids]) >= 0.95
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -54,7 +82,7 @@ def test_the_job_finds_nine_in_ten_true_neighbours(spark, scale):
 def test_a_third_of_the_vectors_being_copies_spreads_over_blocks_and_ties_go_to_small_ids(spark):
     vectors = clustered(3000)
     vectors[::3] = vectors[0]
-    table = spark.createDataFrame(pa.table({"vec_id": np.arange(3000), "embedding": list(vectors)}))
+    table = spark.createDataFrame(embeddings(vectors))
     settings = SearchSettings(sample_rows=1000, min_candidates=20, block_entries=200, block_queries=25)
     found = rows(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 10, settings))
     assert recall(found, vectors, 50) >= 0.9
@@ -74,3 +102,4 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_a_lone_one_dimensional_vector_has_no_neighbours(spark):
     table = spark.sql("SELECT 0L AS vec_id, array(2F) AS embedding")
     assert rows(nearest_neighbours(table, table)) == []
+    assert rows(nearest_neighbours(table, table.limit(0))) == []
