@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rekindle.llm.corpus import text_or_empty
+from rekindle.llm.corpus import text_or_empty, unique_documents
 from rekindle.sources.folders import scratch_table
 
 
@@ -24,11 +24,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, folds: in
     """At most ``max_rows`` distinct whole texts, each with its ``label`` and a ``fold`` for cross-fitting.
 
     ``labels`` has ``doc_id`` and ``label``; anything but 0 or 1 is no label. Copies of a text count once, with the
-    label that most of them have (1 on a tie), so that no text can vouch for itself from another fold.
+    label that most of them have (1 on a tie), so that no text can vouch for itself from another fold. A label belongs
+    to the greatest text of its id, which keeps the bound however many rows share that id.
     """
     majority = F.round(F.avg("label")).cast("int").alias("label")
     marks = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(majority)
     chosen = hash_sample(marks.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_rows)
-    rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    chosen = F.broadcast(scratch_table(chosen, "labelled-ids"))
+    rows = unique_documents(docs.select("doc_id", text_or_empty().alias("text")).join(chosen, "doc_id"))
     fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int")
     return scratch_table(rows.groupBy("text").agg(majority).withColumn("fold", fold), "labelled-sample")

@@ -79,6 +79,11 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_partitioned():
     assert first == second and len(first) == 40
 
 
+def test_the_sample_stays_bounded_when_many_texts_share_an_id():
+    docs = documents([(key % 2, f"text {key:03}") for key in range(500)], label=1)
+    assert values(labelled_sample(docs, docs, 40, 3), "text") == ["text 498", "text 499"]
+
+
 def test_features_by_hand():
     found = features("YOU are an 1d10t!! Really, s.t.u.p.i.d and grubxy stuff here")
     assert found["words"] == 10 and found["insult_density"] == 0.2 and found["stem_density"] == 0.3
