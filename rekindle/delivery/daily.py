@@ -191,8 +191,9 @@ class DailyRun:
             return replace(staged, status=verdict, last_task=VALIDATE)
         payload = dict.fromkeys(filter(None, [*CONTACT_COLUMNS, self.settings.priority]))
         recipients, log = snapshots.read(run_date).select(*payload), self.state.sent_log
+        options = dict(canary=self.canary, on_abort=lambda receipts: self._store_attempts(receipts, run_date))
         try:
-            sent = send_campaign(recipients, campaign_id, run_date, self.provider, log, self.settings, self.canary)
+            sent = send_campaign(recipients, campaign_id, run_date, self.provider, log, self.settings, **options)
         except ProviderOutage as outage:
             self._record_calls(outage.result)
             raise
@@ -220,13 +221,15 @@ class DailyRun:
         return not self.state.history.read([run_date]).where((F.col("campaign_id") == campaign_id) & judged).isEmpty()
 
     def _record_calls(self, sent: SendResult) -> None:
-        calls = attempt_rows(sent.batches, sent.run_date, self.settings.retry)
         side_by_side(
             self.state.folder.spark,
             lambda: write_events(sent, self.state.events),
-            lambda: self.state.attempts.append(calls, [sent.run_date]),
+            lambda: self._store_attempts(sent.batches, sent.run_date),
         )
 
+    def _store_attempts(self, receipts: DataFrame, run_date: date) -> None:
+        self.state.attempts.append(attempt_rows(receipts, run_date, self.settings.retry), [run_date])
+
 
 def describe(error: Exception) -> str:
     """An error in one line, for an alert."""

@@ -47,6 +47,10 @@ class SendJournal:
         waves = (self.folder / "waves").create()
         return self.folder.spark.read.schema(RECEIPT).parquet(waves.path, recursiveFileLookup=True)
 
+    def batches_so_far(self) -> DataFrame:
+        """The receipts of every batch that was offered, even in a wave that never finished."""
+        return _task_receipts(self.folder)
+
     def finish(self, anything_sent: bool) -> None:
         """Add the delivered renters to the sent log. The send was planned against it, so it should have none."""
         entries = _delivered(self.batches(), self.run_date)
@@ -73,9 +77,12 @@ def settle_last_send(log: SentLog, campaign_id: str | None) -> None:
         # Tasks of that send may still be running; they stop before their next call once they see this.
         if not (last / SUPERSEDED).exists():
             last.write_text(SUPERSEDED)
-        reader = log.folder.spark.read.schema(RECEIPT)
-        receipts = reader.json((last / RECEIPTS).create().path, mode="FAILFAST", recursiveFileLookup=True)
-        log.extend(_delivered(receipts, date.fromisoformat(last.read_text(_RUN_DATE))), campaign_id)
+        log.extend(_delivered(_task_receipts(last), date.fromisoformat(last.read_text(_RUN_DATE))), campaign_id)
+
+
+def _task_receipts(send: Folder) -> DataFrame:
+    reader = send.spark.read.schema(RECEIPT)
+    return reader.json((send / RECEIPTS).create().path, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def _delivered(receipts: DataFrame, run_date: date) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -78,6 +78,7 @@ def send_campaign(
     settings: SendSettings = DEFAULT_SETTINGS,
     canary: bool = False,
     among: DataFrame | None = None,
+    on_abort: Callable[[DataFrame], object] | None = None,
 ) -> SendResult:
     """Message every renter in ``recipients`` whom the campaign has not reached yet, once each.
 
@@ -85,7 +86,8 @@ def send_campaign(
     or raises does not stop the others, and stays out of the log so that the next send offers it again.
     With ``canary``, meant for a retry after an outage, the first renter is offered alone and the others
     only if that succeeds. For a short list, ``among`` may name renters that include all of it; the log is
-    then narrowed to them as it is scanned, instead of being shuffled whole.
+    then narrowed to them as it is scanned, instead of being shuffled whole. If Spark gives the send up,
+    ``on_abort`` gets the receipts of the batches offered until then, before the error is raised.
 
     Raises:
         ProviderOutage: A lane's circuit breaker opened, or the canary failed.
@@ -100,7 +102,13 @@ def send_campaign(
     sent, halted = 0, False
     for wave in _waves(plan.pending, settings, canary):
         due = batched.where(F.col("batch_index").between(wave[0], wave[-1]))
-        receipts = journal.store_wave(wave.start, through_lanes(due, provider, journal, settings, len(wave), halted))
+        offered = through_lanes(due, provider, journal, settings, len(wave), halted)
+        try:
+            receipts = journal.store_wave(wave.start, offered)
+        except Exception:
+            if on_abort:
+                _hand_over_receipts(journal, on_abort)
+            raise
         delivered = F.sum(F.when(F.col("outcome") == SENT, F.size("renter_ids")).otherwise(0))
         sent_in_wave, breaker_open = receipts.agg(delivered, F.bool_or("breaker_open")).first()
         sent += sent_in_wave
@@ -172,6 +180,14 @@ def through_lanes(
     )
 
 
+def _hand_over_receipts(journal: SendJournal, on_abort: Callable[[DataFrame], object]) -> None:
+    """A failure here is only logged, so that it cannot hide the error that ended the send."""
+    try:
+        on_abort(journal.batches_so_far())
+    except Exception:
+        logger.exception("%s: the receipts of the aborted send could not be handed over", journal.campaign_id)
+
+
 def _waves(pending: int, settings: SendSettings, canary: bool) -> Iterator[range]:
     """The batch indexes of each wave. A canary is a wave of its own."""
     alone = min(pending, 1) if canary else 0

@@ -298,6 +298,17 @@ def test_all_segments_match_a_calculation_by_hand(spark):
         assert result == decided | day | {"status": status}
 
 
+def test_the_calls_of_an_aborted_send_reach_the_monitors_once(daily, data, folder):
+    scores, one_by_one = table("renter_send_scores", SCORES), replace(daily.settings, batch_size=1, lanes=1)
+    crashing = replace(daily, provider=stand_ins.crashing_from(2, folder), settings=one_by_one)
+    with pytest.raises(Exception, match="worker process is ending"):
+        crashing.run("spring", RUN_DATE, data, scores)
+    assert daily.state.attempts.read().count() == 2
+    assert daily.run("spring", RUN_DATE, data, scores).summary.total_sent == 1
+    calls = values(daily.state.attempts.read(), "request_id")
+    assert len(calls) == len(set(calls)) == 3
+
+
 def test_the_monitors_find_exactly_the_renters_whose_send_failed(spark):
     audience = column(audiences_sql.SCORED_AUDIENCE)
     log, sizes = stored_history("winback_sms")
