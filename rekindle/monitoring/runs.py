concurrent_runs: leave out runs that overlap nothing before the joins

Symptom: concurrent_runs shuffled over twenty times the size of the run history to return 2,711 pairs.
Evidence: On 206,318 runs (6 MB) it wrote 135 MB of shuffle and read 153 MB, because every run was repeated per time grid and cell and taken through all the joins, though few runs overlap.
Fix: Sort the runs in slices, so that a large campaign spans tasks, and keep only those that start before an earlier run ends or end after the next one starts; the grid joins then pair just those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 200 s, shuffle 1.68 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 218 -> 140 MB; at 6 GB of input CPU 1080 -> 362 s, shuffle 9.90 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.32 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 573 -> 168 MB; with hot keys, at 1 GB of input CPU 1242 -> 1119 s, shuffle 1.54 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.05 GB, longest task 99 -> 86 s, peak JVM execution memory of a task 185 -> 80 MB.

@@ -2,14 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rekindle.functions.time import MICROS_PER_SECOND, epoch_micros, micros, micros_between, quotient
 from rekindle.functions.values import holds, nan_as_null
 from rekindle.operators.alerts import SUMMARY_FORMAT
 from rekindle.operators.joins import lookup
-from rekindle.operators.ordering import number_stretches, running_sum
+from rekindle.operators.ordering import SLICE, number_stretches, running_sum, sorted_slices
+from rekindle.sources.folders import materialize
 
 # A run must finish within three hours; a 95th percentile above two hours is the early warning.
 TIME_LIMIT = timedelta(hours=3)
@@ -80,7 +81,8 @@ def overlapping_runs(runs: DataFrame, limit: timedelta = TIME_LIMIT, starts_per_
     Two runs overlap when one starts inside the other. Each run is laid on a time grid whose cells are
     a little shorter than itself, and each start is looked up in one cell per grid that the campaign
     uses. The join therefore meets only neighbours in time, however long the runs are. The starts of a
-    crowded cell are dealt out over several tasks.
+    crowded cell are dealt out over several tasks. All this shuffles each run many times, so the runs
+    that overlap nothing are left out first.
     """
     spans = runs.select(
         "campaign_id",
@@ -89,6 +91,7 @@ def overlapping_runs(runs: DataFrame, limit: timedelta = TIME_LIMIT, starts_per_
         epoch_micros(F.col("started_at")).alias("start"),
         epoch_micros(F.coalesce("finished_at", F.col("started_at") + limit)).alias("end"),
     ).where(F.col("end") > F.col("start"))
+    spans = materialize(_without_lone_runs(spans))
     width_bits = F.floor(F.log2(F.col("end") - F.col("start")) / _GRID_STEP_BITS) * _GRID_STEP_BITS
     gridded = spans.withColumn("grid", width_bits.cast("int"))
 
@@ -209,6 +212,40 @@ def run_notices(runs: DataFrame, limit: timedelta = TIME_LIMIT) -> DataFrame:
     )
 
 
+def _without_lone_runs(spans: DataFrame) -> DataFrame:
+    """The runs that start before an earlier run of their campaign has ended, or end after the next has started.
+
+    The runs are sorted in slices, so that no task gets all of a large campaign. One summary row per
+    campaign and slice tells the other slices how far its runs reach.
+    """
+
+    def latest_end_before(order: WindowSpec) -> Column:
+        return F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+
+    sliced = sorted_slices(spans.where(F.col("campaign_id").isNotNull()), ["campaign_id", "start", "run_id"])
+    by_slice = Window.partitionBy("campaign_id").orderBy(SLICE)
+    other_slices = (
+        sliced.groupBy("campaign_id", SLICE)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select(
+            "campaign_id",
+            SLICE,
+            latest_end_before(by_slice).alias("earlier_end"),
+            F.lead("start").over(by_slice).alias("later_start"),
+        )
+        .dropna("all", subset=["earlier_end", "later_start"])
+    )
+    in_slice = Window.partitionBy("campaign_id", SLICE).orderBy("start")
+    starts_inside_one = F.col("start") < F.greatest("latest_end", "earlier_end")
+    one_starts_inside = F.least("next_start", "later_start") < F.col("end")
+    return (
+        sliced.withColumns({"latest_end": latest_end_before(in_slice), "next_start": F.lead("start").over(in_slice)})
+        .join(other_slices, ["campaign_id", SLICE], "left")
+        .where(starts_inside_one | one_starts_inside)
+        .select(*spans.columns)
+    )
+
+
 def _duration() -> Column:
     """A run's length in microseconds; null unless it finished, at or after its start."""
     started, finished = F.col("started_at"), F.col("finished_at")

@@ -119,6 +119,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Run the frame and add up one metric, by default the rows, over all shuffles of its plan."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with each table of the folder as a view."""
     with duckdb.connect() as connection:

@@ -21,19 +21,29 @@ from rekindle.operators.ordering import SLICE, number_stretches, running_max, ru
 from rekindle.operators.sent_log import SentLog
 from rekindle.operators.snapshots import AudienceSnapshots
 from rekindle.plans.audiences import reactivation_audience, scored_audience
+from rekindle.plans.run_health import concurrent_runs
+from rekindle.plans.run_health_sql import CONCURRENT_RUNS
 from rekindle.sources.inputs import local_rows, read_table
 from rekindle.sources.schemas import DATE_PARTITIONS, LONG, STRING, columns
 from tests.support import (
+    DAY,
+    HOUR,
     MIDNIGHT,
+    MINUTE,
     RUN_DATE,
+    TICK,
+    assert_same_rows,
     plan_of,
     profile,
     renter_data,
     rows,
+    run_sql,
     sample_dir,
     session_settings,
+    shuffled,
     table,
     values,
+    write_tables,
 )
 
 
@@ -152,6 +162,46 @@ def test_a_crowd_of_simultaneous_runs_gives_each_pair_once_when_dealt_out():
     assert rows(pairs, "run_id_a", "run_id_b") == list(combinations(range(30), 2))
 
 
+def run(run_id, start, end, campaign="spring") -> dict:
+    return dict(run_id=run_id, campaign_id=campaign, started_at=start, finished_at=end)
+
+
+def test_runs_that_overlap_nothing_stay_out_of_the_grid_joins(as_if_large):
+    daily = [run(day, MIDNIGHT + day * DAY, MIDNIGHT + day * DAY + HOUR) for day in range(2_000)]
+    pairs = overlapping_runs(table("run_history", [*daily, run(-1, MIDNIGHT + 59 * MINUTE, None)]))
+    assert 0 < shuffled(pairs) < 200
+    assert rows(pairs) == [("spring", -1, 0, MIDNIGHT + 59 * MINUTE, 60.0)]
+
+
+@pytest.mark.parametrize("slices", [1, 8, 100])
+def test_overlaps_are_found_across_the_slices_of_a_large_campaign(spark, tmp_path, slices, as_if_large):
+    dice, history = Random(7), [run(-1, MIDNIGHT + 2 * DAY, MIDNIGHT + 7 * DAY)]
+    for number in range(400):
+        start, length = MIDNIGHT + number * HOUR, dice.choice([TICK, MINUTE, HOUR, HOUR + TICK])
+        history.append(run(number, start, start + length, dice.choice(["autumn", "winter", *["spring"] * 6])))
+    data_dir = write_tables(tmp_path, run_history=history)
+    with session_settings({"spark.sql.shuffle.partitions": str(slices)}):
+        assert_same_rows(concurrent_runs(spark, data_dir).toArrow(), run_sql(CONCURRENT_RUNS, data_dir))
+
+
+def test_overlaps_among_runs_with_null_fields_repeated_ids_or_no_length(as_if_large):
+    one, two, three = (MIDNIGHT + hours * HOUR for hours in (1, 2, 3))
+    history = [
+        *(run(number, one, two, None) for number in (1, 2)),
+        *(run(number, start, two, "no length") for number, start in enumerate([one, two, three, None], 3)),
+        *[run(7, one, two, "copies alone")] * 2,
+        *(run(number, one, two, "copies") for number in (8, 8, 9)),
+        *(run(10, start, three, "same id") for start in (one, two)),
+        *(run(number, one, two, "null id") for number in (None, 11)),
+    ]
+    assert rows(overlapping_runs(table("run_history", history))) == [
+        *[("copies", 8, 9, one, 3600.0)] * 2,
+        ("null id", 11, 11, one, 3600.0),
+        ("same id", 10, 10, two, 3600.0),
+    ]
+    assert rows(overlapping_runs(table("run_history"))) == []
+
+
 def test_a_placeholder_phone_adds_one_link_per_holder():
     holders = table("renter_profiles", [profile(f"r{number}", phone="000") for number in range(500)])
     assert contact_links(holders).count() == 500
