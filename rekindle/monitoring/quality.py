input_quality_report: shuffle each table once, by renter

Symptom: input_quality_report shuffled 3.7 times the size of its four input tables.
Evidence: On 79 MB of input it wrote 291 MB of shuffle and read 300 MB; each table was shuffled by whole row and then again by renter, and the second shuffle combined little (33 MB for activity, 19 MB for scores).
Fix: Shuffle once by renter and count copies in sorted order, which also serves the join with the profiles; renters that a sample finds too large for one task keep the two combining aggregates.
Effect: at 1 GB of input CPU 603 -> 584 s, shuffle 3.03 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.92 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 310 MB; at 6 GB of input CPU 2584 -> 2053 s, shuffle 17.77 -> 13.10 GB, spill 8.26 -> 0.00 GB, read 4.91 -> 11.51 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 547 -> 639 s, shuffle 2.90 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.85 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 310 MB.

@@ -1,10 +1,10 @@
 """Flaws in the keyless inputs that silently shrink, inflate or duplicate an audience."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.functions.values import holds
-from rekindle.operators.joins import stack
+from rekindle.operators.joins import is_hot, stack
 from rekindle.operators.scores import is_valid_probability
 from rekindle.sources.inputs import RenterData
 
@@ -13,17 +13,20 @@ def input_quality(data: RenterData, scores: DataFrame, scores_name: str = "rente
     """The number of offending rows for every input table and check, beside the table's row count."""
     known = data.profiles.select("renter_id", F.lit(True).alias("known")).distinct()
     named, rows = F.col("renter_id").isNotNull(), F.col("rows")
+    ids = stack(table.select("renter_id") for table in (data.profiles, data.activity, data.suppressions, scores))
+    hot = is_hot(ids, "renter_id")
 
     def log_report(name: str, table: DataFrame, time: str, **row_checks: Column) -> DataFrame:
         row_checks = {"null_time": F.col(time).isNull(), **row_checks}
-        renters = _per_renter(table, row_checks).join(known, "renter_id", "left")
+        # Joined before it is stacked with the other, the sorted part needs no further shuffle or sort.
+        renters = [part.join(known, "renter_id", "left") for part in _per_renter(table, hot, row_checks)]
         unknown = F.when(named & F.col("known").isNull(), rows)
         return _report(name, renters, {"unknown_renter": unknown, **{check: F.col(check) for check in row_checks}})
 
     conflicting = F.when(named & (F.col("distinct_rows") > 1), rows)
     return stack(
         [
-            _report("renter_profiles", _per_renter(data.profiles, {}), {"conflicting_id": conflicting}),
+            _report("renter_profiles", _per_renter(data.profiles, hot, {}), {"conflicting_id": conflicting}),
             log_report("renter_activity", data.activity, "event_timestamp"),
             log_report("suppression_list", data.suppressions, "suppressed_at"),
             log_report(scores_name, scores, "scored_at", bad_probability=~holds(is_valid_probability())),
@@ -31,8 +34,27 @@ def input_quality(data: RenterData, scores: DataFrame, scores_name: str = "rente
     )
 
 
-def _per_renter(table: DataFrame, row_checks: dict[str, Column]) -> DataFrame:
-    """Each id's rows, distinct rows, and rows that fail each check, from one pass over the table."""
+def _per_renter(table: DataFrame, hot: Column, row_checks: dict[str, Column]) -> list[DataFrame]:
+    """Each id's rows, distinct rows, and rows that fail each check, in two parts: ordinary ids and ``hot`` ones."""
+    return [_count_sorted(table.where(~hot), row_checks), _count_spread(table.where(hot), row_checks)]
+
+
+def _count_sorted(table: DataFrame, row_checks: dict[str, Column]) -> DataFrame:
+    """In one shuffle, for ids that fit a task. Sorting puts copies together, and an id's last row has its totals."""
+    by_content = Window.partitionBy("renter_id").orderBy(*table.columns)
+    so_far = by_content.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = table.select(
+        "renter_id",
+        F.count("*").over(so_far).alias("rows"),
+        F.dense_rank().over(by_content).alias("distinct_rows"),
+        *(F.count_if(flawed).over(so_far).alias(check) for check, flawed in row_checks.items()),
+        F.lead(F.lit(False), default=True).over(by_content).alias("is_last"),
+    )
+    return running.where("is_last").drop("is_last")
+
+
+def _count_spread(table: DataFrame, row_checks: dict[str, Column]) -> DataFrame:
+    """In two shuffles, for ids of any size. Copies are combined first, and an id's other rows spread over all tasks."""
     copies = F.col("count")
     failing = [F.sum(F.when(flawed, copies)).alias(check) for check, flawed in row_checks.items()]
     return (
@@ -43,7 +65,7 @@ def _per_renter(table: DataFrame, row_checks: dict[str, Column]) -> DataFrame:
     )
 
 
-def _report(table_name: str, renters: DataFrame, own_checks: dict[str, Column]) -> DataFrame:
+def _report(table_name: str, renters: list[DataFrame], own_checks: dict[str, Column]) -> DataFrame:
     bad_rows = {
         "null_renter_id": F.when(F.col("renter_id").isNull(), F.col("rows")),
         "repeated_row": F.col("rows") - F.col("distinct_rows"),
@@ -51,7 +73,8 @@ def _report(table_name: str, renters: DataFrame, own_checks: dict[str, Column])
     }
     sums = {**bad_rows, "total_rows": F.col("rows")}
     return (
-        renters.agg(*(F.zeroifnull(F.sum(count)).alias(name) for name, count in sums.items()))
+        stack(part.select(*(count.alias(name) for name, count in sums.items())) for part in renters)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
         .unpivot("total_rows", list(bad_rows), "check_name", "bad_rows")
         .select(F.lit(table_name).alias("table_name"), "check_name", "bad_rows", "total_rows")
     )

@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH, _SALT = "_key_hash", "_salt"
 
 # A key is hot from about 50,000 rows on. Any key beyond the 100 hottest has under 1% of the rows.
 _SAMPLE_FRACTION, _HOT_SAMPLE_ROWS, _MAX_HOT_KEYS = 0.001, 50, 100
+# Even a small key may be sampled this often by chance.
+_CHANCE_SAMPLE_ROWS = 5
 
 
 def lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -43,6 +45,19 @@ def salted_lookup(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inn
     return lookup(spread, repeated, *keys, _SALT, how=how).drop(_SALT)
 
 
+def is_hot(rows: DataFrame, *keys: str) -> Column:
+    """Whether a row's key has, going by a sample, over a quarter of one task's share of ``rows``; never null.
+
+    There can be at most four such keys per task, however many rows there are.
+    """
+    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = rows.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*keys).alias(_KEY_HASH))
+    largest = dict(sampled.rollup(_KEY_HASH).count().orderBy(F.desc("count")).take(quarters + 1))
+    total = largest.pop(None, 0)
+    limit = max(total / quarters, _CHANCE_SAMPLE_ROWS)
+    return F.xxhash64(*keys).isin([key_hash for key_hash, count in largest.items() if count > limit])
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames; a column that a frame lacks is null in its rows.
 
