@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rekindle.llm.corpus import spare_name, unique_documents, unique_texts
-from rekindle.llm.trigrams import ANY_TEXT, Query, trigram_postings, trigram_query
+from rekindle.llm.trigrams import ANY_TEXT, Query, admitted_texts, trigram_postings, trigram_query
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
     if unindexed := [number for number in range(len(rules)) if number not in indexed]:
         to_verify.append(texts.withColumn("rules", F.lit(unindexed)))
     if indexed:
-        to_verify.append(texts.join(_candidates(texts, indexed, postings), "doc_id"))
+        # The join shuffles whole texts, so those that cannot be candidates are left out before it.
+        to_verify.append(admitted_texts(texts, indexed.values()).join(_candidates(texts, indexed, postings), "doc_id"))
     return _verify(reduce(DataFrame.unionByName, to_verify), rules)
 
 

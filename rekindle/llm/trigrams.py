@@ -5,7 +5,7 @@ The index is case-folded and holds trigrams of bytes. A query may admit texts th
 
 import operator
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as syntax
@@ -32,8 +32,12 @@ class Query:
 
     def holds(self, present: Column) -> Column:
         """Evaluate on an array of the trigrams that a text has."""
+        return self.evaluate(lambda gram: F.array_contains(present, gram))
+
+    def evaluate(self, has: Callable[[str], Column]) -> Column:
+        """Evaluate with any test of whether a text ``has`` a trigram."""
         parts = sorted(self.parts, key=repr)
-        checks = [F.array_contains(present, part) if isinstance(part, str) else part.holds(present) for part in parts]
+        checks = [has(part) if isinstance(part, str) else part.evaluate(has) for part in parts]
         return reduce(operator.and_ if self.needs_all else operator.or_, checks, F.lit(self.needs_all))
 
 
@@ -53,7 +57,7 @@ def trigram_query(pattern: str) -> Query:
 def trigram_postings(texts: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """The distinct pairs of ``trigram`` and ``doc_id``, for all trigrams or ``only`` those that will be asked for."""
     # Slicing bytes takes constant time, whereas slicing a string counts characters from its start.
-    folded = texts.select("doc_id", F.lower("text").cast("binary").alias("bytes"))
+    folded = texts.select("doc_id", _folded_bytes().alias("bytes"))
     places = folded.withColumn("at", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))))
     trigram = F.substring("bytes", F.col("at"), F.lit(3))
     if only is not None:
@@ -62,6 +66,21 @@ def trigram_postings(texts: DataFrame, only: Collection[str] | None = None) -> D
     return postings.where(F.octet_length("trigram") == 3 if only is None else F.col("trigram").isin(sorted(only)))
 
 
+def admitted_texts(texts: DataFrame, queries: Iterable[Query]) -> DataFrame:
+    """The texts whose postings would satisfy any of the ``queries``, found without a shuffle."""
+    any_query = Query(False, frozenset(queries))
+
+    def admits(folded: Column) -> Column:
+        return any_query.evaluate(lambda gram: F.contains(folded, F.lit(gram.encode())))
+
+    # Passing the text through a one-element array folds its case once instead of once per trigram.
+    return texts.where(F.exists(F.array(_folded_bytes()), admits))
+
+
+def _folded_bytes() -> Column:
+    return F.lower("text").cast("binary")
+
+
 # The analysis describes a piece of a pattern by the set of all its spellings if there are few, else by a query.
 
 
